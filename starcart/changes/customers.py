@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starcart.functions.money import total_money
 from starcart.model.dimensions import customer_dimension
-from starcart.model.events import placed_orders
-from starcart.model.sales import with_cart_amounts
+from starcart.model.events import each_event_once, is_placed_order
+from starcart.model.sales import cart_value
 from starcart.model.staging import flatten_customers, line_count
 from starcart.operators.joins import lookup
 from starcart.operators.merge import rebuild_keys
@@ -123,9 +123,13 @@ def revenue_by_state_at_order_time(
     current = latest_per_key(homes, ["cliente_id"], version).select(
         "cliente_id", F.col("state").alias("state_now")
     )
-    orders = with_cart_amounts(placed_orders(events).where(line_count() > 0)).select(
-        "event_id", F.col("userId").alias("cliente_id"), "orderedAt", "valor_liquido"
+    deliveries = events.where(is_placed_order() & (line_count() > 0)).select(
+        "event_id",
+        F.col("userId").alias("cliente_id"),
+        "orderedAt",
+        cart_value().alias("valor_liquido"),
     )
+    orders = each_event_once(deliveries)
     placed = join_as_of(orders, homes, "cliente_id", "orderedAt", *version)
     both = lookup(placed, current, "cliente_id", "left").select(
         "valor_liquido", F.posexplode(F.array("state", "state_now")).alias("view", "place")

@@ -21,7 +21,7 @@ def merge_cart_changes(spark: SparkSession, data_dir: str, output: str | None =
     shop, output = Shop(spark, data_dir), output or new_folder(spark, "sales")
     store = SalesStore(spark, output)
     store.initialize(shop.fact())
-    _merge_in_batches(shop.raw("cart_feed"), output, store.merge)
+    _merge_in_batches(shop, "cart_feed", output, store.merge)
     return store.fact()
 
 
@@ -43,7 +43,7 @@ def upsert_dim_products(spark: SparkSession, data_dir: str, output: str | None =
     shop, output = Shop(spark, data_dir), output or new_folder(spark, "catalog")
     store = catalog.ProductStore(spark, output)
     store.initialize(shop.products())
-    _merge_in_batches(shop.raw("product_updates"), output, store.merge)
+    _merge_in_batches(shop, "product_updates", output, store.merge)
     return store.dimension()
 
 
@@ -74,7 +74,7 @@ def customer_address_history(
     shop, output = Shop(spark, data_dir), output or new_folder(spark, "addresses")
     history = customers.AddressHistory(spark, output)
     history.initialize(shop.customers())
-    _merge_in_batches(shop.raw("user_updates"), output, history.merge)
+    _merge_in_batches(shop, "user_updates", output, history.merge)
     return history.versions()
 
 
@@ -96,6 +96,8 @@ def revenue_by_state_at_order_time(spark: SparkSession, data_dir: str) -> DataFr
     return customers.revenue_by_state_at_order_time(events, shop.customers(), updates)
 
 
-def _merge_in_batches(feed: DataFrame, folder: str, merge: Callable[[DataFrame], None]) -> None:
-    stream = replay(feed, f"{folder}/landing")
+def _merge_in_batches(
+    shop: Shop, feed: str, folder: str, merge: Callable[[DataFrame], None]
+) -> None:
+    stream = replay(shop.spark, shop.folder, feed, f"{folder}/landing")
     start_stream(stream, f"{folder}/checkpoint", lambda batch, _: merge(batch)).awaitTermination()

@@ -39,11 +39,8 @@ class SalesStore:
 
         A cart's latest event replaces all its lines; a cancel or an empty list leaves none.
         """
-        latest = with_order_date(current_versions(events))
-        removed = is_action(CANCEL) | (line_count() == 0)
-        entries = F.when(removed, F.array(F.lit(None))).otherwise(F.col("products"))
-        changes = priced_lines(latest.withColumns({"removed": removed, "products": entries}))
-        merge_newer(self.lines, changes, "pedido_id", ["event_id"])
+        latest = current_versions(events).withColumnRenamed("id", "pedido_id")
+        merge_newer(self.lines, latest, "pedido_id", ["event_id"], _stored_lines)
 
     def fact(self) -> DataFrame:
         """The current sales fact."""
@@ -68,6 +65,14 @@ class SalesStore:
         )
 
 
+def _stored_lines(events: DataFrame) -> DataFrame:
+    """The priced lines of each event, or a single marker if it leaves its cart without lines."""
+    removed = is_action(CANCEL) | (line_count() == 0)
+    entries = F.when(removed, F.array(F.lit(None))).otherwise(F.col("products"))
+    marked = with_order_date(events).withColumns({"removed": removed, "products": entries})
+    return priced_lines(marked)
+
+
 def _monthly_figures(stored: DataFrame) -> DataFrame:
     return (
         stored.where(~F.col("removed"))

@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(struct: Column) -> Column:
+    """Select the fields of a costly struct, computing it exactly once per row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It does
+    not do that through a generator, which is what this is.
+    """
+    return F.inline(F.array(struct))

@@ -19,12 +19,22 @@ def round_cents(amount: ColumnOrName) -> Column:
     return F.rint(as_column(amount) * 100) / 100
 
 
+def gross_amount(price: ColumnOrName, quantity: ColumnOrName) -> Column:
+    """A line's price times its quantity, to the cent."""
+    return round_cents(as_column(price) * as_column(quantity))
+
+
+def discount_amount(gross: ColumnOrName, discount_pct: ColumnOrName) -> Column:
+    """The discount on a gross amount, to the cent."""
+    return round_cents(as_column(gross) * as_column(discount_pct) / 100)
+
+
 def line_amounts(
     price: ColumnOrName, quantity: ColumnOrName, discount_pct: ColumnOrName
 ) -> dict[str, Column]:
     """Gross, discount and net of a line by column name; null where missing or not finite."""
-    gross = round_cents(as_column(price) * as_column(quantity))
-    discount = round_cents(gross * as_column(discount_pct) / 100)
+    gross = gross_amount(price, quantity)
+    discount = discount_amount(gross, discount_pct)
     return {
         "valor_bruto": finite(gross),
         "valor_desconto": finite(discount),

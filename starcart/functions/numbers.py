@@ -1,5 +1,7 @@
 """Reading numbers from dirty text, and arithmetic that gives null instead of failing."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,21 @@ def finite(number: ColumnOrName) -> Column:
     return F.nanvl(number - number + number, F.lit(None).cast("double"))
 
 
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether the number is present and neither NaN nor infinite; never null."""
+    return F.coalesce(F.abs(number) < math.inf, F.lit(False))
+
+
+def sum_finite(whole_numbers: ColumnOrName) -> Column:
+    """The exact integer sum of an array's finite elements; 0 for a null array."""
+
+    def add(so_far: Column, number: Column) -> Column:
+        return F.when(is_finite(number), so_far + number.cast("long")).otherwise(so_far)
+
+    zero = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(whole_numbers, zero, add), zero)
+
+
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal with optional sign, point, exponent and ASCII padding; otherwise null."""
     text = as_column(text).cast("string")
@@ -40,11 +57,11 @@ def total(count: ColumnOrName) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def keyed_uniform(key: ColumnOrName, seed: int | str) -> Column:
-    """A draw from [0, 1) that depends on the key and the seed alone.
+def keyed_uniform(key: ColumnOrName, *seeds: int) -> Column:
+    """A draw from [0, 1) that depends on an integer key and the seeds alone.
 
-    Unlike ``rand`` it survives task retries, repartitioning and added rows, and any engine with
-    MD5 can reproduce it.
+    Unlike ``rand`` it survives task retries, repartitioning and added rows.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+    parts = [*map(F.lit, seeds), as_column(key)]
+    digest = F.xxhash64(*(part.cast("long") for part in parts))
+    return F.shiftrightunsigned(digest, 32) / float(2**32)

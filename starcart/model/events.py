@@ -17,8 +17,13 @@ def is_action(action: str) -> Column:
     return F.col("action") == action
 
 
+def is_placed_order() -> Column:
+    """Whether an event creates an order and tells when it was placed."""
+    return is_action(CREATE) & F.col("orderedAt").isNotNull()
+
+
 def each_event_once(events: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, from a table or a stream.
+    """Drop repeated deliveries, from a table or a stream. This shuffles, so narrow the rows first.
 
     There is no watermark, because an event counts however late it is. A stream therefore keeps
     every id it has seen, eight bytes each, in its state store.
@@ -28,7 +33,7 @@ def each_event_once(events: DataFrame) -> DataFrame:
 
 def placed_orders(events: DataFrame) -> DataFrame:
     """Each create event that tells when its order was placed, once."""
-    return each_event_once(events.where(is_action(CREATE) & F.col("orderedAt").isNotNull()))
+    return each_event_once(events.where(is_placed_order()))
 
 
 def current_versions(events: DataFrame) -> DataFrame:

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from starcart import schemas
 from starcart.functions.dates import calendar_attributes
-from starcart.functions.money import from_cents, line_amounts, sum_money, to_cents, total_money
+from starcart.functions.money import (
+    discount_amount,
+    from_cents,
+    gross_amount,
+    line_amounts,
+    sum_money,
+    total_money,
+)
+from starcart.functions.numbers import sum_finite
 from starcart.model.staging import cart_headers, cart_lines
 from starcart.operators.joins import lookup
 
@@ -34,30 +42,28 @@ def wide_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     return described.select(*schemas.WIDE_SALES.names)
 
 
-def with_cart_amounts(carts: DataFrame) -> DataFrame:
-    """Add each cart's ``valor_bruto``, ``valor_liquido`` and number of ``unpriced_lines``.
+def line_cents() -> Column:
+    """For each entry of a cart's ``products``, its ``gross`` and ``net`` in cents.
 
-    The list is folded in place: there is no shuffle, so it works on streams too, and copies of a
-    cart are not added together. Missing amounts and empty carts count as 0.
+    These are the amounts of :func:`priced_lines`, computed inside the list. That takes no shuffle,
+    so it works on streams too, and copies of a cart are not added together.
     """
 
-    def add_line(sums: Column, entry: Column) -> Column:
-        amounts = line_amounts(entry["price"], entry["quantity"], entry["discountPercentage"])
-        gross, net = to_cents(amounts["valor_bruto"]), to_cents(amounts["valor_liquido"])
-        return F.struct(
-            (sums["gross"] + F.coalesce(gross, F.lit(0))).alias("gross"),
-            (sums["net"] + F.coalesce(net, F.lit(0))).alias("net"),
-            (sums["unpriced"] + net.isNull().cast("long")).alias("unpriced"),
-        )
-
-    zero = F.struct(*(F.lit(0).cast("long").alias(name) for name in ("gross", "net", "unpriced")))
-    summed = carts.withColumn("_sums", F.coalesce(F.aggregate("products", zero, add_line), zero))
-    amounts = {
-        "valor_bruto": from_cents("_sums.gross"),
-        "valor_liquido": from_cents("_sums.net"),
-        "unpriced_lines": F.col("_sums.unpriced"),
-    }
-    return summed.withColumns(amounts).drop("_sums")
+    # Two passes, because Spark would evaluate a shared term again at each use inside a lambda.
+    def priced(entry: Column) -> Column:
+        gross = gross_amount(entry["price"], entry["quantity"])
+        return F.struct(gross.alias("gross"), entry["discountPercentage"].alias("pct"))
+
+    def discounted(line: Column) -> Column:
+        net = line["gross"] - discount_amount(line["gross"], line["pct"])
+        return F.struct(F.rint(line["gross"] * 100).alias("gross"), F.rint(net * 100).alias("net"))
+
+    return F.transform(F.transform("products", priced), discounted)
+
+
+def cart_value() -> Column:
+    """The net value of one copy of a cart or cart event. Unpriced lines and no lines count as 0."""
+    return from_cents(sum_finite(line_cents()["net"]))
 
 
 def distinct_orders(carts: DataFrame) -> DataFrame:

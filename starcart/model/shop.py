@@ -9,6 +9,7 @@ from starcart.model.dating import attach_dates
 from starcart.model.dimensions import customer_dimension, product_dimension
 from starcart.model.sales import order_totals, priced_lines, sales_fact
 from starcart.model.star import Star, build_star
+from starcart.operators.spread import spread
 from starcart.sources.raw import read_raw
 
 
@@ -62,7 +63,6 @@ class Shop:
         return sales_fact(attach_dates(self.carts(), self.raw("order_dates")))
 
     def star(self) -> Star:
-        """The whole star with recorded dates."""
-        return build_star(
-            self.raw("raw_products"), self.raw("raw_users"), self.carts(), self.raw("order_dates")
-        )
+        """The whole star with recorded dates, laid out for writing."""
+        products, users = self.raw("raw_products"), self.raw("raw_users")
+        return build_star(products, users, spread(self.carts()), self.raw("order_dates"))

@@ -1,5 +1,4 @@
-WITH draws AS (
-    SELECT DISTINCT id, ('0x' || md5('42:' || id)[:8])::BIGINT / 4294967296 AS draw
-    FROM raw_carts WHERE len(products) > 0
-)
-SELECT id AS pedido_id, DATE '2024-12-20' + floor(547 * sqrt(draw))::INT AS data_pedido FROM draws
+-- uses: order_draws
+SELECT pedido_id, DATE '2024-12-20' + floor(547 * sqrt(draw))::INT AS data_pedido
+FROM order_draws
+WHERE purpose = 'date' AND pedido_id IN (SELECT id FROM raw_carts WHERE len(products) > 0)

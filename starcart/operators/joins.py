@@ -1,7 +1,8 @@
 """Joins in which one key may hold a large part of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 _ROUTE = "_route"
 
@@ -9,18 +10,30 @@ _ROUTE = "_route"
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where any key may be hot, to a ``table`` with few rows per key.
 
-    Nothing is broadcast by force: Spark broadcasts the table while it measures below the session's
-    threshold, and otherwise shuffles and splits the partitions of hot keys over many tasks. It can
-    only split a join that owns both of its shuffles, so the join also matches on a hash of the key.
-    No aggregate before or after is partitioned by that hash, so none can share these shuffles.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing is broadcast by force:
+    Spark broadcasts the table while it measures below the session's threshold, and otherwise
+    shuffles and splits the partitions of hot keys over many tasks.
+
+    Spark can only split a join that has both of its shuffles to itself. So the join runs on a
+    stand-in for the first key, by which no aggregate before or after it is partitioned.
     """
-    keys = [on] if isinstance(on, str) else on
-    route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    routed_rows, routed_table = rows.withColumn(_ROUTE, route), table.withColumn(_ROUTE, route)
-    return routed_rows.join(routed_table, [*keys, _ROUTE], how).drop(_ROUTE)
+    key, *other_keys = [on] if isinstance(on, str) else on
+    route = _stand_in(F.col(key), rows.schema[key].dataType)
+    routed_rows = rows.withColumn(_ROUTE, route)
+    routed_table = table.withColumn(_ROUTE, route).drop(key)
+    return routed_rows.join(routed_table, [_ROUTE, *other_keys], how).drop(_ROUTE)
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the never-null flag ``name``: is the row's key in ``table``? No row is multiplied."""
     known = table.select(key).distinct().withColumn(name, F.lit(True))
     return lookup(rows, known, key, "left").withColumn(name, F.col(name).isNotNull())
+
+
+def _stand_in(key: Column, kind: DataType) -> Column:
+    """Another value that is equal, or null, exactly where the key is."""
+    if isinstance(kind, IntegralType):
+        return F.bitwise_not(key)
+    if isinstance(kind, StringType):
+        return F.concat(key, F.lit("."))
+    return F.when(key.isNotNull(), F.array(key))

@@ -5,7 +5,7 @@ Every function here ends in at most one commit and can be repeated after a stop.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
@@ -13,51 +13,44 @@ from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import PARTITION, VersionedTable
 
 
-def matching_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose integer ``key`` occurs in the batch.
+def key_range(key: str) -> dict[str, Column]:
+    """The aggregates ``low`` and ``high`` of an integer key, for :func:`matching_rows`."""
+    return {"low": F.min(key), "high": F.max(key)}
 
-    The batch's key range is pushed into the scan, so row groups outside it are never read.
+
+def matching_rows(stored: DataFrame, batch: DataFrame, key: str, bounds: Row) -> DataFrame:
+    """The stored rows whose ``key`` occurs in a batch that has few rows per key.
+
+    The batch's :func:`key_range` is pushed into the scan, so row groups outside it are never read.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(low, high))
-    return lookup(in_range, batch.select(key).distinct(), key, "left_semi")
+    in_range = stored.where(F.col(key).between(bounds.low, bounds.high))
+    return lookup(in_range, batch.select(key), key, "left_semi")
 
 
 def merge_newer(
-    table: VersionedTable, changes: DataFrame, key: str, version: Sequence[str]
+    table: VersionedTable,
+    changes: DataFrame,
+    key: str,
+    version: Sequence[str],
+    to_rows: Callable[[DataFrame], DataFrame] = lambda changes: changes,
 ) -> None:
-    """Replace all stored rows of a key by its rows in ``changes``, if those have a higher version.
+    """Replace all stored rows of a key by its change, if that has a higher version.
 
-    ``changes`` holds one version per key. Null versions are the oldest. To delete a key, merge a
-    marker row for it, which keeps a late, older change from reviving it.
+    ``changes`` has one row per key, which ``to_rows`` turns into the table's rows. Null versions are
+    the oldest. To delete a key, store a marker row, which keeps a late change from reviving it.
     """
     with Scratch(table.spark) as scratch:
-        offered = scratch.materialize(changes)
-        newer = scratch.materialize(_newer_keys(table, offered, key, version))
-        count, outdated = (
-            newer.select(F.explode_outer("partitions").alias("partition"))
-            .agg(F.count("*"), F.collect_set("partition"))
-            .first()
+        offered, bounds = scratch.measure(changes, **key_range(key))
+        in_range = table.read_located().where(F.col(key).between(bounds.low, bounds.high))
+        versions = offered.select(key, F.struct(*version).alias("offered"))
+        is_outdated = (F.struct(*version) < F.col("offered")).alias("outdated")
+        held, found = scratch.measure(
+            lookup(in_range, versions, key).select(key, PARTITION, is_outdated).distinct(),
+            partitions=F.collect_set(F.when(F.col("outdated"), F.col(PARTITION))),
         )
-        if count:
-            kept = lookup(table.read(outdated), newer.select(key), key, "left_anti")
-            added = lookup(offered, newer.select(key), key, "left_semi")
-            table.commit(kept.unionByName(added.select(*kept.columns)), replace=outdated)
-
-
-def _newer_keys(
-    table: VersionedTable, changes: DataFrame, key: str, version: Sequence[str]
-) -> DataFrame:
-    """The keys whose change beats what is stored, with the ``partitions`` that hold them now."""
-    newest = F.max(F.struct(*version))
-    offered = changes.groupBy(key).agg(newest.alias("offered"))
-    held = (
-        matching_rows(table.read_located(), changes, key)
-        .groupBy(key)
-        .agg(newest.alias("held"), F.collect_set(PARTITION).alias("partitions"))
-    )
-    is_newer = F.col("held").isNull() | (F.col("offered") > F.col("held"))
-    return offered.join(held, key, "left").where(is_newer).select(key, "partitions")
+        kept = lookup(table.read(found.partitions), held.where("outdated"), key, "left_anti")
+        added = to_rows(lookup(offered, held.where(~F.col("outdated")), key, "left_anti"))
+        table.commit(kept.unionByName(added.select(*kept.columns)), replace=found.partitions)
 
 
 def rebuild_keys(
@@ -71,12 +64,15 @@ def rebuild_keys(
     ``derive`` must give the same rows when a record is repeated.
     """
     with Scratch(table.spark) as scratch:
-        new = scratch.materialize(records)
-        stored = scratch.materialize(matching_rows(table.read_located(), new, key))
-        outdated = stored.agg(F.collect_set(PARTITION)).first()[0]
-        kept = lookup(table.read(outdated), new.select(key).distinct(), key, "left_anti")
+        new, bounds = scratch.measure(records, **key_range(key))
+        keys = new.select(key).distinct()
+        stored, found = scratch.measure(
+            matching_rows(table.read_located(), keys, key, bounds),
+            partitions=F.collect_set(PARTITION),
+        )
+        kept = lookup(table.read(found.partitions), keys, key, "left_anti")
         rebuilt = derive(stored.select(*new.columns).unionByName(new), scratch)
-        table.commit(kept.unionByName(rebuilt.select(*kept.columns)), replace=outdated)
+        table.commit(kept.unionByName(rebuilt.select(*kept.columns)), replace=found.partitions)
 
 
 def fold_batch(
@@ -89,9 +85,9 @@ def fold_batch(
     if table.has_reached(batch_id):
         return
     with Scratch(table.spark) as scratch:
-        rows = scratch.materialize(batch)
-        touched = rows.agg(F.collect_set(table.partition)).first()[0]
-        table.commit(combine(table.read(touched), rows), replace=touched, progress=batch_id)
+        rows, found = scratch.measure(batch, partitions=F.collect_set(table.partition))
+        combined = combine(table.read(found.partitions), rows)
+        table.commit(combined, replace=found.partitions, progress=batch_id)
 
 
 def append_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:

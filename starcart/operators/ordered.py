@@ -94,7 +94,13 @@ def _scan_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
 ) -> DataFrame:
     """Run every fold inside each slice, keeping its final state on the slice's last row."""
-    sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        rows.repartitionByRange(*by, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        # The windows would otherwise hash the slices, and stack several of them in one task.
+        .repartitionById(most_slices, _SLICE)
+    )
     ends_slice = F.lead(_SLICE).over(Window.partitionBy(_SLICE).orderBy(*by, *order)).isNull()
     local = {}
     for name, running in columns.items():

@@ -1,9 +1,9 @@
 -- The landed cart lines with their net value in cents and their made-up date.
--- uses: explode_landed_carts
+-- uses: explode_landed_carts, order_draws
 WITH gross AS (
-    SELECT *, round_even(preco_unit * quantidade * 100, 0) / 100 AS g,
-           ('0x' || md5('42:' || pedido_id)[:8])::BIGINT / 4294967296 AS draw
-    FROM explode_landed_carts
+    SELECT l.*, draw, round_even(preco_unit * quantidade * 100, 0) / 100 AS g
+    FROM explode_landed_carts l
+    JOIN order_draws d ON l.pedido_id IS NOT DISTINCT FROM d.pedido_id AND purpose = 'date'
 )
 SELECT *, DATE '2024-12-20' + floor(547 * sqrt(draw))::INT AS data_pedido,
        TRY_CAST(round(g * 100) - round_even(g * desconto_pct / 100 * 100, 0) AS BIGINT) AS cents

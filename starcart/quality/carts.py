@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcart.functions import evaluated_once
 from starcart.functions.money import from_cents, to_cents
-from starcart.functions.numbers import finite
-from starcart.model.sales import with_cart_amounts
+from starcart.functions.numbers import is_finite, sum_finite
+from starcart.model.sales import cart_value, line_cents
 from starcart.model.staging import line_count
 
 # The source rounds its discounted total to whole units, so it may be off by this many cents.
@@ -19,15 +20,16 @@ def dedupe_carts(carts: DataFrame) -> DataFrame:
 
 
 def repeated_carts(deduped: DataFrame) -> DataFrame:
-    """The carts of :func:`dedupe_carts` that came more than once, and the revenue they overstate."""
-    return with_cart_amounts(deduped.where(F.col("copies") > 1)).select(
+    """The carts of :func:`dedupe_carts` that came more than once, and the revenue they add."""
+    repeated = deduped.where(F.col("copies") > 1).select(
         F.col("id").alias("pedido_id"),
         F.col("userId").alias("cliente_id"),
         "copies",
         line_count().cast("long").alias("line_count"),
-        F.col("valor_liquido").alias("valor_pedido"),
-        from_cents(to_cents("valor_liquido") * (F.col("copies") - 1)).alias("overstated"),
+        cart_value().alias("valor_pedido"),
     )
+    surplus_cents = to_cents("valor_pedido") * (F.col("copies") - 1)
+    return repeated.withColumn("overstated", from_cents(surplus_cents))
 
 
 def reconcile_totals(carts: DataFrame) -> DataFrame:
@@ -36,21 +38,28 @@ def reconcile_totals(carts: DataFrame) -> DataFrame:
     ``incomplete`` means that a source total or a line's net is missing. Otherwise the verdict is
     ``gross_differs`` or, if only the net is off by more than the tolerance, ``net_differs``.
     """
+    recomputed = F.struct(
+        sum_finite("cents.gross").alias("gross"),
+        sum_finite("cents.net").alias("net"),
+        F.coalesce(F.forall("cents.net", is_finite), F.lit(True)).alias("all_priced"),
+    )
+    summed = carts.withColumn("cents", line_cents()).select("*", evaluated_once(recomputed))
+
+    is_complete = F.col("all_priced") & is_finite("total") & is_finite("discountedTotal")
     # Source totals can be any double, so their cents are not cast to integers.
-    gross_gap = F.rint(F.col("total") * 100) - to_cents("valor_bruto")
-    net_gap = F.rint(F.col("discountedTotal") * 100) - to_cents("valor_liquido")
-    lacks_total = finite("total").isNull() | finite("discountedTotal").isNull()
+    gross_gap = F.rint(F.col("total") * 100) - F.col("gross")
+    net_gap = F.rint(F.col("discountedTotal") * 100) - F.col("net")
     verdict = (
-        F.when(lacks_total | (F.col("unpriced_lines") > 0), "incomplete")
+        F.when(~is_complete, "incomplete")
         .when(gross_gap != 0, "gross_differs")
         .when(F.abs(net_gap) > NET_TOLERANCE_CENTS, "net_differs")
     )
-    judged = with_cart_amounts(carts).select(
+    judged = summed.select(
         F.col("id").alias("pedido_id"),
-        "valor_bruto",
-        "valor_liquido",
+        from_cents("gross").alias("valor_bruto"),
+        from_cents("net").alias("valor_liquido"),
         F.col("total").alias("source_gross"),
         F.col("discountedTotal").alias("source_net"),
         verdict.alias("verdict"),
     )
-    return judged.where(F.col("verdict").isNotNull()).dropDuplicates(["pedido_id"])
+    return judged.where(F.col("verdict").isNotNull()).dropDuplicates(["pedido_id", "verdict"])

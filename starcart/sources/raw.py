@@ -17,7 +17,12 @@ RAW_TABLES = {
 }
 
 
+def raw_path(folder: str, name: str) -> str:
+    """Where a raw table lies: a single file or a folder of parts."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, folder: str, name: str, all_fields: bool = False) -> DataFrame:
     """A raw table with its declared fields or, if ``all_fields``, with whatever its files hold."""
     reader = spark.read if all_fields else spark.read.schema(RAW_TABLES[name])
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(raw_path(folder, name))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcart import schemas
 from starcart.functions.numbers import finite, parse_number
 from starcart.operators.joins import lookup
+from starcart.operators.spread import spread
 from starcart.sources.folders import Location
 from starcart.sources.raw import read_raw
 
@@ -33,7 +34,7 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """
     landing = Location(spark, folder).require("the folder of landed responses")
     if (landing / "api_responses.parquet").exists():
-        return read_raw(spark, folder, "api_responses")
+        return spread(read_raw(spark, folder, "api_responses"))
 
     def name_part(group: int) -> Column:
         return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)

@@ -6,7 +6,7 @@ A written table cuts lineage, outlives lost executors and gives the optimizer a
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from starcart.sources.folders import TemporaryFolder
 
@@ -55,3 +55,10 @@ class Scratch(TemporaryFolder):
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+        """Like :meth:`materialize`, and compute small named aggregates in the same pass."""
+        observation = Observation()
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        table = self.materialize(rows.observe(observation, *named))
+        return table, Row(**observation.get)

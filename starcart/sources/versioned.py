@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 from starcart import schemas
 from starcart.sources.folders import Location
 
-PARTITION = "_partition"
+PARTITION = "part"
 NULL_PARTITION = "none"
 
+_COMMIT = "commit"
+
 
 def hash_buckets(key: str, count: int) -> Column:
     """A partition expression that spreads keys evenly over ``count`` partitions."""
@@ -30,11 +32,12 @@ class Snapshot:
     """One version of a table; version 0 is the table before its first commit.
 
     ``progress`` is how far the writer had come in its own input, such as a stream's batch id.
+    ``partitions`` lists, for each partition, the commits that wrote its rows.
     """
 
     version: int = 0
     progress: int | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -68,7 +71,9 @@ class VersionedTable:
         reached = self.snapshot().progress
         return reached is not None and reached >= progress
 
-    def read(self, partitions: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[str] | None = None, version: int | None = None
+    ) -> DataFrame:
         """The rows of all or some partitions. Later commits do not affect the result."""
         return self.read_located(partitions, version).drop(PARTITION)
 
@@ -76,60 +81,64 @@ class VersionedTable:
         self, partitions: Iterable[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """Like :meth:`read`, with each row's partition in the column ``PARTITION``."""
-        folders = self.snapshot(version).folders
-        wanted = folders if partitions is None else partitions
-        paths = [self._path(name, folder) for name in wanted for folder in folders.get(name, ())]
-        stored = schemas.record(self.schema, **{PARTITION: schemas.STRING})
-        if paths:
-            return self.spark.read.schema(stored).parquet(*paths)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in stored)
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
+        stored = self.snapshot(version).partitions
+        wanted = stored if partitions is None else partitions
+        paths = [self._path(commit, name) for name in wanted for commit in stored.get(name, ())]
+        located = schemas.record(self.schema, **{PARTITION: schemas.STRING})
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in located)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
+        reader = self.spark.read.schema(schemas.record(located, **{_COMMIT: schemas.STRING}))
+        return reader.option("basePath", self._data.path).parquet(*paths).drop(_COMMIT)
 
     def commit(
         self, rows: DataFrame, replace: Iterable[str] = (), progress: int | None = None
     ) -> None:
         """Empty the partitions in ``replace`` and add ``rows``, all at once."""
-        current, folder = self.snapshot(), uuid.uuid4().hex
+        current, commit = self.snapshot(), uuid.uuid4().hex
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         (
-            typed.withColumns({PARTITION: self.partition, "part": self.partition})
+            typed.withColumn(PARTITION, self.partition)
             # Few files for small partitions, many writers for a large one.
-            .hint("rebalance", "part")
-            .write.partitionBy("part")
-            .parquet((self._data / folder).path)
+            .hint("rebalance", PARTITION)
+            .write.partitionBy(PARTITION)
+            .parquet(self._folder(commit).path)
         )
         emptied = set(replace)
-        folders = {name: kept for name, kept in current.folders.items() if name not in emptied}
-        for entry in (self._data / folder).names():
-            name = entry.removeprefix("part=")
-            folders[name] = [*folders.get(name, ()), folder]
+        stored = {name: kept for name, kept in current.partitions.items() if name not in emptied}
+        for name in _values_in(self._folder(commit)):
+            stored[name] = [*stored.get(name, ()), commit]
+        if current.version and progress is None and stored == current.partitions:
+            return
         reached = current.progress if progress is None else progress
-        following = Snapshot(current.version + 1, reached, folders)
+        following = Snapshot(current.version + 1, reached, stored)
         self._manifest(following.version).create_json(asdict(following))
 
     def changed_since(self, version: int) -> list[str]:
         """The partitions that were written or emptied after ``version``."""
-        then, now = self.snapshot(version).folders, self.snapshot().folders
+        then, now = self.snapshot(version).partitions, self.snapshot().partitions
         return sorted(name for name in {*then, *now} if then.get(name) != now.get(name))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        scattered = [name for name, folders in self.snapshot().folders.items() if len(folders) > 1]
-        if scattered:
-            self.commit(self.read(scattered), replace=scattered)
-
     def superseded_paths(self) -> list[str]:
         """The folders that the latest version does not use, for a retention job to expire."""
-        live = self.snapshot().folders
-        stored = [
-            (entry.removeprefix("part="), folder)
-            for folder in self._data.names()
-            for entry in (self._data / folder).names()
+        live = self.snapshot().partitions
+        return [
+            self._path(commit, name)
+            for commit in _values_in(self._data)
+            for name in _values_in(self._folder(commit))
+            if commit not in live.get(name, ())
         ]
-        return [self._path(name, folder) for name, folder in stored if folder not in live.get(name, ())]
 
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:012d}.json"
 
-    def _path(self, partition: str, folder: str) -> str:
-        return f"{self._data.path}/{folder}/part={partition}"
+    def _folder(self, commit: str) -> Location:
+        return self._data / f"{_COMMIT}={commit}"
+
+    def _path(self, commit: str, partition: str) -> str:
+        return f"{self._data.path}/{_COMMIT}={commit}/{PARTITION}={partition}"
+
+
+def _values_in(folder: Location) -> list[str]:
+    """The values of a folder's ``column=value`` subfolders."""
+    return [name.partition("=")[2] for name in folder.names()]

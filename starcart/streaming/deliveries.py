@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcart.sources.folders import Location
-
-# Bounds the files of a large replay, and with them the work that one lost task costs.
-MAX_ROWS_PER_FILE = 5_000_000
+from starcart.sources.raw import RAW_TABLES, raw_path, read_raw
 
 
 def read_deliveries(
@@ -19,17 +17,26 @@ def read_deliveries(
     return reader.parquet(folder)
 
 
-def replay(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` batches, to backfill or rebuild a job's tables.
+def replay(
+    spark: SparkSession, data_dir: str, feed: str, landing: str, batches: int = 3
+) -> DataFrame:
+    """The raw table ``feed`` as a stream of about ``batches`` batches, to fill a job's tables.
 
-    Every row is delivered to ``folder`` unchanged. A finished delivery is reused, so a job that was
-    stopped finds the same files again.
+    A table with enough files is streamed where it lies. One with fewer is first split, with every
+    row unchanged, into the folder ``landing``, where a resumed job finds the same files again.
     """
-    spark = feed.sparkSession
-    landing = Location(spark, folder)
-    if not (landing / "_delivered.json").exists():
+    source = Location(spark, raw_path(data_dir, feed)).require(f"the table {feed}")
+    if len(source.names()) < batches:
+        source = Location(spark, landing)
+        _split_once(read_raw(spark, data_dir, feed), source, batches)
+    files_per_batch = math.ceil(len(source.names()) / batches)
+    return read_deliveries(spark, source.path, RAW_TABLES[feed], files_per_batch)
+
+
+def _split_once(feed: DataFrame, folder: Location, parts: int) -> None:
+    receipt = folder / "_delivered.json"
+    if not receipt.exists():
         rows = feed.count()
-        rows_per_file = min(math.ceil(rows / batches), MAX_ROWS_PER_FILE)
-        feed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        (landing / "_delivered.json").create_json({"rows": rows})
-    return read_deliveries(spark, folder, feed.schema, math.ceil(len(landing.names()) / batches))
+        writer = feed.write.option("maxRecordsPerFile", math.ceil(rows / parts))
+        writer.parquet(folder.path, mode="overwrite")
+        receipt.create_json({"rows": rows})

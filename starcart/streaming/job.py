@@ -24,20 +24,13 @@ def start_stream(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply(batch, batch_id)`` on a timer such as ``"1 minute"``, or else until caught up.
+    """Call ``apply(batch, batch_id)`` on a timer such as ``"1 minute"``, or until caught up.
 
     After a stop the last batch is offered again under the same id, so ``apply`` must be repeatable.
     """
     spark = stream.sparkSession
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful plan exactly once. It also hands the rows back to the
-        # job's own session, since a stateful stream's session cannot split skewed joins.
-        with Scratch(spark) as scratch:
-            apply(scratch.materialize(batch), batch_id)
-
     writer = (
-        stream.writeStream.foreachBatch(deliver)
+        stream.writeStream.foreachBatch(apply)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -79,10 +72,16 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run in the background, on a timer such as ``"1 minute"`` or else until caught up."""
-        checkpoint = f"{self.folder}/checkpoint"
-        return start_stream(self.transform(stream), checkpoint, self.apply, self.output_mode, every)
+        batches, checkpoint = self.transform(stream), f"{self.folder}/checkpoint"
+        return start_stream(batches, checkpoint, self._deliver, self.output_mode, every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        # Storing the batch runs its stateful plan exactly once. It also hands the rows back to the
+        # job's own session, since a stateful stream's session cannot split skewed joins.
+        with Scratch(self.spark) as scratch:
+            self.apply(scratch.materialize(batch), batch_id)

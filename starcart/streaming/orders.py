@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.dates import month_label
 from starcart.functions.numbers import total
 from starcart.model.events import CANCEL, CREATE, each_event_once, is_action, with_order_date
-from starcart.model.sales import priced_lines, with_cart_amounts
+from starcart.model.sales import cart_value, priced_lines
 from starcart.model.staging import cart_lines
 from starcart.operators.joins import lookup
 from starcart.operators.merge import append_batch, fold_batch, refresh_summary
@@ -125,18 +125,18 @@ class QuickCancellations(StreamingJob):
         self.alerts = VersionedTable(spark, f"{folder}/alerts", stored, F.col("ano_mes"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        creates = with_cart_amounts(each_event_once(stream.where(is_action(CREATE)))).select(
-            F.col("event_id").alias("create_event_id"),
-            F.col("id").alias("pedido_id"),
+        def side(action: str, *details: Column) -> DataFrame:
+            cart = F.col("id").alias("pedido_id")
+            deliveries = stream.where(is_action(action)).select("event_id", cart, *details)
+            return each_event_once(deliveries).withColumnRenamed("event_id", f"{action}_event_id")
+
+        creates = side(
+            CREATE,
             F.col("userId").alias("cliente_id"),
-            F.col("valor_liquido").alias("valor_pedido"),
+            cart_value().alias("valor_pedido"),
             F.col("receivedAt").alias("created_at"),
         )
-        cancels = each_event_once(stream.where(is_action(CANCEL))).select(
-            F.col("event_id").alias("cancel_event_id"),
-            F.col("id").alias("pedido_id"),
-            F.col("receivedAt").alias("cancelled_at"),
-        )
+        cancels = side(CANCEL, F.col("receivedAt").alias("cancelled_at"))
         gap = F.col("cancelled_at") - F.col("created_at")
         described = {
             "seconds_between": gap.cast("decimal(20,6)").cast("double"),

@@ -6,7 +6,6 @@ Each keeps its checkpoint and tables in ``output``, and resumes when given the s
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.model.shop import Shop
-from starcart.sources.responses import read_responses
 from starcart.sources.scratch import new_folder
 from starcart.streaming.deliveries import replay
 from starcart.streaming.job import StreamingJob
@@ -84,7 +83,7 @@ def stream_response_ingest(
 ) -> DataFrame:
     """Load each landed page once, quarantine bad responses, and count the outcomes."""
     job = ResponseIngest(spark, _folder(spark, output))
-    return job.catch_up(replay(read_responses(spark, data_dir), f"{job.folder}/landing"))
+    return job.catch_up(replay(spark, data_dir, "api_responses", f"{job.folder}/landing"))
 
 
 def _folder(spark: SparkSession, output: str | None) -> str:
@@ -92,4 +91,4 @@ def _folder(spark: SparkSession, output: str | None) -> str:
 
 
 def _replay_carts(job: StreamingJob, shop: Shop) -> DataFrame:
-    return job.catch_up(replay(shop.raw("cart_feed"), f"{job.folder}/landing"))
+    return job.catch_up(replay(shop.spark, shop.folder, "cart_feed", f"{job.folder}/landing"))

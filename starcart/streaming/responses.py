@@ -1,12 +1,12 @@
 """Loading API responses as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.concurrency import run_for_each
 from starcart.functions.numbers import total
 from starcart.operators.joins import lookup
-from starcart.operators.merge import append_batch, matching_rows
+from starcart.operators.merge import append_batch, key_range, matching_rows
 from starcart.schemas import COLLECTIONS, INT, LONG, RESPONSE, STRING, record
 from starcart.sources import responses
 from starcart.sources.responses import HTTP_OK, PAGE
@@ -39,16 +39,28 @@ class ResponseIngest(StreamingJob):
         }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return responses.parse_responses(stream)
+        # A batch may be one file. Moving a body costs far less than parsing it.
+        cores = self.spark.sparkContext.defaultParallelism
+        return responses.parse_responses(stream.repartition(cores, "response_id", *PAGE))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stamp = {"batch_id": F.lit(batch_id)}
         with Scratch(self.spark) as scratch:
-            winners = scratch.materialize(self._new_winners(batch))
+            offered, bounds = scratch.measure(
+                responses.first_usable_ids(batch), **key_range("page_id")
+            )
+            displaced_batch = F.col("held.batch_id").cast("string")
+            winners, outdated = scratch.measure(
+                self._new_winners(offered, bounds),
+                **{
+                    name: F.collect_set(F.when(F.col("endpoint") == name, displaced_batch))
+                    for name in COLLECTIONS
+                },
+            )
 
             def store(name: str) -> None:
                 if name in COLLECTIONS:
-                    self._load(name, batch, winners.where(F.col("endpoint") == name), batch_id)
+                    self._load(name, batch, batch_id, winners, outdated[name])
                 else:
                     unusable = responses.unusable_responses(batch)
                     append_batch(self.tables[name], unusable.withColumns(stamp), batch_id)
@@ -77,23 +89,26 @@ class ResponseIngest(StreamingJob):
             )
         )
 
-    def _new_winners(self, batch: DataFrame) -> DataFrame:
-        """The batch's responses that now count for their page, and the one ``held`` so far, if any."""
+    def _new_winners(self, offered: DataFrame, bounds: Row) -> DataFrame:
+        """The offered responses that now count for their page, with the one ``held`` so far."""
         held = (
-            matching_rows(self.tables["ledger"].read(), batch, "page_id")
+            matching_rows(self.tables["ledger"].read(), offered, "page_id", bounds)
             .where(F.col("problem").isNull())
             .groupBy(*PAGE)
             .agg(F.min(F.struct("response_id", "batch_id")).alias("held"))
         )
         wins = F.col("held").isNull() | (F.col("response_id") < F.col("held.response_id"))
-        return responses.first_usable_ids(batch).join(held, PAGE, "left").where(wins)
+        return offered.join(held, PAGE, "left").where(wins)
 
-    def _load(self, name: str, batch: DataFrame, winners: DataFrame, batch_id: int) -> None:
+    def _load(
+        self, name: str, batch: DataFrame, batch_id: int, winners: DataFrame, outdated: list[str]
+    ) -> None:
+        """Store the winners' records, and rewrite the ``outdated`` partitions without their pages."""
         table = self.tables[name]
         if table.has_reached(batch_id):
             return
-        outdated = winners.agg(F.collect_set(F.col("held.batch_id").cast("string"))).first()[0]
-        kept = lookup(table.read(outdated), winners.select("page_id"), "page_id", "left_anti")
-        chosen = batch.join(winners, [*PAGE, "response_id"], "left_semi")
+        pages = winners.where(F.col("endpoint") == name).select(*PAGE, "response_id")
+        kept = lookup(table.read(outdated), pages, "page_id", "left_anti")
+        chosen = batch.join(pages, pages.columns, "left_semi")
         added = responses.traced_records(chosen, name).withColumn("batch_id", F.lit(batch_id))
         table.commit(kept.unionByName(added.select(*kept.columns)), outdated, progress=batch_id)

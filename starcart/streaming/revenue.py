@@ -6,11 +6,23 @@ from pyspark.sql import functions as F
 from starcart.functions.dates import month_label
 from starcart.functions.money import total_money
 from starcart.functions.numbers import percent, total
-from starcart.model.events import CANCEL, is_action, placed_orders, with_order_date
-from starcart.model.sales import priced_lines, with_cart_amounts
+from starcart.model.events import (
+    CANCEL,
+    current_versions,
+    is_action,
+    placed_orders,
+    with_order_date,
+)
+from starcart.model.sales import cart_value, priced_lines
 from starcart.model.staging import line_count
-from starcart.operators.merge import append_batch, fold_batch, matching_rows, refresh_summary
-from starcart.operators.top import latest_per_key, top_per_group
+from starcart.operators.merge import (
+    append_batch,
+    fold_batch,
+    key_range,
+    matching_rows,
+    refresh_summary,
+)
+from starcart.operators.top import top_per_group
 from starcart.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import VersionedTable
@@ -61,7 +73,9 @@ class HourlyRevenue(StreamingJob):
 class CategoryShare(StreamingJob):
     """Each category's share of new orders' revenue in 24-hour windows that start every six hours."""
 
-    SHARE = record(window_start=TIMESTAMP, categoria=STRING, faturamento=DOUBLE, pct_do_total=DOUBLE)
+    SHARE = record(
+        window_start=TIMESTAMP, categoria=STRING, faturamento=DOUBLE, pct_do_total=DOUBLE
+    )
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -150,32 +164,33 @@ class CorrectedRevenue(StreamingJob):
     predecessor's contribution and adds its own, so a correction rewrites no stored cart.
     """
 
-    FIGURES = record(data=DATE, pedidos=LONG, cancelled=LONG, faturamento=DOUBLE)
+    FIGURES = record(pedidos=LONG, cancelled=LONG, faturamento=DOUBLE)
+    VERSION = record(record(id=LONG, event_id=LONG, data=DATE), FIGURES)
+    DAY = record(record(data=DATE), FIGURES, carts=LONG)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        version, day = record(self.FIGURES, id=LONG, event_id=LONG), record(self.FIGURES, carts=LONG)
-        self.versions = VersionedTable(spark, f"{folder}/cart_log", version, month_label("data"))
-        self.days = VersionedTable(spark, f"{folder}/days", day, month_label("data"))
+        month = month_label("data")
+        self.versions = VersionedTable(spark, f"{folder}/cart_log", self.VERSION, month)
+        self.days = VersionedTable(spark, f"{folder}/days", self.DAY, month)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         stands = ~is_action(CANCEL)
-        return with_cart_amounts(stream).select(
+        return stream.select(
             "id",
             "event_id",
             F.col("orderedAt").cast("date").alias("data"),
             (stands & (line_count() > 0)).cast("long").alias("pedidos"),
             (~stands).cast("long").alias("cancelled"),
-            F.when(stands, F.col("valor_liquido")).otherwise(0.0).alias("faturamento"),
+            F.when(stands, cart_value()).otherwise(0.0).alias("faturamento"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        held = latest_per_key(matching_rows(self.versions.read(), batch, "id"), ["id"], ["event_id"])
-        compared = latest_per_key(batch, ["id"], ["event_id"]).join(
-            held.select("id", F.struct(*held.columns).alias("held")), "id", "left"
-        )
-        is_newer = F.col("held").isNull() | (F.col("event_id") > F.col("held.event_id"))
         with Scratch(self.spark) as scratch:
+            offered, bounds = scratch.measure(current_versions(batch), **key_range("id"))
+            held = current_versions(matching_rows(self.versions.read(), offered, "id", bounds))
+            compared = offered.join(held.select("id", F.struct("*").alias("held")), "id", "left")
+            is_newer = F.col("held").isNull() | (F.col("event_id") > F.col("held.event_id"))
             accepted = scratch.materialize(compared.where(is_newer))
             replaced = accepted.where(F.col("held").isNotNull()).select("held.*")
             changes = self._add(self._signed(accepted, 1), self._signed(replaced, -1))
@@ -186,9 +201,8 @@ class CorrectedRevenue(StreamingJob):
     def result(self) -> DataFrame:
         return self.days.read().where(F.col("carts") > 0).drop("carts")
 
-    @staticmethod
-    def _signed(versions: DataFrame, sign: int) -> DataFrame:
-        figures = ((sign * F.col(name)).alias(name) for name in ("pedidos", "cancelled", "faturamento"))
+    def _signed(self, versions: DataFrame, sign: int) -> DataFrame:
+        figures = ((sign * F.col(name)).alias(name) for name in self.FIGURES.names)
         return versions.select("data", *figures, F.lit(sign).alias("carts"))
 
     @staticmethod

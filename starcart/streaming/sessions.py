@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starcart.functions import ColumnOrName
 from starcart.functions.money import total_money
-from starcart.model.events import placed_orders
-from starcart.model.sales import with_cart_amounts
+from starcart.model.events import each_event_once, is_placed_order
+from starcart.model.sales import cart_value
 from starcart.schemas import DOUBLE, LONG, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import PARTITION, VersionedTable
@@ -18,13 +18,18 @@ from starcart.streaming.job import StreamingJob
 class ShoppingSessions(StreamingJob):
     """Each customer's runs of new orders that follow one another within ``gap``.
 
-    Spark's session windows need a watermark, which would drop late orders. Here each batch is merged
-    with the stored sessions instead, so a late order can extend a session or join two. Orders are
-    first combined per ``gap`` of the clock, which leaves even the busiest customer few rows per day.
+    Spark's session windows need a watermark, which would drop late orders. Here each batch is
+    merged with the stored sessions instead, so a late order can extend a session or join two.
+    Orders are first combined per ``gap`` of the clock, which leaves even the busiest customer only
+    a few rows per day.
     """
 
     SESSION = record(
-        cliente_id=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, cart_count=LONG, faturamento=DOUBLE
+        cliente_id=LONG,
+        started_at=TIMESTAMP,
+        ended_at=TIMESTAMP,
+        cart_count=LONG,
+        faturamento=DOUBLE,
     )
 
     def __init__(
@@ -36,35 +41,41 @@ class ShoppingSessions(StreamingJob):
         self.sessions = VersionedTable(spark, f"{folder}/sessions", self.SESSION, last_day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        orders = placed_orders(stream.where(F.col("userId").isNotNull()))
-        return with_cart_amounts(orders).select(
+        deliveries = stream.where(is_placed_order() & F.col("userId").isNotNull()).select(
+            "event_id",
             F.col("userId").alias("cliente_id"),
             F.col("orderedAt").alias("started_at"),
             F.col("orderedAt").alias("ended_at"),
             F.lit(1).alias("cart_count"),
-            F.col("valor_liquido").alias("faturamento"),
+            cart_value().alias("faturamento"),
         )
+        return each_event_once(deliveries).drop("event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.sessions.has_reached(batch_id):
             return
         slot = F.window("started_at", f"{self.gap // timedelta(microseconds=1)} microseconds")
-        spans = self._combine(batch, slot).unionByName(self._reachable(batch), allowMissingColumns=True)
+        new_spans = self._combine(batch, slot)
+        spans = new_spans.unionByName(self._reachable(batch), allowMissingColumns=True)
         with Scratch(self.spark) as scratch:
-            affected = scratch.materialize(self._in_changed_sessions(spans))
+            affected, found = scratch.measure(
+                self._in_changed_sessions(spans), days=F.collect_set(PARTITION)
+            )
             absorbed = affected.where(F.col(PARTITION).isNotNull())
-            outdated = absorbed.agg(F.collect_set(PARTITION)).first()[0]
-            kept = self.sessions.read(outdated).join(absorbed, ["cliente_id", "started_at"], "left_anti")
+            stored = self.sessions.read(found.days)
+            kept = stored.join(absorbed, ["cliente_id", "started_at"], "left_anti")
             merged = self._combine(affected, "session_no")
-            self.sessions.commit(kept.unionByName(merged), replace=outdated, progress=batch_id)
+            self.sessions.commit(kept.unionByName(merged), replace=found.days, progress=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
     def _reachable(self, orders: DataFrame) -> DataFrame:
-        """The stored sessions of these customers that end late enough to touch one of the orders."""
-        first_day = orders.agg((F.min("started_at") - self.gap).cast("date").cast("string")).first()[0]
-        days = [day for day in self.sessions.snapshot().folders if first_day and day >= first_day]
+        """The stored sessions of these customers that end late enough to touch a new order."""
+        earliest = (F.min("started_at") - self.gap).cast("date").cast("string")
+        first_day = orders.agg(earliest).first()[0]
+        stored_days = self.sessions.snapshot().partitions
+        days = [day for day in stored_days if first_day and day >= first_day]
         customers = orders.select("cliente_id").distinct()
         return self.sessions.read_located(days).join(customers, "cliente_id", "left_semi")
 
