@@ -1,6 +1,6 @@
 """Cubes, drill-downs and cross tables that a dashboard can show without touching the fact."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcart.functions.bands import PRICE_BANDS
@@ -13,6 +13,9 @@ from starcart.operators.joins import lookup
 PLACE = ("pais", "estado", "cidade")
 PRICE_COLUMNS = ("under_10", "from_10", "from_50", "from_200", "from_1000", "unknown_price")
 
+# The customer counts of the subtotals, in the order of the cube's levels.
+_CUSTOMER_COUNTS = ("buyers_in_cell", "buyers_in_month", "buyers_in_category", "buyers_in_all")
+
 
 def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales by every subset of month, category and age band, with exact distinct counts.
@@ -20,49 +23,78 @@ def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> D
     ``level`` adds 4 for a total over months, 2 over categories and 1 over bands, which tells totals
     from the null of an undated or orphaned line. ``lines`` needs ``data_pedido`` and ``line_no``.
 
-    A plain cube with two distinct counts would copy each line 24 times. But an order has a single
-    month and customer, and a customer a single band, so most of those counts can be added up. Only
-    the totals per customer, month and category are copied, four times.
+    A plain cube with two distinct counts would copy each line 24 times. Here one row stands for
+    each order and each customer in every subtotal instead. That makes the counts additive, so the
+    cube runs on a few thousand cells.
     """
-    sums = [
+    cell = ["month", "categoria", "faixa_etaria"]
+    counts = ["orders", "orders_begun", *_CUSTOMER_COUNTS]
+    cells = (
+        _with_customer_counts(_customer_cells(lines, products))
+        .join(customers.select("cliente_id", "faixa_etaria"), "cliente_id", "left")
+        .groupBy(*cell)
+        .agg(*_sales_sums(), *(F.sum(name).alias(name) for name in counts))
+    )
+    # Across categories, an order counts only in the category of its first line.
+    orders = F.when(F.grouping("categoria") == 1, F.sum("orders_begun")).otherwise(F.sum("orders"))
+    level = F.grouping_id().cast("int")
+    buyers = F.get(F.array(*map(F.sum, _CUSTOMER_COUNTS)), F.shiftright(level, 1))
+    cube = cells.cube(*cell).agg(
+        level.alias("level"), *_sales_sums(), orders.alias("pedidos"), buyers.alias("clientes")
+    )
+    return cube.select(
+        "level",
+        month_label("month").alias("ano_mes"),
+        "categoria",
+        "faixa_etaria",
+        "valor_bruto",
+        "faturamento",
+        "unidades",
+        "pedidos",
+        "clientes",
+        (F.col("faturamento") / F.col("pedidos")).alias("ticket_medio"),
+    )
+
+
+def _sales_sums() -> list[Column]:
+    return [
         total_money("valor_bruto").alias("valor_bruto"),
         total_money("faturamento").alias("faturamento"),
         total("unidades").alias("unidades"),
     ]
-    per_order = (
+
+
+def _customer_cells(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and orders per customer, month and category."""
+    return (
         lookup(lines, products.select("produto_id", "categoria"), "produto_id", "left")
         .withColumnsRenamed({"valor_liquido": "faturamento", "quantidade": "unidades"})
         .groupBy("pedido_id", "cliente_id", month_start("data_pedido").alias("month"), "categoria")
-        .agg(*sums, F.some(F.col("line_no") == 1).alias("has_first_line"))
-    )
-    per_customer = per_order.groupBy("cliente_id", "month", "categoria").agg(
-        *sums, F.count("*").alias("orders"), F.count_if("has_first_line").alias("orders_begun")
-    )
-    # Across categories, an order counts only in the category of its first line.
-    orders = F.when(F.grouping("categoria") == 1, F.sum("orders_begun")).otherwise(F.sum("orders"))
-    subsets = [["month", "categoria"], ["month"], ["categoria"], []]
-    subtotals = per_customer.groupingSets(
-        [["cliente_id", *subset] for subset in subsets], "cliente_id", "month", "categoria"
-    ).agg(*sums, orders.alias("pedidos"), (2 * F.grouping_id()).alias("level"))
-
-    cell = ["level", "month", "categoria"]
-    bands = customers.select("cliente_id", "faixa_etaria")
-    cube = (
-        lookup(subtotals, bands, "cliente_id", "left")
-        .groupingSets([[*cell, "faixa_etaria"], cell], *cell, "faixa_etaria")
+        .agg(*_sales_sums(), F.some(F.col("line_no") == 1).alias("has_first_line"))
+        .groupBy("cliente_id", "month", "categoria")
         .agg(
-            *sums,
-            F.sum("pedidos").alias("pedidos"),
-            F.count("cliente_id").alias("clientes"),
-            F.grouping("faixa_etaria").alias("over_bands"),
+            *_sales_sums(),
+            F.count("*").alias("orders"),
+            F.count_if("has_first_line").alias("orders_begun"),
         )
     )
-    return cube.select(
-        (F.col("level") + F.col("over_bands")).cast("int").alias("level"),
-        month_label("month").alias("ano_mes"),
-        *("categoria", "faixa_etaria", "valor_bruto", "faturamento", "unidades"),
-        *("pedidos", "clientes"),
-        (F.col("faturamento") / F.col("pedidos")).alias("ticket_medio"),
+
+
+def _with_customer_counts(customer_cells: DataFrame) -> DataFrame:
+    """Mark one cell per customer and subtotal. A customer has at most months x categories cells."""
+
+    def cells_by(column: str) -> WindowSpec:
+        return Window.partitionBy("cliente_id").orderBy(column)
+
+    def is_first_of(column: str) -> Column:
+        repeats = F.lag(column).over(cells_by(column)).eqNullSafe(F.col(column))
+        return (F.row_number().over(cells_by(column)) == 1) | ~repeats
+
+    is_first = F.row_number().over(cells_by("month")) == 1
+    marks = (F.lit(True), is_first_of("month"), is_first_of("categoria"), is_first)
+    identified = F.col("cliente_id").isNotNull()
+    return customer_cells.withColumns(
+        {name: (identified & mark).cast("int") for name, mark in zip(_CUSTOMER_COUNTS, marks)}
     )
 
 

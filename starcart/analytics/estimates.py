@@ -1,4 +1,4 @@
-"""Estimates from sketches: each task keeps a summary of fixed size, and only summaries are shuffled."""
+"""Estimates from sketches: each task keeps summaries of fixed size, and shuffles only those."""
 
 import math
 

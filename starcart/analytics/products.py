@@ -23,14 +23,18 @@ def rolling_revenue(dated_lines: DataFrame) -> DataFrame:
     daily = (
         dated_lines.where(F.col("produto_id").isNotNull())
         .groupBy("produto_id", F.col("data_pedido").alias("data"))
-        .agg(total_money("valor_liquido").alias("faturamento"), total("quantidade").alias("unidades"))
+        .agg(
+            total_money("valor_liquido").alias("faturamento"),
+            total("quantidade").alias("unidades"),
+        )
+        .withColumn("day_number", F.unix_date("data"))
     )
     trailing = {
         "revenue_7d": total_money("faturamento", last(7)),
         "revenue_28d": total_money("faturamento", last(28)),
         "selling_days_28d": F.count("*").over(last(28)),
     }
-    return daily.withColumn("day_number", F.unix_date("data")).withColumns(trailing).drop("day_number")
+    return daily.withColumns(trailing).drop("day_number")
 
 
 def monthly_category_leaders(
@@ -45,7 +49,8 @@ def monthly_category_leaders(
         .agg(total_money("valor_liquido").alias("faturamento"))
         .join(products.select("produto_id", "categoria"), "produto_id")
     )
-    ranked = rank_descending(monthly, ["month", "categoria"], "faturamento", "produto_id", "posicao")
+    contest = ["month", "categoria"]
+    ranked = rank_descending(monthly, contest, "faturamento", "produto_id", "posicao")
     earlier = ranked.select(
         "produto_id",
         F.add_months("month", 1).alias("month"),
@@ -120,7 +125,8 @@ def duplicate_listings(lines: DataFrame, products: DataFrame) -> DataFrame:
     sold = lines.groupBy("produto_id").agg(total_money("valor_liquido").alias("faturamento"))
     article = match_key(collapse_spaces("titulo")).alias("article")
     titled = products.select("produto_id", "titulo", article).dropna(subset="article")
-    listings = materialize(titled.join(sold, "produto_id", "left").fillna({"faturamento": 0}), "titles")
+    with_revenue = titled.join(sold, "produto_id", "left").fillna({"faturamento": 0})
+    listings = materialize(with_revenue, "titles")
     articles = listings.groupBy("article").agg(
         F.min("produto_id").alias("main_id"),
         F.count("*").alias("listings"),

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcart.analytics import customers, dashboard, discounts, estimates, products, trends
-from starcart.model.dating import attach_dates
-from starcart.model.sales import distinct_orders, priced_lines
+from starcart.model.sales import distinct_orders
 from starcart.model.shop import Shop
 from starcart.model.staging import cart_headers, cart_products
 from starcart.sources.scratch import new_folder, write_table
@@ -13,8 +12,7 @@ from starcart.sources.scratch import new_folder, write_table
 def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the dashboard's measures by month, category and age band, with subtotals."""
     shop = Shop(spark, data_dir)
-    lines = priced_lines(attach_dates(shop.carts(), shop.raw("order_dates")))
-    cube = dashboard.sales_cube(lines, shop.products(), shop.customers())
+    cube = dashboard.sales_cube(shop.lines_with_dates(), shop.products(), shop.customers())
     return write_table(cube, f"{output or new_folder(spark, 'dashboard')}/sales_cube")
 
 

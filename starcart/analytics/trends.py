@@ -1,4 +1,4 @@
-"""Revenue over time. Inputs hold dated sales only; windows run on days and months, never on lines."""
+"""Revenue over time. Inputs hold dated sales; windows run on days and months, never on lines."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,8 +58,8 @@ def weekday_profile(orders: DataFrame) -> DataFrame:
 def unusual_sales_days(orders: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
     """Days with ``factor`` times more (``peak``) or fewer (``dip``) orders than expected.
 
-    The expectation is the median of the same weekday in the ``weeks`` before. Days without that much
-    history, or with an expectation of zero, are not judged.
+    The expectation is the median of the same weekday in the ``weeks`` before. Days without that
+    much history, or with an expectation of zero, are not judged.
     """
     daily = orders.groupBy(F.col("data_pedido").alias("data")).agg(F.count("*").alias("pedidos"))
     earlier = Window.partitionBy(F.weekday("data")).orderBy("data").rowsBetween(-weeks, -1)

@@ -75,8 +75,8 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def price_at_order_time(events: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each new order line beside the catalog price in force when the order was placed.
 
-    ``update_id`` names the update in force, or is null while the starting catalog is. The list price
-    is null if that record is missing, deleted or unreadable; an older price never stands in.
+    ``update_id`` names the update in force, or is null while the starting catalog is. The list
+    price is null if that record is missing, deleted or unreadable; no older price stands in.
     """
     shown = ["event_id", "line_no", "pedido_id", "produto_id", "preco_unit"]
     lines = cart_lines(placed_orders(events)).select(*shown, "orderedAt")

@@ -17,6 +17,7 @@ from starcart.schemas import BOOLEAN, DIM_CUSTOMER, INT, LONG, STRING, TIMESTAMP
 from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import VersionedTable, hash_buckets
 
+_VERSION = ["changedAt", "update_id"]
 _ADDRESS = record(cidade=STRING, estado=STRING, pais=STRING)
 _ADDRESS_RECORD = record(record(cliente_id=LONG), _ADDRESS, valid_from=TIMESTAMP, update_id=LONG)
 _STORED_ADDRESS = record(_ADDRESS_RECORD, version_no=INT, valid_to=TIMESTAMP)
@@ -46,7 +47,7 @@ class AddressHistory:
         rebuild_keys(self.table, records.select(*_ADDRESS_RECORD.names), "cliente_id", _versioned)
 
     def versions(self) -> DataFrame:
-        """One row per customer and version; ``valid_to`` is exclusive and null for the current one."""
+        """One row per customer and version; ``valid_to`` is exclusive, and null while current."""
         opening = self.table.read().where(F.col("version_no").isNotNull())
         is_current = F.col("valid_to").isNull().alias("is_current")
         return opening.select(
@@ -88,7 +89,7 @@ class CustomerStore:
             self.table.commit(customers.withColumns(original))
 
     def repair(self, sales: DataFrame, updates: DataFrame) -> None:
-        """Insert the customers that sales use and the dimension lacks, and verify that none is left.
+        """Insert the customers that sales use and the dimension lacks, and verify the result.
 
         A customer's latest update fills the row; without one it is a placeholder.
         """
@@ -98,7 +99,7 @@ class CustomerStore:
             .groupBy(F.col("cliente_id").alias("id"))
             .agg(F.count_distinct("pedido_id").alias("pedidos"))
         )
-        late = missing.join(latest_per_key(updates, ["id"], ["changedAt", "update_id"]), "id", "left")
+        late = missing.join(latest_per_key(updates, ["id"], _VERSION), "id", "left")
         flagged = late.withColumn("resolved", F.col("update_id").isNotNull())
         self.table.commit(customer_dimension(flagged, keep=["resolved", "pedidos"]))
         if orphans := missing_keys(sales, self.dimension(), "cliente_id").count():
@@ -109,7 +110,7 @@ class CustomerStore:
         return self.table.read().select(*DIM_CUSTOMER.names)
 
     def repaired(self) -> DataFrame:
-        """The inserted rows, with their number of orders and whether an update ``resolved`` them."""
+        """The inserted rows, with their order count and whether an update ``resolved`` them."""
         return self.table.read().where(F.col("resolved").isNotNull())
 
 
@@ -117,10 +118,10 @@ def revenue_by_state_at_order_time(
     events: DataFrame, customers: DataFrame, updates: DataFrame
 ) -> DataFrame:
     """New orders and their revenue per state, by where the customer lived then and lives now."""
-    state, version = F.struct("pais", "estado").alias("state"), ["changedAt", "update_id"]
-    moves = flatten_customers(updates).select("cliente_id", *version, state)
+    state = F.struct("pais", "estado").alias("state")
+    moves = flatten_customers(updates).select("cliente_id", *_VERSION, state)
     homes = moves.unionByName(customers.select("cliente_id", state), allowMissingColumns=True)
-    current = latest_per_key(homes, ["cliente_id"], version).select(
+    current = latest_per_key(homes, ["cliente_id"], _VERSION).select(
         "cliente_id", F.col("state").alias("state_now")
     )
     deliveries = events.where(is_placed_order() & (line_count() > 0)).select(
@@ -130,7 +131,7 @@ def revenue_by_state_at_order_time(
         cart_value().alias("valor_liquido"),
     )
     orders = each_event_once(deliveries)
-    placed = join_as_of(orders, homes, "cliente_id", "orderedAt", *version)
+    placed = join_as_of(orders, homes, "cliente_id", "orderedAt", *_VERSION)
     both = lookup(placed, current, "cliente_id", "left").select(
         "valor_liquido", F.posexplode(F.array("state", "state_now")).alias("view", "place")
     )

@@ -51,7 +51,7 @@ class SalesStore:
         refresh_summary(self.months, self.lines, _monthly_figures)
 
     def month_changes(self, since: int = 1) -> DataFrame:
-        """Each month's figures at a version of the monthly table and now, and if it was rewritten."""
+        """Each month's figures at version ``since`` and now, and whether it was rewritten."""
         old = self.months.read(version=since).toDF("ano_mes", "old_lines", "old_revenue")
         new = self.months.read().withColumnRenamed("line_count", "new_lines")
         return (

@@ -22,17 +22,21 @@ def predict_categories(products: DataFrame, smoothing: float = 50.0) -> Fitted:
     must occur in about ``smoothing`` products before it weighs as much as the prior.
     """
     labelled = products.withColumn("label", match_key("categoria"))
+    candidate = F.col("label").alias("candidate")
     with Scratch(products.sparkSession) as scratch:
         clues = scratch.materialize(_clues(labelled))
-        counts = scratch.materialize(
-            clues.dropna(subset="label").groupBy("clue", F.col("label").alias("candidate")).count()
+        sizes, known = scratch.measure(
+            labelled.dropna(subset="label").groupBy(candidate).agg(F.count("*").alias("size")),
+            products=F.sum("size"),
         )
-        guesses = _best_guesses(_held_out_scores(clues, counts, smoothing))
+        counts = clues.dropna(subset="label").groupBy("clue", candidate).count()
+        model = scratch.materialize(lookup(counts, sizes, "candidate"))
+        guesses = _best_guesses(_held_out_scores(clues, model, known.products, smoothing))
         joined = labelled.select("produto_id", "label").join(guesses, "produto_id", "left")
         rows = materialize(joined, "categories")
     is_right = F.when(F.col("label").isNotNull(), F.col("label").eqNullSafe(F.col("predicted")))
-    report = rows.agg(F.count("label").alias("labelled"), F.avg(is_right.cast("int")).alias("accuracy"))
-    return Fitted(rows, report)
+    accuracy = F.avg(is_right.cast("int")).alias("accuracy")
+    return Fitted(rows, rows.agg(F.count("label").alias("labelled"), accuracy))
 
 
 def _clues(products: DataFrame) -> DataFrame:
@@ -58,10 +62,10 @@ def _clues(products: DataFrame) -> DataFrame:
     )
 
 
-def _held_out_scores(clues: DataFrame, counts: DataFrame, smoothing: float) -> DataFrame:
-    """The log ``score`` of each product and ``candidate`` label, from all other products' counts."""
-    sizes = counts.where(F.col("clue") == _ANY_PRODUCT).select("candidate", F.col("count").alias("size"))
-    all_labelled = sizes.agg(F.sum("size")).first()[0]
+def _held_out_scores(
+    clues: DataFrame, model: DataFrame, all_labelled: int | None, smoothing: float
+) -> DataFrame:
+    """The log ``score`` of each product and ``candidate`` label, from the other products alone."""
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     others = F.lit(all_labelled) - F.col("label").isNotNull().cast("int")
     prior = (F.col("size") - own) / others
@@ -69,7 +73,7 @@ def _held_out_scores(clues: DataFrame, counts: DataFrame, smoothing: float) -> D
     evidence = F.log1p((F.col("count") - own) / (smoothing * prior))
     term = F.when(F.col("clue") == _ANY_PRODUCT, F.log(prior)).otherwise(evidence)
     return (
-        lookup(clues, lookup(counts, sizes, "candidate"), "clue")
+        lookup(clues, model, "clue")
         .where(F.col("size") > own)
         .groupBy("produto_id", "candidate")
         # Rounding keeps the order of addition from deciding a tie.

@@ -30,8 +30,8 @@ def score_orders(lines: DataFrame, products: DataFrame) -> Fitted:
     """Each order with its signals, a ``score`` and the ``main_reason`` for that score.
 
     The model is each signal's empirical distribution, as in Li et al., "ECOD" (2022). A signal's
-    surprise is -log10 of the share of orders that reach its value, so 3 means one in a thousand, and
-    the score adds up the surprises. The report is the model: the surprise from each value upwards.
+    surprise is -log10 of the share of orders that reach its value, so 3 means one in a thousand.
+    The score adds up the surprises. The report is the model: the surprise from each value upwards.
     """
     orders = materialize(_signals(lines, products), "order-signals")
     binned = orders.select(F.posexplode(F.array(*map(_bin, SIGNALS))).alias("index", "bin"))
@@ -80,6 +80,6 @@ def _signals(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _bin(signal: str) -> Column:
-    """The signal's histogram bin. Missing and negative values share the first, which is no surprise."""
+    """The signal's histogram bin. Missing and negative values share the first with zero."""
     doublings = F.log2(1.0 + F.greatest(F.col(signal), F.lit(0)))
     return F.least(F.floor(_BINS_PER_DOUBLING * doublings), F.lit(_LAST_BIN)).cast("int")

@@ -15,8 +15,7 @@ from starcart.learning import (
     repeat_purchase,
     segments,
 )
-from starcart.model.dating import attach_dates
-from starcart.model.sales import distinct_orders, priced_lines
+from starcart.model.sales import distinct_orders
 from starcart.model.shop import Shop
 from starcart.model.staging import cart_products
 from starcart.sources.scratch import new_folder, write_table
@@ -73,8 +72,7 @@ def unusual_order_scores(
 ) -> DataFrame:
     """Every order scored by how unusual its size, prices and discounts are, for review."""
     shop = Shop(spark, data_dir)
-    lines = priced_lines(attach_dates(shop.carts(), shop.raw("order_dates")))
-    return _deliver(outliers.score_orders(lines, shop.products()), output)
+    return _deliver(outliers.score_orders(shop.lines_with_dates(), shop.products()), output)
 
 
 def _deliver(fitted: Fitted, output: str | None) -> DataFrame:

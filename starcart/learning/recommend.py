@@ -31,22 +31,29 @@ _MIN_LOYALTY, _MAX_LOYALTY = 0.001, 0.9
 
 
 def recommend_products(
-    dated_lines: DataFrame, products: DataFrame, cutoff: date, count: int = 10
+    dated_lines: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    smoothing: float | None = None,
 ) -> Fitted:
     """For each customer who bought by ``cutoff``, the likeliest products that only others bought.
 
+    The shop's mix weighs as much as ``smoothing`` purchases of a customer; None learns that number.
     The report counts the recommendations that were bought after the cutoff and the different
     products used, for the model and for a baseline that recommends by popularity alone.
     """
-    shelves = products.select("produto_id", F.coalesce(match_key("categoria"), F.lit("")).alias("shelf"))
+    shelf = F.coalesce(match_key("categoria"), F.lit("")).alias("shelf")
     first_bought = (
         dated_lines.where(F.col("cliente_id").isNotNull())
         .groupBy("cliente_id", "produto_id")
         .agg((F.min("data_pedido") <= date_literal(cutoff)).alias("by_cutoff"))
     )
+    in_catalog = lookup(first_bought, products.select("produto_id", shelf), "produto_id")
     with Scratch(products.sparkSession) as scratch:
-        purchases = scratch.materialize(lookup(first_bought, shelves, "produto_id"))
-        candidates = scratch.materialize(_scored_candidates(purchases.where("by_cutoff"), count, scratch))
+        purchases = scratch.materialize(in_catalog)
+        owned, later = purchases.where("by_cutoff"), purchases.where(~F.col("by_cutoff"))
+        candidates = scratch.materialize(_scored_candidates(owned, count, smoothing, scratch))
 
         def best_by(merit: str) -> DataFrame:
             order = [F.desc(merit), "produto_id"]
@@ -54,49 +61,76 @@ def recommend_products(
             return best.select("cliente_id", "posicao", "produto_id", "score")
 
         rows = materialize(best_by("score"), "recommendations")
-        later = purchases.where(~F.col("by_cutoff"))
-        report = _hits(rows, later, "model").unionByName(_hits(best_by("buyers"), later, "baseline"))
+        baseline = _hits(best_by("buyers"), later, "baseline")
+        report = _hits(rows, later, "model").unionByName(baseline)
         return Fitted(rows, materialize(report, "recommendation-report"))
 
 
-def _scored_candidates(owned: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """Products that a customer lacks, among them their ``count`` best, with ``score`` and ``buyers``."""
-    on_both_lists = F.explode(F.array("shelf", F.lit(_OVERALL)))
-    popularity = scratch.materialize(
-        owned.groupBy("produto_id", "shelf").agg(F.count("*").alias("buyers"))
+def _scored_candidates(
+    owned: DataFrame, count: int, smoothing: float | None, scratch: Scratch
+) -> DataFrame:
+    """Products that a customer lacks, with their ``score`` and number of ``buyers``.
+
+    They include the customer's ``count`` best by either measure.
+    """
+    popularity, shop = scratch.measure(
+        owned.groupBy("produto_id", "shelf").agg(F.count("*").alias("buyers")),
+        purchases=F.sum("buyers"),
     )
-    all_purchases = F.lit(popularity.agg(F.sum("buyers")).first()[0])
+    all_purchases = F.lit(shop.purchases)
     mix = popularity.groupBy("shelf").agg((F.sum("buyers") / all_purchases).alias("shop_share"))
-    lists = scan_in_order(
+    lists = scratch.materialize(_best_seller_lists(popularity, scratch))
+    # However a customer's purchases are placed, a list holds enough other products by this depth.
+    visits = _visits(owned, mix, smoothing, scratch).withColumn("depth", F.col("owned") + count)
+
+    # So no product can make the list if it scores below the last place of one of the visits.
+    merit = F.col("boost") * F.col("buyers")
+    last_places = lists.select("list", F.col("place").alias("depth"), "buyers")
+    bounded = (
+        lookup(visits, last_places, ["depth", "list"], "left")
+        .withColumn("needed", F.max(merit).over(Window.partitionBy("cliente_id")))
+        .drop("buyers")
+    )
+    has_a_chance = (F.col("list") == _OVERALL) | (merit >= F.coalesce("needed", F.lit(0.0)))
+    return (
+        lookup(_places_to_visit(bounded), lists, ["place", "list"])
+        .where(has_a_chance)
+        .groupBy("cliente_id", "produto_id")
+        .agg(F.max("buyers").alias("buyers"), (F.max(merit) / all_purchases).alias("score"))
+        .join(owned, ["cliente_id", "produto_id"], "left_anti")
+    )
+
+
+def _best_seller_lists(popularity: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each product's ``place`` on the ``list`` of its category and on the overall one."""
+    on_both_lists = F.explode(F.array("shelf", F.lit(_OVERALL)))
+    return scan_in_order(
         popularity.withColumn("list", on_both_lists).drop("shelf"),
         ["list"],
         [F.desc("buyers"), "produto_id"],
         scratch,
         place=running_sum(F.lit(1)),
     )
+
+
+def _visits(
+    owned: DataFrame, mix: DataFrame, smoothing: float | None, scratch: Scratch
+) -> DataFrame:
+    """Per customer and ``list`` to walk: the products ``owned`` on it and the taste ``boost``."""
     counts = owned.groupBy("cliente_id", "shelf").agg(F.count("*").alias("owned"))
     # A customer has at most one row per category.
     sized = counts.withColumn("owned_in_all", F.sum("owned").over(Window.partitionBy("cliente_id")))
     tastes = scratch.materialize(lookup(sized, mix, "shelf"))
-    smoothing = _learn_smoothing(tastes, mix)
+    if smoothing is None:
+        smoothing = _learn_smoothing(tastes, mix)
 
     def boost(evidence: Column) -> Column:
         return ((smoothing + evidence) / (smoothing + F.col("owned_in_all"))).alias("boost")
 
-    own_lists = tastes.select(
-        "cliente_id", F.col("shelf").alias("list"), "owned", boost(F.col("owned") / F.col("shop_share"))
-    )
-    overall_list = tastes.select(
-        "cliente_id", F.lit(_OVERALL), "owned_in_all", boost(F.lit(0))
-    ).distinct()
-    places = _places_to_visit(own_lists.union(overall_list), F.col("owned") + count)
-    return (
-        lookup(places, lists, ["list", "place"])
-        .groupBy("cliente_id", "produto_id")
-        .agg(F.max("buyers").alias("buyers"), F.max("boost").alias("boost"))
-        .join(owned, ["cliente_id", "produto_id"], "left_anti")
-        .withColumn("score", F.col("boost") * F.col("buyers") / all_purchases)
-    )
+    liking = boost(F.col("owned") / F.col("shop_share"))
+    own_lists = tastes.select("cliente_id", F.col("shelf").alias("list"), "owned", liking)
+    overall_list = tastes.select("cliente_id", F.lit(_OVERALL), "owned_in_all", boost(F.lit(0)))
+    return own_lists.union(overall_list.distinct())
 
 
 def _learn_smoothing(tastes: DataFrame, mix: DataFrame) -> float:
@@ -114,8 +148,9 @@ def _learn_smoothing(tastes: DataFrame, mix: DataFrame) -> float:
     return 1 / min(max(loyalty, _MIN_LOYALTY), _MAX_LOYALTY) - 1
 
 
-def _places_to_visit(visits: DataFrame, depth: Column) -> DataFrame:
-    """One row for each ``place`` from 1 to a visit's depth."""
+def _places_to_visit(visits: DataFrame) -> DataFrame:
+    """One row for each ``place`` from 1 to a visit's ``depth``."""
+    depth = F.col("depth")
     first = F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE)))
     pages = visits.withColumn("first", first).repartition("cliente_id", "first")
     last = F.least(depth, F.col("first") + _PAGE_SIZE - 1)

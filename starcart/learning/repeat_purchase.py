@@ -26,7 +26,8 @@ def predict_repeat_purchase(dated_orders: DataFrame, cutoff: date, horizon: int
     with Scratch(orders.sparkSession) as scratch:
         earlier = cutoff - timedelta(days=horizon)
         views = scratch.materialize(_customers_as_of(orders, [earlier, cutoff], horizon))
-        training, current = (views.where(F.col("as_of") == date_literal(day)) for day in (earlier, cutoff))
+        training = views.where(F.col("as_of") == date_literal(earlier))
+        current = views.where(F.col("as_of") == date_literal(cutoff))
         shown = ["cliente_id", "pedidos", "recency_days", "probability", "bought_again"]
         rows = materialize(_with_probability(current, training).select(*shown), "repeat-purchase")
     return Fitted(rows, _quality(rows))

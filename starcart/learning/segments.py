@@ -38,7 +38,9 @@ def _standardised(value: Column, mean: float, deviation: float) -> Column:
     return (value - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _cluster(profiles: DataFrame, point: Column, customers: int, segments: int, seed: int) -> DataFrame:
+def _cluster(
+    profiles: DataFrame, point: Column, customers: int, segments: int, seed: int
+) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(point))
     # The seeded start depends on how rows are laid out, so the layout must follow from the data.
     partitions = math.ceil(customers / _POINTS_PER_PARTITION)

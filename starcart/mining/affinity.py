@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.numbers import percent
-from starcart.operators import graphs
 from starcart.operators.baskets import (
     frequent_itemsets,
     frequent_pairs,
     item_counts,
     partner_counts,
 )
+from starcart.operators.communities import adopt_outsiders, find_communities
+from starcart.operators.graphs import basket_pagerank
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
@@ -34,12 +35,8 @@ def pair_affinity(baskets: DataFrame, min_orders: int = 3) -> DataFrame:
         pairs = lookup(pairs, counts, f"product_{side}")
     together, orders_a, orders_b = F.col("pedidos"), F.col("orders_a"), F.col("orders_b")
     lift = together * float(baskets.count()) / (orders_a.cast("double") * orders_b)
-    return pairs.select(
-        *("product_a", "product_b", "pedidos", "orders_a", "orders_b"),
-        (together / orders_a).alias("confidence_ab"),
-        (together / orders_b).alias("confidence_ba"),
-        lift.alias("lift"),
-    )
+    confidences = {"confidence_ab": together / orders_a, "confidence_ba": together / orders_b}
+    return pairs.withColumns(confidences).withColumn("lift", lift)
 
 
 def frequent_baskets(
@@ -58,7 +55,7 @@ def frequent_baskets(
 
 def centrality(baskets: DataFrame) -> DataFrame:
     """Each product's partners, link weight and PageRank in the network of joint purchases."""
-    ranked = graphs.basket_pagerank(baskets).join(partner_counts(baskets), "item")
+    ranked = basket_pagerank(baskets).join(partner_counts(baskets), "item")
     return ranked.select(F.col("item").alias("produto_id"), "partners", "weight", "score")
 
 
@@ -68,14 +65,17 @@ def product_communities(
     """Every catalog product with its community of products that sell together.
 
     Two products are tied if they share ``min_orders`` baskets and ``min_lift`` times as many as
-    chance would give; a product without ties is a community of its own. A community is named by its
-    lowest product id. ``main_category`` is its most common category and ``main_category_pct`` that
-    category's share of its products: where it is low, buying habits cut across the catalog.
+    chance would give. Communities form among tied products, and the rest join by all their baskets.
+    A product that fits nowhere, or never sold with another, is a community of its own.
+
+    A community is named by its lowest product id. ``main_category`` is its most common category
+    and ``main_category_pct`` that category's share of its products: where it is low, buying habits
+    cut across the catalog.
     """
     catalog = products.select("produto_id", "categoria")
     ties = pair_affinity(baskets, min_orders).where(F.col("lift") >= min_lift)
     edges = ties.select("product_a", "product_b", "pedidos").toDF("a", "b", "weight")
-    labels = graphs.communities(edges).withColumnRenamed("node", "produto_id")
+    labels = adopt_outsiders(baskets, find_communities(edges)).toDF("produto_id", "community")
     members = catalog.join(labels, "produto_id", "left").withColumn(
         "community", F.coalesce("community", "produto_id")
     )

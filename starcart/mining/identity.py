@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcart.functions.text import match_key
 from starcart.operators.graphs import connected_components
 from starcart.operators.joins import lookup
+from starcart.sources.scratch import Scratch
 
 # The digits of phone numbers that identify nobody: none at all, and the sign-up form's placeholder.
 MEANINGLESS_PHONES = ("", "999000000000")
@@ -18,21 +19,28 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
     ``phone``, directly or through any chain of other accounts. Those that share a contact are tied
     to the lowest of them rather than to each other, so a widely shared contact stays cheap.
     """
-    digits = F.regexp_replace("phone", "[^0-9]+", "")
-    contacts = F.array(
-        F.concat(F.lit("email:"), match_key("email")),
-        F.when(~digits.isin(*MEANINGLESS_PHONES), F.concat(F.lit("phone:"), digits)),
-    )
-    claims = accounts.select(F.col("cliente_id").alias("a"), F.explode(contacts).alias("contact"))
-    claims = claims.where(F.col("contact").isNotNull())
-    holders = claims.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("count"))
-    linked = connected_components(lookup(claims, holders.where(F.col("count") > 1), "contact"))
+    with Scratch(accounts.sparkSession) as scratch:
+        claims = scratch.materialize(_contacts(accounts))
+        holders = claims.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("count"))
+        linked = connected_components(lookup(claims, holders.where(F.col("count") > 1), "contact"))
 
-    sizes = linked.groupBy(F.col("root").alias("person_id")).agg((F.count("*") + 1).alias("accounts"))
+    sizes = linked.groupBy(F.col("root").alias("person_id")).agg(F.count("*").alias("others"))
     people = (
         accounts.select("cliente_id")
         .join(linked.withColumnRenamed("node", "cliente_id"), "cliente_id", "left")
         .withColumn("person_id", F.coalesce("root", "cliente_id"))
     )
-    counted = lookup(people, sizes, "person_id", "left").fillna({"accounts": 1})
-    return counted.select("cliente_id", "person_id", "accounts")
+    size = (1 + F.coalesce("others", F.lit(0))).alias("accounts")
+    return lookup(people, sizes, "person_id", "left").select("cliente_id", "person_id", size)
+
+
+def _contacts(accounts: DataFrame) -> DataFrame:
+    """One row per account ``a`` and usable ``contact``."""
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    spellings = F.create_map(F.lit("email"), match_key("email"), F.lit("phone"), digits)
+    is_meaningless = (F.col("kind") == "phone") & F.col("value").isin(*MEANINGLESS_PHONES)
+    return (
+        accounts.select("cliente_id", F.explode(spellings).alias("kind", "value"))
+        .where(F.col("value").isNotNull() & ~is_meaningless)
+        .select(F.col("cliente_id").alias("a"), F.concat_ws(":", "kind", "value").alias("contact"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcart.model import sales, staging, star
+from starcart.model import sales, staging
 from starcart.model.dating import PINNED_BACKFILL
 from starcart.model.dimensions import calendar_dimension
 from starcart.model.shop import Shop
@@ -54,6 +54,4 @@ def wide_sales(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of a star built from products, users and carts alone, with made-up dates."""
-    shop = Shop(spark, data_dir)
-    products, users = shop.raw("raw_products"), shop.raw("raw_users")
-    return star.build_star(products, users, shop.carts(), PINNED_BACKFILL).vendas_completo
+    return Shop(spark, data_dir).star(PINNED_BACKFILL).vendas_completo

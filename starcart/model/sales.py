@@ -18,12 +18,13 @@ from starcart.model.staging import cart_headers, cart_lines
 from starcart.operators.joins import lookup
 
 
-def priced_lines(carts: DataFrame) -> DataFrame:
+def priced_lines(carts: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Cart lines with gross, discount and net recomputed from each line's own fields.
 
     Invalid lines stay, and the cart's own totals play no part.
     """
-    return cart_lines(carts).withColumns(line_amounts("preco_unit", "quantidade", "desconto_pct"))
+    amounts = line_amounts("preco_unit", "quantidade", "desconto_pct")
+    return cart_lines(carts, keep_empty).withColumns(amounts)
 
 
 def sales_fact(dated_carts: DataFrame) -> DataFrame:
@@ -42,28 +43,22 @@ def wide_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     return described.select(*schemas.WIDE_SALES.names)
 
 
-def line_cents() -> Column:
-    """For each entry of a cart's ``products``, its ``gross`` and ``net`` in cents.
+def cart_value() -> Column:
+    """The net value of one copy of a cart or cart event. Unpriced lines and no lines count as 0.
 
-    These are the amounts of :func:`priced_lines`, computed inside the list. That takes no shuffle,
-    so it works on streams too, and copies of a cart are not added together.
+    The amounts are those of :func:`priced_lines`, added up inside the list. That takes no shuffle,
+    so it works on streams too.
     """
 
-    # Two passes, because Spark would evaluate a shared term again at each use inside a lambda.
+    # Separate passes, because Spark evaluates a shared term again at each use inside a lambda.
     def priced(entry: Column) -> Column:
         gross = gross_amount(entry["price"], entry["quantity"])
         return F.struct(gross.alias("gross"), entry["discountPercentage"].alias("pct"))
 
-    def discounted(line: Column) -> Column:
-        net = line["gross"] - discount_amount(line["gross"], line["pct"])
-        return F.struct(F.rint(line["gross"] * 100).alias("gross"), F.rint(net * 100).alias("net"))
-
-    return F.transform(F.transform("products", priced), discounted)
+    def net_cents(line: Column) -> Column:
+        return F.rint((line["gross"] - discount_amount(line["gross"], line["pct"])) * 100)
 
-
-def cart_value() -> Column:
-    """The net value of one copy of a cart or cart event. Unpriced lines and no lines count as 0."""
-    return from_cents(sum_finite(line_cents()["net"]))
+    return from_cents(sum_finite(F.transform(F.transform("products", priced), net_cents)))
 
 
 def distinct_orders(carts: DataFrame) -> DataFrame:

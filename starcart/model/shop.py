@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.model.dating import attach_dates
+from starcart.model.dating import Backfill, attach_dates
 from starcart.model.dimensions import customer_dimension, product_dimension
 from starcart.model.sales import order_totals, priced_lines, sales_fact
 from starcart.model.star import Star, build_star
@@ -15,7 +15,7 @@ from starcart.sources.raw import read_raw
 
 @dataclass(frozen=True)
 class Shop:
-    """A shop's raw Parquet tables in ``folder``. Views named ``dated_`` leave out undated orders."""
+    """A shop's raw Parquet tables in ``folder``. The ``dated_`` views omit undated orders."""
 
     spark: SparkSession
     folder: str
@@ -58,11 +58,16 @@ class Shop:
         dates = self.raw("order_dates").where(F.col("data_pedido").isNotNull())
         return self.orders().join(dates, "pedido_id")
 
+    def lines_with_dates(self) -> DataFrame:
+        """All priced lines, with their recorded date or null."""
+        return priced_lines(attach_dates(self.carts(), self.raw("order_dates")))
+
     def fact(self) -> DataFrame:
         """The sales fact with recorded dates, undated lines included."""
         return sales_fact(attach_dates(self.carts(), self.raw("order_dates")))
 
-    def star(self) -> Star:
-        """The whole star with recorded dates, laid out for writing."""
+    def star(self, backfill: Backfill | None = None) -> Star:
+        """The whole star, with the recorded dates or else with those of a ``backfill``."""
         products, users = self.raw("raw_products"), self.raw("raw_users")
-        return build_star(products, users, spread(self.carts()), self.raw("order_dates"))
+        dates = backfill or self.raw("order_dates")
+        return build_star(products, users, spread(self.carts()), dates)

@@ -54,14 +54,15 @@ def line_count() -> Column:
     return F.coalesce(F.array_size("products.id"), F.lit(0))
 
 
-def cart_lines(carts: DataFrame) -> DataFrame:
+def cart_lines(carts: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per entry of a cart or cart event, with ``line_no`` from 1.
 
-    Empty carts give no row and repeated products stay apart. The cart's other columns are repeated
-    on each of its lines.
+    Repeated products stay apart, and the cart's other columns are repeated on each line. An empty
+    cart gives no row or, with ``keep_empty``, one whose line columns are null.
     """
+    expand = F.posexplode_outer if keep_empty else F.posexplode
     entries = carts.withColumnsRenamed(CART_COLUMNS).select(
-        "*", F.posexplode("products").alias("_index", "_entry")
+        "*", expand("products").alias("_index", "_entry")
     )
     fields = {name: F.col("_entry")[field] for field, name in LINE_COLUMNS.items()}
     numbered = entries.withColumns({"line_no": F.col("_index") + 1, **fields})

@@ -6,7 +6,7 @@ They answer "why does this row look like that?" without building the star.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.functions import money, text
+from starcart.functions import text
 from starcart.functions.dates import calendar_attributes, date_literal
 from starcart.functions.numbers import parse_number
 from starcart.model import sales, staging
@@ -32,8 +32,8 @@ def attach_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart line with the gross, discount and net that follow from it."""
-    amounts = money.line_amounts("preco_unit", "quantidade", "desconto_pct")
-    return explode_cart_items(spark, data_dir).withColumns(amounts)
+    lines = Shop(spark, data_dir).lines()
+    return lines.select(*_ITEM, "valor_bruto", "valor_desconto", "valor_liquido")
 
 
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded order date with the names of its month and weekday."""
-    return _described_dates(spark, data_dir).select("pedido_id", "data_pedido", "nome_mes", "nome_dia")
+    described = _described_dates(spark, data_dir)
+    return described.select("pedido_id", "data_pedido", "nome_mes", "nome_dia")
 
 
 def history_window(

@@ -26,18 +26,6 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return basket_entries(baskets).groupBy("item").count()
 
 
-def _items_after(position: str) -> Column:
-    return F.slice("items", F.col(position) + 2, F.size("items"))
-
-
-def _meet_in_tiles(entries: DataFrame, others: DataFrame, spread_by: str) -> DataFrame:
-    """Join two tables on ``basket``, salted so that a large basket becomes many small join keys."""
-    tiles = F.ceil(F.col("size") / TILE_SIZE)
-    in_every_tile = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    in_one_tile = others.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("size")
-    return in_every_tile.join(in_one_tile.hint("merge"), ["basket", "tile"])
-
-
 def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """The exact ``count`` of each pair of items ``a < b`` in at least ``min_count`` baskets.
 
@@ -45,15 +33,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     of them cannot form a frequent pair without help from a small basket, so it is merely looked up
     for the pairs found there. Only the remaining, recurring items are combined.
     """
-    is_small = F.size("items") <= TILE_SIZE
-    listed = (
-        baskets.where(is_small)
-        .select("items", F.posexplode("items").alias("position", "a"))
-        .select("a", F.explode(_items_after("position")).alias("b"))
-    )
-    found = materialize(listed.groupBy("a", "b").count(), "pairs")
-
-    large = baskets.where(~is_small)
+    small, large = _split_by_size(baskets)
     recurrence = item_counts(large).select("item", (F.col("count") >= min_count).alias("recurs"))
     entries = materialize(lookup(basket_entries(large), recurrence, "item"), "large-baskets")
     recurring, rare = entries.where("recurs"), entries.where(~F.col("recurs"))
@@ -61,19 +41,23 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("basket", "size", F.col("item").alias(name))
 
+    positioned = small.select("items", F.posexplode("items").alias("position", "a"))
+    in_small = positioned.select("a", F.explode(_items_after("position")).alias("b"))
+    among_recurring = _meet_in_tiles(side(recurring, "a"), side(recurring, "b"), "b")
+    in_large = among_recurring.where(F.col("a") < F.col("b")).select("a", "b")
+    found = materialize(in_small.unionByName(in_large).groupBy("a", "b").count(), "pairs")
+
     def confirmed(rare_side: str, partners: DataFrame, other_side: str) -> DataFrame:
         places = lookup(found, side(rare, rare_side), rare_side)
         return lookup(places, side(partners, other_side), ["basket", other_side], "left_semi")
 
-    among_recurring = _meet_in_tiles(side(recurring, "a"), side(recurring, "b"), "b")
-    in_large = [
-        among_recurring.where(F.col("a") < F.col("b")),
-        confirmed("a", entries, "b"),
-        confirmed("b", recurring, "a"),
-    ]
-    once_each = (pairs.select("a", "b", F.lit(1).alias("count")) for pairs in in_large)
-    counted = reduce(DataFrame.unionByName, once_each, found).groupBy("a", "b")
-    return counted.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    with_rare = confirmed("a", entries, "b").unionByName(confirmed("b", recurring, "a"))
+    further = with_rare.groupBy("a", "b").agg(F.count("*").alias("further"))
+    return (
+        lookup(found, materialize(further, "pairs"), ["a", "b"], "left")
+        .select("a", "b", (F.col("count") + F.coalesce("further", F.lit(0))).alias("count"))
+        .where(F.col("count") >= min_count)
+    )
 
 
 def partner_counts(baskets: DataFrame) -> DataFrame:
@@ -81,13 +65,24 @@ def partner_counts(baskets: DataFrame) -> DataFrame:
 
     Each basket becomes a sparse bitmap of 64-bit words, and an item ORs those of its baskets.
     """
-    entries = basket_entries(baskets)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("item", 64).cast("int"))
-    words = entries.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
+
+    def word(item: str) -> Column:
+        return F.shiftright(item, 6).alias("word")
+
+    def bit(item: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(item, 64).cast("int"))
+
+    small, large = _split_by_size(baskets)
+    in_small = (
+        small.withColumn("item", F.explode("items"))
+        .withColumn("other", F.explode("items"))
+        .select("item", word("other"), bit("other").alias("bits"))
     )
+    entries = basket_entries(large)
+    words = entries.groupBy("basket", "size", word("item")).agg(F.bit_or(bit("item")).alias("bits"))
+    in_large = _meet_in_tiles(entries, words, "word").select(*in_small.columns)
     return (
-        _meet_in_tiles(entries, words, "word")
+        in_small.unionByName(in_large)
         .groupBy("item", "word")
         .agg(F.bit_count(F.bit_or("bits")).alias("seen"))
         .groupBy("item")
@@ -102,29 +97,60 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     baskets, with equal remainders merged and weighted. Only items that extend the set frequently
     are carried on. Unlike an FP-tree, none of this has to fit in one task's memory.
     """
-    levels = []
-    nothing_yet = F.array().cast(baskets.schema["items"].dataType).alias("itemset")
-    remainders = baskets.select(nothing_yet, "items", F.lit(1).alias("weight"))
-    extended = F.array_append("itemset", F.col("item")).alias("itemset")
+    is_frequent, can_grow = F.col("count") >= min_count, F.size("items") > 1
+    singles = materialize(item_counts(baskets).where(is_frequent), "itemsets")
+    levels = [singles.select(F.array("item").alias("itemset"), "count")]
+    empty_set = F.array().cast(baskets.schema["items"].dataType)
+    pruned = (
+        lookup(basket_entries(baskets.where(can_grow)), singles, "item", "left_semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .withColumns({"itemset": empty_set, "weight": F.lit(1)})
+    )
     with Scratch(baskets.sparkSession) as scratch:
         while True:
+            remainders, left = scratch.measure(_remainders(pruned), rows=F.count("*"))
+            if not left.rows:
+                return reduce(DataFrame.unionByName, levels)
             counts = (
                 remainders.select("itemset", "weight", F.explode("items").alias("item"))
                 .groupBy("itemset", "item")
                 .agg(F.sum("weight").alias("count"))
             )
-            frequent = materialize(counts.where(F.col("count") >= min_count), "itemsets")
-            levels.append(frequent.select(extended, "count"))
+            frequent = materialize(counts.where(is_frequent), "itemsets")
+            levels.append(frequent.select(_extended_set(), "count"))
             # A set has at most (its lines / min_count) frequent extensions.
             extensions = frequent.groupBy("itemset").agg(F.collect_list("item").alias("allowed"))
-            shortened = (
-                lookup(remainders.where(F.size("items") > 1), extensions, "itemset")
-                .withColumn("items", F.array_intersect("items", "allowed"))
-                .select("*", F.posexplode("items").alias("position", "item"))
-                .where(F.col("position") < F.size("items") - 1)
-                .groupBy(extended, _items_after("position").alias("items"))
-                .agg(F.sum("weight").alias("weight"))
-            )
-            remainders = scratch.materialize(shortened)
-            if remainders.isEmpty():
-                return reduce(DataFrame.unionByName, levels)
+            extensible = lookup(remainders.where(can_grow), extensions, "itemset")
+            pruned = extensible.withColumn("items", F.array_intersect("items", "allowed"))
+
+
+def _remainders(pruned: DataFrame) -> DataFrame:
+    """Extend each ``itemset`` by each of its ``items``, keeping the items that follow that one."""
+    return (
+        pruned.select("*", F.posexplode("items").alias("position", "item"))
+        .where(F.col("position") < F.size("items") - 1)
+        .groupBy(_extended_set(), _items_after("position").alias("items"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _extended_set() -> Column:
+    return F.array_append("itemset", F.col("item")).alias("itemset")
+
+
+def _items_after(position: str) -> Column:
+    return F.slice("items", F.col(position) + 2, F.size("items"))
+
+
+def _split_by_size(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_small = F.size("items") <= TILE_SIZE
+    return baskets.where(is_small), baskets.where(~is_small)
+
+
+def _meet_in_tiles(entries: DataFrame, others: DataFrame, spread_by: str) -> DataFrame:
+    """Join two tables on ``basket``, salted so that a large basket becomes many small join keys."""
+    tiles = F.ceil(F.col("size") / TILE_SIZE)
+    in_every_tile = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    in_one_tile = others.withColumn("tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("size")
+    return in_every_tile.join(in_one_tile.hint("merge"), ["basket", "tile"])

@@ -5,13 +5,13 @@ stay short, and a lost executor costs at most one step. No node's neighbours are
 """
 
 import logging
+import math
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.operators.baskets import basket_entries
 from starcart.operators.joins import lookup
-from starcart.operators.top import top_per_group
 from starcart.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -55,12 +55,14 @@ def _only_stars(links: DataFrame) -> bool:
     return appearances.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def basket_pagerank(
+    baskets: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
+) -> DataFrame:
     """PageRank of the items, where two items are linked once for every basket that they share.
 
-    Returns each linked ``item``, its total link ``weight`` and its ``score``. Links are never built:
-    every item pays its score per link into its baskets, and receives what the others paid in. A
-    step is therefore linear in the basket entries, however large a basket is.
+    Returns each linked ``item``, its total link ``weight`` and its ``score``. Links are never
+    built: every item pays its score per link into its baskets, and receives what the others paid
+    in. A step is therefore linear in the basket entries, however large a basket is.
 
     Score per link contracts by ``damping`` in every step, which bounds the remaining error by the
     last change. The loop ends once that proves all scores to be within the relative ``tolerance``.
@@ -69,77 +71,32 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, tolerance: float
     # Kept in basket order, so that only the scores move while they are small enough to broadcast.
     entries = basket_entries(shared.repartition("basket").sortWithinPartitions("basket")).persist()
     score, weight = F.col("score"), F.col("weight")
+    change = F.max(F.abs(score - F.col("before")) / weight) / F.min(score / weight)
     try:
         with Scratch(baskets.sparkSession) as scratch:
             weights = entries.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
-            state = scratch.materialize(weights)
-            items, all_weight = state.agg(F.count("*"), F.sum(weight)).first()
-            restart = (1 - damping) / max(items, 1)
-            state = state.withColumn("score", restart + damping * weight / F.lit(all_weight))
-            error = float("inf") if items else 0.0
+            state, graph = scratch.measure(weights, items=F.count("*"), weight=F.sum(weight))
+            restart = (1 - damping) / max(graph.items, 1)
+            state = state.withColumn("score", restart + damping * weight / F.lit(graph.weight))
+            error = math.inf if graph.items else 0.0
             while error > tolerance:
-                pool = F.sum(score / weight).over(Window.partitionBy("basket"))
-                stepped = (
-                    entries.join(state, "item")
-                    .withColumn("received", pool - score / weight)
-                    .groupBy("item", "weight", score.alias("before"))
-                    .agg((restart + damping * F.sum("received")).alias("score"))
-                )
-                change = F.max(F.abs(score - F.col("before")) / weight) / F.min(score / weight)
-                step = Observation()
-                observed = stepped.observe(step, change.alias("change"))
-                state = scratch.materialize(observed.drop("before"))
-                error = step.get["change"] * damping / (1 - damping)
+                stepped = _pagerank_step(entries, state, restart, damping)
+                state, step = scratch.measure(stepped, change=change)
+                error = step.change * damping / (1 - damping)
                 log.debug("PageRank is within %.2g of its solution", error)
-            return materialize(state, "pagerank")
+            return materialize(state.select("item", "weight", "score"), "pagerank")
     finally:
         entries.unpersist()
 
 
-def communities(edges: DataFrame, max_steps: int = 20) -> DataFrame:
-    """A ``community`` for each ``node`` of the undirected, weighted edges ``(a, b, weight)``.
-
-    Label propagation guided by modularity: a node joins the neighbouring community to which it is
-    tied more strongly than that community's size explains, which keeps hubs from absorbing all.
-    Steps allow moves to lower and to higher labels in turn, so neighbours never just swap places.
-    """
-    ends = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
-    )
-    with Scratch(edges.sparkSession) as scratch:
-        arcs = scratch.materialize(edges.select(F.inline(ends), "weight"))
-        all_weight = arcs.agg(F.sum("weight")).first()[0]
-        degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-        members = scratch.materialize(degrees.withColumn("community", F.col("node")))
-        own, best = F.col("community"), F.col("best")
-        for number in range(max_steps if all_weight else 0):
-            step = Observation()
-            choices = _best_communities(arcs, members, all_weight).observe(
-                step, F.count_if(best != own).alias("restless")
-            )
-            moved = F.greatest(own, best) if number % 2 else F.least(own, best)
-            members = scratch.materialize(choices.select("node", "degree", moved.alias("community")))
-            log.debug("%d nodes would rather be in another community", step.get["restless"])
-            if not step.get["restless"]:
-                break
-        return materialize(members.drop("degree"), "communities")
-
-
-def _best_communities(arcs: DataFrame, members: DataFrame, all_weight: float) -> DataFrame:
-    """``members`` with the community, their own or a neighbour's, that suits each ``best``."""
-    labels = members.select(F.col("node").alias("neighbour"), F.col("community").alias("best"))
-    staying = members.select("node", F.col("community").alias("best"), F.lit(0).alias("weight"))
-    ties = (
-        lookup(arcs, labels, "neighbour")
-        .select(*staying.columns)
-        .unionByName(staying)
-        .groupBy("node", "best")
-        .agg(F.sum("weight").alias("tie"))
+def _pagerank_step(
+    entries: DataFrame, state: DataFrame, restart: float, damping: float
+) -> DataFrame:
+    """Each item's next ``score``, beside the one it had ``before``."""
+    paid = F.col("score") / F.col("weight")
+    return (
+        lookup(entries, state.select("item", "weight", "score"), "item")
+        .withColumn("received", F.sum(paid).over(Window.partitionBy("basket")) - paid)
+        .groupBy("item", "weight", F.col("score").alias("before"))
+        .agg((restart + damping * F.sum("received")).alias("score"))
     )
-    volumes = members.groupBy(F.col("community").alias("best")).agg(F.sum("degree").alias("volume"))
-    stays = F.col("best") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("tie") - F.col("degree") * (others / all_weight)
-    options = lookup(lookup(ties, members, "node"), volumes, "best")
-    return top_per_group(options, ["node"], [gain.desc(), stays.desc(), "best"], 1, "choice")

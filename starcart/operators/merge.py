@@ -36,8 +36,8 @@ def merge_newer(
 ) -> None:
     """Replace all stored rows of a key by its change, if that has a higher version.
 
-    ``changes`` has one row per key, which ``to_rows`` turns into the table's rows. Null versions are
-    the oldest. To delete a key, store a marker row, which keeps a late change from reviving it.
+    ``changes`` has one row per key, which ``to_rows`` turns into the table's rows. Null versions
+    are the oldest. To delete a key, store a marker row, so that no late change can revive it.
     """
     with Scratch(table.spark) as scratch:
         offered, bounds = scratch.measure(changes, **key_range(key))
@@ -81,7 +81,7 @@ def fold_batch(
     batch_id: int,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Replace the batch's partitions by ``combine(their stored rows, batch)``, once per batch id."""
+    """Replace the batch's partitions by ``combine(their rows, batch)``, once per batch id."""
     if table.has_reached(batch_id):
         return
     with Scratch(table.spark) as scratch:

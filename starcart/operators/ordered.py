@@ -104,7 +104,8 @@ def _scan_slices(
     ends_slice = F.lead(_SLICE).over(Window.partitionBy(_SLICE).orderBy(*by, *order)).isNull()
     local = {}
     for name, running in columns.items():
-        group = Window.partitionBy(_SLICE, *by, *running.restart_on).orderBy(*order)
+        within_run = order[len(running.restart_on) :]
+        group = Window.partitionBy(_SLICE, *by, *running.restart_on).orderBy(*within_run)
         folded = running.fold(running.value)
         through_row = folded.over(group.rowsBetween(Window.unboundedPreceding, 0))
         before_row = folded.over(group.rowsBetween(Window.unboundedPreceding, -1))

@@ -10,7 +10,7 @@ from starcart.operators.ordered import running_sum, scan_in_order
 
 
 def value_positions(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-    """Per group and distinct non-null ``value``: the rows ``below`` it, ``through`` it and in all."""
+    """Per group and non-null ``value``: the rows ``below`` it, ``through`` it and in all."""
     counts = rows.where(value.isNotNull()).groupBy(*by, value.alias("value")).count()
     scanned = scan_in_order(counts, by, ["value"], through=running_sum("count"))
     # As a struct, a group with null parts still finds its size.
@@ -43,8 +43,8 @@ def exact_percentiles(
 def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int) -> DataFrame:
     """Add, for each named integer merit, ``1 + floor(levels * rows strictly below / all rows)``.
 
-    Equal merits get equal scores, unlike with ``ntile``. Only the lowest merit of each score reaches
-    the application, and the rows are scored by comparing with those. ``rows`` is read twice.
+    Equal merits get equal scores, unlike with ``ntile``. Only the lowest merit of each score is
+    collected, and the rows are scored by comparing with those. ``rows`` is read twice.
     """
     labelled = [
         F.struct(F.lit(name).alias("name"), merit.cast("long").alias("merit"))

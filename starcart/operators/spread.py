@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, bulky_rows: bool = False) -> DataFrame:
     """Give every core a part of a small file scan, ahead of work that is costly per row.
 
-    A Parquet row group is always read by one task, and a small table has few. A scan with more
-    splits than there are cores is left alone, so a large table is never shuffled for this.
+    A scan with a split for each core is left alone, so a large table is never shuffled for this.
+    With ``bulky_rows``, such as whole documents, it takes two per core: one Parquet row group may
+    then span many splits, and is still read by a single task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    enough_splits = 2 * cores if bulky_rows else cores
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < enough_splits else scan

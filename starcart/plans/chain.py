@@ -10,7 +10,7 @@ from starcart.concurrency import run_for_each
 from starcart.model.dating import Backfill
 from starcart.model.star import Star
 from starcart.plans.load import load_star, register_star
-from starcart.plans.refresh import refresh_star
+from starcart.plans.refresh import refresh_star, run_report_path
 from starcart.reports.standard import REPORT_ORDER, in_report_order, run_reports
 from starcart.sources.folders import Location
 from starcart.sources.scratch import write_table
@@ -56,7 +56,7 @@ def run_chain(
     stage("reports", lambda: _store_reports(star, reports))
     stored = {name: spark.read.parquet(f"{reports}/{name}") for name in REPORT_ORDER}
     ordered = {name: in_report_order(name, rows) for name, rows in stored.items()}
-    return ChainResult(spark.read.parquet(f"{csv}/audit/run"), star, ordered)
+    return ChainResult(spark.read.parquet(run_report_path(csv)), star, ordered)
 
 
 def _store_reports(star: Star, folder: str) -> None:

@@ -11,6 +11,7 @@ from starcart.concurrency import run_for_each
 from starcart.functions.numbers import total
 from starcart.model.star import Star
 from starcart.sources.csv_files import CsvScan, read_csv_table
+from starcart.sources.folders import Location
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class LoadedStar:
     def _table_report(self, name: str) -> DataFrame:
         table, accepted = getattr(self.star, name), F.col("accepted")
         file_counts = F.struct(
-            F.count_if(accepted).alias("files_loaded"), F.count_if(~accepted).alias("files_rejected")
+            F.count_if(accepted).alias("files_loaded"),
+            F.count_if(~accepted).alias("files_rejected"),
         )
         nulls = sum(F.col(column).isNull().cast("int") for column in table.columns)
         return (
@@ -39,17 +41,15 @@ class LoadedStar:
 
 def scan_star(spark: SparkSession, folder: str) -> dict[str, CsvScan]:
     """Scans of the four star tables in a folder of CSV files; an error if the folder is missing."""
-    tables = schemas.STAR_TABLES
-    return run_for_each(spark, tables, lambda name: read_csv_table(spark, folder, name, tables[name]))
 
+    def scan(name: str) -> CsvScan:
+        return read_csv_table(spark, folder, name, schemas.STAR_TABLES[name])
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """The star in a folder of CSV files, without publishing it."""
-    return Star(**{name: scan.rows for name, scan in scan_star(spark, folder).items()})
+    return run_for_each(spark, schemas.STAR_TABLES, scan)
 
 
 def publish_star(star: Star, warehouse: str) -> Star:
-    """Store the four tables as Parquet in ``warehouse`` and register them, replacing earlier ones."""
+    """Store the four tables as Parquet in ``warehouse`` and register them in place of old ones."""
     spark = star.fato_vendas.sparkSession
 
     def store(name: str) -> None:
@@ -61,10 +61,12 @@ def publish_star(star: Star, warehouse: str) -> Star:
 
 def register_star(spark: SparkSession, warehouse: str) -> Star:
     """Point the current database's four table names at a stored star, also from a new session."""
+    folder = Location(spark, warehouse)
+    places = {name: (folder / name).require(f"the table {name}") for name in schemas.STAR_TABLES}
     tables = {}
     for name, schema in schemas.STAR_TABLES.items():
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        tables[name] = spark.catalog.createTable(name, f"{warehouse}/{name}", "parquet", schema)
+        tables[name] = spark.catalog.createTable(name, places[name].qualified, "parquet", schema)
     return Star(**tables)
 
 

@@ -40,9 +40,11 @@ def export_star_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the five tables as CSV without reading them back; one row per table counts its rows."""
-    written = export.export_star(Shop(spark, data_dir).star(), output or new_folder(spark, "export"))
-    return spark.createDataFrame(pa.table({"table_name": [*written], "row_count": [*written.values()]}))
+    """Export the five tables as CSV without reading them back, and count the rows written."""
+    output = output or new_folder(spark, "export")
+    written = export.export_star(Shop(spark, data_dir).star(), output)
+    report = pa.table({"table_name": list(written), "row_count": list(written.values())})
+    return spark.createDataFrame(report)
 
 
 def scan_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +56,12 @@ def scan_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_star_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the star straight from the raw tables, and count each table's rows through SQL."""
     load.publish_star(Shop(spark, data_dir).star(), output or new_folder(spark, "warehouse"))
-    counts = (f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in STAR_TABLES)
-    return spark.sql(" UNION ALL ".join(counts))
+    count_rows = "SELECT '{0}' AS table_name, count(*) AS row_count FROM {0}"
+    return spark.sql(" UNION ALL ".join(map(count_rows.format, STAR_TABLES)))
 
 
 def load_star_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the four star tables from a folder's CSV files; one row per table reports the load."""
+    """Publish the four star tables from a folder's CSV files, and report on each."""
     return load.load_star(spark, data_dir, output or new_folder(spark, "warehouse")).report()
 
 
@@ -69,13 +71,17 @@ def run_star_reports(spark: SparkSession, data_dir: str, output: str | None = No
     return stack_reports(run_reports(loaded.star))
 
 
-def star_integrity_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def star_integrity_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the star from CSV and count repeated keys, broken references and unbalanced amounts."""
     loaded = load.load_star(spark, data_dir, output or new_folder(spark, "warehouse"))
     return integrity_audit(loaded.star)
 
 
-def responses_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def responses_to_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the whole chain from landed responses to the reports and return the product ranking."""
     workspace = output or new_folder(spark, "chain")
     result = run_chain(read_responses(spark, data_dir), workspace, PINNED_BACKFILL)

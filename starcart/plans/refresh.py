@@ -26,20 +26,28 @@ def refresh_star(
     never arrived. With ``strict``, such a page stops the run before any table is replaced. Equal
     input gives equal tables, so a stopped run is repaired by running it again.
     """
-    spark = landed.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(landed.sparkSession) as scratch:
         parsed = scratch.materialize(responses.parse_responses(landed))
         _report_download(parsed, f"{output}/audit")
         if strict:
             responses.require_complete(parsed)
-        star = build_star(**responses.record_tables(responses.chosen_responses(parsed)), dates=dates)
+        records = responses.record_tables(responses.chosen_responses(parsed))
+        star = build_star(records["products"], records["users"], records["carts"], dates)
+
         breaches = star.validation.first().asDict()
         log.info("validation: %s", breaches)
         written = export_star(star, output)
         log.info("rows written: %s", written)
-        counts = (F.lit(count).cast("long").alias(name) for name, count in (written | breaches).items())
-        run = sales_summary(star.fato_vendas).select(*counts, "*")
-        return write_table(run, f"{output}/audit/run")
+
+        counts = {name: F.lit(count).cast("long") for name, count in (written | breaches).items()}
+        summary = sales_summary(star.fato_vendas)
+        run = summary.withColumns(counts).select(*counts, *summary.columns)
+        return write_table(run, run_report_path(output))
+
+
+def run_report_path(output: str) -> str:
+    """Where :func:`refresh_star` keeps the row that describes its latest run."""
+    return f"{output}/audit/run"
 
 
 def _report_download(parsed: DataFrame, folder: str) -> None:

@@ -1,12 +1,11 @@
 """Checks on carts as they were received: repeated deliveries and the source's own totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcart.functions import evaluated_once
 from starcart.functions.money import from_cents, to_cents
-from starcart.functions.numbers import is_finite, sum_finite
-from starcart.model.sales import cart_value, line_cents
+from starcart.functions.numbers import is_finite, total
+from starcart.model.sales import cart_value, priced_lines
 from starcart.model.staging import line_count
 
 # The source rounds its discounted total to whole units, so it may be off by this many cents.
@@ -38,13 +37,6 @@ def reconcile_totals(carts: DataFrame) -> DataFrame:
     ``incomplete`` means that a source total or a line's net is missing. Otherwise the verdict is
     ``gross_differs`` or, if only the net is off by more than the tolerance, ``net_differs``.
     """
-    recomputed = F.struct(
-        sum_finite("cents.gross").alias("gross"),
-        sum_finite("cents.net").alias("net"),
-        F.coalesce(F.forall("cents.net", is_finite), F.lit(True)).alias("all_priced"),
-    )
-    summed = carts.withColumn("cents", line_cents()).select("*", evaluated_once(recomputed))
-
     is_complete = F.col("all_priced") & is_finite("total") & is_finite("discountedTotal")
     # Source totals can be any double, so their cents are not cast to integers.
     gross_gap = F.rint(F.col("total") * 100) - F.col("gross")
@@ -54,12 +46,32 @@ def reconcile_totals(carts: DataFrame) -> DataFrame:
         .when(gross_gap != 0, "gross_differs")
         .when(F.abs(net_gap) > NET_TOLERANCE_CENTS, "net_differs")
     )
-    judged = summed.select(
-        F.col("id").alias("pedido_id"),
+    judged = _recomputed_totals(carts).select(
+        "pedido_id",
         from_cents("gross").alias("valor_bruto"),
         from_cents("net").alias("valor_liquido"),
         F.col("total").alias("source_gross"),
         F.col("discountedTotal").alias("source_net"),
         verdict.alias("verdict"),
     )
-    return judged.where(F.col("verdict").isNotNull()).dropDuplicates(["pedido_id", "verdict"])
+    return judged.where(F.col("verdict").isNotNull())
+
+
+def _recomputed_totals(carts: DataFrame) -> DataFrame:
+    """Per cart, its own totals beside one copy's ``gross`` and ``net`` in cents."""
+    is_line = F.col("line_no").isNotNull()
+    copies = F.count_if(~is_line | (F.col("line_no") == 1))
+
+    def per_copy(amount: str) -> Column:
+        return F.call_function("div", total(to_cents(amount)), copies)
+
+    return (
+        priced_lines(carts, keep_empty=True)
+        .groupBy("pedido_id")
+        .agg(
+            *(F.any_value(name).alias(name) for name in ("total", "discountedTotal")),
+            per_copy("valor_bruto").alias("gross"),
+            per_copy("valor_liquido").alias("net"),
+            F.every(~is_line | F.col("valor_liquido").isNotNull()).alias("all_priced"),
+        )
+    )

@@ -9,7 +9,7 @@ from starcart.quality.rules import is_valid_line
 
 
 def report_coverage(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lines, orders and revenue by whether they are dated, valid, and of known product and customer.
+    """Lines, orders and revenue by whether they are dated, valid and in the master data.
 
     Dated rows add up to the monthly report, rows with a known product to the category report and
     all rows to the sales summary. An order's lines must share one customer.

@@ -34,7 +34,7 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _value_counts(name: str, table: DataFrame) -> DataFrame:
-    """The number of rows per field and value, plus a zero per field for the sake of empty tables."""
+    """The rows per field and value, plus a zero per field for the sake of empty tables."""
     paths = {
         ".".join(path): path for path, kind in leaves(table.schema) if isinstance(kind, StringType)
     }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcart.model.shop import Shop
 from starcart.model.staging import cart_headers, cart_products
+from starcart.operators.spread import spread
 from starcart.quality import carts, coverage, profile, rules
 from starcart.sources.scratch import new_folder, write_table
 
@@ -58,4 +59,5 @@ def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, variety and length of every text field of the raw products and users."""
     shop = Shop(spark, data_dir)
-    return profile.text_profile({name: shop.raw(name) for name in ("raw_products", "raw_users")})
+    sources = {name: spread(shop.raw(name)) for name in ("raw_products", "raw_users")}
+    return profile.text_profile(sources)

@@ -1,4 +1,4 @@
-"""The four business rules: positive quantities, no negative prices, known customers and products."""
+"""The four business rules: valid quantities and prices, and known customers and products."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ RULE_COUNTS = ("bad_quantity", "bad_price", "orphan_customers", "orphan_products
 
 
 def line_flags() -> dict[str, Column]:
-    """Which value rules a line breaks, by column name. A null breaks none; a zero price is valid."""
+    """Which value rules a line breaks, by column name. Nulls and a zero price break none."""
     return {
         "bad_quantity": F.coalesce(F.col("quantidade") <= 0, F.lit(False)),
         "bad_price": F.coalesce(F.col("preco_unit") < 0, F.lit(False)),

@@ -19,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same from any working directory."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._handle)
@@ -57,10 +62,10 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder under ``parent`` that lives as long as its ``with`` block."""
+    """A uniquely named folder under ``parent`` that lives as long as its ``with`` block."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, token: uuid.UUID) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/starcart-{token.hex}")
 
     def __enter__(self) -> "TemporaryFolder":
         self._system.mkdirs(self._handle)

@@ -34,7 +34,7 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """
     landing = Location(spark, folder).require("the folder of landed responses")
     if (landing / "api_responses.parquet").exists():
-        return spread(read_raw(spark, folder, "api_responses"))
+        return spread(read_raw(spark, folder, "api_responses"), bulky_rows=True)
 
     def name_part(group: int) -> Column:
         return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
@@ -129,13 +129,17 @@ def first_usable_ids(checked: DataFrame) -> DataFrame:
 def chosen_responses(parsed: DataFrame) -> DataFrame:
     """The response that counts for each page.
 
-    Pages are rarely fetched well twice. Excluding those few repeats, rather than joining to every
-    winner, usually lets Spark leave the bulky records where they are.
+    Pages are rarely fetched well twice. Joining to those few, rather than to every winner, usually
+    lets Spark leave the bulky records where they are.
     """
     usable = parsed.where(F.col("problem").isNull())
-    key = [*PAGE, "response_id"]
-    superseded = lookup(usable.select(*key), first_usable_ids(parsed), key, "left_anti")
-    return usable.join(superseded, key, "left_anti")
+    repeated = (
+        usable.groupBy(*PAGE)
+        .agg(F.min("response_id").alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    counts = F.col("first_id").isNull() | (F.col("response_id") == F.col("first_id"))
+    return lookup(usable, repeated, PAGE, "left").where(counts).select(*parsed.columns)
 
 
 def traced_records(chosen: DataFrame, name: str) -> DataFrame:
@@ -150,11 +154,11 @@ def record_tables(chosen: DataFrame) -> dict[str, DataFrame]:
     return {name: chosen.select(F.inline(name)) for name in schemas.COLLECTIONS}
 
 
-def record_index(chosen: DataFrame) -> DataFrame:
-    """One row per record of any collection: where it came from, its id, a label and an amount."""
+def record_index(products: DataFrame, users: DataFrame, carts: DataFrame) -> DataFrame:
+    """One row per traced record of any collection: its origin, its id, a label and an amount."""
 
-    def entries(name: str, label: Column, amount: Column) -> DataFrame:
-        return traced_records(chosen, name).select(
+    def entries(records: DataFrame, label: Column, amount: Column) -> DataFrame:
+        return records.select(
             "response_id",
             "record_no",
             *PAGE,
@@ -164,14 +168,14 @@ def record_index(chosen: DataFrame) -> DataFrame:
         )
 
     return (
-        entries("products", F.col("title"), parse_number("price"))
-        .unionByName(entries("users", F.col("company.name"), parse_number("age")))
-        .unionByName(entries("carts", F.lit(None), finite("total")))
+        entries(products, F.col("title"), parse_number("price"))
+        .unionByName(entries(users, F.col("company.name"), parse_number("age")))
+        .unionByName(entries(carts, F.lit(None), finite("total")))
     )
 
 
 def audit_pages(checked: DataFrame) -> DataFrame:
-    """Per page: its attempts by outcome, the response that counts, and whether to fetch it again."""
+    """Per page: its attempts by outcome, the response that counts, and whether to refetch it."""
     usable = F.col("problem").isNull()
     usable_id = F.when(usable, F.col("response_id"))
     return checked.groupBy(*PAGE).agg(

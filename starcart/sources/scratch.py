@@ -12,11 +12,14 @@ from starcart.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_THIS_RUN = uuid.uuid4()
 
-def scratch_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+def run_folder(spark: SparkSession) -> TemporaryFolder:
+    """This run's own folder under ``spark.checkpoint.dir``, which holds all its scratch tables.
+
+    Results may read those tables lazily, so wrap a whole job in ``with run_folder(spark):`` to free
+    them at its end. Only a local session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -25,12 +28,12 @@ def scratch_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starcart-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/starcart-{context.applicationId}"
+    return TemporaryFolder(spark, shared, _THIS_RUN)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared scratch space."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{run_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -48,7 +51,7 @@ class Scratch(TemporaryFolder):
     """Space for the tables of one batch or one iterative job, freed when its block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, scratch_root(spark))
+        super().__init__(spark, run_folder(spark).path, uuid.uuid4())
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, now. The table belongs to this space's session."""
@@ -56,7 +59,7 @@ class Scratch(TemporaryFolder):
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    def measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
         """Like :meth:`materialize`, and compute small named aggregates in the same pass."""
         observation = Observation()
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())

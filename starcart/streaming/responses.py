@@ -26,9 +26,9 @@ class ResponseIngest(StreamingJob):
     """Keeps typed ``products``, ``users`` and ``carts`` tables that hold each page once.
 
     A page's lowest usable response counts, and displaces a higher one that was loaded before it
-    arrived. Unusable responses go to ``quarantine`` with their problem, and the ``ledger`` lists all
-    responses without their bodies. Tables are partitioned by the batch that brought their rows, so
-    a batch that displaces nothing only appends.
+    arrived. Unusable responses go to ``quarantine`` with their problem, and the ``ledger`` lists
+    all responses without their bodies. Tables are partitioned by the batch that brought their rows,
+    so a batch that displaces nothing only appends.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -103,7 +103,7 @@ class ResponseIngest(StreamingJob):
     def _load(
         self, name: str, batch: DataFrame, batch_id: int, winners: DataFrame, outdated: list[str]
     ) -> None:
-        """Store the winners' records, and rewrite the ``outdated`` partitions without their pages."""
+        """Store the winners' records, and take their pages out of the ``outdated`` partitions."""
         table = self.tables[name]
         if table.has_reached(batch_id):
             return

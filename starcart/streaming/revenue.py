@@ -71,7 +71,7 @@ class HourlyRevenue(StreamingJob):
 
 
 class CategoryShare(StreamingJob):
-    """Each category's share of new orders' revenue in 24-hour windows that start every six hours."""
+    """Each category's share of new orders' revenue in 24-hour windows, six hours apart."""
 
     SHARE = record(
         window_start=TIMESTAMP, categoria=STRING, faturamento=DOUBLE, pct_do_total=DOUBLE
