@@ -57,7 +57,7 @@ def hand_shop(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("odd"), **shops.odd_tables(seed=7))
+    return write_shop(tmp_path_factory.mktemp("odd"), **shops.odd_tables())
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,7 @@ NAN, INF = math.nan, math.inf
 
 
 def hand_tables():
-    """Seven lines whose reports are worked out by hand in the tests."""
+    """Seven lines with a tie, a half cent, an empty month, orphans and invalid values."""
     products = [
         (1, "Mug", "kitchen", "Acme", "9.99"),
         (2, "Pan", "kitchen", None, "10"),
@@ -39,12 +39,40 @@ def hand_tables():
     }
 
 
-def odd_tables(seed):
+# The reports on those tables, worked out by hand.
+HAND_REPORTS = {
+    "monthly_revenue": [("2025-01", 40.0), ("2025-02", 1.13), ("2025-04", 9.0), ("2025-05", -1.0)],
+    "top_products": [
+        (1, "Mug", "kitchen", 20.0, 2),
+        (2, "Pan", "kitchen", 20.0, 1),
+        (4, "Pot", "kitchen", 4.0, 2),
+        (3, "Mug", "gifts", 1.13, 1),
+    ],
+    "category_share": [("kitchen", 44.0, 97.5), ("gifts", 1.13, 2.5)],
+    "product_rank_in_category": [
+        ("gifts", 3, "Mug", 1.13, 1),
+        ("kitchen", 1, "Mug", 20.0, 1),
+        ("kitchen", 2, "Pan", 20.0, 1),
+        ("kitchen", 4, "Pot", 4.0, 3),
+    ],
+    "revenue_moving_avg": [
+        ("2025-01", 40.0, 40.0),
+        ("2025-02", 1.13, 20.57),
+        ("2025-04", 9.0, 16.71),
+        ("2025-05", -1.0, 3.04),
+    ],
+    "avg_ticket_by_age_band": [("18-24", 1, 40.0), ("25-34", 1, 1.13)],
+    "orphan_orders": [(12, 99, 9.0), (13, 99, -1.0)],
+}
+
+
+def odd_tables(seed=7):
     """A random shop in which hot keys, ties, nulls, repeats and unreadable values are the norm."""
     return _OddShop(seed).tables()
 
 
-TEXTS = [None, "", " ", "NA", "Mug", " mug\t", "MUG", "a,b", 'say "hi"', "c:\\", "two\nlines", "pão 😀"]
+TEXTS = [None, "", " ", "NA", "Mug", " mug\t", "MUG"]
+TEXTS += ["a,b", 'say "hi"', "c:\\", "two\nlines", "pão 😀"]
 NUMBERS = [None, "", "9.99", "10", " 25\t", "+50", "-1", "2e2", "1000", "NaN", "12d", "1e999", ".5"]
 CATEGORIES = [None, "", "tools", "tools", "tools", "Tools ", "toys", "toys", "é"]
 
@@ -66,7 +94,7 @@ class _OddShop:
             "cart_feed": self.with_repeats([self.event(number) for number in range(300)]),
             "product_updates": self.updates(self.product, lambda: self.key(12) or 500),
             "user_updates": self.updates(self.user, lambda: self.key(45) or 0),
-            "api_responses": [self.response(number) for number in self.random.sample(range(99), 70)],
+            "api_responses": list(map(self.response, self.random.sample(range(99), 70))),
             "csv_exports": [self.csv_file(number) for number in range(30)],
         }
 
@@ -83,8 +111,8 @@ class _OddShop:
 
     def moment(self):
         """Half hours around a change to daylight saving time, some of them off by a microsecond."""
-        offset = timedelta(minutes=30 * self.random.randrange(110), microseconds=self.pick([0, 0, 1]))
-        return datetime(2026, 3, 7, 12) + offset
+        offset = timedelta(minutes=30 * self.random.randrange(110))
+        return datetime(2026, 3, 7, 12) + offset + timedelta(microseconds=self.pick([0, 0, 1]))
 
     def product(self, number):
         return {
@@ -103,14 +131,14 @@ class _OddShop:
 
     def user(self, number):
         place = {part: self.pick([None, "A", "B"]) for part in ("city", "state", "country")}
-        contact = self.random.randrange(12)
+        email = f"u{self.random.randrange(12)}@shop.example"
         return {
             "id": number,
             "firstName": self.pick([*TEXTS, "\u00a0Ana"]),
             "lastName": self.pick([*TEXTS, "Lima\u2003"]),
             "age": self.pick(NUMBERS),
             "gender": self.pick(TEXTS[:4]),
-            "email": self.pick([None, " ", f"u{contact}@shop.example", f" U{contact}@SHOP.example"]),
+            "email": self.pick([None, " ", email, f" {email.upper()}"]),
             "phone": self.pick([None, "none", "+999 00000-0000", f"({self.random.randrange(9)})"]),
             "address": self.pick([None, place, place, {"city": "A"}]),
             "company": self.pick([None, {"name": self.pick(TEXTS), "title": self.pick(TEXTS)}]),
@@ -179,7 +207,8 @@ class _OddShop:
             cells = [self.cell(field.dataType) for field in schema]
             writer.writerow(self.pick([[], cells[:4], [*cells, "surplus"], *[cells] * 9]))
         content = self.pick(["", "\ufeff"]) + text.getvalue()
-        return {"file_id": number, "table_name": self.pick([name] * 9 + ["other"]), "content": content}
+        filed_as = self.pick([name] * 9 + ["other"])
+        return {"file_id": number, "table_name": filed_as, "content": content}
 
     def cell(self, kind):
         if kind == schemas.STRING:

@@ -1,16 +1,20 @@
 """Building small raw tables, and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starcart.crosscheck import sql_for
+from starcart.sources.folders import Location
 from starcart.sources.raw import RAW_TABLES
 
 NOON = datetime(2026, 6, 20, 12)
@@ -59,6 +63,13 @@ def raw_frame(spark, name, records):
     return spark.createDataFrame(arrow_table(name, records), RAW_TABLES[name])
 
 
+def frame(spark, layout, records):
+    """Tuples as a DataFrame with the columns of a DDL string."""
+    schema = StructType.fromDDL(layout)
+    named = [dict(zip(schema.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def write_shop(folder, **tables):
     """Write all raw tables to a folder, empty unless given, and return its path."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -67,13 +78,13 @@ def write_shop(folder, **tables):
     return str(folder)
 
 
-def rows(frame, *columns):
-    """A frame's rows as tuples, in the frame's own order."""
-    return _tuples((frame.select(*columns) if columns else frame).toArrow())
+def rows(table, *columns):
+    """A DataFrame's rows as tuples, in its own order."""
+    return _tuples((table.select(*columns) if columns else table).toArrow())
 
 
-def sorted_rows(frame, *columns):
-    return sorted(rows(frame, *columns), key=_sort_key)
+def sorted_rows(table, *columns):
+    return sorted(rows(table, *columns), key=_sort_key)
 
 
 def run_sql(folder, sql):
@@ -96,17 +107,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame, name, folder):
-    """A frame has the columns, types and rows of the SQL statement ``name``."""
-    actual, expected = frame.toArrow(), run_sql(folder, sql_for(name))
+def assert_matches_sql(table, name, folder):
+    """A DataFrame has the columns, types and rows of the SQL statement ``name``."""
+    actual, expected = table.toArrow(), run_sql(folder, sql_for(name))
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
-def final_plan(frame):
+def final_plan(table):
     """The physical plan as it really ran."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 @contextmanager
@@ -121,6 +132,30 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*_):
+    raise Stopped
+
+
+@contextmanager
+def stopping_at_commit(number, after=False):
+    """Stop just before, or just ``after``, a table commit is published; they count from 1."""
+    publish, commits = Location.create_json, itertools.count(1)
+
+    def publish_or_stop(location, content):
+        is_due = "/versions/" in location.path and next(commits) == number
+        if after or not is_due:
+            publish(location, content)
+        if is_due:
+            raise Stopped
+
+    with patch.object(Location, "create_json", publish_or_stop):
+        yield
+
+
 def _columns(table):
     return [(field.name, str(field.type)) for field in table.schema]
 
