@@ -12,7 +12,7 @@ from starcart.operators.joins import lookup
 from starcart.operators.merge import rebuild_keys
 from starcart.operators.ordered import join_as_of, previous_value, running_sum, scan_in_order
 from starcart.operators.top import latest_per_key
-from starcart.quality.rules import missing_keys
+from starcart.quality.rules import missing_keys, orphaned_sales
 from starcart.schemas import BOOLEAN, DIM_CUSTOMER, INT, LONG, STRING, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import VersionedTable, hash_buckets
@@ -93,9 +93,8 @@ class CustomerStore:
 
         A customer's latest update fills the row; without one it is a placeholder.
         """
-        identified = sales.select("pedido_id", "cliente_id").dropna(subset="cliente_id")
         missing = (
-            lookup(identified, self.dimension().select("cliente_id"), "cliente_id", "left_anti")
+            orphaned_sales(sales, self.dimension(), "cliente_id")
             .groupBy(F.col("cliente_id").alias("id"))
             .agg(F.count_distinct("pedido_id").alias("pedidos"))
         )

@@ -1,6 +1,7 @@
 """Giving carts their order date: the recorded one or, for a source without dates, a made-up one."""
 
 import calendar
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -10,7 +11,26 @@ from pyspark.sql import functions as F
 from starcart.functions import ColumnOrName
 from starcart.functions.dates import date_literal
 from starcart.functions.numbers import keyed_uniform
-from starcart.operators.joins import lookup
+from starcart.operators.joins import salted_lookup
+
+
+@dataclass(frozen=True)
+class RecordedDates:
+    """Order dates from a ``table`` of ``pedido_id`` and ``data_pedido``.
+
+    ``hot_orders`` names carts that were received so often that their copies would swamp one task.
+    """
+
+    table: DataFrame
+    hot_orders: Sequence[int] = ()
+
+    def attach(self, carts: DataFrame) -> DataFrame:
+        """Add ``data_pedido`` to raw carts, null where none is recorded.
+
+        Carts are dated before they are expanded, so the join moves one row per cart, not per line.
+        """
+        dates = self.table.select(F.col("pedido_id").alias("id"), "data_pedido")
+        return salted_lookup(carts, dates, "id", self.hot_orders, "left")
 
 
 @dataclass(frozen=True)
@@ -47,17 +67,12 @@ class Backfill:
         offset = F.floor(self.days * F.sqrt(keyed_uniform(order_id, self.seed)))
         return F.date_add(date_literal(self.start), offset.cast("int"))
 
-
-# The window of the ready-made queries, fixed so that their results do not move from day to day.
-PINNED_BACKFILL = Backfill(end=date(2026, 6, 20))
+    def attach(self, carts: DataFrame) -> DataFrame:
+        """Add ``data_pedido`` to raw carts."""
+        return carts.withColumn("data_pedido", self.date_of("id"))
 
 
-def attach_dates(carts: DataFrame, dates: DataFrame | Backfill) -> DataFrame:
-    """Add ``data_pedido`` to raw carts, from a table of recorded dates or from a backfill.
+OrderDates = RecordedDates | Backfill
 
-    Carts without a recorded date stay, with null. Carts are dated before they are expanded, so the
-    join moves one row per cart instead of one per line.
-    """
-    if isinstance(dates, Backfill):
-        return carts.withColumn("data_pedido", dates.date_of("id"))
-    return lookup(carts, dates.select(F.col("pedido_id").alias("id"), "data_pedido"), "id", "left")
+# The window of the ready-made queries, fixed so that their results do not move from day to day.
+PINNED_BACKFILL = Backfill(end=date(2026, 6, 20))

@@ -1,15 +1,16 @@
-"""Lazy views of the model over a folder of raw tables, at the grains that the analyses take."""
+"""Views of the model over a folder of raw tables, at the grains that the analyses take."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.model.dating import Backfill, attach_dates
+from starcart.model.dating import OrderDates, RecordedDates
 from starcart.model.dimensions import customer_dimension, product_dimension
 from starcart.model.sales import order_totals, priced_lines, sales_fact
 from starcart.model.star import Star, build_star
-from starcart.operators.spread import spread
+from starcart.operators.joins import dominant_keys
+from starcart.operators.spread import splits_per_core, spread
 from starcart.sources.raw import read_raw
 
 
@@ -36,9 +37,15 @@ class Shop:
         """The raw carts, repeats included."""
         return self.raw("raw_carts")
 
+    def recorded_dates(self) -> RecordedDates:
+        """The recorded order dates. A large cart table is first checked for floods of copies."""
+        ids = self.carts().select("id")
+        hot_orders = dominant_keys(ids, "id") if splits_per_core(ids) >= 2 else ()
+        return RecordedDates(self.raw("order_dates"), hot_orders)
+
     def dated_carts(self) -> DataFrame:
         """Raw carts with their recorded ``data_pedido``."""
-        carts = attach_dates(self.carts(), self.raw("order_dates"))
+        carts = self.recorded_dates().attach(self.carts())
         return carts.where(F.col("data_pedido").isNotNull())
 
     def lines(self) -> DataFrame:
@@ -60,14 +67,13 @@ class Shop:
 
     def lines_with_dates(self) -> DataFrame:
         """All priced lines, with their recorded date or null."""
-        return priced_lines(attach_dates(self.carts(), self.raw("order_dates")))
+        return priced_lines(self.recorded_dates().attach(self.carts()))
 
     def fact(self) -> DataFrame:
         """The sales fact with recorded dates, undated lines included."""
-        return sales_fact(attach_dates(self.carts(), self.raw("order_dates")))
+        return sales_fact(self.recorded_dates().attach(self.carts()))
 
-    def star(self, backfill: Backfill | None = None) -> Star:
-        """The whole star, with the recorded dates or else with those of a ``backfill``."""
+    def star(self, dates: OrderDates | None = None) -> Star:
+        """The whole star, with the recorded dates unless others are given."""
         products, users = self.raw("raw_products"), self.raw("raw_users")
-        dates = backfill or self.raw("order_dates")
-        return build_star(products, users, spread(self.carts()), dates)
+        return build_star(products, users, spread(self.carts()), dates or self.recorded_dates())

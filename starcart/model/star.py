@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcart import schemas
-from starcart.model.dating import Backfill, attach_dates
+from starcart.model.dating import OrderDates
 from starcart.model.dimensions import calendar_dimension, customer_dimension, product_dimension
 from starcart.model.sales import sales_fact, wide_sales
 from starcart.model.staging import cart_headers
@@ -36,14 +36,12 @@ class Star:
         return {name: getattr(self, name) for name in schemas.EXPORTED_TABLES}
 
 
-def build_star(
-    products: DataFrame, users: DataFrame, carts: DataFrame, dates: DataFrame | Backfill
-) -> Star:
+def build_star(products: DataFrame, users: DataFrame, carts: DataFrame, dates: OrderDates) -> Star:
     """Model raw products, users and carts. Nothing is read, written or dropped.
 
-    ``dates`` is the table of recorded order dates or, for a source that has none, a backfill.
+    ``dates`` are the recorded order dates or, for a source that has none, a backfill.
     """
-    dated_carts = attach_dates(carts, dates)
+    dated_carts = dates.attach(carts)
     return Star(
         dim_produtos=product_dimension(products),
         dim_clientes=customer_dimension(users),

@@ -10,7 +10,7 @@ from starcart.functions import text
 from starcart.functions.dates import calendar_attributes, date_literal
 from starcart.functions.numbers import parse_number
 from starcart.model import sales, staging
-from starcart.model.dating import PINNED_BACKFILL, Backfill, attach_dates
+from starcart.model.dating import PINNED_BACKFILL, Backfill
 from starcart.model.shop import Shop
 from starcart.operators import series
 from starcart.operators.joins import lookup
@@ -26,7 +26,7 @@ def explode_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart line with its order's recorded date, null if there is none."""
     shop = Shop(spark, data_dir)
-    dated = attach_dates(shop.carts(), shop.raw("order_dates"))
+    dated = shop.recorded_dates().attach(shop.carts())
     return staging.cart_lines(dated).select(*_ITEM, "data_pedido")
 
 

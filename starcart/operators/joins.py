@@ -1,10 +1,16 @@
 """Joins in which one key may hold a large part of the rows."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+from starcart.session import shuffle_partitions
+
 _ROUTE = "_route"
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -24,6 +30,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return routed_rows.join(routed_table, [_ROUTE, *other_keys], how).drop(_ROUTE)
 
 
+def salted_lookup(
+    scan: DataFrame, table: DataFrame, key: str, hot_keys: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup`, but deal a file scan's rows with ``hot_keys`` out over all tasks.
+
+    Spark detects skew by compressed size, so it overlooks a key whose rows are identical copies.
+    """
+    if not hot_keys:
+        return lookup(scan, table, key, how)
+    salts = F.when(F.col(key).isin(*hot_keys), shuffle_partitions(scan.sparkSession)).otherwise(1)
+    # A row's position in a file scan is the same on every attempt, so retries are safe.
+    salted = scan.withColumn(_SALT, F.monotonically_increasing_id() % salts)
+    for_every_salt = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, for_every_salt, [key, _SALT], how).drop(_SALT)
+
+
+def dominant_keys(rows: DataFrame, key: str, min_share: float = 0.001) -> list[int]:
+    """The keys estimated to hold ``min_share`` of the rows, so at most ``1 / min_share`` of them.
+
+    This reads one column and shuffles only a small sketch per task.
+    """
+    places = math.ceil(1 / min_share)
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(places), F.lit(10 * places))
+    count, leaders = rows.select(key).dropna().agg(F.count("*"), sketch).first()
+    return [value for value, estimate in leaders if estimate >= max(2, min_share * count)]
+
+
 def flag_known(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the never-null flag ``name``: is the row's key in ``table``? No row is multiplied."""
     known = table.select(key).distinct().withColumn(name, F.lit(True))

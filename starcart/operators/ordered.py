@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.functions import ColumnOrName, as_column
+from starcart.session import shuffle_partitions
 from starcart.sources.scratch import Scratch, materialize
 
 _SLICE = "_slice"
@@ -94,12 +95,11 @@ def _scan_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
 ) -> DataFrame:
     """Run every fold inside each slice, keeping its final state on the slice's last row."""
-    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = (
         rows.repartitionByRange(*by, *order)
         .withColumn(_SLICE, F.spark_partition_id())
         # The windows would otherwise hash the slices, and stack several of them in one task.
-        .repartitionById(most_slices, _SLICE)
+        .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
     )
     ends_slice = F.lead(_SLICE).over(Window.partitionBy(_SLICE).orderBy(*by, *order)).isNull()
     local = {}

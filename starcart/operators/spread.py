@@ -1,8 +1,13 @@
-"""Keeping all cores busy on inputs that are too small to be split."""
+"""Sizing up a file scan, and keeping all cores busy on one that is too small to be split."""
 
 from pyspark.sql import DataFrame
 
 
+def splits_per_core(scan: DataFrame) -> float:
+    """How many input splits each core would read. A small table has at most about one."""
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame, bulky_rows: bool = False) -> DataFrame:
     """Give every core a part of a small file scan, ahead of work that is costly per row.
 
@@ -10,6 +15,6 @@ def spread(scan: DataFrame, bulky_rows: bool = False) -> DataFrame:
     With ``bulky_rows``, such as whole documents, it takes two per core: one Parquet row group may
     then span many splits, and is still read by a single task.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    enough_splits = 2 * cores if bulky_rows else cores
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < enough_splits else scan
+    if splits_per_core(scan) >= (2 if bulky_rows else 1):
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)

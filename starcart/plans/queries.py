@@ -1,11 +1,13 @@
 """The end-to-end jobs over a data folder. Without ``output`` they write to fresh scratch space."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.money import total_money
-from starcart.model.dating import PINNED_BACKFILL, Backfill, attach_dates
+from starcart.model.dating import PINNED_BACKFILL, Backfill
 from starcart.model.sales import sales_fact
 from starcart.model.shop import Shop
 from starcart.plans import export, load
@@ -94,8 +96,9 @@ def sample_orders_extract(
     """Write all fact lines of a reproducible tenth of the orders as CSV, and list those orders."""
     shop = Shop(spark, data_dir)
     carts = shop.carts().where(export.in_sample("id"))
-    dates = shop.raw("order_dates").where(export.in_sample("pedido_id"))
-    lines = materialize(sales_fact(attach_dates(carts, dates)), "sample")
+    recorded = shop.recorded_dates()
+    dates = replace(recorded, table=recorded.table.where(export.in_sample("pedido_id")))
+    lines = materialize(sales_fact(dates.attach(carts)), "sample")
     write_csv_table(lines, f"{output or new_folder(spark, 'extract')}/fato_vendas")
     return lines.groupBy("pedido_id", "cliente_id", "data_pedido").agg(
         F.count("*").alias("line_count"), total_money("valor_liquido").alias("valor_pedido")

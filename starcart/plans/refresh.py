@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.concurrency import run_for_each
-from starcart.model.dating import Backfill
+from starcart.model.dating import OrderDates
 from starcart.model.star import build_star
 from starcart.plans.export import export_star
 from starcart.reports.standard import sales_summary
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def refresh_star(
-    landed: DataFrame, output: str, dates: DataFrame | Backfill, strict: bool = False
+    landed: DataFrame, output: str, dates: OrderDates, strict: bool = False
 ) -> DataFrame:
     """Rebuild the five CSV tables in ``output`` and return one row that describes the run.
 

@@ -23,7 +23,7 @@ def invalid_item_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that sales use and the master data lacks, with their usage."""
     shop = Shop(spark, data_dir)
-    return rules.orphan_keys(shop.lines(), shop.customers(), shop.products())
+    return rules.orphan_keys(cart_products(shop.carts()), shop.customers(), shop.products())
 
 
 def orphan_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcart.concurrency import run_for_each
 from starcart.functions.numbers import total
 from starcart.operators.joins import lookup
+from starcart.sources.scratch import materialize
 
 RULE_COUNTS = ("bad_quantity", "bad_price", "orphan_customers", "orphan_products")
 
@@ -52,19 +54,27 @@ def validation_report(lines: DataFrame, customers: DataFrame, products: DataFram
     return breaches.agg(*(total(name).alias(name) for name in RULE_COUNTS))
 
 
+def orphaned_sales(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The sales whose non-null ``key`` the dimension lacks.
+
+    The missing keys are found first. They are usually few, and then the sales are not shuffled.
+    """
+    missing = materialize(missing_keys(sales, dimension, key), "missing-keys")
+    return lookup(sales, missing, key, "left_semi")
+
+
 def orphan_keys(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each unknown customer and product id, with the number of lines and orders that use it."""
+    masters = {"customer": (customers, "cliente_id"), "product": (products, "produto_id")}
 
-    def uses(dimension: DataFrame, key: str, label: str) -> DataFrame:
-        keyed = lines.select("pedido_id", key).where(F.col(key).isNotNull())
-        orphans = lookup(keyed, dimension.select(key), key, "left_anti")
-        return orphans.select(
-            F.lit(label).alias("dimension"), F.col(key).alias("missing_id"), "pedido_id"
-        )
+    def uses(name: str) -> DataFrame:
+        dimension, key = masters[name]
+        orphans = orphaned_sales(lines, dimension, key).withColumn("dimension", F.lit(name))
+        return orphans.select("dimension", F.col(key).alias("missing_id"), "pedido_id")
 
+    by_customer, by_product = run_for_each(lines.sparkSession, masters, uses).values()
     return (
-        uses(customers, "cliente_id", "customer")
-        .unionByName(uses(products, "produto_id", "product"))
+        by_customer.unionByName(by_product)
         .groupBy("dimension", "missing_id")
         .agg(F.count("*").alias("line_count"), F.count_distinct("pedido_id").alias("pedidos"))
     )

@@ -1,16 +1,18 @@
-"""The Spark session that the command line and the tests run on."""
+"""Starting a Spark session, and asking a running one how it is set up."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A total that overflows must stop the job, not wrap around.
     "spark.sql.ansi.enabled": "true",
-    # Recording the Python line of every column expression doubles the time to build a plan.
+    # Recording the Python line of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -26,3 +28,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+from starcart.session import is_local
 from starcart.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def run_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starcart-"))
         shared = context.getCheckpointDir()

@@ -1,11 +1,13 @@
 """What all streaming jobs share: checkpoints, triggers and how a batch reaches its tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starcart.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from starcart.sources.scratch import Scratch
 
 # State grows with the feed, so it goes to disk-backed RocksDB unless the session says otherwise.
@@ -28,22 +30,35 @@ def start_stream(
 
     After a stop the last batch is offered again under the same id, so ``apply`` must be repeatable.
     """
-    spark = stream.sparkSession
     writer = (
         stream.writeStream.foreachBatch(apply)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    # A query copies the session's settings when it starts, so they need not stay changed.
-    borrowed = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in borrowed:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+    with _state_settings(stream.sparkSession):
         return writer.start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need not stay changed."""
+    wanted = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+    if is_local(spark):
+        # Every partition commits a state store in every batch, and Spark cannot coalesce them.
+        cores = spark.sparkContext.defaultParallelism
+        wanted[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), cores))
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamingJob(ABC):

@@ -1,11 +1,14 @@
 """How the work is laid out: what is read, what is shuffled, and what a hot key does to it."""
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from starcart.model import queries as model
+from starcart.model.dating import PINNED_BACKFILL
 from starcart.model.sales import wide_sales
 from starcart.model.shop import Shop
 from starcart.operators.joins import lookup
@@ -13,7 +16,7 @@ from starcart.operators.ordered import running_sum, scan_in_order
 from starcart.operators.top import top_per_group
 from starcart.reports import queries as reports
 from starcart.reports.standard import REPORT_ORDER
-from tests.support import final_plan, rows, settings
+from tests.support import assert_matches_sql, cart, final_plan, line, rows, settings, write_shop
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -46,7 +49,7 @@ def test_reports_read_only_the_columns_they_need(spark, small_shop):
 
 def test_the_fact_of_undated_carts_needs_no_shuffle(spark, small_shop):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 128}):
-        fact = Shop(spark, small_shop).star(model.PINNED_BACKFILL).fato_vendas
+        fact = Shop(spark, small_shop).star(PINNED_BACKFILL).fato_vendas
         assert "Exchange" not in final_plan(fact)
 
 
@@ -69,6 +72,18 @@ def test_the_wide_table_splits_a_hot_customer_and_a_hot_product(spark, small_sho
     assert plan.count("skew=true") == 2 and "Broadcast" not in plan
 
 
+def test_a_flood_of_copies_of_one_cart_is_dealt_out_over_the_tasks(spark, tmp_path):
+    carts = [cart(number, 1, line(1)) for number in range(4_000)]
+    days = [{"pedido_id": number, "data_pedido": date(2025, 1, 1)} for number in range(3_000)]
+    shop = write_shop(tmp_path, raw_carts=carts + carts[:1] * 4_000, order_dates=days)
+    as_if_large = {"spark.sql.files.maxPartitionBytes": 128, "spark.sql.shuffle.partitions": 32}
+    with settings(spark, as_if_large):
+        fact = model.fact_sales(spark, shop)
+        rows_per_task = Counter(rows(fact, F.spark_partition_id()))
+        assert_matches_sql(fact, "fact_sales", shop)
+    assert max(rows_per_task.values()) < 1_000
+
+
 def test_leaders_are_picked_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed, ["key"], ["id"], 10, "place"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)

@@ -34,7 +34,7 @@ def test_a_refresh_after_a_stop_leaves_the_whole_star(spark, hand_shop, landing,
     (output / "fato_vendas").mkdir(parents=True)
     (output / "fato_vendas" / "part-0.csv").write_text("pedido_id,data_pe")
 
-    run = refresh_star(read_responses(spark, landing), str(output), shop.raw("order_dates"))
+    run = refresh_star(read_responses(spark, landing), str(output), shop.recorded_dates())
 
     assert rows(run)[0][:10] == (4, 4, 95, 7, 7, 1, 1, 1, 1, 49.13)
     written = export.read_export(spark, str(output))
