@@ -34,9 +34,8 @@ class ProductStore:
 
     def initialize(self, products: DataFrame) -> None:
         """Store the starting dimension, unless an earlier run has."""
-        if not self.table.exists():
-            unversioned = dict.fromkeys(_VERSION, F.lit(None))
-            self.table.commit(products.withColumns({**unversioned, "deleted": F.lit(False)}))
+        unversioned = dict.fromkeys(_VERSION, F.lit(None))
+        self.table.initialize(products.withColumns({**unversioned, "deleted": F.lit(False)}))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply inserts, updates and deletes. Batches may come in any order and more than once."""

@@ -37,9 +37,8 @@ class AddressHistory:
 
     def initialize(self, customers: DataFrame) -> None:
         """Store each customer's starting address as version 1, unless an earlier run has."""
-        if not self.table.exists():
-            open_ended = dict.fromkeys(("valid_from", "update_id", "valid_to"), F.lit(None))
-            self.table.commit(customers.withColumns({**open_ended, "version_no": F.lit(1)}))
+        open_ended = dict.fromkeys(("valid_from", "update_id", "valid_to"), F.lit(None))
+        self.table.initialize(customers.withColumns({**open_ended, "version_no": F.lit(1)}))
 
     def merge(self, updates: DataFrame) -> None:
         """Place updates at their own time. Batches may come in any order and more than once."""
@@ -84,9 +83,8 @@ class CustomerStore:
 
     def initialize(self, customers: DataFrame) -> None:
         """Store the starting dimension, unless an earlier run has."""
-        if not self.table.exists():
-            original = dict.fromkeys(("resolved", "pedidos"), F.lit(None))
-            self.table.commit(customers.withColumns(original))
+        original = dict.fromkeys(("resolved", "pedidos"), F.lit(None))
+        self.table.initialize(customers.withColumns(original))
 
     def repair(self, sales: DataFrame, updates: DataFrame) -> None:
         """Insert the customers that sales use and the dimension lacks, and verify the result.

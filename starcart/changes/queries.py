@@ -15,6 +15,9 @@ from starcart.sources.scratch import new_folder
 from starcart.streaming.deliveries import replay
 from starcart.streaming.job import start_stream
 
+# Each batch rewrites the partitions that it touches, so a backlog is best merged in few batches.
+MERGE_BATCHES = 2
+
 
 def merge_cart_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sales fact, merge new, corrected and cancelled orders into it, and return it."""
@@ -99,5 +102,5 @@ def revenue_by_state_at_order_time(spark: SparkSession, data_dir: str) -> DataFr
 def _merge_in_batches(
     shop: Shop, feed: str, folder: str, merge: Callable[[DataFrame], None]
 ) -> None:
-    stream = replay(shop.spark, shop.folder, feed, f"{folder}/landing")
+    stream = replay(shop.spark, shop.folder, feed, f"{folder}/landing", MERGE_BATCHES)
     start_stream(stream, f"{folder}/checkpoint", lambda batch, _: merge(batch)).awaitTermination()

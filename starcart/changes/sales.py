@@ -31,8 +31,7 @@ class SalesStore:
 
     def initialize(self, fact: DataFrame) -> None:
         """Store the starting fact, unless an earlier run has."""
-        if not self.lines.exists():
-            self.lines.commit(fact.withColumns({"event_id": F.lit(None), "removed": F.lit(False)}))
+        self.lines.initialize(fact.withColumns({"event_id": F.lit(None), "removed": F.lit(False)}))
 
     def merge(self, events: DataFrame) -> None:
         """Apply cart events. Batches may come in any order and more than once.

@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,9 @@ from starcart.sources.scratch import run_folder, write_table
 Results = dict[str, DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], Results]
 
+_STATEMENT_END = re.compile(r";[ \t]*$", re.MULTILINE)
+_COMMENT_LINE = re.compile(r"^\s*--.*$", re.MULTILINE)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -66,6 +71,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {"result": spark.sql(options.statement)}
 
 
+def _script(spark: SparkSession, options: argparse.Namespace) -> Results:
+    """Run a file of SQL statements, each closed by a semicolon at the end of a line."""
+    *closed, rest = _STATEMENT_END.split(Path(options.file).read_text(encoding="utf-8-sig"))
+    if _COMMENT_LINE.sub("", rest).strip():
+        raise ValueError(f"the last statement in {options.file} has no closing semicolon")
+    register_star(spark, options.warehouse)
+    return {f"result_{number}": spark.sql(text) for number, text in enumerate(closed, start=1)}
+
+
 def _chain(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Refresh, load and report in one run that resumes where it stopped."""
     landed = read_responses(spark, options.landing)
@@ -125,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcart", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *arguments: str, refreshes: bool = False):
+    def add(
+        name: str, command: Command, *arguments: str, refreshes: bool = False
+    ) -> argparse.ArgumentParser:
         parents = [common, refreshing] if refreshes else [common]
         summary = command.__doc__
         subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
@@ -138,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "csv_folder", "warehouse")
     add("reports", _reports, "warehouse")
     add("sql", _sql, "warehouse", "statement")
+    add("script", _script, "warehouse", "file")
     add("chain", _chain, "landing", "workspace", refreshes=True)
     query = add("query", _query, "name", "data_folder")
     query.add_argument("--output", metavar="FOLDER", help="where a job keeps tables and resumes")

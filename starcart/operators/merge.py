@@ -50,7 +50,7 @@ def merge_newer(
         )
         kept = lookup(table.read(found.partitions), held.where("outdated"), key, "left_anti")
         added = to_rows(lookup(offered, held.where(~F.col("outdated")), key, "left_anti"))
-        table.commit(kept.unionByName(added.select(*kept.columns)), replace=found.partitions)
+        table.commit(added, replace=found.partitions, kept=kept)
 
 
 def rebuild_keys(
@@ -72,7 +72,7 @@ def rebuild_keys(
         )
         kept = lookup(table.read(found.partitions), keys, key, "left_anti")
         rebuilt = derive(stored.select(*new.columns).unionByName(new), scratch)
-        table.commit(kept.unionByName(rebuilt.select(*kept.columns)), replace=found.partitions)
+        table.commit(rebuilt, replace=found.partitions, kept=kept)
 
 
 def fold_batch(

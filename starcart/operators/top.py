@@ -1,7 +1,7 @@
 """The first rows of each group.
 
-Spark applies a limit on ``row_number`` in every map task before the shuffle, so even a huge group
-sends only its leaders to the task that ranks it.
+Spark applies a limit of up to 1,000 on ``row_number`` in every map task before the shuffle, so even
+a huge group sends only its leaders to the task that ranks it.
 """
 
 from collections.abc import Sequence

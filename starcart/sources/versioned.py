@@ -91,28 +91,27 @@ class VersionedTable:
         reader = self.spark.read.schema(schemas.record(located, **{_COMMIT: schemas.STRING}))
         return reader.option("basePath", self._data.path).parquet(*paths).drop(_COMMIT)
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the starting rows, without shuffling them, unless an earlier run has."""
+        if not self.exists():
+            self._publish(self._as_stored(rows), (), None)
+
     def commit(
-        self, rows: DataFrame, replace: Iterable[str] = (), progress: int | None = None
+        self,
+        added: DataFrame,
+        replace: Iterable[str] = (),
+        kept: DataFrame | None = None,
+        progress: int | None = None,
     ) -> None:
-        """Empty the partitions in ``replace`` and add ``rows``, all at once."""
-        current, commit = self.snapshot(), uuid.uuid4().hex
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        (
-            typed.withColumn(PARTITION, self.partition)
-            # Few files for small partitions, many writers for a large one.
-            .hint("rebalance", PARTITION)
-            .write.partitionBy(PARTITION)
-            .parquet(self._folder(commit).path)
-        )
-        emptied = set(replace)
-        stored = {name: kept for name, kept in current.partitions.items() if name not in emptied}
-        for name in _values_in(self._folder(commit)):
-            stored[name] = [*stored.get(name, ()), commit]
-        if current.version and progress is None and stored == current.partitions:
-            return
-        reached = current.progress if progress is None else progress
-        following = Snapshot(current.version + 1, reached, stored)
-        self._manifest(following.version).create_json(asdict(following))
+        """Reduce the partitions in ``replace`` to their ``kept`` rows and add others, all at once.
+
+        Only the added rows are shuffled: into few files for a small partition, and over many
+        writers for a large one.
+        """
+        rows = self._as_stored(added).hint("rebalance", PARTITION)
+        if kept is not None:
+            rows = rows.unionByName(self._as_stored(kept))
+        self._publish(rows, replace, progress)
 
     def changed_since(self, version: int) -> list[str]:
         """The partitions that were written or emptied after ``version``."""
@@ -129,6 +128,23 @@ class VersionedTable:
             if commit not in live.get(name, ())
         ]
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        return typed.withColumn(PARTITION, self.partition)
+
+    def _publish(self, rows: DataFrame, replace: Iterable[str], progress: int | None) -> None:
+        """Write the rows, then the manifest; but make no new version if nothing has changed."""
+        current, commit, emptied = self.snapshot(), uuid.uuid4().hex, set(replace)
+        rows.write.partitionBy(PARTITION).parquet(self._folder(commit).path)
+        stored = {name: kept for name, kept in current.partitions.items() if name not in emptied}
+        for name in _values_in(self._folder(commit)):
+            stored[name] = [*stored.get(name, ()), commit]
+        if current.version and progress is None and stored == current.partitions:
+            return
+        reached = current.progress if progress is None else progress
+        following = Snapshot(current.version + 1, reached, stored)
+        self._manifest(following.version).create_json(asdict(following))
+
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:012d}.json"
 

@@ -111,4 +111,4 @@ class ResponseIngest(StreamingJob):
         kept = lookup(table.read(outdated), pages, "page_id", "left_anti")
         chosen = batch.join(pages, pages.columns, "left_semi")
         added = responses.traced_records(chosen, name).withColumn("batch_id", F.lit(batch_id))
-        table.commit(kept.unionByName(added.select(*kept.columns)), outdated, progress=batch_id)
+        table.commit(added, replace=outdated, kept=kept, progress=batch_id)

@@ -65,7 +65,7 @@ class ShoppingSessions(StreamingJob):
             stored = self.sessions.read(found.days)
             kept = stored.join(absorbed, ["cliente_id", "started_at"], "left_anti")
             merged = self._combine(affected, "session_no")
-            self.sessions.commit(kept.unionByName(merged), replace=found.days, progress=batch_id)
+            self.sessions.commit(merged, replace=found.days, kept=kept, progress=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

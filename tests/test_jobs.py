@@ -122,6 +122,11 @@ def test_commands_take_a_download_to_reports(spark, command, landing, tmp_path):
     assert command("reports", tables, "--save", saved)[0] == 0
     assert rows(spark.read.parquet(f"{saved}/monthly_revenue")) == [("2020-01", 49.13)]
 
+    script = tmp_path / "reports.sql"
+    script.write_text("-- first\nSELECT ';' AS sign;\nSELECT count(*) n\nFROM fato_vendas;\n-- end")
+    assert command("script", tables, script, "--save", saved)[0] == 0
+    assert rows(spark.read.parquet(f"{saved}/result_2")) == [(7,)]
+
 
 def test_commands_list_and_run_queries(command, hand_shop, tmp_path):
     assert "top_products" in command("list")[1]
