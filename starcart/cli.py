@@ -19,7 +19,8 @@ from starcart.registry import all_queries
 from starcart.reports.standard import run_reports
 from starcart.session import build_session
 from starcart.sources.csv_files import write_csv_table
-from starcart.sources.responses import IncompleteDownload, read_responses
+from starcart.sources.download import IncompleteDownload
+from starcart.sources.responses import read_responses
 from starcart.sources.scratch import run_folder, write_table
 
 Results = dict[str, DataFrame]

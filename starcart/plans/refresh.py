@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.concurrency import run_for_each
 from starcart.model.dating import OrderDates
 from starcart.model.star import build_star
 from starcart.plans.export import export_star
 from starcart.reports.standard import sales_summary
-from starcart.sources import responses
+from starcart.sources.download import parse_download
 from starcart.sources.scratch import Scratch, write_table
 
 log = logging.getLogger(__name__)
@@ -27,12 +26,12 @@ def refresh_star(
     input gives equal tables, so a stopped run is repaired by running it again.
     """
     with Scratch(landed.sparkSession) as scratch:
-        parsed = scratch.materialize(responses.parse_responses(landed))
-        _report_download(parsed, f"{output}/audit")
+        download = parse_download(landed, scratch)
+        write_table(download.unusable, f"{output}/audit/unusable_responses")
+        write_table(download.missing_pages, f"{output}/audit/missing_pages")
         if strict:
-            responses.require_complete(parsed)
-        records = responses.record_tables(responses.chosen_responses(parsed))
-        star = build_star(records["products"], records["users"], records["carts"], dates)
+            download.require_complete()
+        star = build_star(*map(download.records, ("products", "users", "carts")), dates)
 
         breaches = star.validation.first().asDict()
         log.info("validation: %s", breaches)
@@ -48,16 +47,3 @@ def refresh_star(
 def run_report_path(output: str) -> str:
     """Where :func:`refresh_star` keeps the row that describes its latest run."""
     return f"{output}/audit/run"
-
-
-def _report_download(parsed: DataFrame, folder: str) -> None:
-    findings = {
-        "unusable_responses": responses.unusable_responses(parsed),
-        "missing_pages": responses.missing_pages(parsed),
-    }
-
-    def keep(name: str) -> None:
-        if count := write_table(findings[name], f"{folder}/{name}").count():
-            log.warning("%d %s, listed in %s/%s", count, name.replace("_", " "), folder, name)
-
-    run_for_each(parsed.sparkSession, findings, keep)

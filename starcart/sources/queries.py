@@ -10,6 +10,7 @@ from starcart.concurrency import run_for_each
 from starcart.model.staging import CART_COLUMNS, LINE_COLUMNS, cart_lines
 from starcart.sources import responses
 from starcart.sources.csv_files import read_csv_table
+from starcart.sources.download import parse_download
 from starcart.sources.scratch import Scratch, materialize, new_folder, write_table
 
 log = logging.getLogger(__name__)
@@ -19,10 +20,10 @@ def scan_json_envelope(spark: SparkSession, data_dir: str, output: str | None =
     """Write typed product, user and cart tables from landed responses, and list their records."""
     output = output or new_folder(spark, "records")
     with Scratch(spark) as scratch:
-        chosen = _parse_and_choose(responses.read_responses(spark, data_dir), scratch)
+        download = parse_download(responses.read_responses(spark, data_dir), scratch)
 
         def store(name: str) -> DataFrame:
-            return write_table(responses.traced_records(chosen, name), f"{output}/{name}")
+            return write_table(download.traced_records(name), f"{output}/{name}")
 
         return responses.record_index(**run_for_each(spark, schemas.COLLECTIONS, store))
 
@@ -31,8 +32,7 @@ def explode_landed_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of every landed cart, traced to its response."""
     landed = responses.read_responses(spark, data_dir).where(F.col("endpoint") == "carts")
     with Scratch(spark) as scratch:
-        chosen = _parse_and_choose(landed, scratch)
-        carts = materialize(responses.traced_records(chosen, "carts"), "carts")
+        carts = materialize(parse_download(landed, scratch).traced_records("carts"), "carts")
     position = ["response_id", "record_no", "line_no"]
     return cart_lines(carts).select(*position, *CART_COLUMNS.values(), *LINE_COLUMNS.values())
 
@@ -53,15 +53,6 @@ def scan_customer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_csv(spark, data_dir, "dim_clientes")
 
 
-def _parse_and_choose(landed: DataFrame, scratch: Scratch) -> DataFrame:
-    parsed, unusable = scratch.measure(
-        responses.parse_responses(landed), total=F.count("problem"), kinds=F.collect_set("problem")
-    )
-    if unusable.total:
-        log.warning("%d unusable response(s): %s", unusable.total, sorted(unusable.kinds))
-    return responses.chosen_responses(parsed)
-
-
 def _scan_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan = read_csv_table(spark, folder, name, schemas.STAR_TABLES[name])
     count, first = scan.rejected.agg(F.count("*"), F.min("file")).first()

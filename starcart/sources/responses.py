@@ -4,12 +4,12 @@ A good body is ``{"<endpoint>": [record, ...], ...}``. Downloading is not Spark'
 starts where a downloader has stored every attempt, good or bad.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starcart import schemas
 from starcart.functions.numbers import finite, parse_number
-from starcart.operators.joins import lookup
 from starcart.operators.spread import spread
 from starcart.sources.folders import Location
 from starcart.sources.raw import read_raw
@@ -22,24 +22,25 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FILE_NAME = r"^(.*?)(?:-(\d+)(?:-(\d+))?)?\.json$"
 
 
-class IncompleteDownload(RuntimeError):
-    """Some pages have no usable response."""
-
-
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in a folder: its ``api_responses.parquet`` table, or else its JSON files.
-
-    A JSON file holds one body and is named ``<endpoint>-<page_id>-<response_id>.json``. Trailing
-    numbers may be left out, so ``products.json`` is a download with a single page.
-    """
+    """The responses in a folder: its ``api_responses.parquet`` table, or else its JSON files."""
     landing = Location(spark, folder).require("the folder of landed responses")
     if (landing / "api_responses.parquet").exists():
         return spread(read_raw(spark, folder, "api_responses"), bulky_rows=True)
+    return read_response_files(spark.read, folder)
+
+
+def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A folder's JSON files as a table of responses or, with ``spark.readStream``, as a stream.
+
+    A file holds one body and is named ``<endpoint>-<page_id>-<response_id>.json``. Trailing numbers
+    may be left out, so ``products.json`` is a download with a single page.
+    """
 
     def name_part(group: int) -> Column:
         return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
 
-    return spark.read.text(landing.path, wholetext=True, pathGlobFilter="*.json").select(
+    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").select(
         F.coalesce(name_part(3).try_cast("long"), F.lit(0)).alias("response_id"),
         name_part(1).alias("endpoint"),
         F.coalesce(name_part(2).try_cast("long"), F.lit(0)).alias("page_id"),
@@ -126,22 +127,6 @@ def first_usable_ids(checked: DataFrame) -> DataFrame:
     return usable.groupBy(*PAGE).agg(F.min("response_id").alias("response_id"))
 
 
-def chosen_responses(parsed: DataFrame) -> DataFrame:
-    """The response that counts for each page.
-
-    Pages are rarely fetched well twice. Joining to those few, rather than to every winner, usually
-    lets Spark leave the bulky records where they are.
-    """
-    usable = parsed.where(F.col("problem").isNull())
-    repeated = (
-        usable.groupBy(*PAGE)
-        .agg(F.min("response_id").alias("first_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    counts = F.col("first_id").isNull() | (F.col("response_id") == F.col("first_id"))
-    return lookup(usable, repeated, PAGE, "left").where(counts).select(*parsed.columns)
-
-
 def traced_records(chosen: DataFrame, name: str) -> DataFrame:
     """One collection's typed records with their response, page and ``record_no`` from 1."""
     origin = ["response_id", *PAGE]
@@ -149,11 +134,6 @@ def traced_records(chosen: DataFrame, name: str) -> DataFrame:
     return records.select(*origin, (F.col("_index") + 1).alias("record_no"), "_record.*")
 
 
-def record_tables(chosen: DataFrame) -> dict[str, DataFrame]:
-    """The ``products``, ``users`` and ``carts`` of the responses, shaped like the raw tables."""
-    return {name: chosen.select(F.inline(name)) for name in schemas.COLLECTIONS}
-
-
 def record_index(products: DataFrame, users: DataFrame, carts: DataFrame) -> DataFrame:
     """One row per traced record of any collection: its origin, its id, a label and an amount."""
 
@@ -187,17 +167,3 @@ def audit_pages(checked: DataFrame) -> DataFrame:
         F.min_by("record_count", usable_id).alias("record_count"),
         (F.count(usable_id) == 0).alias("refetch"),
     )
-
-
-def missing_pages(checked: DataFrame) -> DataFrame:
-    """The pages without a usable response."""
-    return audit_pages(checked).where("refetch").select(*PAGE, "attempts", "throttled", "malformed")
-
-
-def require_complete(checked: DataFrame) -> None:
-    """Raise :class:`IncompleteDownload` unless every page has a usable response."""
-    count, first = missing_pages(checked).agg(F.count("*"), F.min(F.struct(*PAGE))).first()
-    if count:
-        raise IncompleteDownload(
-            f"{count} page(s) have no usable response, such as {first.endpoint} {first.page_id}"
-        )

@@ -54,12 +54,13 @@ class VersionedTable:
         self.partition = F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
         self._data = Location(spark, f"{path}/data")
         self._manifests = Location(spark, f"{path}/versions")
+        versions = (int(name.removesuffix(".json")) for name in self._manifests.names())
+        self._last_seen = max(versions, default=0)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the latest."""
         if version is None:
-            names = self._manifests.names()
-            version = int(names[-1].removesuffix(".json")) if names else 0
+            version = self._latest_version()
         return Snapshot(**self._manifest(version).read_json()) if version else Snapshot()
 
     def exists(self) -> bool:
@@ -118,6 +119,11 @@ class VersionedTable:
         then, now = self.snapshot(version).partitions, self.snapshot().partitions
         return sorted(name for name in {*then, *now} if then.get(name) != now.get(name))
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over the files of several commits."""
+        scattered = [name for name, commits in self.snapshot().partitions.items() if commits[1:]]
+        self.commit(self.read(scattered), replace=scattered)
+
     def superseded_paths(self) -> list[str]:
         """The folders that the latest version does not use, for a retention job to expire."""
         live = self.snapshot().partitions
@@ -145,6 +151,14 @@ class VersionedTable:
         following = Snapshot(current.version + 1, reached, stored)
         self._manifest(following.version).create_json(asdict(following))
 
+    def _latest_version(self) -> int:
+        """New versions count up by one, so a long-running stream need not list them all again."""
+        version = self._last_seen
+        while self._manifest(version + 1).exists():
+            version += 1
+        self._last_seen = version
+        return version
+
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:012d}.json"
 

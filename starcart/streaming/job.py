@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, triggers and how a batch reaches its tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a query changes session settings for a moment, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -36,7 +40,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_settings(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         return writer.start()
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from starcart.session import build_session
 from tests import shops
-from tests.support import settings, write_shop
+from tests.support import CLUSTER_LIKE, settings, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep every shuffle partition and broadcast nothing unasked, as happens with large tables."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        },
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield
 
 

@@ -19,6 +19,12 @@ from starcart.sources.raw import RAW_TABLES
 
 NOON = datetime(2026, 6, 20, 12)
 
+# Keep every shuffle partition and broadcast nothing unasked, as happens with large tables.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(**offset):
     """A moment relative to noon of an arbitrary day."""

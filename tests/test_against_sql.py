@@ -2,28 +2,35 @@
 
 import pytest
 
+from starcart.concurrency import run_for_each
 from starcart.crosscheck import has_sql
 from starcart.registry import all_queries
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_LIKE, assert_matches_sql
 
 QUERIES = all_queries()
-EXACT = [name for name in QUERIES if has_sql(name)]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_typical_data(spark, medium_shop, name):
-    assert_matches_sql(QUERIES[name](spark, medium_shop), name, medium_shop)
+@pytest.fixture(scope="module")
+def sessions(spark, medium_shop, odd_shop, empty_shop):
+    """A session with its own database for each shop, so that the three can run side by side."""
+    settings = {medium_shop: {}, odd_shop: CLUSTER_LIKE, empty_shop: {}}
+    by_shop = {shop: spark.newSession() for shop in settings}
+    for number, (shop, session) in enumerate(by_shop.items()):
+        for key, value in settings[shop].items():
+            session.conf.set(key, value)
+        session.sql(f"CREATE DATABASE shop_{number}")
+        session.catalog.setCurrentDatabase(f"shop_{number}")
+    return by_shop
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_data_spread_over_partitions(spark, like_a_cluster, odd_shop, name):
-    assert_matches_sql(QUERIES[name](spark, odd_shop), name, odd_shop)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_on_typical_odd_and_empty_tables(spark, sessions, name):
+    def compare(shop):
+        assert_matches_sql(QUERIES[name](sessions[shop], shop), name, shop)
 
+    run_for_each(spark, sessions, compare)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_shop, name):
-    result = QUERIES[name](spark, empty_shop)
-    if has_sql(name):
-        assert_matches_sql(result, name, empty_shop)
-    else:
-        assert result.count() == 0
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_shop, name):
+    assert QUERIES[name](spark, empty_shop).count() == 0

@@ -52,6 +52,14 @@ def test_a_commit_changes_only_its_partitions_and_no_open_read(spark, table):
     assert [Path(path).name for path in table.superseded_paths()] == ["part=2025-02"]
 
 
+def test_compacting_keeps_rows_and_progress(spark, table):
+    table.commit(frame(spark, LAYOUT, [(4, "2025-01")]), progress=7)
+    before = sorted_rows(table.read())
+    table.compact()
+    assert sorted_rows(table.read()) == before and table.has_reached(7)
+    assert len(table.read(["2025-01"]).inputFiles()) == 1
+
+
 def test_a_commit_that_stops_leaves_the_previous_version(spark, table, monkeypatch):
     monkeypatch.setattr(Location, "create_json", stop)
     with pytest.raises(Stopped):

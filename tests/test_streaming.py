@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from starcart import schemas
 from starcart.registry import all_queries
 from starcart.sources.raw import RAW_TABLES
+from starcart.sources.responses import read_response_files
 from starcart.streaming.deliveries import read_deliveries, replay
 from starcart.streaming.job import STATE_DEFAULTS, start_stream
 from starcart.streaming.orders import QuickCancellations
@@ -131,6 +132,15 @@ def test_an_earlier_response_displaces_a_loaded_page(spark, tmp_path):
     assert rows(job.tables["quarantine"].read(), "response_id", "problem") == [(3, "status 503")]
 
 
+def test_json_files_are_loaded_as_they_land(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    stream = read_response_files(spark.readStream, f"{tmp_path}/landing")
+    job = ResponseIngest(spark, f"{tmp_path}/job")
+    for page in (1, 2):
+        (tmp_path / "landing" / f"users-{page}.json").write_text('{"users":\n[{"id": 1}]}')
+        assert rows(job.catch_up(stream)) == [("users", "loaded", page, page, page)]
+
+
 def test_a_job_on_a_timer_publishes_while_it_runs(spark, feed, tmp_path):
     job = HourlyRevenue(spark, f"{tmp_path}/job")
     query = job.start(feed.land(event(1, 10, "create", line(1, 2))), every="100 milliseconds")
