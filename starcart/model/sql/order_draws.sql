@@ -1,7 +1,9 @@
 -- Each stored or landed order's draw from [0, 1) for its made-up date and for the sample.
 -- The draw is XXH64 of the seeds and the id in turn, each 64-bit product taken in 128 bits.
 -- uses: explode_landed_carts
-WITH RECURSIVE orders AS (SELECT id FROM raw_carts UNION SELECT pedido_id FROM explode_landed_carts),
+WITH RECURSIVE orders AS (
+    SELECT id FROM raw_carts UNION SELECT pedido_id FROM explode_landed_carts
+),
 -- The five primes of XXH64, and 2^64.
 constants AS (
     SELECT 11400714785074694791::UHUGEINT AS p1, 14029467366897019727::UHUGEINT AS p2,

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcart.model.sales import distinct_orders
 from starcart.model.shop import Shop
 from starcart.model.staging import cart_headers, cart_products
 from starcart.operators.spread import spread
-from starcart.quality import carts, coverage, profile, rules
+from starcart.quality import carts, coverage, profile, repairs, rules
 from starcart.sources.scratch import new_folder, write_table
 
 
@@ -61,3 +62,16 @@ def raw_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     sources = {name: spread(shop.raw(name)) for name in ("raw_products", "raw_users")}
     return profile.text_profile(sources)
+
+
+def infer_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely date for each undated order, from the dated orders next to it in id."""
+    shop = Shop(spark, data_dir)
+    orders = distinct_orders(shop.carts()).join(shop.raw("order_dates"), "pedido_id", "left")
+    return repairs.infer_order_dates(orders)
+
+
+def conform_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's category as it came and in its most common spelling."""
+    conformed = repairs.conform_categories(Shop(spark, data_dir).products())
+    return conformed.select("produto_id", "source_category", "categoria")
