@@ -1,7 +1,7 @@
 """Customer behaviour, computed from order totals.
 
-One account may place a third of all orders, so no window here holds a customer's orders: they are
-first reduced to months, or ordered with the sliced scan of :mod:`starcart.operators.ordered`.
+One account may place a third of all orders, so no window here holds such a customer's orders: they
+are first reduced to months, or sliced by :mod:`starcart.operators.ordered`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from starcart.functions.money import from_cents, to_cents, total_money
 from starcart.functions.numbers import percent
 from starcart.model.sales import customer_totals
 from starcart.operators.joins import lookup
-from starcart.operators.ordered import previous_value, running_sum, scan_in_order
+from starcart.operators.ordered import previous_value, running_sum, scan_per_key
 from starcart.operators.quantiles import exact_percentiles, quantile_scores
 from starcart.operators.series import fill_gaps
 from starcart.operators.top import top_per_group
@@ -124,9 +124,9 @@ def order_history(dated_orders: DataFrame, recent_days: int = 90) -> DataFrame:
         .withColumn("placed", F.explode(F.lit([True, False])))
         .withColumn("data_pedido", F.when(placed, F.col("data_pedido")).otherwise(drops_out))
     )
-    scanned = scan_in_order(
+    scanned = scan_per_key(
         timeline,
-        ["cliente_id"],
+        "cliente_id",
         ["data_pedido", "placed", "pedido_id"],
         order_no=running_sum(placed.cast("int")),
         previous_date=previous_value(F.when(placed, F.col("data_pedido"))),

@@ -8,7 +8,7 @@ from starcart.model.dimensions import product_dimension
 from starcart.model.events import placed_orders
 from starcart.model.staging import cart_lines, flatten_products
 from starcart.operators.merge import merge_newer
-from starcart.operators.ordered import join_as_of, latest_value, running_sum, scan_in_order
+from starcart.operators.ordered import join_as_of, latest_value, running_sum, scan_per_key
 from starcart.operators.top import latest_per_key
 from starcart.schemas import BOOLEAN, DIM_PRODUCT, LONG, TIMESTAMP, record
 from starcart.sources.versioned import VersionedTable, hash_buckets
@@ -110,9 +110,9 @@ def stockout_spells(updates: DataFrame, events: DataFrame) -> DataFrame:
     )
     is_out, is_available = F.col("is_out"), F.coalesce(~F.col("is_out"), F.lit(False))
     # Readings have no event id, so they sort before the orders of the same instant.
-    timeline = scan_in_order(
+    timeline = scan_per_key(
         readings.unionByName(demand, allowMissingColumns=True),
-        ["produto_id"],
+        "produto_id",
         ["at", "event_id"],
         in_spell=latest_value(is_out),
         times_available=running_sum(is_available.cast("int")),

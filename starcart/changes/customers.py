@@ -10,7 +10,7 @@ from starcart.model.sales import cart_value
 from starcart.model.staging import flatten_customers, line_count
 from starcart.operators.joins import lookup
 from starcart.operators.merge import rebuild_keys
-from starcart.operators.ordered import join_as_of, previous_value, running_sum, scan_in_order
+from starcart.operators.ordered import join_as_of, previous_value, running_sum, scan_per_key
 from starcart.operators.top import latest_per_key
 from starcart.quality.rules import missing_keys, orphaned_sales
 from starcart.schemas import BOOLEAN, DIM_CUSTOMER, INT, LONG, STRING, TIMESTAMP, record
@@ -56,14 +56,14 @@ class AddressHistory:
 
 def _versioned(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the records that change a customer's address, and close each at the next."""
-    customer, address = ["cliente_id"], F.struct(*_ADDRESS.names)
-    distinct = latest_per_key(records, [*customer, "valid_from"], ["update_id"])
-    compared = scan_in_order(
-        distinct, customer, ["valid_from"], scratch, before=previous_value(address)
+    address, by_time = F.struct(*_ADDRESS.names), ["valid_from"]
+    distinct = latest_per_key(records, ["cliente_id", "valid_from"], ["update_id"])
+    compared = scan_per_key(
+        distinct, "cliente_id", by_time, scratch, before=previous_value(address)
     )
     moves = ~address.eqNullSafe(F.col("before"))
-    counted = scan_in_order(
-        compared, customer, ["valid_from"], scratch, moves=running_sum(moves.cast("int"))
+    counted = scan_per_key(
+        compared, "cliente_id", by_time, scratch, moves=running_sum(moves.cast("int"))
     )
     numbered = counted.withColumn("version_no", F.when(moves, F.col("moves")))
     endings = numbered.where(F.col("version_no") > 1).select(
@@ -71,7 +71,7 @@ def _versioned(records: DataFrame, scratch: Scratch) -> DataFrame:
         (F.col("version_no") - 1).alias("version_no"),
         F.col("valid_from").alias("valid_to"),
     )
-    return lookup(numbered, endings, [*customer, "version_no"], "left")
+    return lookup(numbered, endings, ["cliente_id", "version_no"], "left")
 
 
 class CustomerStore:

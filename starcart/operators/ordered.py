@@ -22,7 +22,10 @@ _ENDS_SLICE = "_ends_slice"
 
 @dataclass(frozen=True)
 class Running:
-    """A value folded over a group's rows in order; see the three constructors below."""
+    """A value folded over a group's rows in order; see the three constructors below.
+
+    ``fold`` aggregates the values in a window, and ``resume`` continues an earlier slice's state.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -30,6 +33,12 @@ class Running:
     includes_row: bool = True
     restart_on: tuple[str, ...] = ()
 
+    def within(self, by: Sequence[str], order: Sequence[ColumnOrName], inclusive: bool) -> Column:
+        """The fold as a plain window that ends on the current row or just before it."""
+        window = Window.partitionBy(*by, *self.restart_on).orderBy(*order[len(self.restart_on) :])
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return self.fold(self.value).over(so_far)
+
 
 def running_sum(value: ColumnOrName, restart_on: Sequence[str] = ()) -> Running:
     """The sum through the current row, nulls as 0.
@@ -74,8 +83,7 @@ def scan_in_order(
     The slices are written right away, which pins their sampled boundaries; pass ``scratch`` if the
     result need not outlive it.
     """
-    scanned = _scan_slices(rows, by, order, columns)
-    sliced = scratch.materialize(scanned) if scratch else materialize(scanned, "slices")
+    sliced = _store(_scan_slices(rows, by, order, columns), scratch)
     resumed = {}
     for name, running in columns.items():
         continues = F.col(f"_group_{name}") == _group(by, running)
@@ -86,6 +94,38 @@ def scan_in_order(
     return joined.withColumns(resumed).select(*rows.columns, *columns)
 
 
+def scan_per_key(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[ColumnOrName],
+    scratch: Scratch | None = None,
+    **columns: Running,
+) -> DataFrame:
+    """Like :func:`scan_in_order`, and cheaper when most groups are small, such as customers.
+
+    Only the keys with more than one task's fair share of the rows are sliced. There are fewer of
+    those than shuffle partitions. All other keys get a plain window.
+    """
+    stored = _store(rows, scratch)
+    fair_share = stored.count() / shuffle_partitions(rows.sparkSession)
+    oversized = stored.groupBy(key).count().where(F.col("count") > fair_share)
+    hot_keys = {row[key] for row in oversized.collect()}
+    is_listed = F.col(key).isin(hot_keys - {None})
+    is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(is_listed)
+    folds = {
+        name: running.resume(F.lit(None), running.within([key], order, running.includes_row))
+        for name, running in columns.items()
+    }
+    ordinary = stored.where(~is_hot).withColumns(folds)
+    if not hot_keys:
+        return ordinary
+    return ordinary.union(scan_in_order(stored.where(is_hot), [key], order, scratch, **columns))
+
+
+def _store(rows: DataFrame, scratch: Scratch | None) -> DataFrame:
+    return scratch.materialize(rows) if scratch else materialize(rows, "ordered")
+
+
 def _group(by: Sequence[str], running: Running) -> Column:
     """The group as one struct, in which null equals null. The constant covers an empty ``by``."""
     return F.struct(F.lit(0).alias("_all"), *by, *running.restart_on)
@@ -104,13 +144,9 @@ def _scan_slices(
     ends_slice = F.lead(_SLICE).over(Window.partitionBy(_SLICE).orderBy(*by, *order)).isNull()
     local = {}
     for name, running in columns.items():
-        within_run = order[len(running.restart_on) :]
-        group = Window.partitionBy(_SLICE, *by, *running.restart_on).orderBy(*within_run)
-        folded = running.fold(running.value)
-        through_row = folded.over(group.rowsBetween(Window.unboundedPreceding, 0))
-        before_row = folded.over(group.rowsBetween(Window.unboundedPreceding, -1))
-        local[name] = through_row if running.includes_row else before_row
-        local[f"_state_{name}"] = F.when(F.col(_ENDS_SLICE), through_row)
+        local[name] = running.within([_SLICE, *by], order, running.includes_row)
+        state = running.within([_SLICE, *by], order, inclusive=True)
+        local[f"_state_{name}"] = F.when(F.col(_ENDS_SLICE), state)
     return sliced.withColumn(_ENDS_SLICE, ends_slice).withColumns(local)
 
 
@@ -162,9 +198,9 @@ def join_as_of(
         F.struct(*payload).alias("_version"),
     )
     probes = events.withColumns({"_is_event": F.lit(True), "_spread": F.hash(*events.columns)})
-    timeline = scan_in_order(
+    timeline = scan_per_key(
         probes.unionByName(changes, allowMissingColumns=True),
-        [key],
+        key,
         [at, "_is_event", "_tiebreak", "_spread"],
         _in_force=latest_value("_version"),
     )

@@ -12,7 +12,7 @@ from starcart.model.dating import PINNED_BACKFILL
 from starcart.model.sales import wide_sales
 from starcart.model.shop import Shop
 from starcart.operators.joins import lookup
-from starcart.operators.ordered import running_sum, scan_in_order
+from starcart.operators.ordered import running_sum, scan_per_key
 from starcart.operators.top import top_per_group
 from starcart.reports import queries as reports
 from starcart.reports.standard import REPORT_ORDER
@@ -90,7 +90,9 @@ def test_leaders_are_picked_before_the_shuffle(skewed):
 
 
 def test_an_ordered_scan_spreads_a_hot_group_evenly(spark, skewed):
-    scanned = scan_in_order(skewed, ["key"], ["id"], position=running_sum(F.lit(1)))
-    written = spark.read.parquet(*scanned.inputFiles())
-    sizes = [size for (size,) in rows(written.groupBy("_metadata.file_name").count(), "count")]
-    assert len(sizes) == 8 and max(sizes) < 1.5 * 80_000 / 8
+    scanned = scan_per_key(skewed, "key", ["id"], position=running_sum(F.lit(1)))
+    written = spark.read.parquet(*scanned.inputFiles(), mergeSchema=True)
+    per_task = written.where("position > 0").groupBy("_metadata.file_name").count()
+    sizes = [size for (size,) in rows(per_task, "count")]
+    assert sum(sizes) == skewed.where("key = 1").count()
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8

@@ -50,26 +50,38 @@ def test_flagging_multiplies_no_row(spark, records):
     assert flagged == [(number, key == 1) for number, key, _, _ in RECORDS]
 
 
-@pytest.mark.parametrize(("by", "slices"), [(["key"], 1), (["key"], 37), ([], 8)])
-def test_a_sliced_scan_equals_a_plain_window(spark, records, by, slices):
+def running_columns():
+    return {
+        "total": ordered.running_sum("value"),
+        "in_step": ordered.running_sum("value", restart_on=["step"]),
+        "latest": ordered.latest_value("value"),
+        "previous": ordered.previous_value("value"),
+    }
+
+
+def plain_windows(by):
     def so_far(*more_keys, end=0):
         group = Window.partitionBy(*by, *more_keys).orderBy("step", "id")
         return group.rowsBetween(Window.unboundedPreceding, end)
 
-    with settings(spark, {"spark.sql.shuffle.partitions": slices}):
-        scanned = ordered.scan_in_order(
-            records,
-            by,
-            ["step", "id"],
-            total=ordered.running_sum("value"),
-            in_step=ordered.running_sum("value", restart_on=["step"]),
-            latest=ordered.latest_value("value"),
-            previous=ordered.previous_value("value"),
-        )
     total, last = F.sum(F.coalesce("value", F.lit(0))), F.last("value", ignorenulls=True)
-    plain = [total.over(so_far()), total.over(so_far("step"))]
-    plain += [last.over(so_far()), last.over(so_far(end=-1))]
-    assert_same_rows(rows(scanned), rows(records, "*", *plain))
+    sums = [total.over(so_far()), total.over(so_far("step"))]
+    return [*sums, last.over(so_far()), last.over(so_far(end=-1))]
+
+
+@pytest.mark.parametrize(("by", "slices"), [(["key"], 1), (["key"], 37), ([], 8)])
+def test_a_sliced_scan_equals_a_plain_window(spark, records, by, slices):
+    with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+        scanned = ordered.scan_in_order(records, by, ["step", "id"], **running_columns())
+    assert_same_rows(rows(scanned), rows(records, "*", *plain_windows(by)))
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_hot_and_ordinary_keys_are_scanned_alike(records, hot_key):
+    keys = F.when(F.col("key") == 1, hot_key).otherwise(F.nullif(F.col("id") % 40, F.lit(7)))
+    keyed = records.withColumn("key", keys)
+    scanned = ordered.scan_per_key(keyed, "key", ["step", "id"], **running_columns())
+    assert_same_rows(rows(scanned), rows(keyed, "*", *plain_windows(["key"])))
 
 
 def test_ranks_hold_when_a_tie_spans_several_slices(records):
