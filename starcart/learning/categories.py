@@ -54,9 +54,7 @@ def _clues(products: DataFrame) -> DataFrame:
     }
     by_field = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
     return (
-        # Scoring multiplies the rows many times over, so they are spread out first.
-        products.repartition(products.sparkSession.sparkContext.defaultParallelism, "produto_id")
-        .select("produto_id", "label", F.explode(by_field).alias("field", "values"))
+        products.select("produto_id", "label", F.explode(by_field).alias("field", "values"))
         .withColumn("value", F.explode("values"))
         .select("produto_id", "label", F.concat("field", "value").alias("clue"))
     )

@@ -18,6 +18,7 @@ from starcart.learning import (
 from starcart.model.sales import distinct_orders
 from starcart.model.shop import Shop
 from starcart.model.staging import cart_products
+from starcart.operators.spread import spread
 from starcart.sources.scratch import new_folder, write_table
 
 log = logging.getLogger(__name__)
@@ -63,7 +64,7 @@ def predict_product_category(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each product's category as predicted from its texts by all the other products."""
-    products = Shop(spark, data_dir).products("description")
+    products = spread(Shop(spark, data_dir).products("description"))
     return _deliver(categories.predict_categories(products), output)
 
 

@@ -1,6 +1,5 @@
 """Joins in which one key may hold a large part of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,8 @@ from starcart.session import shuffle_partitions
 
 _ROUTE = "_route"
 _SALT = "_salt"
+# How often a key at the threshold of being dominant is expected in the probe.
+_PROBE_HITS = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -47,14 +48,16 @@ def salted_lookup(
 
 
 def dominant_keys(rows: DataFrame, key: str, min_share: float = 0.001) -> list[int]:
-    """The keys estimated to hold ``min_share`` of the rows, so at most ``1 / min_share`` of them.
+    """The non-null keys that hold about ``min_share`` of the rows or more, so only a few.
 
-    This reads one column and shuffles only a small sketch per task.
+    The shares are estimated from a probe of fixed size. That only decides how a join is laid out;
+    the join itself sees every row.
     """
-    places = math.ceil(1 / min_share)
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(places), F.lit(10 * places))
-    count, leaders = rows.select(key).dropna().agg(F.count("*"), sketch).first()
-    return [value for value, estimate in leaders if estimate >= max(2, min_share * count)]
+    count = max(rows.count(), 1)
+    probe_size = min(count, _PROBE_HITS / min_share)
+    probed = rows.select(key).sample(probe_size / count, seed=0).dropna().groupBy(key).count()
+    dominant = probed.where(F.col("count") >= max(2, min_share * probe_size))
+    return [row[key] for row in dominant.collect()]
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:

@@ -151,7 +151,10 @@ def _scan_slices(
 
 
 def _hand_over(sliced: DataFrame, by: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    """For each slice, the group that is open where it starts and that group's state so far."""
+    """For each slice, the group that is open where it starts and that group's state so far.
+
+    The windows here hold one row per slice.
+    """
     carried = [F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias("_next_slice")]
     for name, running in columns.items():
         so_far = Window.partitionBy(*by, *running.restart_on).orderBy(_SLICE)

@@ -74,6 +74,7 @@ def revenue_moving_avg(monthly: DataFrame, months: int = 3) -> DataFrame:
 
     Months without sales have no row, so they are skipped rather than counted as zero.
     """
+    # The window holds one row per month.
     recent = Window.orderBy("ano_mes").rowsBetween(1 - months, 0)
     mean = average_money(sum_money("faturamento", recent), F.count("faturamento").over(recent))
     return in_report_order("revenue_moving_avg", monthly.withColumn(f"media_movel_{months}m", mean))
@@ -104,6 +105,7 @@ def top_products(per_product: DataFrame, count: int = 10) -> DataFrame:
 def category_share(per_product: DataFrame) -> DataFrame:
     """Each category's part of :func:`product_revenue` and its percentage, largest first."""
     categories = per_product.groupBy("categoria").agg(sum_money("faturamento").alias("faturamento"))
+    # The window holds one row per category.
     share = rounded_percent("faturamento", sum_money("faturamento", Window.partitionBy()))
     return in_report_order("category_share", categories.withColumn("pct_do_total", share))
 

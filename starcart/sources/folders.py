@@ -41,6 +41,10 @@ class Location:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def count_names(self) -> int:
+        """The number of :meth:`names`, without fetching each of them; 0 for a file."""
+        return len(self._system.globStatus((self / "[^._]*")._handle) or ())
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         stream = self._system.open(self._handle)

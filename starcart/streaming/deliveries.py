@@ -26,10 +26,10 @@ def replay(
     row unchanged, into the folder ``landing``, where a resumed job finds the same files again.
     """
     source = Location(spark, raw_path(data_dir, feed)).require(f"the table {feed}")
-    if len(source.names()) < batches:
+    if source.count_names() < batches:
         source = Location(spark, landing)
         _split_once(read_raw(spark, data_dir, feed), source, batches)
-    files_per_batch = math.ceil(len(source.names()) / batches)
+    files_per_batch = math.ceil(source.count_names() / batches)
     return read_deliveries(spark, source.path, RAW_TABLES[feed], files_per_batch)
 
 

@@ -40,8 +40,7 @@ class ResponseIngest(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A batch may be one file. Moving a body costs far less than parsing it.
-        cores = self.spark.sparkContext.defaultParallelism
-        return responses.parse_responses(stream.repartition(cores, "response_id", *PAGE))
+        return responses.parse_responses(stream.repartition("response_id", *PAGE))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stamp = {"batch_id": F.lit(batch_id)}
