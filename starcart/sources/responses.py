@@ -7,6 +7,7 @@ starts where a downloader has stored every attempt, good or bad.
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from starcart import schemas
 from starcart.functions.numbers import finite, parse_number
@@ -57,63 +58,83 @@ def check_responses(responses: DataFrame) -> DataFrame:
     endpoint's name. A body without that key is a problem, never an empty page.
     """
     envelope = F.col("_envelope")
-    first = F.get(envelope["values"], 0)
+    body = F.get(envelope["values"], 0)
     problem = (
         F.when(F.col("status").isNull(), "connection broke")
         .when(F.col("status") != HTTP_OK, F.concat(F.lit("status "), "status"))
         .when(~F.col("endpoint").isin(*schemas.COLLECTIONS), "unknown endpoint")
         .when(F.col("body").isNull(), "no body")
-        .when(first.isNotNull() & first["records"].isNull(), "no array under the endpoint's name")
-        .when(first.isNull() | ~_is_one_value(envelope), "not a complete JSON object")
+        .when(body.isNotNull() & body["records"].isNull(), "no array under the endpoint's name")
+        .when(body.isNull() | ~_is_flawless(envelope), "not a complete JSON object")
     )
-    records = F.when(F.col("problem").isNull(), first["records"])
+    records = F.when(F.col("problem").isNull(), body["records"])
+    as_texts = _envelope_layout("records", schemas.STRING)
+    by_endpoint = (_envelope(name, schemas.STRING).cast(as_texts) for name in schemas.COLLECTIONS)
     return (
-        responses.withColumn("_envelope", _envelope())
+        responses.withColumn("_envelope", F.coalesce(*by_endpoint))
         .withColumn("problem", problem)
         .withColumns({"records": records, "record_count": F.array_size(records).cast("long")})
         .drop("_envelope")
     )
 
 
-def _envelope() -> Column:
-    """The body parsed inside a wrapper with an end marker.
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Checked responses with their records typed, in an array column named after the collection.
 
-    Spark's parser stops after the first value and would overlook trailing garbage. It only reaches
-    the marker cleanly if the body is whole.
+    Most bodies fit their schema and are parsed in one pass. The others are checked and then read
+    record by record, so that an unreadable field is null and leaves the rest intact. Only unusable
+    responses keep their body. Store the result if it is read more than once.
     """
+    typed_count = F.coalesce(*map(F.array_size, schemas.COLLECTIONS))
+    is_pending = typed_count.isNull()
+    pending_body = F.when(is_pending, F.col("body"))
+    checked = check_responses(_type_flawless_bodies(responses).withColumn("body", pending_body))
 
-    def layout(key: str) -> str:
-        return f"struct<values: array<struct<{key}: array<string>>>, whole: boolean, error: string>"
-
-    wrapped = F.concat(F.lit('{"values": ['), "body", F.lit('], "whole": true}'))
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
-    parsed = {
-        key: F.from_json(wrapped, layout(key), options).cast(layout("records"))
-        for key in schemas.COLLECTIONS
+    def typed(name: str) -> Column:
+        schema = schemas.COLLECTIONS[name]
+        one_by_one = F.transform("records", lambda text: F.from_json(text, schema, _STRICT_JSON))
+        return F.coalesce(name, F.when(F.col("endpoint") == name, one_by_one))
+
+    outcome = {
+        "problem": F.when(is_pending, F.col("problem")),
+        "record_count": F.coalesce("record_count", typed_count),
+        "body": F.when(F.col("problem").isNotNull(), F.col("body")),
+        **{name: typed(name) for name in schemas.COLLECTIONS},
     }
-    return F.coalesce(*(F.when(F.col("endpoint") == key, parsed[key]) for key in parsed))
+    return checked.withColumns(outcome).drop("records")
 
 
-def _is_one_value(envelope: Column) -> Column:
-    is_clean = envelope["whole"].isNotNull() & envelope["error"].isNull()
-    return is_clean & (F.array_size(envelope["values"]) == 1)
+def _type_flawless_bodies(responses: DataFrame) -> DataFrame:
+    """Add each collection's typed records, for the usable bodies in which every field fits."""
+    envelopes = {name: _envelope(name, schema) for name, schema in schemas.COLLECTIONS.items()}
+    records = {
+        name: F.when(_is_flawless(F.col(name)), F.get(F.col(name)["values"], 0)[name])
+        for name in envelopes
+    }
+    return responses.withColumns(envelopes).withColumns(records)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Checked responses with their records typed, in an array column named after the collection.
+def _envelope(endpoint: str, record: DataType) -> Column:
+    """A successful response of this endpoint, parsed inside a wrapper with an end marker.
 
-    An unreadable field is null and leaves its record intact. Only unusable responses keep their
-    body. Parsing is the costly part of a load, so store the result if it is read more than once.
+    Spark's parser stops after the first value and would overlook trailing garbage. It only reaches
+    the marker cleanly if the body is whole.
     """
+    wrapped = F.concat(F.lit('{"values": ['), "body", F.lit('], "whole": true}'))
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    applies = (F.col("endpoint") == endpoint) & (F.col("status") == HTTP_OK)
+    return F.when(applies, F.from_json(wrapped, _envelope_layout(endpoint, record), options))
 
-    def typed(name: str) -> Column:
-        schema = schemas.COLLECTIONS[name]
-        records = F.transform("records", lambda text: F.from_json(text, schema, _STRICT_JSON))
-        return F.when(F.col("endpoint") == name, records)
 
-    collections = {name: typed(name) for name in schemas.COLLECTIONS}
-    evidence = F.when(F.col("problem").isNotNull(), F.col("body"))
-    return check_responses(responses).withColumns({**collections, "body": evidence}).drop("records")
+def _envelope_layout(key: str, record: DataType) -> StructType:
+    body = schemas.record(**{key: ArrayType(record)})
+    return schemas.record(values=ArrayType(body), whole=schemas.BOOLEAN, error=schemas.STRING)
+
+
+def _is_flawless(envelope: Column) -> Column:
+    """Whether the wrapper held exactly one value, and that was read without any error."""
+    is_clean = envelope["whole"].isNotNull() & envelope["error"].isNull()
+    return is_clean & (F.array_size(envelope["values"]) == 1)
 
 
 def unusable_responses(checked: DataFrame) -> DataFrame:

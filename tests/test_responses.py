@@ -13,7 +13,8 @@ INCOMPLETE = "not a complete JSON object"
 KEYLESS = "no array under the endpoint's name"
 
 
-def test_each_unusable_response_tells_its_problem(spark):
+@pytest.mark.parametrize("read", [responses.check_responses, responses.parse_responses])
+def test_each_unusable_response_tells_its_problem(spark, read):
     expected = {
         ("carts", GOOD, 200): None,
         ("carts", ' {\n"carts" : [\n]}\n', 200): None,
@@ -35,16 +36,18 @@ def test_each_unusable_response_tells_its_problem(spark):
         ("carts", "{'carts': []}", 200): INCOMPLETE,
     }
     landed = [response(1, endpoint, 1, body, status) for endpoint, body, status in expected]
-    checked = responses.check_responses(raw_frame(spark, "api_responses", landed))
-    found = rows(checked, "endpoint", "body", "status", "problem")
-    assert {row[:3]: row[3] for row in found} == expected
+    checked = read(raw_frame(spark, "api_responses", landed))
+    problems = [problem for (problem,) in rows(checked, "problem")]
+    assert dict(zip(expected, problems, strict=True)) == expected
 
 
-def test_no_cut_off_body_is_usable(spark):
+@pytest.mark.parametrize("read", [responses.check_responses, responses.parse_responses])
+def test_no_cut_off_body_is_usable(spark, read):
     body = json.dumps({"carts": [{"id": 1, "products": [{"id": 2}]}, {"note": "]}"}], "skip": 10})
     landed = [response(end, "carts", 1, body[:end]) for end in range(len(body) + 1)]
-    checked = responses.check_responses(raw_frame(spark, "api_responses", landed))
-    assert rows(checked.where("problem IS NULL"), "body", "record_count") == [(body, 2)]
+    checked = read(raw_frame(spark, "api_responses", landed))
+    usable = checked.where("problem IS NULL")
+    assert rows(usable, "response_id", "record_count") == [(len(body), 2)]
 
 
 def test_an_unreadable_field_leaves_the_rest_of_its_record(spark, tmp_path):
