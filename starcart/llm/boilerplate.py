@@ -56,7 +56,7 @@ def remove_boilerplate(
         .withField("only_boilerplate", F.btrim("cleaned", F.lit(f"{_PADDING}\n")).eqNullSafe(""))
     )
     rewritten = split.withColumn("cleaned", F.when(removed.isNotNull(), cleaned))
-    return rewritten.select(F.inline(F.array(row)))
+    return rewritten.select(row.alias("row")).select("row.*")
 
 
 def _row_key() -> list[Column]:

@@ -64,15 +64,34 @@ class CountTree:
     tokens: list[int]
 
     @classmethod
-    def over(cls, leaves: list[Leaf]) -> "CountTree":
-        """The tree over pairs of characters and tokens, filled up with empty leaves."""
+    def of(cls, encoder: TextEncoder, text: str) -> "CountTree":
+        """The tree of a text, which is encoded whole."""
+        tree = cls([], [])
+        tree._lay_out(_leaves(encoder, text))
+        return tree
+
+    def edit(
+        self, encoder: TextEncoder, text: str, start: int, length: int, replacement: str
+    ) -> tuple[str, int]:
+        """Follow an edit of this tree's text. Returns the new text, and how much was encoded."""
+        start, end = (min(max(at, 0), len(text)) for at in (start, start + max(length, 0)))
+        edited = text[:start] + replacement + text[end:]
+        # A cut depends on the two characters beside it. Taking in one more character on either
+        # side of the edit therefore gives a region whose outer cuts still hold.
+        first, region_start = self._locate(start - 1)
+        last, last_start = self._locate(min(end, len(text) - 1))
+        region = edited[region_start : last_start + self.chars[last] + len(edited) - len(text)]
+        self._replace(first, last + 1, _leaves(encoder, region, room=last + 1 - first))
+        return edited, len(region)
+
+    def _lay_out(self, leaves: list[Leaf]) -> None:
+        """Become the tree over pairs of characters and tokens, filled up with empty leaves."""
         width = 1 << max(len(leaves) - 1, 0).bit_length()
         nodes = [(0, 0)] * width + leaves + [(0, 0)] * (width - len(leaves))
-        tree = cls(*map(list, zip(*nodes)))
-        tree._add_up(1, width)
-        return tree
+        self.chars, self.tokens = map(list, zip(*nodes))
+        self._add_up(1, width)
 
-    def locate(self, position: int) -> tuple[int, int]:
+    def _locate(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, and the position at which that leaf starts."""
         node, start = 1, 0
         while 2 * node < len(self.chars):
@@ -81,7 +100,7 @@ class CountTree:
                 start, node = start + self.chars[node], node + 1
         return node, start
 
-    def replace(self, first: int, end: int, leaves: list[Leaf]) -> None:
+    def _replace(self, first: int, end: int, leaves: list[Leaf]) -> None:
         """Put ``leaves`` in place of the nodes from ``first`` up to ``end``.
 
         If they need more room, the tree is laid out afresh from the counts that it already has.
@@ -89,8 +108,7 @@ class CountTree:
         if len(leaves) > end - first:
             nodes = list(zip(self.chars, self.tokens))
             spliced = nodes[len(nodes) // 2 : first] + leaves + nodes[end:]
-            grown = CountTree.over([leaf for leaf in spliced if leaf[0]])
-            self.chars, self.tokens = grown.chars, grown.tokens
+            self._lay_out([leaf for leaf in spliced if leaf[0]])
             return
         spare = [(0, 0)] * (end - first - len(leaves))
         self.chars[first:end], self.tokens[first:end] = zip(*leaves, *spare)
@@ -110,23 +128,9 @@ def _leaves(encoder: TextEncoder, text: str, room: int = 0) -> list[Leaf]:
     return [(len(part), len(encoder.encode(part))) for part in encoder.segments(text, size)]
 
 
-def _edit(encoder: TextEncoder, tree: CountTree, text: str, edit: dict) -> tuple[str, int]:
-    """Update the tree; return the edited text and the number of characters encoded again."""
-    start = min(max(edit["start"], 0), len(text))
-    end = min(max(edit["start"] + (edit["length"] or 0), start), len(text))
-    edited = text[:start] + (edit["replacement"] or "") + text[end:]
-    # A cut depends on the two characters beside it. Taking in one more character on either side
-    # of the edit therefore gives a region whose outer cuts still hold.
-    first, region_start = tree.locate(start - 1 if start else 0)
-    last, last_start = tree.locate(min(end, max(len(text) - 1, 0)))
-    region = edited[region_start : last_start + tree.chars[last] + len(edited) - len(text)]
-    tree.replace(first, last + 1, _leaves(encoder, region, room=last + 1 - first))
-    return edited, len(region)
-
-
 def _count(vocabulary: Broadcast, texts: pa.Array) -> Iterator[tuple]:
     encoder = encoder_for(vocabulary.value)
-    trees = (CountTree.over(_leaves(encoder, text or "")) for text in texts.to_pylist())
+    trees = (CountTree.of(encoder, text or "") for text in texts.to_pylist())
     return zip(*((tree.tokens[1], tree.chars, tree.tokens) for tree in trees))
 
 
@@ -136,10 +140,10 @@ def _edit_all(vocabulary: Broadcast, *columns: pa.Array) -> Iterator[tuple]:
     for original, chars, tokens, edits in zip(*(column.to_pylist() for column in columns)):
         text, tree, reencoded = original or "", CountTree(chars, tokens), 0
         if not (chars and tokens and chars[1] == len(text)):
-            tree, reencoded = CountTree.over(_leaves(encoder, text)), len(text)
-        for edit in edits or ():
-            if edit and edit["start"] is not None:
-                text, region_size = _edit(encoder, tree, text, edit)
+            tree, reencoded = CountTree.of(encoder, text), len(text)
+        for start, length, replacement in (edit.values() for edit in edits or () if edit):
+            if start is not None:
+                text, region_size = tree.edit(encoder, text, start, length or 0, replacement or "")
                 reencoded += region_size
         edited = None if original is None and not text else text
         results.append((edited, reencoded, tree.tokens[1], tree.chars, tree.tokens))

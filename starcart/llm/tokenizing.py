@@ -8,6 +8,7 @@ import json
 import os
 import re
 import unicodedata
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -55,7 +56,9 @@ class TextEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The text's ids, each a ``TOKEN_ID``."""
         if self._fast and self._is_ordinary(text):
-            return self._fast.encode_to_numpy(text, disallowed_special=())
+            # Its pattern matcher gives up on a run of about a million white space characters.
+            with suppress(ValueError):
+                return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
 
     def segments(self, text: str, size: int) -> list[str]:

@@ -67,7 +67,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
 def _head(message: Column) -> Column:
     """The bytes before the line feed that precedes the first empty line."""
     before_crlf = F.substring_index(message.cast("string"), "\n\r\n", 1)
-    return F.substring_index(before_crlf, "\n\n", 1).cast("binary")
+    return F.substring_index(F.concat(before_crlf, F.lit("\n\n")), "\n\n", 1).cast("binary")
 
 
 def _after(message: Column, head: Column) -> Column:
