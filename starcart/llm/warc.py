@@ -4,14 +4,15 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.llm.tasks import SLICE_SIZE, ship_library
+from starcart.functions import ColumnOrName, evaluated_once
+from starcart.llm.tasks import SLICE_SIZE, prepare_workers
 
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})[ \t]*\r?$", re.I | re.M)
 _RAW = pa.schema([("file", pa.string()), ("record", pa.binary()), ("error", pa.string())])
@@ -24,7 +25,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A file is read by one task and unpacked a record at a time. Spark cannot read one of over 2 GB.
     Where a file is damaged, its earlier records stay, and a last row has the ``error`` instead.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_split_files, "file string, record binary, error string")
 
@@ -39,31 +40,41 @@ def parse_records(raw: DataFrame) -> DataFrame:
     is null, and every row stays.
     """
     record, head, block = F.col("record"), F.col("head"), F.col("block")
-    headed = raw.select(record, _head(record).alias("head"))
-    fielded = headed.select(
-        _unfold(F.make_valid_utf8(head.cast("string"))).alias("fields"),
-        _after(record, head).alias("rest"),
+    headed = _step(raw, [record], head=_head(record))
+    fields = _unfold(F.make_valid_utf8(head.cast("string")))
+    fielded = _step(headed, [_after(record, head).alias("rest")], fields=fields)
+    declared = F.col("declared")
+    sized = _step(
+        fielded,
+        ["rest", "fields"],
+        warc_type=F.lower(_field("WARC-Type")),
+        declared=_field("Content-Length").try_cast("int"),
     )
-    declared = _field("Content-Length").try_cast("int")
-    blocks = fielded.select("fields", F.substring("rest", F.lit(1), declared).alias("block"))
+    blocks = sized.withColumn("block", F.substring("rest", F.lit(1), declared)).drop("rest")
     is_http = F.substring(block, 1, 5) == F.lit(b"HTTP/")
-    messages = blocks.select("fields", block, F.when(is_http, _head(block)).alias("head"))
-    http = _unfold(F.decode(head, "ISO-8859-1"))
+    messages = _step(blocks, blocks.columns, head=F.when(is_http, _head(block)))
+    http = F.decode(head, "ISO-8859-1")
     is_short = F.coalesce(F.length(block) < declared, F.lit(True))
     return messages.select(
         _field("WARC-Record-ID").alias("record_id"),
-        F.lower(_field("WARC-Type")).alias("warc_type"),
+        "warc_type",
         F.btrim(_field("WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
         _field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         F.btrim(_field("WARC-Profile"), F.lit("<>")).alias("profile"),
         _field("WARC-Payload-Digest").alias("payload_digest"),
         (_field("WARC-Truncated").isNotNull() | is_short).alias("truncated"),
         F.regexp_extract(http, r"^\S+ +(\d{3})\b", 1).try_cast("int").alias("http_status"),
-        _headers(http).alias("http_headers"),
+        _headers(_unfold(http)).alias("http_headers"),
         F.coalesce(_after(block, head), block).alias("payload"),
     )
 
 
+def _step(rows: DataFrame, kept: Sequence[ColumnOrName], **added: Column) -> DataFrame:
+    """A step of the parse that later filters and columns share instead of repeating it."""
+    values = F.struct(*(value.alias(name) for name, value in added.items()))
+    return rows.select(*kept, evaluated_once(values))
+
+
 def _head(message: Column) -> Column:
     """The bytes before the line feed that precedes the first empty line."""
     before_crlf = F.substring_index(message.cast("string"), "\n\r\n", 1)
