@@ -18,30 +18,38 @@ def forecast_revenue(
     products: DataFrame,
     cutoff: date,
     horizon: int = 4 * WEEK,
-    history: int = 52 * WEEK,
+    half_life_weeks: float = 26,
 ) -> Fitted:
-    """Forecast the ``horizon`` days after ``cutoff`` from the ``history`` days up to it.
+    """Forecast the ``horizon`` days after ``cutoff`` from all the days up to it.
 
     The forecast is a category's linear trend times a weekday factor. The factor is the mean of the
-    category's own and the whole shop's, which steadies small categories. Each row also has the
-    actual revenue and a ``baseline`` that repeats the last known week; the report compares the
-    errors of forecast and baseline.
+    category's own and the whole shop's, which steadies small categories. Both are fitted with
+    weights that halve every ``half_life_weeks`` into the past. Each row also has the actual revenue
+    and a ``baseline`` that repeats the last known week; the report compares the errors of forecast
+    and baseline.
     """
     day = F.col("day")
-    series = _daily_series(dated_lines, products, cutoff, horizon, history)
+    series = _daily_series(dated_lines, products, cutoff, horizon)
     known = F.when(day <= 0, F.col("faturamento"))
     category = Window.partitionBy("categoria")
     weekday = F.pmod(day, F.lit(WEEK))
     same_weekday = Window.partitionBy("categoria", weekday)
 
-    # Fitted against the middle of each week, so that the weekly rhythm cannot tilt the line.
-    mid_week = day + F.pmod(-day, F.lit(WEEK)) - WEEK // 2
-    slope = F.coalesce(F.regr_slope(known, mid_week).over(category), F.lit(0.0))
-    trend = F.avg(known).over(category) + slope * (day - F.regr_avgx(known, day).over(category))
+    # Fitted and weighted by the middle of each week, so the weekly rhythm cannot tilt the line.
+    mid_week = (day + F.pmod(-day, F.lit(WEEK)) - WEEK // 2).cast("double")
+    weight = F.when(day <= 0, F.pow(F.lit(2), mid_week / (WEEK * half_life_weeks)))
+
+    def mean(value: Column, window: WindowSpec = category) -> Column:
+        return F.sum(weight * value).over(window) / F.sum(weight).over(window)
+
+    variance = mean(mid_week**2) - mean(mid_week) ** 2
+    covariance = mean(mid_week * known) - mean(mid_week) * mean(known)
+    slope = F.when(F.min(day).over(category) <= -WEEK, covariance / variance).otherwise(0.0)
+    trend = mean(known) + slope * (day - mean(mid_week))
 
     def rhythm(window: WindowSpec) -> Column:
-        expected = F.sum(F.when(day <= 0, F.col("trend"))).over(window)
-        return F.when(expected > 0, F.sum(known).over(window) / expected).otherwise(1.0)
+        expected = mean(F.col("trend"), window)
+        return F.when(expected > 0, mean(known, window) / expected).otherwise(1.0)
 
     factor = (rhythm(same_weekday) + rhythm(Window.partitionBy(weekday))) / 2
     last_week = F.max(F.when(day > -WEEK, known)).over(same_weekday)
@@ -61,7 +69,7 @@ def forecast_revenue(
 
 
 def _daily_series(
-    dated_lines: DataFrame, products: DataFrame, cutoff: date, horizon: int, history: int
+    dated_lines: DataFrame, products: DataFrame, cutoff: date, horizon: int
 ) -> DataFrame:
     """Revenue per category sold by the cutoff and ``day`` from it, in whole weeks without gaps."""
     day, revenue = F.col("day"), total_money("faturamento").alias("faturamento")
@@ -72,7 +80,7 @@ def _daily_series(
         products.select("produto_id", "categoria"), "produto_id"
     )
     daily = materialize(in_catalog.groupBy("categoria", "day").agg(revenue), "category-days")
-    weeks = F.ceil(F.least(1 - F.min(day), F.lit(history)) / WEEK).cast("int")
+    weeks = F.ceil((1 - F.min(day)) / WEEK).cast("int")
     days = (
         daily.where(day <= 0)
         .groupBy("categoria")

@@ -1,7 +1,8 @@
 """Scoring orders by how far they lie in the tails of what the shop normally sees."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.functions.money import total_money
@@ -11,60 +12,80 @@ from starcart.operators.joins import lookup
 from starcart.quality.rules import is_valid_line
 from starcart.sources.scratch import materialize
 
-# What is measured on each order. A higher value is always the more unusual one.
+# What is measured on each order.
 SIGNALS = (
     "line_count",
     "valor_bruto",
     "max_quantity",
     "max_price_gap_pct",
     "max_discount_pct",
+    "min_discount_pct",
     "invalid_lines",
+    "unpriced_lines",
 )
+# Signals that count defective lines. Any such line is as far out as a value a million times off.
+_DEFECTS = ("invalid_lines", "unpriced_lines")
+_DEFECT_SCALE = 1e6
+# Of two signals that share a value, each speaks only for its own side.
+_SIDE = {"max_discount_pct": 1, "min_discount_pct": -1}
 
-# Histogram bins are a quarter of a doubling wide, and the last takes all above 2^50.
+# Histogram bins are a quarter of a doubling wide, and the outermost take all beyond 2^50.
 _BINS_PER_DOUBLING = 4
 _LAST_BIN = 200
+_BINS = np.arange(-_LAST_BIN, _LAST_BIN + 1)
 
 
 def score_orders(lines: DataFrame, products: DataFrame) -> Fitted:
-    """Each order with its signals, a ``score`` and the ``main_reason`` for that score.
+    """Each order with its signals, a ``score`` and the ``main_reason``, which is null at 0.
 
-    The model is each signal's empirical distribution, as in Li et al., "ECOD" (2022). A signal's
-    surprise is -log10 of the share of orders that reach its value, so 3 means one in a thousand.
-    The score adds up the surprises. The report is the model: the surprise from each value upwards.
+    The model is each signal's empirical distribution, as in Li et al., "ECOD" (2022). A value's
+    surprise is -log10 of twice the share of orders at least as far out on its side, high or low,
+    so 3 means one in a thousand. A share cannot tell far from very far, so it is halved again for
+    each doubling without any order between the value and the median. The score adds up the
+    surprises. The report is the model: the surprise of each range of values that occurs.
     """
     orders = materialize(_signals(lines, products), "order-signals")
     binned = orders.select(F.posexplode(F.array(*map(_bin, SIGNALS))).alias("index", "bin"))
-    signal = Window.partitionBy("index")
-    reaching = F.sum("count").over(signal.orderBy(F.desc("bin")))
-    model = materialize(
-        binned.groupBy("index", "bin")
-        .count()
-        .withColumn("surprise", F.log10(F.sum("count").over(signal) / reaching)),
-        "order-model",
-    )
-    tables = [[0.0] * (_LAST_BIN + 1) for _ in SIGNALS]
+    counts = np.zeros((len(SIGNALS), len(_BINS)))
     # At most one row per signal and bin, whatever the number of orders.
-    for row in model.collect():
-        tables[row["index"]][row["bin"]] = row["surprise"]
-    surprises = [F.get(F.lit(np.array(table)), _bin(name)) for table, name in zip(tables, SIGNALS)]
+    for index, position, count in binned.groupBy("index", "bin").count().collect():
+        counts[index, position] = count
+    tables = np.array([_surprises(name, row) for name, row in zip(SIGNALS, counts)])
+
+    surprises = [F.get(F.lit(table), _bin(name)) for table, name in zip(tables, SIGNALS)]
     strongest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
-    verdict = {
-        "score": sum(surprises),
-        "main_reason": F.element_at(F.lit(list(SIGNALS)), strongest),
+    reason = F.when(F.col("score") > 0, F.element_at(F.lit(list(SIGNALS)), strongest))
+    scored = orders.withColumn("score", sum(surprises)).withColumn("main_reason", reason)
+
+    index, position = np.nonzero(counts)
+    nearest_zero = np.sign(_BINS) * (2 ** (np.abs(_BINS) / _BINS_PER_DOUBLING) - 1)
+    report = {
+        "signal": np.array(SIGNALS)[index],
+        "from_value": nearest_zero[position] / np.array(list(map(_scale, SIGNALS)))[index],
+        "surprise": tables[index, position],
     }
-    report = model.select(
-        F.get(F.lit(list(SIGNALS)), "index").alias("signal"),
-        (F.pow(F.lit(2), F.col("bin") / _BINS_PER_DOUBLING) - 1).alias("from_value"),
-        "surprise",
-    )
-    return Fitted(orders.withColumns(verdict), report)
+    return Fitted(scored, lines.sparkSession.createDataFrame(pa.table(report)))
+
+
+def _surprises(signal: str, counts: np.ndarray) -> np.ndarray:
+    """The surprise of each bin of one signal's histogram."""
+    at_most, at_least = counts.cumsum(), counts[::-1].cumsum()[::-1]
+    tail = 2 * np.maximum(np.minimum(at_most, at_least), 1) / max(counts.sum(), 1)
+    median = np.searchsorted(at_most, counts.sum() / 2)
+    empty_bins = np.cumsum(counts == 0)
+    gap = np.abs(empty_bins - empty_bins[median]) / _BINS_PER_DOUBLING
+    on_its_side = _SIDE.get(signal, 0) * (_BINS - _BINS[median]) >= 0
+    return on_its_side * np.log10(2**gap / np.minimum(tail, 1))
 
 
 def _signals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order. A cart that was received several times is measured as a single copy."""
     copies = F.count_if(F.col("line_no") == 1)
     price_gap = finite(F.abs(percent(F.col("preco_unit") - F.col("preco"), "preco")))
+
+    def lines_per_copy(condition: Column) -> Column:
+        return (F.count_if(condition) / copies).cast("long")
+
     return (
         lookup(lines, products.select("produto_id", "preco"), "produto_id", "left")
         .groupBy("pedido_id", "cliente_id", "data_pedido")
@@ -74,12 +95,19 @@ def _signals(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.max("quantidade").alias("max_quantity"),
             F.max(price_gap).alias("max_price_gap_pct"),
             F.max(finite("desconto_pct")).alias("max_discount_pct"),
-            (F.count_if(~is_valid_line()) / copies).cast("long").alias("invalid_lines"),
+            F.min(finite("desconto_pct")).alias("min_discount_pct"),
+            lines_per_copy(~is_valid_line()).alias("invalid_lines"),
+            lines_per_copy(F.col("valor_liquido").isNull()).alias("unpriced_lines"),
         )
     )
 
 
+def _scale(signal: str) -> float:
+    return _DEFECT_SCALE if signal in _DEFECTS else 1.0
+
+
 def _bin(signal: str) -> Column:
-    """The signal's histogram bin. Missing and negative values share the first with zero."""
-    doublings = F.log2(1.0 + F.greatest(F.col(signal), F.lit(0)))
-    return F.least(F.floor(_BINS_PER_DOUBLING * doublings), F.lit(_LAST_BIN)).cast("int")
+    """The position of the signal's histogram bin. A missing value counts as zero."""
+    value = F.coalesce(F.col(signal) * _scale(signal), F.lit(0.0))
+    distance = F.least(F.floor(_BINS_PER_DOUBLING * F.log2(1 + F.abs(value))), F.lit(_LAST_BIN))
+    return (_LAST_BIN + F.signum(value) * distance).cast("int")

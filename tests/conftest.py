@@ -33,14 +33,25 @@ def like_a_cluster(spark):
         yield
 
 
+def data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

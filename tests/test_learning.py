@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -13,7 +13,16 @@ from starcart.learning.forecast import forecast_revenue
 from starcart.learning.recommend import recommend_products
 from starcart.learning.repeat_purchase import predict_repeat_purchase
 from starcart.model.shop import Shop
-from tests.support import assert_same_rows, cart, line, rows, settings, sorted_rows, write_shop
+from tests.support import (
+    assert_same_rows,
+    cart,
+    frame,
+    line,
+    rows,
+    settings,
+    sorted_rows,
+    write_shop,
+)
 
 ODD_CUTOFF = date(2026, 4, 30)
 
@@ -22,14 +31,30 @@ def report(spark, output):
     return spark.read.parquet(f"{output}/report")
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, medium_shop, tmp_path):
-    result = queries.forecast_category_revenue(spark, medium_shop, str(tmp_path))
+@pytest.mark.parametrize("shop", ["medium_shop", "large_shop"])
+def test_the_forecast_beats_repeating_the_last_week(spark, request, shop, tmp_path):
+    result = queries.forecast_category_revenue(spark, request.getfixturevalue(shop), str(tmp_path))
     forecast, baseline, actual = np.array(rows(result, "forecast", "baseline", "faturamento")).T
     errors = [math.sqrt(np.mean((guess - actual) ** 2)) for guess in (forecast, baseline)]
     assert errors[0] < errors[1] and forecast.min() >= 0
     assert rows(report(spark, tmp_path))[0] == pytest.approx(errors)
 
 
+def test_sales_older_than_a_year_count_but_less_than_recent_ones(spark):
+    peaks = {"steady": None, "old peak": 500, "recent peak": 10}
+    sales = [
+        (product, ODD_CUTOFF - timedelta(age), 5_000.0 if age == peak else 100.0)
+        for product, peak in enumerate(peaks.values())
+        for age in range(100 * 7)
+    ]
+    lines = frame(spark, "produto_id long, data_pedido date, valor_liquido double", sales)
+    products = frame(spark, "produto_id long, categoria string", enumerate(peaks))
+    result = forecast_revenue(lines, products, ODD_CUTOFF).rows
+    means = dict(rows(result.groupBy("categoria").agg(F.avg("forecast"))))
+    old, recent = (abs(means[name] - means["steady"]) for name in ("old peak", "recent peak"))
+    assert means["steady"] == pytest.approx(100, abs=0.1) and 1 < old < recent
+
+
 def test_the_forecast_shows_true_figures_and_ignores_later_sales(spark, odd_shop):
     shop = Shop(spark, odd_shop)
     lines, products = shop.dated_lines(), shop.products()
@@ -165,6 +190,26 @@ def test_planted_oddities_get_the_highest_scores_and_their_reason(spark, tmp_pat
     assert reasons == [(1, "max_discount_pct"), (2, "max_price_gap_pct"), (3, "invalid_lines")]
 
 
+def test_the_low_tail_and_unpriced_orders_outrank_all_ordinary_ones(spark, tmp_path):
+    draw = np.random.default_rng(3)
+
+    def usual_line():
+        return line(1, int(draw.integers(1, 5)), discount=draw.uniform(0, 20))
+
+    usual = [cart(n, 1, *(usual_line() for _ in range(draw.integers(1, 6)))) for n in range(9, 900)]
+    planted = [cart(1, 1, line(1, 2, discount=-500.0)), cart(2, 1, line(1, None, None, None))]
+    shop = write_shop(tmp_path, raw_carts=usual + planted, raw_products=[{"id": 1, "price": "10"}])
+    highest = queries.unusual_order_scores(spark, shop).orderBy(F.desc("score")).limit(2)
+    reasons = sorted_rows(highest, "pedido_id", "main_reason")
+    assert reasons == [(1, "min_discount_pct"), (2, "unpriced_lines")]
+
+
+def test_orders_like_all_others_have_no_reason(spark, tmp_path):
+    shop = write_shop(tmp_path, raw_carts=[cart(number, 1, line(1)) for number in range(3)])
+    scored = queries.unusual_order_scores(spark, shop)
+    assert rows(scored, "score", "main_reason") == [(0, None)] * 3
+
+
 def test_every_odd_order_gets_a_finite_score(spark, odd_shop):
     scores = sorted_rows(queries.unusual_order_scores(spark, odd_shop), "pedido_id", "score")
     assert [row[:1] for row in scores] == sorted_rows(Shop(spark, odd_shop).orders(), "pedido_id")
