@@ -65,8 +65,9 @@ def product_communities(
     """Every catalog product with its community of products that sell together.
 
     Two products are tied if they share ``min_orders`` baskets and ``min_lift`` times as many as
-    chance would give. Communities form among tied products, and the rest join by all their baskets.
-    A product that fits nowhere, or never sold with another, is a community of its own.
+    chance would give. Communities form among tied products. The rest join by all their baskets,
+    or form their own where those lead to no community. A product that fits nowhere, or never sold
+    with another, is a community of its own.
 
     A community is named by its lowest product id. ``main_category`` is its most common category
     and ``main_category_pct`` that category's share of its products: where it is low, buying habits

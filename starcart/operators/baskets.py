@@ -29,34 +29,53 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """The exact ``count`` of each pair of items ``a < b`` in at least ``min_count`` baskets.
 
-    Only small baskets list their pairs. In large ones, an item that is in fewer than ``min_count``
-    of them cannot form a frequent pair without help from a small basket, so it is merely looked up
-    for the pairs found there. Only the remaining, recurring items are combined.
+    Items that are in fewer baskets than that are removed first. Then only small baskets list their
+    pairs. In large ones, an item that is in fewer than ``min_count`` of them cannot form a frequent
+    pair without help from a small basket, so it is merely looked up for the pairs found there that
+    can still reach the threshold. Only the remaining, recurring items are combined.
     """
-    small, large = _split_by_size(baskets)
-    recurrence = item_counts(large).select("item", (F.col("count") >= min_count).alias("recurs"))
-    entries = materialize(lookup(basket_entries(large), recurrence, "item"), "large-baskets")
-    recurring, rare = entries.where("recurs"), entries.where(~F.col("recurs"))
+    count, in_large, is_large = F.col("count"), F.col("in_large"), F.col("size") > TILE_SIZE
+    tallies = F.count("*").alias("count"), F.count_if(is_large).alias("in_large")
+    frequent = basket_entries(baskets).groupBy("item").agg(*tallies).where(count >= min_count)
+    shared = basket_entries(baskets.where(F.size("items") > 1))
+    entries = materialize(lookup(shared, frequent.drop("count"), "item"), "frequent-entries")
+    large = entries.where(is_large)
+    recurring, rare = large.where(in_large >= min_count), large.where(in_large < min_count)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("basket", "size", F.col("item").alias(name))
 
-    positioned = small.select("items", F.posexplode("items").alias("position", "a"))
-    in_small = positioned.select("a", F.explode(_items_after("position")).alias("b"))
+    # ``spare`` is the most that large baskets can still add to a pair's count.
     among_recurring = _meet_in_tiles(side(recurring, "a"), side(recurring, "b"), "b")
-    in_large = among_recurring.where(F.col("a") < F.col("b")).select("a", "b")
-    found = materialize(in_small.unionByName(in_large).groupBy("a", "b").count(), "pairs")
+    combined = among_recurring.where(F.col("a") < F.col("b")).withColumn("spare", F.lit(0))
+    listed = _listed_pairs(entries.where(~is_large), min_count)
+    counted = listed.unionByName(combined.select(*listed.columns)).groupBy(*listed.columns).count()
+    found = materialize(counted.where(count + F.col("spare") >= min_count), "pairs")
 
     def confirmed(rare_side: str, partners: DataFrame, other_side: str) -> DataFrame:
-        places = lookup(found, side(rare, rare_side), rare_side)
+        places = lookup(found.where(F.col("spare") > 0), side(rare, rare_side), rare_side)
         return lookup(places, side(partners, other_side), ["basket", other_side], "left_semi")
 
-    with_rare = confirmed("a", entries, "b").unionByName(confirmed("b", recurring, "a"))
+    with_rare = confirmed("a", large, "b").unionByName(confirmed("b", recurring, "a"))
     further = with_rare.groupBy("a", "b").agg(F.count("*").alias("further"))
     return (
-        lookup(found, materialize(further, "pairs"), ["a", "b"], "left")
-        .select("a", "b", (F.col("count") + F.coalesce("further", F.lit(0))).alias("count"))
-        .where(F.col("count") >= min_count)
+        lookup(found, materialize(further, "further-pairs"), ["a", "b"], "left")
+        .select("a", "b", (count + F.coalesce("further", F.lit(0))).alias("count"))
+        .where(count >= min_count)
+    )
+
+
+def _listed_pairs(entries: DataFrame, min_count: int) -> DataFrame:
+    """``a, b, spare`` for every two entries of each small basket."""
+    items = F.sort_array(F.collect_list(F.struct("item", "in_large"))).alias("items")
+    at_most = F.least("a.in_large", "b.in_large")
+    return (
+        entries.groupBy("basket")
+        .agg(items)
+        .select("items", F.posexplode("items").alias("position", "a"))
+        .select("a", F.explode(_items_after("position")).alias("b"))
+        .withColumn("spare", F.when(at_most < min_count, at_most).otherwise(0))
+        .withColumns({"a": F.col("a.item"), "b": F.col("b.item")})
     )
 
 

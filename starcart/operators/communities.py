@@ -6,21 +6,23 @@ joins and aggregates whose result is written to shared scratch space.
 ``members`` tables hold each ``node`` with its weighted ``degree`` and its ``community``.
 """
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.baskets import basket_entries, item_counts
 from starcart.operators.joins import lookup
-from starcart.operators.top import top_per_group
 from starcart.sources.scratch import Scratch, materialize
 
 
-def find_communities(edges: DataFrame, steps_per_level: int = 4) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """A ``community`` for each ``node`` of the undirected, weighted edges ``(a, b, weight)``.
 
-    Nodes move to the neighbouring community that suits them best. Then each community becomes one
-    node of the next level, until a level no longer halves the graph. A community is labelled with
-    the id of one of the graph's nodes.
+    Nodes move to the neighbouring community that suits them best, for as long as that raises the
+    modularity by more than ``min_gain``. Then each community becomes one node of the next level,
+    until a level gains no more than that. A community is labelled with the id of a node.
     """
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
@@ -31,26 +33,49 @@ def find_communities(edges: DataFrame, steps_per_level: int = 4) -> DataFrame:
         arcs = scratch.materialize(edges.select(F.inline(both_ways), "weight"))
         members, graph = scratch.measure(_each_on_its_own(arcs), **sizes)
         assigned = members.select("node", "community")
-        shrinking = graph.nodes > 0
-        while shrinking:
-            moved = _move_nodes(arcs, members, graph.weight, steps_per_level, scratch)
+        while graph.nodes:
+            moved, gain = _move_nodes(arcs, members, graph.weight, min_gain, scratch)
             assigned = scratch.materialize(_relabel(assigned, "community", moved))
+            if gain <= min_gain:
+                break
             between = _relabel(_relabel(arcs, "node", moved), "neighbour", moved)
             arcs = scratch.materialize(_merge_parallel(between))
-            nodes_before = graph.nodes
             members, graph = scratch.measure(_each_on_its_own(arcs), **sizes)
-            shrinking = 2 * graph.nodes <= nodes_before
         return materialize(assigned, "communities")
 
 
 def adopt_outsiders(baskets: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Extend :func:`find_communities` to the other items that share a basket with any item.
+    """Extend :func:`find_communities` to every other item that shares a basket with any item.
 
     In each basket an item spreads a weight of 1 over the others, and an outsider joins the
-    community that suits it best by those weights. Baskets are summed per community, not paired up.
+    community that suits it best by those weights. It then draws in its own partners, until no more
+    items are reached. Those that sell only with one another form communities of their own.
     """
     shared = baskets.where(F.size("items") > 1)
-    entries = lookup(basket_entries(shared), assigned.toDF("item", "neighbour"), "item", "left")
+    community = F.col("community")
+    sizes = {"weight": F.sum("degree"), "outsiders": F.count_if(community.isNull())}
+    with Scratch(baskets.sparkSession) as scratch:
+        degrees = item_counts(shared).toDF("node", "degree")
+        members, graph = scratch.measure(degrees.join(assigned, "node", "left"), **sizes)
+        outsiders_before = None
+        while graph.outsiders not in (0, outsiders_before):
+            ties = scratch.materialize(_outsiders_ties(shared, members))
+            alone = members.withColumn("community", F.coalesce(community, "node"))
+            choices = _best_communities(ties, alone, graph.weight).join(ties, "node", "left_semi")
+            offered = members.join(choices.select("node", "best"), "node", "left")
+            settled = offered.withColumn("community", F.coalesce(community, "best")).drop("best")
+            outsiders_before = graph.outsiders
+            members, graph = scratch.measure(settled, **sizes)
+        reached = members.select("node", community).dropna()
+        if graph.outsiders:
+            reached = reached.unionByName(find_communities(_unreached_edges(shared, members)))
+        return materialize(reached, "communities")
+
+
+def _outsiders_ties(baskets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each outsider's weight towards each community. Baskets are summed up, not paired."""
+    labels = members.select("node", "community").toDF("item", "neighbour")
+    entries = lookup(basket_entries(baskets), labels, "item")
     present = (
         entries.where(F.col("neighbour").isNotNull())
         .groupBy("basket", "neighbour")
@@ -58,15 +83,15 @@ def adopt_outsiders(baskets: DataFrame, assigned: DataFrame) -> DataFrame:
         .agg(F.sum((1 / (F.col("size") - 1)).cast("decimal(8,7)")).alias("weight"))
     )
     outsiders = entries.where(F.col("neighbour").isNull()).select("basket", "item")
-    ties = lookup(outsiders, present, "basket").withColumnRenamed("item", "node")
-    degrees = item_counts(shared).toDF("node", "degree").join(assigned, "node", "left")
-    with Scratch(baskets.sparkSession) as scratch:
-        members, graph = scratch.measure(
-            degrees.withColumn("community", F.coalesce("community", "node")),
-            weight=F.sum("degree"),
-        )
-        choices = _best_communities(ties, members, graph.weight)
-        return materialize(choices.select("node", F.col("best").alias("community")), "communities")
+    return _merge_parallel(lookup(outsiders, present, "basket").withColumnRenamed("item", "node"))
+
+
+def _unreached_edges(baskets: DataFrame, members: DataFrame) -> DataFrame:
+    """In the baskets that hold only outsiders, an edge from the first item to each other one."""
+    outsiders = members.where(F.col("community").isNull()).select(F.col("node").alias("a"))
+    theirs = lookup(baskets.withColumn("a", F.get("items", 0)), outsiders, "a", "left_semi")
+    edges = theirs.select("a", F.explode("items").alias("b"), F.lit(1).alias("weight"))
+    return edges.where(F.col("a") != F.col("b"))
 
 
 def _each_on_its_own(arcs: DataFrame) -> DataFrame:
@@ -85,23 +110,36 @@ def _merge_parallel(arcs: DataFrame) -> DataFrame:
 
 
 def _move_nodes(
-    arcs: DataFrame, members: DataFrame, all_weight: float, steps: int, scratch: Scratch
-) -> DataFrame:
-    """Steps allow moves to lower and to higher labels in turn, so neighbours never just swap."""
+    arcs: DataFrame, members: DataFrame, all_weight: float, min_gain: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """The best assignment that moves lead to, and how much modularity it gains.
+
+    Steps allow moves to lower and to higher labels in turn, so neighbours never just swap. They
+    end when no node wants to move, or when a step in each direction has gained too little.
+    """
     own, best = F.col("community"), F.col("best")
     outward = arcs.where(F.col("node") != F.col("neighbour"))
-    for step in range(steps):
+    progress = {"restless": F.count_if(best != own), "fit": F.sum("fit")}
+    assignments, modularities = [], []
+    for allowed in itertools.cycle([F.least(own, best), F.greatest(own, best)]):
         choices = _best_communities(_relabel(outward, "neighbour", members), members, all_weight)
-        choices, nodes = scratch.measure(choices, restless=F.count_if(best != own))
-        allowed = F.greatest(own, best) if step % 2 else F.least(own, best)
-        members = choices.select("node", "degree", allowed.alias("community"))
-        if not nodes.restless:
+        choices, nodes = scratch.measure(choices, **progress)
+        assignments.append(members)
+        modularities.append(float(nodes.fit) / all_weight)
+        earlier = max(modularities[:-2], default=-math.inf)
+        if not nodes.restless or max(modularities) <= earlier + min_gain:
             break
-    return members
+        members = choices.select("node", "degree", allowed.alias("community"))
+    highest = max(modularities)
+    return assignments[modularities.index(highest)], highest - modularities[0]
 
 
-def _best_communities(ties: DataFrame, members: DataFrame, all_weight: float | None) -> DataFrame:
-    """``members`` with the ``best`` community: their own, or a ``neighbour`` they have ties to."""
+def _best_communities(ties: DataFrame, members: DataFrame, all_weight: float) -> DataFrame:
+    """``members`` with the ``best`` community: their own, or a ``neighbour`` they have ties to.
+
+    ``fit`` is what a node's own community is worth to it. Up to a constant, the sum of all fits is
+    the modularity times the weight of the graph.
+    """
     community = F.col("community").alias("neighbour")
     staying = members.select("node", community, F.lit(0).alias("weight"))
     options = _merge_parallel(ties.select(*staying.columns).unionByName(staying))
@@ -110,5 +148,8 @@ def _best_communities(ties: DataFrame, members: DataFrame, all_weight: float | N
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / F.lit(all_weight))
     judged = lookup(lookup(options, members, "node"), volumes, "neighbour")
-    chosen = top_per_group(judged, ["node"], [gain.desc(), stays.desc(), "neighbour"], 1, "choice")
-    return chosen.select(*members.columns, F.col("neighbour").alias("best"))
+    preference = F.struct((-gain).alias("loss"), (~stays).alias("moves"), "neighbour")
+    return judged.groupBy(*members.columns).agg(
+        F.min(preference)["neighbour"].alias("best"),
+        F.max(F.when(stays, gain)).cast("decimal(28,9)").alias("fit"),
+    )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from starcart.mining import queries
-from starcart.operators import baskets
+from starcart.operators import baskets, communities
 from starcart.operators.graphs import connected_components
 from tests import shops
 from tests.support import cart, frame, line, rows, sorted_rows, write_shop
@@ -35,6 +35,17 @@ def test_pairs_count_small_and_large_baskets_in_full(spark, min_count):
     assert sorted_rows(baskets.frequent_pairs(basket_table(spark, contents), min_count)) == expected
 
 
+def test_a_long_tail_of_products_is_pruned_before_pairs_are_stored(spark, monkeypatch):
+    contents = [[0, 1 + n % 5, *range(100 + 20 * n, 120 + 20 * n)] for n in range(200)]
+    stored, materialize = {}, baskets.materialize
+    monkeypatch.setattr(
+        baskets, "materialize", lambda t, label: stored.setdefault(label, materialize(t, label))
+    )
+    found = baskets.frequent_pairs(basket_table(spark, contents), 3)
+    assert sorted_rows(found) == [(0, partner, 40) for partner in range(1, 6)]
+    assert (stored["frequent-entries"].count(), stored["pairs"].count()) == (400, 5)
+
+
 def test_itemsets_of_any_size_are_found(spark):
     contents = random_baskets([1, 2, 4, 7] * 30, range(-4, 12)) + [[1, 2, 3, 4, 5, 6]] * 5
     counts = Counter(
@@ -97,3 +108,36 @@ def test_planted_communities_are_recovered_despite_a_best_seller(spark, tmp_path
     planted[2].add(rarely_sold)
     assert sorted(found.values(), key=min) == [*planted, {never_sold}]
     assert rows(result.where(f"produto_id = {rarely_sold}"), "main_category") == [("c3",)]
+
+
+def modularity(edges, labels):
+    inside = sum(labels[a] == labels[b] for a, b in edges)
+    volumes = Counter(labels[node] for edge in edges for node in edge)
+    return inside / len(edges) - sum((size / 2 / len(edges)) ** 2 for size in volumes.values())
+
+
+def test_nodes_move_for_as_long_as_modularity_rises(spark, monkeypatch):
+    pick, planted = random.Random(9), {node: node % 3 for node in range(120)}
+    pairs = combinations(planted, 2)
+    edges = [(a, b) for a, b in pairs if pick.random() < (0.25 if a % 3 == b % 3 else 0.02)]
+    graph_sizes, choose = [], communities._best_communities
+
+    def counted(ties, members, weight):
+        graph_sizes.append(members.count())
+        return choose(ties, members, weight)
+
+    monkeypatch.setattr(communities, "_best_communities", counted)
+    graph = frame(spark, "a long, b long, weight long", [(*edge, 1) for edge in edges])
+    found = dict(rows(communities.find_communities(graph), "node", "community"))
+
+    assert graph_sizes.count(len(planted)) > 5
+    assert modularity(edges, found) >= modularity(edges, planted) - 0.01
+
+
+def test_outsiders_join_through_one_another_or_form_their_own_communities(spark):
+    contents = [[1, 2]] * 5 + [[8, 9]] * 40 + [[2, 3], [3, 4], [4, 5], [20, 21], [20, 21, 22], [30]]
+    assigned = frame(spark, "node long, community long", [(1, 1), (2, 1), (8, 8), (9, 8)])
+    found = defaultdict(set)
+    for item, label in rows(communities.adopt_outsiders(basket_table(spark, contents), assigned)):
+        found[label].add(item)
+    assert sorted(found.values(), key=min) == [{1, 2, 3, 4, 5}, {8, 9}, {20, 21, 22}]
