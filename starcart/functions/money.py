@@ -1,7 +1,9 @@
 """Money: doubles that hold whole cents in tables, and 64-bit cents while they are added up.
 
 Integer sums do not depend on partitioning or row order, so totals repeat exactly and equal
-revenues really tie. A total beyond 9.2e16 raises an overflow error.
+revenues really tie. An absurd amount, too large for a double to hold its cents, is added as a
+double instead, so it fails no report that goes on to leave it out. A total of the others beyond
+9.2e16 raises an overflow error.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from starcart.functions import ColumnOrName, as_column
 from starcart.functions.numbers import finite
 
+_LARGEST_EXACT_AMOUNT = 2**53 / 100
+
 
 def round_cents(amount: ColumnOrName) -> Column:
     """Scale by 100, round half to even in binary and scale back: 0.125 is 0.12, 0.545 is 0.55.
@@ -52,10 +56,18 @@ def from_cents(cents: ColumnOrName) -> Column:
     return as_column(cents) / 100
 
 
+def sum_cents(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the exact sum of amounts in cents, as a double; null if all are."""
+    amount = as_column(amount)
+    is_exact = F.abs(amount) <= _LARGEST_EXACT_AMOUNT
+    sums = F.sum(F.when(is_exact, to_cents(amount))), F.sum(F.when(~is_exact, amount * 100))
+    exact, absurd = (part if over is None else part.over(over) for part in sums)
+    return F.coalesce(exact + absurd, exact, absurd)
+
+
 def sum_money(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate or window: the exact sum of amounts; null if all of them are."""
-    cents = F.sum(to_cents(amount))
-    return from_cents(cents if over is None else cents.over(over))
+    return from_cents(sum_cents(amount, over))
 
 
 def total_money(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:

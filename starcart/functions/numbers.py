@@ -25,13 +25,12 @@ def is_finite(number: ColumnOrName) -> Column:
 
 
 def sum_finite(whole_numbers: ColumnOrName) -> Column:
-    """The exact integer sum of an array's finite elements; 0 for a null array."""
+    """The sum of an array's finite elements, exact up to 2^53; 0 for a null array."""
 
     def add(so_far: Column, number: Column) -> Column:
-        return F.when(is_finite(number), so_far + number.cast("long")).otherwise(so_far)
+        return F.when(is_finite(number), so_far + number).otherwise(so_far)
 
-    zero = F.lit(0).cast("long")
-    return F.coalesce(F.aggregate(whole_numbers, zero, add), zero)
+    return F.coalesce(F.aggregate(whole_numbers, F.lit(0.0), add), F.lit(0.0))
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ on a join. Invalid lines count everywhere, but each report drops the orphans of
 it uses, so the reports' totals need not agree.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.concurrency import run_for_each
@@ -15,8 +15,8 @@ from starcart.functions.money import (
     average_money,
     from_cents,
     rounded_percent,
+    sum_cents,
     sum_money,
-    to_cents,
     total_money,
 )
 from starcart.model.star import Star
@@ -86,7 +86,7 @@ def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     Equal titles stay apart. A repeated dimension row multiplies its sales, as a SQL join would.
     """
     sold = sales.groupBy("produto_id").agg(
-        F.sum(to_cents("valor_liquido")).alias("cents"), F.sum("quantidade").alias("units")
+        sum_cents("valor_liquido").alias("cents"), F.sum("quantidade").alias("units")
     )
     identity = ["produto_id", "titulo", "categoria"]
     listings = products.groupBy(*identity).agg(F.count("*").alias("copies"))
@@ -150,13 +150,18 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return in_report_order("orphan_orders", orphans.select(*orders.columns))
 
 
-def sales_summary(sales: DataFrame) -> DataFrame:
-    """One row: the net revenue of all sales and the first and last order date."""
-    return sales.agg(
+def summary_figures() -> list[Column]:
+    """The aggregates of :func:`sales_summary`."""
+    return [
         total_money("valor_liquido").alias("faturamento"),
         F.min("data_pedido").alias("first_date"),
         F.max("data_pedido").alias("last_date"),
-    )
+    ]
+
+
+def sales_summary(sales: DataFrame) -> DataFrame:
+    """One row: the net revenue of all sales and the first and last order date."""
+    return sales.agg(*summary_figures())
 
 
 def run_reports(star: Star) -> dict[str, DataFrame]:

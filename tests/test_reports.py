@@ -6,8 +6,8 @@ import pytest
 
 from starcart.model.shop import Shop
 from starcart.reports import queries, standard
-from tests.shops import HAND_REPORTS
-from tests.support import frame, rows
+from tests.shops import HAND_REPORTS, hand_tables
+from tests.support import cart, frame, line, rows, write_shop
 
 
 @pytest.mark.parametrize("name", HAND_REPORTS)
@@ -15,6 +15,13 @@ def test_report_from_raw_tables(spark, hand_shop, name):
     assert rows(getattr(queries, name)(spark, hand_shop)) == HAND_REPORTS[name]
 
 
+@pytest.mark.parametrize("name", sorted(HAND_REPORTS.keys() - {"orphan_orders"}))
+def test_an_absurd_line_fails_no_report_that_leaves_it_out(spark, tmp_path, name):
+    tables = hand_tables()
+    tables["raw_carts"].append(cart(15, 99, line(77, price=1e17)))
+    assert rows(getattr(queries, name)(spark, write_shop(tmp_path, **tables))) == HAND_REPORTS[name]
+
+
 def test_all_reports_from_a_star(spark, like_a_cluster, hand_shop):
     reports = standard.run_reports(Shop(spark, hand_shop).star())
     assert {name: rows(report) for name, report in reports.items()} == HAND_REPORTS
