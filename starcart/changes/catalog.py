@@ -7,11 +7,12 @@ from starcart.functions.numbers import finite, parse_number, total
 from starcart.model.dimensions import product_dimension
 from starcart.model.events import placed_orders
 from starcart.model.staging import cart_lines, flatten_products
-from starcart.operators.merge import merge_newer
+from starcart.operators.merge import ChangeLog, stored_rows_of
 from starcart.operators.ordered import join_as_of, latest_value, running_sum, scan_per_key
 from starcart.operators.top import latest_per_key
 from starcart.schemas import BOOLEAN, DIM_PRODUCT, LONG, TIMESTAMP, record
-from starcart.sources.versioned import VersionedTable, hash_buckets
+from starcart.sources.scratch import Scratch
+from starcart.sources.versioned import VersionedTable, id_ranges
 
 # Prices this close count as equal.
 PRICE_TOLERANCE = 0.005
@@ -26,11 +27,15 @@ def latest_records(updates: DataFrame) -> DataFrame:
 
 
 class ProductStore:
-    """The product dimension in ``folder``. A deleted product stays as a hidden marker."""
+    """The product dimension in ``folder``, as a log to which a batch adds what it changes.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        partition = hash_buckets("produto_id", buckets)
+    A deleted product stays as a hidden marker.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        partition = id_ranges("produto_id", bits=22)
         self.table = VersionedTable(spark, f"{folder}/dim_produtos", _STORED_PRODUCT, partition)
+        self.log = ChangeLog(self.table, ["produto_id"], _VERSION)
 
     def initialize(self, products: DataFrame) -> None:
         """Store the starting dimension, unless an earlier run has."""
@@ -39,11 +44,16 @@ class ProductStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply inserts, updates and deletes. Batches may come in any order and more than once."""
-        merge_newer(self.table, latest_records(updates), "produto_id", _VERSION)
+        version, held = F.struct(*_VERSION), F.col("held")
+        with Scratch(self.table.spark) as scratch:
+            new, stored = stored_rows_of(self.table, latest_records(updates), "produto_id", scratch)
+            newest = stored.groupBy("produto_id").agg(F.max(version).alias("held"))
+            compared = new.join(newest, "produto_id", "left")
+            self.log.append(compared.where(held.isNull() | (version > held)))
 
     def dimension(self) -> DataFrame:
         """The current product dimension."""
-        return self.table.read().where(~F.col("deleted")).select(*DIM_PRODUCT.names)
+        return self.log.latest().where(~F.col("deleted")).select(*DIM_PRODUCT.names)
 
 
 def apply_updates(products: DataFrame, updates: DataFrame) -> DataFrame:

@@ -9,18 +9,19 @@ from starcart.model.events import each_event_once, is_placed_order
 from starcart.model.sales import cart_value
 from starcart.model.staging import flatten_customers, line_count
 from starcart.operators.joins import lookup
-from starcart.operators.merge import rebuild_keys
+from starcart.operators.merge import ChangeLog, stored_rows_of
 from starcart.operators.ordered import join_as_of, previous_value, running_sum, scan_per_key
 from starcart.operators.top import latest_per_key
 from starcart.quality.rules import missing_keys, orphaned_sales
 from starcart.schemas import BOOLEAN, DIM_CUSTOMER, INT, LONG, STRING, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
-from starcart.sources.versioned import VersionedTable, hash_buckets
+from starcart.sources.versioned import VersionedTable, hash_buckets, id_ranges
 
 _VERSION = ["changedAt", "update_id"]
 _ADDRESS = record(cidade=STRING, estado=STRING, pais=STRING)
 _ADDRESS_RECORD = record(record(cliente_id=LONG), _ADDRESS, valid_from=TIMESTAMP, update_id=LONG)
-_STORED_ADDRESS = record(_ADDRESS_RECORD, version_no=INT, valid_to=TIMESTAMP)
+_NUMBERED_ADDRESS = record(_ADDRESS_RECORD, version_no=INT, valid_to=TIMESTAMP)
+_STORED_ADDRESS = record(_NUMBERED_ADDRESS, revision=LONG)
 _STORED_CUSTOMER = record(record(cliente_id=LONG, resolved=BOOLEAN, pedidos=LONG), DIM_CUSTOMER)
 
 
@@ -28,26 +29,34 @@ class AddressHistory:
     """Every version of each customer's address with its period of validity, stored in ``folder``.
 
     Records that repeat the address before them are stored too, without a version number: a late
-    update can land just ahead of one and turn it into a move back.
+    update can land just ahead of one and turn it into a move back. A batch appends a new revision
+    of just the records that it adds, renumbers or closes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        partition = hash_buckets("cliente_id", buckets)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        partition = id_ranges("cliente_id", bits=22)
         self.table = VersionedTable(spark, f"{folder}/address_history", _STORED_ADDRESS, partition)
+        self.log = ChangeLog(self.table, ["cliente_id", "valid_from"], ["revision"])
 
     def initialize(self, customers: DataFrame) -> None:
         """Store each customer's starting address as version 1, unless an earlier run has."""
-        open_ended = dict.fromkeys(("valid_from", "update_id", "valid_to"), F.lit(None))
-        self.table.initialize(customers.withColumns({**open_ended, "version_no": F.lit(1)}))
+        unknown = dict.fromkeys(("valid_from", "update_id", "valid_to", "revision"), F.lit(None))
+        self.table.initialize(customers.withColumns({**unknown, "version_no": F.lit(1)}))
 
     def merge(self, updates: DataFrame) -> None:
         """Place updates at their own time. Batches may come in any order and more than once."""
-        records = flatten_customers(updates).withColumnRenamed("changedAt", "valid_from")
-        rebuild_keys(self.table, records.select(*_ADDRESS_RECORD.names), "cliente_id", _versioned)
+        flat = flatten_customers(updates).withColumnRenamed("changedAt", "valid_from")
+        records, revision = flat.select(*_ADDRESS_RECORD.names), self.table.snapshot().version
+        with Scratch(self.table.spark) as scratch:
+            new, stored = stored_rows_of(self.table, records, "cliente_id", scratch)
+            held = scratch.materialize(self.log.latest(stored).select(*_NUMBERED_ADDRESS.names))
+            rebuilt = _versioned(held.select(*new.columns).unionByName(new), scratch)
+            changed = rebuilt.select(*held.columns).subtract(held)
+            self.log.append(changed.withColumn("revision", F.lit(revision)))
 
     def versions(self) -> DataFrame:
         """One row per customer and version; ``valid_to`` is exclusive, and null while current."""
-        opening = self.table.read().where(F.col("version_no").isNotNull())
+        opening = self.log.latest().where(F.col("version_no").isNotNull())
         is_current = F.col("valid_to").isNull().alias("is_current")
         return opening.select(
             "cliente_id", "version_no", *_ADDRESS.names, "valid_from", "valid_to", is_current

@@ -15,7 +15,7 @@ from starcart.sources.scratch import new_folder
 from starcart.streaming.deliveries import replay
 from starcart.streaming.job import start_stream
 
-# Each batch rewrites the partitions that it touches, so a backlog is best merged in few batches.
+# Each batch looks its keys up in the stored table, so a small backlog is merged in few batches.
 MERGE_BATCHES = 2
 
 

@@ -23,10 +23,9 @@ def is_placed_order() -> Column:
 
 
 def each_event_once(events: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, from a table or a stream. This shuffles, so narrow the rows first.
+    """Drop repeated deliveries. This shuffles, so narrow the rows first.
 
-    There is no watermark, because an event counts however late it is. A stream therefore keeps
-    every id it has seen, eight bytes each, in its state store.
+    Every task first drops the copies among its own rows, so a flood of them swamps none.
     """
     return events.dropDuplicates(["event_id"])
 

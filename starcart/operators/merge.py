@@ -1,14 +1,16 @@
-"""Applying a batch to a stored table, rewriting only the partitions that the batch affects.
+"""Applying a batch to a stored table, by appending or by rewriting the partitions it affects.
 
-Every function here ends in at most one commit and can be repeated after a stop.
+Every function here changes a table's rows in at most one commit, and can be repeated after a stop.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
+from starcart.operators.top import latest_per_key
 from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import PARTITION, VersionedTable
 
@@ -53,26 +55,42 @@ def merge_newer(
         table.commit(added, replace=found.partitions, kept=kept)
 
 
-def rebuild_keys(
-    table: VersionedTable,
-    records: DataFrame,
-    key: str,
-    derive: Callable[[DataFrame, Scratch], DataFrame],
-) -> None:
-    """Replace the stored rows of the records' keys by ``derive(stored and new records, scratch)``.
+def stored_rows_of(
+    table: VersionedTable, batch: DataFrame, key: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The batch, computed once, and the table's rows that have one of its keys.
 
-    ``derive`` must give the same rows when a record is repeated.
+    The table's partition must follow from the key, so that only the touched ones are opened.
     """
-    with Scratch(table.spark) as scratch:
-        new, bounds = scratch.measure(records, **key_range(key))
-        keys = new.select(key).distinct()
-        stored, found = scratch.measure(
-            matching_rows(table.read_located(), keys, key, bounds),
-            partitions=F.collect_set(PARTITION),
-        )
-        kept = lookup(table.read(found.partitions), keys, key, "left_anti")
-        rebuilt = derive(stored.select(*new.columns).unionByName(new), scratch)
-        table.commit(rebuilt, replace=found.partitions, kept=kept)
+    touched = F.collect_set(table.partition)
+    batch, found = scratch.measure(batch, partitions=touched, **key_range(key))
+    keys = batch.select(key).distinct()
+    return batch, matching_rows(table.read(found.partitions), keys, key, found)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table whose rows are never changed: of those with one ``key``, the last ``version`` counts.
+
+    It suits changes that are scattered over all partitions, since a batch writes only its own rows.
+    """
+
+    table: VersionedTable
+    key: Sequence[str]
+    version: Sequence[str]
+
+    def latest(self, rows: DataFrame | None = None) -> DataFrame:
+        """The rows that count, among the given ones or else in the whole table."""
+        return latest_per_key(self.table.read() if rows is None else rows, self.key, self.version)
+
+    def append(self, changes: DataFrame, progress: int | None = None) -> None:
+        """Add rows, and now and then merge the recent appends."""
+        self.table.commit(changes, progress=progress)
+        self.table.merge_appends(self.latest)
+
+    def compact(self) -> None:
+        """Rewrite the whole table without the rows that no longer count."""
+        self.table.compact(self.latest)
 
 
 def fold_batch(
@@ -91,9 +109,10 @@ def fold_batch(
 
 
 def append_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's rows, once per batch id."""
+    """Add the batch's rows, once per batch id, and now and then merge the recent appends."""
     if not table.has_reached(batch_id):
         table.commit(batch, progress=batch_id)
+        table.merge_appends()
 
 
 def refresh_summary(

@@ -2,9 +2,12 @@
 
 import json
 import uuid
+from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -12,18 +15,24 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
-        self._spark = spark
+        self.spark = spark
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}")
 
     @property
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same from any working directory."""
         return self._system.makeQualified(self._handle).toString()
 
+    @property
+    def modified(self) -> datetime:
+        """When this file was last written."""
+        millis = self._system.getFileStatus(self._handle).getModificationTime()
+        return datetime.fromtimestamp(millis / 1_000, timezone.utc)
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._handle)
@@ -55,7 +64,7 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Create a small JSON file that appears complete or not at all, and is never replaced."""
-        draft = Location(self._spark, self._handle.getParent().toString()) / f"_{uuid.uuid4().hex}"
+        draft = Location(self.spark, self._handle.getParent().toString()) / f"_{uuid.uuid4().hex}"
         stream = self._system.create(draft._handle, False)
         try:
             stream.write(json.dumps(content, sort_keys=True).encode())
@@ -77,3 +86,26 @@ class TemporaryFolder(Location):
 
     def __exit__(self, *error: object) -> None:
         self._system.delete(self._handle, True)
+
+
+def empty_files(spark: SparkSession, paths: list[str], pattern: str = "*") -> DataFrame:
+    """``file_path, file_name, file_modification_time`` of the files that hold no byte.
+
+    Spark lists such a file but gives no row for it, so it would vanish from every count.
+    """
+
+    def without_scheme(uri: str) -> str:
+        return uri.partition(":")[2].lstrip("/")
+
+    # Only names are compared, and Spark holds this listing in one place for any scan.
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)
+    with_bytes = listing.where("length > 0").select("_metadata.file_path").toArrow()
+    filled = set(map(without_scheme, with_bytes["file_path"].to_pylist()))
+    empty = [uri for uri in listing.inputFiles() if without_scheme(uri) not in filled]
+    modified = [Location(spark, unquote(uri)).modified for uri in empty]
+    columns = {
+        "file_path": pa.array(empty, pa.string()),
+        "file_name": pa.array([uri.rpartition("/")[2] for uri in empty], pa.string()),
+        "file_modification_time": pa.array(modified, pa.timestamp("us", "UTC")),
+    }
+    return spark.createDataFrame(pa.table(columns))

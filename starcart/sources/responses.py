@@ -4,15 +4,14 @@ A good body is ``{"<endpoint>": [record, ...], ...}``. Downloading is not Spark'
 starts where a downloader has stored every attempt, good or bad.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from starcart import schemas
 from starcart.functions.numbers import finite, parse_number
 from starcart.operators.spread import spread
-from starcart.sources.folders import Location
+from starcart.sources.folders import Location, empty_files
 from starcart.sources.raw import read_raw
 
 HTTP_OK = 200
@@ -20,6 +19,7 @@ HTTP_THROTTLED = 429
 PAGE = ["endpoint", "page_id"]
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FILES = "*.json"
 _FILE_NAME = r"^(.*?)(?:-(\d+)(?:-(\d+))?)?\.json$"
 
 
@@ -28,24 +28,37 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     landing = Location(spark, folder).require("the folder of landed responses")
     if (landing / "api_responses.parquet").exists():
         return spread(read_raw(spark, folder, "api_responses"), bulky_rows=True)
-    return read_response_files(spark.read, folder)
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=_FILES)
+    bodies = _as_responses(files.select("value", "_metadata.*"))
+    return bodies.unionByName(empty_responses(spark, folder))
 
 
-def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """A folder's JSON files as a table of responses or, with ``spark.readStream``, as a stream.
+def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's JSON files as a stream of responses, which lacks the :func:`empty_responses`."""
+    files = spark.readStream.text(folder, wholetext=True, pathGlobFilter=_FILES)
+    return _as_responses(files.select("value", "_metadata.*"))
+
+
+def empty_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """A response with an empty body for each of a folder's JSON files that has no byte."""
+    return _as_responses(empty_files(spark, [folder], _FILES).withColumn("value", F.lit("")))
 
-    A file holds one body and is named ``<endpoint>-<page_id>-<response_id>.json``. Trailing numbers
-    may be left out, so ``products.json`` is a download with a single page.
-    """
 
-    def name_part(group: int) -> Column:
-        return F.regexp_extract("_metadata.file_name", _FILE_NAME, group)
+def _as_responses(files: DataFrame) -> DataFrame:
+    """A file holds one body and is named ``<endpoint>-<page_id>-<response_id>.json``.
 
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").select(
-        F.coalesce(name_part(3).try_cast("long"), F.lit(0)).alias("response_id"),
-        name_part(1).alias("endpoint"),
-        F.coalesce(name_part(2).try_cast("long"), F.lit(0)).alias("page_id"),
-        F.col("_metadata.file_modification_time").cast(schemas.TIMESTAMP).alias("fetchedAt"),
+    Trailing numbers may be left out, so ``products.json`` is a download with a single page. A name
+    without a response id is its page's first attempt, and gets a negative id that no other has.
+    """
+    endpoint, page, attempt = (F.regexp_extract("file_name", _FILE_NAME, i) for i in (1, 2, 3))
+    page = F.coalesce(page.try_cast("long"), F.lit(0))
+    place = F.array_position(F.lit(list(schemas.COLLECTIONS)), endpoint)
+    first_attempt = -1 - place - page * (len(schemas.COLLECTIONS) + 1)
+    return files.select(
+        F.coalesce(attempt.try_cast("long"), first_attempt).alias("response_id"),
+        endpoint.alias("endpoint"),
+        page.alias("page_id"),
+        F.col("file_modification_time").cast(schemas.TIMESTAMP).alias("fetchedAt"),
         F.lit(HTTP_OK).alias("status"),
         F.col("value").alias("body"),
     )
@@ -82,8 +95,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Checked responses with their records typed, in an array column named after the collection.
 
     Most bodies fit their schema and are parsed in one pass. The others are checked and then read
-    record by record, so that an unreadable field is null and leaves the rest intact. Only unusable
-    responses keep their body. Store the result if it is read more than once.
+    record by record and entry by entry, so that an unreadable one leaves the rest intact. Only
+    unusable responses keep their body. Store the result if it is read more than once.
     """
     typed_count = F.coalesce(*map(F.array_size, schemas.COLLECTIONS))
     is_pending = typed_count.isNull()
@@ -92,7 +105,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     def typed(name: str) -> Column:
         schema = schemas.COLLECTIONS[name]
-        one_by_one = F.transform("records", lambda text: F.from_json(text, schema, _STRICT_JSON))
+        one_by_one = F.transform("records", lambda text: _read_apart(text, schema))
         return F.coalesce(name, F.when(F.col("endpoint") == name, one_by_one))
 
     outcome = {
@@ -104,6 +117,32 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return checked.withColumns(outcome).drop("records")
 
 
+def _read_apart(text: Column, schema: StructType) -> Column:
+    """One JSON record whose list entries are each read on their own, and in which 2.0 is 2."""
+    lists = {f.name: ArrayType(schemas.STRING) for f in schema if isinstance(f.dataType, ArrayType)}
+    wholes = {field.name: schemas.DOUBLE for field in schema if field.dataType == schemas.LONG}
+    readings = F.struct(
+        F.from_json(text, schemas.record(schema, **lists), _STRICT_JSON).alias("declared"),
+        F.from_json(text, schemas.record(**wholes), _STRICT_JSON).alias("decimal"),
+    )
+
+    def value(read: Column, field: StructField) -> Column:
+        declared = read["declared"][field.name]
+        if field.name in lists:
+            return F.transform(declared, lambda item: _read_apart(item, field.dataType.elementType))
+        if field.name in wholes:
+            number = read["decimal"][field.name]
+            is_whole = (number == F.rint(number)) & (F.abs(number) <= 2**53)
+            return F.coalesce(declared, F.when(is_whole, number.cast("long")))
+        return declared
+
+    def combine(read: Column) -> Column:
+        return F.struct(*(value(read, field).alias(field.name) for field in schema))
+
+    # Going through an array of one makes Spark parse the text once, not once per field.
+    return F.transform(F.array(readings), combine)[0]
+
+
 def _type_flawless_bodies(responses: DataFrame) -> DataFrame:
     """Add each collection's typed records, for the usable bodies in which every field fits."""
     envelopes = {name: _envelope(name, schema) for name, schema in schemas.COLLECTIONS.items()}
@@ -118,9 +157,10 @@ def _envelope(endpoint: str, record: DataType) -> Column:
     """A successful response of this endpoint, parsed inside a wrapper with an end marker.
 
     Spark's parser stops after the first value and would overlook trailing garbage. It only reaches
-    the marker cleanly if the body is whole.
+    the marker cleanly if the body is whole. The marker is the body's hash, so no body can fake it.
     """
-    wrapped = F.concat(F.lit('{"values": ['), "body", F.lit('], "whole": true}'))
+    marker = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit('{"values": ['), "body", F.lit('], "whole": '), marker, F.lit("}"))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
     applies = (F.col("endpoint") == endpoint) & (F.col("status") == HTTP_OK)
     return F.when(applies, F.from_json(wrapped, _envelope_layout(endpoint, record), options))
@@ -128,12 +168,12 @@ def _envelope(endpoint: str, record: DataType) -> Column:
 
 def _envelope_layout(key: str, record: DataType) -> StructType:
     body = schemas.record(**{key: ArrayType(record)})
-    return schemas.record(values=ArrayType(body), whole=schemas.BOOLEAN, error=schemas.STRING)
+    return schemas.record(values=ArrayType(body), whole=schemas.LONG, error=schemas.STRING)
 
 
 def _is_flawless(envelope: Column) -> Column:
     """Whether the wrapper held exactly one value, and that was read without any error."""
-    is_clean = envelope["whole"].isNotNull() & envelope["error"].isNull()
+    is_clean = envelope["whole"].eqNullSafe(F.xxhash64("body")) & envelope["error"].isNull()
     return is_clean & (F.array_size(envelope["values"]) == 1)
 
 

@@ -58,7 +58,7 @@ class Scratch(TemporaryFolder):
         """Compute rows once, now. The table belongs to this space's session."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
         """Like :meth:`materialize`, and compute small named aggregates in the same pass."""

@@ -5,8 +5,9 @@ rows to a new folder and then publishes a small manifest that lists the folders
 A job that stops halfway leaves the previous version whole. A table has one writer at a time.
 """
 
+import itertools
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +20,28 @@ from starcart.sources.folders import Location
 PARTITION = "part"
 NULL_PARTITION = "none"
 
+# This many appends to a partition are merged into one, and so are this many such merges, and so on.
+APPENDS_PER_MERGE = 8
+
 _COMMIT = "commit"
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 def hash_buckets(key: str, count: int) -> Column:
     """A partition expression that spreads keys evenly over ``count`` partitions."""
     return F.pmod(F.xxhash64(key), F.lit(count))
 
 
+def id_ranges(key: str, bits: int, count: int = 1_024) -> Column:
+    """A partition expression that keeps runs of ``2 ** bits`` ids together.
+
+    A batch of recent ids then touches few partitions. The runs take turns over ``count``
+    partitions, so sparse ids cannot make more.
+    """
+    return F.pmod(F.shiftright(key, bits), F.lit(count))
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table; version 0 is the table before its first commit.
@@ -84,18 +99,12 @@ class VersionedTable:
         """Like :meth:`read`, with each row's partition in the column ``PARTITION``."""
         stored = self.snapshot(version).partitions
         wanted = stored if partitions is None else partitions
-        paths = [self._path(commit, name) for name in wanted for commit in stored.get(name, ())]
-        located = schemas.record(self.schema, **{PARTITION: schemas.STRING})
-        if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in located)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(schemas.record(located, **{_COMMIT: schemas.STRING}))
-        return reader.option("basePath", self._data.path).parquet(*paths).drop(_COMMIT)
+        return self._scan({name: stored.get(name, []) for name in wanted})
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, without shuffling them, unless an earlier run has."""
         if not self.exists():
-            self._publish(self._as_stored(rows), (), None)
+            self._publish(self._as_stored(rows), {}, tier=None)
 
     def commit(
         self,
@@ -109,20 +118,36 @@ class VersionedTable:
         Only the added rows are shuffled: into few files for a small partition, and over many
         writers for a large one.
         """
-        rows = self._as_stored(added).hint("rebalance", PARTITION)
+        rows, stored = self._balanced(added), self.snapshot().partitions
         if kept is not None:
             rows = rows.unionByName(self._as_stored(kept))
-        self._publish(rows, replace, progress)
+        self._publish(rows, {name: stored.get(name, []) for name in replace}, progress)
 
     def changed_since(self, version: int) -> list[str]:
         """The partitions that were written or emptied after ``version``."""
         then, now = self.snapshot(version).partitions, self.snapshot().partitions
         return sorted(name for name in {*then, *now} if then.get(name) != now.get(name))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over the files of several commits."""
-        scattered = [name for name, commits in self.snapshot().partitions.items() if commits[1:]]
-        self.commit(self.read(scattered), replace=scattered)
+    def compact(self, reduce: Reduction = lambda rows: rows) -> None:
+        """Rewrite each partition that several commits have written to as ``reduce(its rows)``."""
+        stored = self.snapshot().partitions
+        self._merge({name: stored[name] for name in stored if stored[name][1:]}, reduce, tier=None)
+
+    def merge_appends(self, reduce: Reduction = lambda rows: rows) -> None:
+        """Like :meth:`compact`, but cheap enough to follow every append.
+
+        Only commits that have been merged equally often are combined, once there are enough of
+        them. So the folders of a partition and the rewrites of a row grow only logarithmically.
+        """
+        for tier in itertools.count():
+            peers = {
+                name: [commit for commit in commits if commit.startswith(f"{tier}-")]
+                for name, commits in self.snapshot().partitions.items()
+            }
+            due = {name: found for name, found in peers.items() if len(found) >= APPENDS_PER_MERGE}
+            if not due:
+                return
+            self._merge(due, reduce, tier + 1)
 
     def superseded_paths(self) -> list[str]:
         """The folders that the latest version does not use, for a retention job to expire."""
@@ -134,15 +159,43 @@ class VersionedTable:
             if commit not in live.get(name, ())
         ]
 
+    def _scan(self, parts: dict[str, list[str]]) -> DataFrame:
+        paths = [self._path(commit, name) for name, commits in parts.items() for commit in commits]
+        located = schemas.record(self.schema, **{PARTITION: schemas.STRING})
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in located)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
+        reader = self.spark.read.schema(schemas.record(located, **{_COMMIT: schemas.STRING}))
+        return reader.option("basePath", self._data.path).parquet(*paths).drop(_COMMIT)
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         return typed.withColumn(PARTITION, self.partition)
 
-    def _publish(self, rows: DataFrame, replace: Iterable[str], progress: int | None) -> None:
-        """Write the rows, then the manifest; but make no new version if nothing has changed."""
-        current, commit, emptied = self.snapshot(), uuid.uuid4().hex, set(replace)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return self._as_stored(rows).hint("rebalance", PARTITION)
+
+    def _merge(self, parts: dict[str, list[str]], reduce: Reduction, tier: int | None) -> None:
+        self._publish(self._balanced(reduce(self._scan(parts).drop(PARTITION))), parts, tier=tier)
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        replaced: dict[str, list[str]],
+        progress: int | None = None,
+        tier: int | None = 0,
+    ) -> None:
+        """Write the rows, then the manifest; but make no new version if nothing has changed.
+
+        ``tier`` says how often appended rows have been merged; a bulk write has none.
+        """
+        current, commit = self.snapshot(), f"{'bulk' if tier is None else tier}-{uuid.uuid4().hex}"
         rows.write.partitionBy(PARTITION).parquet(self._folder(commit).path)
-        stored = {name: kept for name, kept in current.partitions.items() if name not in emptied}
+        stored = {
+            name: kept
+            for name, commits in current.partitions.items()
+            if (kept := [old for old in commits if old not in replaced.get(name, ())])
+        }
         for name in _values_in(self._folder(commit)):
             stored[name] = [*stored.get(name, ()), commit]
         if current.version and progress is None and stored == current.partitions:

@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 from starcart.sources.folders import Location
 from starcart.sources.raw import RAW_TABLES, raw_path, read_raw
 
+MAX_FILES_PER_BATCH = 1_000
+_MAX_ROWS_PER_FILE = 100_000
+
 
 def read_deliveries(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of batches of bounded size."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -20,8 +23,9 @@ def read_deliveries(
 def replay(
     spark: SparkSession, data_dir: str, feed: str, landing: str, batches: int = 3
 ) -> DataFrame:
-    """The raw table ``feed`` as a stream of about ``batches`` batches, to fill a job's tables.
+    """The raw table ``feed`` as a stream, to fill a job's tables.
 
+    It comes in about ``batches`` batches, or in as many more as it takes to keep them bounded.
     A table with enough files is streamed where it lies. One with fewer is first split, with every
     row unchanged, into the folder ``landing``, where a resumed job finds the same files again.
     """
@@ -29,7 +33,7 @@ def replay(
     if source.count_names() < batches:
         source = Location(spark, landing)
         _split_once(read_raw(spark, data_dir, feed), source, batches)
-    files_per_batch = math.ceil(source.count_names() / batches)
+    files_per_batch = min(math.ceil(source.count_names() / batches), MAX_FILES_PER_BATCH)
     return read_deliveries(spark, source.path, RAW_TABLES[feed], files_per_batch)
 
 
@@ -37,6 +41,6 @@ def _split_once(feed: DataFrame, folder: Location, parts: int) -> None:
     receipt = folder / "_delivered.json"
     if not receipt.exists():
         rows = feed.count()
-        writer = feed.write.option("maxRecordsPerFile", math.ceil(rows / parts))
-        writer.parquet(folder.path, mode="overwrite")
+        rows_per_file = min(math.ceil(rows / parts), _MAX_ROWS_PER_FILE)
+        feed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, mode="overwrite")
         receipt.create_json({"rows": rows})

@@ -1,68 +1,35 @@
 """What all streaming jobs share: checkpoints, triggers and how a batch reaches its tables."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcart.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
+from starcart.model.events import each_event_once
+from starcart.operators.merge import append_batch, key_range
+from starcart.schemas import LONG, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
-
-# State grows with the feed, so it goes to disk-backed RocksDB unless the session says otherwise.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# Starting a query changes session settings for a moment, so queries start one at a time.
-_STARTING = threading.Lock()
+from starcart.sources.versioned import VersionedTable
 
 
 def start_stream(
     stream: DataFrame,
     checkpoint: str,
     apply: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, batch_id)`` on a timer such as ``"1 minute"``, or until caught up.
 
     After a stop the last batch is offered again under the same id, so ``apply`` must be repeatable.
     """
-    writer = (
+    return (
         stream.writeStream.foreachBatch(apply)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with _STARTING, _state_settings(stream.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need not stay changed."""
-    wanted = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
-    if is_local(spark):
-        # Every partition commits a state store in every batch, and Spark cannot coalesce them.
-        cores = spark.sparkContext.defaultParallelism
-        wanted[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), cores))
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    try:
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 class StreamingJob(ABC):
@@ -71,8 +38,6 @@ class StreamingJob(ABC):
     Creating it again on the same folder resumes it, without losing or repeating anything.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -92,7 +57,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run in the background, on a timer such as ``"1 minute"`` or else until caught up."""
         batches, checkpoint = self.transform(stream), f"{self.folder}/checkpoint"
-        return start_stream(batches, checkpoint, self._deliver, self.output_mode, every)
+        return start_stream(batches, checkpoint, self._deliver, every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -100,7 +65,36 @@ class StreamingJob(ABC):
         return self.result()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful plan exactly once. It also hands the rows back to the
-        # job's own session, since a stateful stream's session cannot split skewed joins.
+        # Storing the batch computes it exactly once, and hands it back to the job's own session.
         with Scratch(self.spark) as scratch:
             self.apply(scratch.materialize(batch), batch_id)
+
+
+class EventJob(StreamingJob):
+    """A job that is given each cart event once, however late or often it arrives.
+
+    ``transform`` must keep ``event_id`` and ``receivedAt``. Spark's own streaming deduplication
+    would send all copies of an event through one task. Here each task first reduces its own rows,
+    and the rest are checked against a table of the ids seen. A repeat tells the same day of first
+    arrival as its original, so a batch opens only the days that it names.
+    """
+
+    SEEN = record(event_id=LONG, receivedAt=TIMESTAMP)
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        day = F.col("receivedAt").cast("date")
+        self.seen = VersionedTable(spark, f"{folder}/seen_events", self.SEEN, day)
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        if self.seen.has_reached(batch_id):
+            return
+        extent = {"days": F.collect_set(self.seen.partition), **key_range("event_id")}
+        with Scratch(self.spark) as scratch:
+            events, found = scratch.measure(each_event_once(batch), **extent)
+            in_range = F.col("event_id").between(found.low, found.high)
+            seen = self.seen.read(found.days).where(in_range)
+            new = scratch.materialize(events.join(seen, "event_id", "left_anti"))
+            self.apply(new, batch_id)
+            # The ids are written last: until then, a repeated batch finds the same new events.
+            append_batch(self.seen, new, batch_id)

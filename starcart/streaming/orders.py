@@ -1,24 +1,25 @@
 """Live order handling: ingesting sales lines, watching the rules and alerting on cancellations."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.dates import month_label
 from starcart.functions.numbers import total
-from starcart.model.events import CANCEL, CREATE, each_event_once, is_action, with_order_date
+from starcart.model.events import CANCEL, CREATE, is_action, with_order_date
 from starcart.model.sales import cart_value, priced_lines
 from starcart.model.staging import cart_lines
 from starcart.operators.joins import lookup
 from starcart.operators.merge import append_batch, fold_batch, refresh_summary
 from starcart.quality.rules import line_flags
-from starcart.schemas import DATE, DOUBLE, FACT_SALES, INT, LONG, STRING, record
+from starcart.schemas import DATE, DOUBLE, FACT_SALES, INT, LONG, STRING, TIMESTAMP, record
 from starcart.sources.versioned import VersionedTable
-from starcart.streaming.job import StreamingJob
+from starcart.streaming.job import EventJob
 
 
-class FactIngest(StreamingJob):
+class FactIngest(EventJob):
     """Appends the priced lines of each new order once, with category and age band.
 
     Later changes of an order are ignored. Lines of unknown products and customers stay.
@@ -37,7 +38,7 @@ class FactIngest(StreamingJob):
         self.lines = VersionedTable(spark, f"{folder}/lines", self.LINE, month_label("data_pedido"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_order_date(each_event_once(stream.where(is_action(CREATE))))
+        return with_order_date(stream.where(is_action(CREATE)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         banded = lookup(priced_lines(batch), self.bands, "cliente_id", "left")
@@ -47,7 +48,7 @@ class FactIngest(StreamingJob):
         return self.lines.read()
 
 
-class RuleWatch(StreamingJob):
+class RuleWatch(EventJob):
     """Exact counts of events, lines and breaches of the four business rules per day of arrival.
 
     A day's tallies are one row of plain counts and one row per unknown id, so an id that returns
@@ -68,7 +69,7 @@ class RuleWatch(StreamingJob):
         self.days = VersionedTable(spark, f"{folder}/days", self.DAY, F.col("data"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return each_event_once(stream).withColumn("data", F.col("receivedAt").cast("date"))
+        return stream.withColumn("data", F.col("receivedAt").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fold_batch(self.tallies, self._tally(batch), batch_id, self._add)
@@ -101,12 +102,17 @@ class RuleWatch(StreamingJob):
         )
 
 
-class QuickCancellations(StreamingJob):
+class QuickCancellations(EventJob):
     """Appends an alert for each create and cancel of one cart received ``within`` of each other.
 
-    Either may arrive first, and in any batch: a stream-to-stream join keeps both sides.
+    Either may arrive first, and in any batch, so both are kept. Time is divided into slots as long
+    as ``within``, and an event meets only those of its cart in its own and the two adjacent slots.
     """
 
+    EVENT = record(
+        record(event_id=LONG, id=LONG, action=STRING, receivedAt=TIMESTAMP, slot=LONG),
+        record(cliente_id=LONG, valor_pedido=DOUBLE),
+    )
     ALERT = record(
         create_event_id=LONG,
         cancel_event_id=LONG,
@@ -123,30 +129,44 @@ class QuickCancellations(StreamingJob):
         self.within = within
         stored = record(self.ALERT, ano_mes=STRING)
         self.alerts = VersionedTable(spark, f"{folder}/alerts", stored, F.col("ano_mes"))
+        self.events = VersionedTable(spark, f"{folder}/events", self.EVENT, F.col("slot"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        def side(action: str, *details: Column) -> DataFrame:
-            cart = F.col("id").alias("pedido_id")
-            deliveries = stream.where(is_action(action)).select("event_id", cart, *details)
-            return each_event_once(deliveries).withColumnRenamed("event_id", f"{action}_event_id")
-
-        creates = side(
-            CREATE,
-            F.col("userId").alias("cliente_id"),
-            cart_value().alias("valor_pedido"),
-            F.col("receivedAt").alias("created_at"),
-        )
-        cancels = side(CANCEL, F.col("receivedAt").alias("cancelled_at"))
-        gap = F.col("cancelled_at") - F.col("created_at")
-        described = {
-            "seconds_between": gap.cast("decimal(20,6)").cast("double"),
-            "ano_mes": month_label(F.col("created_at").cast("date")),
+        epoch = F.lit("1970-01-01").cast(TIMESTAMP)
+        hours = F.timestamp_diff("HOUR", epoch, F.col("receivedAt"))
+        details = {
+            "slot": F.floor(hours / max(math.ceil(self.within / timedelta(hours=1)), 1)),
+            "cliente_id": F.col("userId"),
+            "valor_pedido": cart_value(),
         }
-        pairs = creates.join(cancels, "pedido_id").where(F.abs(gap) <= F.lit(self.within))
-        return pairs.withColumns(described)
+        relevant = stream.where(is_action(CREATE) | is_action(CANCEL))
+        return relevant.withColumns(details).select(*self.EVENT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(self.alerts, batch, batch_id)
+        slot, own, other = F.col("slot"), F.col("own"), F.col("other")
+        nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+        new = batch.select("id", nearby, F.struct("*").alias("own"))
+        stored = self.events.read(new.agg(F.collect_set(self.events.partition)).first()[0])
+        # A pair within the batch is found from its create alone.
+        partners = batch.where(is_action(CANCEL)).unionByName(stored)
+        met = lookup(new, partners.select("id", slot, F.struct("*").alias("other")), ["id", "slot"])
+        is_create = own["action"] == CREATE
+        pairs = met.where(own["action"] != other["action"]).select(
+            F.when(is_create, own).otherwise(other).alias("create"),
+            F.when(is_create, other).otherwise(own).alias("cancel"),
+        )
+        gap = F.col("cancel.receivedAt") - F.col("create.receivedAt")
+        alerts = pairs.where(F.abs(gap) <= F.lit(self.within)).select(
+            F.col("create.event_id").alias("create_event_id"),
+            F.col("cancel.event_id").alias("cancel_event_id"),
+            F.col("create.id").alias("pedido_id"),
+            "create.cliente_id",
+            gap.cast("decimal(20,6)").cast("double").alias("seconds_between"),
+            "create.valor_pedido",
+            month_label(F.col("create.receivedAt").cast("date")).alias("ano_mes"),
+        )
+        append_batch(self.alerts, alerts, batch_id)
+        append_batch(self.events, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*self.ALERT.names)

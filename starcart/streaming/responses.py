@@ -1,17 +1,17 @@
 """Loading API responses as they land."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.concurrency import run_for_each
 from starcart.functions.numbers import total
 from starcart.operators.joins import lookup
-from starcart.operators.merge import append_batch, key_range, matching_rows
+from starcart.operators.merge import append_batch, stored_rows_of
 from starcart.schemas import COLLECTIONS, INT, LONG, RESPONSE, STRING, record
 from starcart.sources import responses
 from starcart.sources.responses import HTTP_OK, PAGE
 from starcart.sources.scratch import Scratch
-from starcart.sources.versioned import VersionedTable
+from starcart.sources.versioned import VersionedTable, id_ranges
 from starcart.streaming.job import StreamingJob
 
 _ORIGIN = record(batch_id=LONG, response_id=LONG, page_id=LONG)
@@ -27,14 +27,14 @@ class ResponseIngest(StreamingJob):
 
     A page's lowest usable response counts, and displaces a higher one that was loaded before it
     arrived. Unusable responses go to ``quarantine`` with their problem, and the ``ledger`` lists
-    all responses without their bodies. Tables are partitioned by the batch that brought their rows,
-    so a batch that displaces nothing only appends.
+    all responses without their bodies. Tables are divided by ranges of pages. A batch opens only
+    the ranges that it touches, and only appends unless it displaces a page.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tables = {
-            name: VersionedTable(spark, f"{folder}/{name}", schema, F.col("batch_id"))
+            name: VersionedTable(spark, f"{folder}/{name}", schema, id_ranges("page_id", bits=12))
             for name, schema in _TABLES.items()
         }
 
@@ -45,14 +45,12 @@ class ResponseIngest(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stamp = {"batch_id": F.lit(batch_id)}
         with Scratch(self.spark) as scratch:
-            offered, bounds = scratch.measure(
-                responses.first_usable_ids(batch), **key_range("page_id")
-            )
-            displaced_batch = F.col("held.batch_id").cast("string")
+            ledger, usable = self.tables["ledger"], responses.first_usable_ids(batch)
+            displaced_in = F.when(F.col("held").isNotNull(), ledger.partition)
             winners, outdated = scratch.measure(
-                self._new_winners(offered, bounds),
+                self._new_winners(*stored_rows_of(ledger, usable, "page_id", scratch)),
                 **{
-                    name: F.collect_set(F.when(F.col("endpoint") == name, displaced_batch))
+                    name: F.collect_set(F.when(F.col("endpoint") == name, displaced_in))
                     for name in COLLECTIONS
                 },
             )
@@ -88,15 +86,22 @@ class ResponseIngest(StreamingJob):
             )
         )
 
-    def _new_winners(self, offered: DataFrame, bounds: Row) -> DataFrame:
+    def catch_up_with_files(self, landing: str) -> DataFrame:
+        """Like ``catch_up`` on a folder of JSON files, and quarantine the empty ones too."""
+        self.catch_up(responses.stream_response_files(self.spark, landing))
+        empty = responses.check_responses(responses.empty_responses(self.spark, landing))
+        for table in (self.tables["quarantine"], self.tables["ledger"]):
+            with Scratch(self.spark) as scratch:
+                found, known = stored_rows_of(table, empty, "page_id", scratch)
+                new = found.join(known, ["response_id", *PAGE], "left_anti")
+                table.commit(new.withColumn("batch_id", F.lit(None)))
+        return self.result()
+
+    @staticmethod
+    def _new_winners(offered: DataFrame, ledger: DataFrame) -> DataFrame:
         """The offered responses that now count for their page, with the one ``held`` so far."""
-        held = (
-            matching_rows(self.tables["ledger"].read(), offered, "page_id", bounds)
-            .where(F.col("problem").isNull())
-            .groupBy(*PAGE)
-            .agg(F.min(F.struct("response_id", "batch_id")).alias("held"))
-        )
-        wins = F.col("held").isNull() | (F.col("response_id") < F.col("held.response_id"))
+        held = responses.first_usable_ids(ledger).withColumnRenamed("response_id", "held")
+        wins = F.col("held").isNull() | (F.col("response_id") < F.col("held"))
         return offered.join(held, PAGE, "left").where(wins)
 
     def _load(

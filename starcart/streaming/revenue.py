@@ -10,30 +10,22 @@ from starcart.model.events import (
     CANCEL,
     current_versions,
     is_action,
-    placed_orders,
+    is_placed_order,
     with_order_date,
 )
 from starcart.model.sales import cart_value, priced_lines
 from starcart.model.staging import line_count
-from starcart.operators.merge import (
-    append_batch,
-    fold_batch,
-    key_range,
-    matching_rows,
-    refresh_summary,
-)
+from starcart.operators.merge import ChangeLog, fold_batch, refresh_summary, stored_rows_of
 from starcart.operators.top import top_per_group
 from starcart.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
-from starcart.sources.versioned import VersionedTable
-from starcart.streaming.job import StreamingJob
+from starcart.sources.versioned import VersionedTable, id_ranges
+from starcart.streaming.job import EventJob, StreamingJob
 
 
-class HourlyRevenue(StreamingJob):
+class HourlyRevenue(EventJob):
     """New orders, units, net revenue and the average ticket per clock hour."""
 
-    output_mode = "update"
-
     HOUR = record(
         hour_start=TIMESTAMP, pedidos=LONG, unidades=LONG, faturamento=DOUBLE, ticket_medio=DOUBLE
     )
@@ -44,33 +36,32 @@ class HourlyRevenue(StreamingJob):
         self.hours = VersionedTable(spark, f"{folder}/hours", self.HOUR, month)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hours = (
-            priced_lines(placed_orders(stream))
-            .groupBy(F.window("orderedAt", "1 hour"))
-            .agg(
-                F.count_if(F.col("line_no") == 1).alias("pedidos"),
-                total("quantidade").alias("unidades"),
-                total_money("valor_liquido").alias("faturamento"),
-            )
-        )
-        derived = {
-            "hour_start": F.col("window.start"),
-            "ticket_medio": F.col("faturamento") / F.col("pedidos"),
-        }
-        return hours.withColumns(derived).drop("window")
+        return _placed_orders(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_batch(self.hours, batch, batch_id, self._replace_hours)
+        lines = priced_lines(batch).select(
+            F.window("orderedAt", "1 hour")["start"].alias("hour_start"),
+            (F.col("line_no") == 1).cast("long").alias("pedidos"),
+            F.col("quantidade").alias("unidades"),
+            F.col("valor_liquido").alias("faturamento"),
+        )
+        fold_batch(self.hours, self._per_hour(lines), batch_id, self._add)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
+    def _add(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
+        return self._per_hour(stored.unionByName(additions))
+
     @staticmethod
-    def _replace_hours(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "hour_start", "left_anti").unionByName(changed)
+    def _per_hour(rows: DataFrame) -> DataFrame:
+        counts = (total(name).alias(name) for name in ("pedidos", "unidades"))
+        revenue = total_money("faturamento").alias("faturamento")
+        hours = rows.groupBy("hour_start").agg(*counts, revenue)
+        return hours.withColumn("ticket_medio", F.col("faturamento") / F.col("pedidos"))
 
 
-class CategoryShare(StreamingJob):
+class CategoryShare(EventJob):
     """Each category's share of new orders' revenue in 24-hour windows, six hours apart."""
 
     SHARE = record(
@@ -84,7 +75,7 @@ class CategoryShare(StreamingJob):
         self.shares = VersionedTable(spark, f"{folder}/shares", self.SHARE, month)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return placed_orders(stream).select("orderedAt", "products")
+        return _placed_orders(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Lines are added up per six hours first, so only those totals are copied to four windows.
@@ -111,7 +102,7 @@ class CategoryShare(StreamingJob):
         return rows.groupBy("window_start", "categoria").agg(revenue)
 
 
-class DailyTopProducts(StreamingJob):
+class DailyTopProducts(EventJob):
     """Each day's best-selling catalog products by net revenue, published after every batch.
 
     All products' daily totals are kept, because a late order can lift any of them into the list.
@@ -130,7 +121,7 @@ class DailyTopProducts(StreamingJob):
         self.leaders = VersionedTable(spark, f"{folder}/leaders", self.LEADER, F.col("data"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_order_date(placed_orders(stream)).select("data_pedido", "products")
+        return with_order_date(_placed_orders(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = priced_lines(batch).withColumnsRenamed(
@@ -161,7 +152,8 @@ class CorrectedRevenue(StreamingJob):
     """Orders, cancellations and revenue per day, counting only each cart's current version.
 
     A log holds what every accepted version contributed. A newer version takes back its
-    predecessor's contribution and adds its own, so a correction rewrites no stored cart.
+    predecessor's contribution and adds its own, so a correction rewrites no stored cart. The log
+    is divided by ranges of cart ids, and a batch opens only those that it touches.
     """
 
     FIGURES = record(pedidos=LONG, cancelled=LONG, faturamento=DOUBLE)
@@ -170,9 +162,10 @@ class CorrectedRevenue(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        month = month_label("data")
-        self.versions = VersionedTable(spark, f"{folder}/cart_log", self.VERSION, month)
-        self.days = VersionedTable(spark, f"{folder}/days", self.DAY, month)
+        carts = id_ranges("id", bits=22)
+        self.versions = VersionedTable(spark, f"{folder}/cart_log", self.VERSION, carts)
+        self.log = ChangeLog(self.versions, ["id"], ["event_id"])
+        self.days = VersionedTable(spark, f"{folder}/days", self.DAY, month_label("data"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         stands = ~is_action(CANCEL)
@@ -186,9 +179,11 @@ class CorrectedRevenue(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.versions.has_reached(batch_id):
+            return
         with Scratch(self.spark) as scratch:
-            offered, bounds = scratch.measure(current_versions(batch), **key_range("id"))
-            held = current_versions(matching_rows(self.versions.read(), offered, "id", bounds))
+            offered, stored = stored_rows_of(self.versions, current_versions(batch), "id", scratch)
+            held = self.log.latest(stored)
             compared = offered.join(held.select("id", F.struct("*").alias("held")), "id", "left")
             is_newer = F.col("held").isNull() | (F.col("event_id") > F.col("held.event_id"))
             accepted = scratch.materialize(compared.where(is_newer))
@@ -196,7 +191,7 @@ class CorrectedRevenue(StreamingJob):
             changes = self._add(self._signed(accepted, 1), self._signed(replaced, -1))
             # The log is written last: until then, a repeated batch finds the same changes.
             fold_batch(self.days, changes, batch_id, self._add)
-            append_batch(self.versions, accepted, batch_id)
+            self.log.append(accepted, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().where(F.col("carts") > 0).drop("carts")
@@ -210,3 +205,7 @@ class CorrectedRevenue(StreamingJob):
         counts = (total(name).alias(name) for name in ("pedidos", "cancelled", "carts"))
         revenue = total_money("faturamento").alias("faturamento")
         return first.unionByName(second).groupBy("data").agg(*counts, revenue)
+
+
+def _placed_orders(stream: DataFrame) -> DataFrame:
+    return stream.where(is_placed_order()).select(*EventJob.SEEN.names, "orderedAt", "products")

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from starcart.functions import ColumnOrName
 from starcart.functions.money import total_money
-from starcart.model.events import each_event_once, is_placed_order
+from starcart.model.events import is_placed_order
 from starcart.model.sales import cart_value
 from starcart.schemas import DOUBLE, LONG, TIMESTAMP, record
 from starcart.sources.scratch import Scratch
 from starcart.sources.versioned import PARTITION, VersionedTable
-from starcart.streaming.job import StreamingJob
+from starcart.streaming.job import EventJob
 
 
-class ShoppingSessions(StreamingJob):
+class ShoppingSessions(EventJob):
     """Each customer's runs of new orders that follow one another within ``gap``.
 
     Spark's session windows need a watermark, which would drop late orders. Here each batch is
@@ -41,15 +41,14 @@ class ShoppingSessions(StreamingJob):
         self.sessions = VersionedTable(spark, f"{folder}/sessions", self.SESSION, last_day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.where(is_placed_order() & F.col("userId").isNotNull()).select(
-            "event_id",
+        return stream.where(is_placed_order() & F.col("userId").isNotNull()).select(
+            *self.SEEN.names,
             F.col("userId").alias("cliente_id"),
             F.col("orderedAt").alias("started_at"),
             F.col("orderedAt").alias("ended_at"),
             F.lit(1).alias("cart_count"),
             cart_value().alias("faturamento"),
         )
-        return each_event_once(deliveries).drop("event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.sessions.has_reached(batch_id):

@@ -100,6 +100,7 @@ def test_only_a_newer_update_revives_a_deleted_product(spark, hand_shop, tmp_pat
     titles = sorted_rows(store.dimension(), "produto_id", "titulo")
     assert titles == [(2, "Back"), (3, "Mug"), (4, "Pot")]
     assert store.table.snapshot().version == 3
+    assert store.table.read().count() == 4 + 3 and not store.table.superseded_paths()
 
 
 def test_a_late_move_turns_an_unchanged_address_into_a_move_back(spark, tmp_path):
@@ -116,3 +117,4 @@ def test_a_late_move_turns_an_unchanged_address_into_a_move_back(spark, tmp_path
         (2, "Beja", at(hours=2), at(hours=3), False),
         (3, "Faro", at(hours=3), None, True),
     ]
+    assert history.table.read().count() == 2 + 3 and not history.table.superseded_paths()

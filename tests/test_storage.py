@@ -3,12 +3,15 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starcart.operators.merge import ChangeLog, stored_rows_of
 from starcart.sources.folders import Location
 from starcart.sources.scratch import Scratch, materialize, run_folder
-from starcart.sources.versioned import VersionedTable
+from starcart.sources.versioned import APPENDS_PER_MERGE, VersionedTable, id_ranges
 from tests.support import Stopped, frame, sorted_rows, stop
 
 LAYOUT = "id long, month string"
@@ -60,6 +63,35 @@ def test_compacting_keeps_rows_and_progress(spark, table):
     assert len(table.read(["2025-01"]).inputFiles()) == 1
 
 
+def test_thirty_small_batches_write_their_own_rows_and_leave_few_folders(spark, tmp_path):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    start = spark.range(5_000).withColumn("version", F.lit(0))
+    table = VersionedTable(spark, str(tmp_path), start.schema, id_ranges("id", bits=22))
+    table.initialize(start)
+    log, written, folders = ChangeLog(table, ["id"], ["version"]), [rows_written()], []
+    for version in range(1, 31):
+        log.append(frame(spark, "id long, version int", [(0, version), (100 * version, version)]))
+        written.append(rows_written())
+        folders.append(sum(map(len, table.snapshot().partitions.values())))
+
+    assert set(np.diff(written)) == {2, 2 + APPENDS_PER_MERGE + 1} and max(folders) <= 10
+    expected = [(0, 30), *((100 * version, version) for version in range(1, 31))]
+    assert sorted_rows(log.latest().where("version > 0")) == expected
+    log.compact()
+    assert table.read().count() == 5_000
+
+
+def test_a_batch_opens_only_the_id_ranges_that_it_touches(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), spark.range(1).schema, id_ranges("id", bits=4))
+    table.commit(spark.range(160))
+    with Scratch(spark) as scratch:
+        _, stored = stored_rows_of(table, frame(spark, "id long", [(1,), (159,)]), "id", scratch)
+        assert sorted_rows(stored) == [(1,), (159,)]
+        assert sum("part=" in path for path in stored.inputFiles()) == 2
+
+
 def test_a_commit_that_stops_leaves_the_previous_version(spark, table, monkeypatch):
     monkeypatch.setattr(Location, "create_json", stop)
     with pytest.raises(Stopped):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcart import schemas
+from starcart.model.events import each_event_once
 from starcart.registry import all_queries
 from starcart.sources.raw import RAW_TABLES
-from starcart.sources.responses import read_response_files
+from starcart.streaming import deliveries
 from starcart.streaming.deliveries import read_deliveries, replay
-from starcart.streaming.job import STATE_DEFAULTS, start_stream
+from starcart.streaming.job import start_stream
 from starcart.streaming.orders import QuickCancellations
 from starcart.streaming.responses import ResponseIngest
 from starcart.streaming.revenue import CorrectedRevenue, HourlyRevenue
@@ -22,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     event,
+    final_plan,
     line,
     response,
     rows,
@@ -31,15 +33,15 @@ from tests.support import (
 
 # The tables that each job changes per batch.
 COMMITS_PER_BATCH = {
-    "stream_category_share": 1,
+    "stream_category_share": 2,
     "stream_corrected_revenue": 2,
-    "stream_daily_top_products": 2,
-    "stream_fact_ingest": 1,
-    "stream_hourly_revenue": 1,
-    "stream_quick_cancellations": 1,
+    "stream_daily_top_products": 3,
+    "stream_fact_ingest": 2,
+    "stream_hourly_revenue": 2,
+    "stream_quick_cancellations": 3,
     "stream_response_ingest": 5,
-    "stream_shopping_sessions": 1,
-    "stream_validation": 2,
+    "stream_shopping_sessions": 2,
+    "stream_validation": 3,
 }
 
 
@@ -134,11 +136,22 @@ def test_an_earlier_response_displaces_a_loaded_page(spark, tmp_path):
 
 def test_json_files_are_loaded_as_they_land(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    stream = read_response_files(spark.readStream, f"{tmp_path}/landing")
+    (tmp_path / "landing" / "users-9.json").touch()
     job = ResponseIngest(spark, f"{tmp_path}/job")
     for page in (1, 2):
         (tmp_path / "landing" / f"users-{page}.json").write_text('{"users":\n[{"id": 1}]}')
-        assert rows(job.catch_up(stream)) == [("users", "loaded", page, page, page)]
+        outcomes = sorted_rows(job.catch_up_with_files(f"{tmp_path}/landing"))
+        assert outcomes == [("users", "loaded", page, page, page), ("users", "malformed", 1, 1, 0)]
+    assert rows(job.tables["quarantine"].read(), "page_id", "body") == [(9, "")]
+
+
+def test_a_flood_of_one_event_is_reduced_before_the_shuffle_and_counts_once(spark, feed, tmp_path):
+    job, flood = HourlyRevenue(spark, f"{tmp_path}/job"), [event(1, 10, "create", line(1))] * 5_000
+    job.catch_up(feed.land(*flood))
+    years_late = event(2, 11, "create", line(1), received=at(days=900))
+    assert rows(job.catch_up(feed.land(*flood, years_late))) == [(NOON, 2, 2, 20.0, 10.0)]
+    plan = final_plan(each_event_once(spark.read.parquet(str(feed.folder))))
+    assert "Aggregate" in plan.partition("Exchange")[2]
 
 
 def test_a_job_on_a_timer_publishes_while_it_runs(spark, feed, tmp_path):
@@ -147,16 +160,18 @@ def test_a_job_on_a_timer_publishes_while_it_runs(spark, feed, tmp_path):
     try:
         query.processAllAvailable()
         assert query.isActive and rows(job.result()) == [(NOON, 1, 2, 20.0, 20.0)]
-        assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
     finally:
         query.stop()
-    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
 
 
-def test_a_feed_of_many_files_is_replayed_where_it_lies(spark, feed, tmp_path):
+@pytest.mark.parametrize("limit, expected", [(1_000, [2] * 3), (1, [1] * 6)])
+def test_many_files_are_replayed_where_they_lie_in_bounded_batches(
+    spark, feed, tmp_path, monkeypatch, limit, expected
+):
+    monkeypatch.setattr(deliveries, "MAX_FILES_PER_BATCH", limit)
     for number in range(6):
         feed.land(event(number, number, "create"))
     stream, sizes = replay(spark, str(tmp_path), "cart_feed", f"{tmp_path}/landing"), []
     query = start_stream(stream, f"{tmp_path}/job", lambda batch, _: sizes.append(batch.count()))
     query.awaitTermination()
-    assert sizes == [2, 2, 2] and not (tmp_path / "landing").exists()
+    assert sizes == expected and not (tmp_path / "landing").exists()
