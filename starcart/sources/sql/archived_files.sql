@@ -10,6 +10,6 @@ WITH headers(table_name, names) AS (VALUES
                      'preco_unit', 'desconto_pct', 'valor_bruto', 'valor_desconto',
                      'valor_liquido'])
 )
-SELECT table_name, content,
+SELECT file_id, table_name, content,
        regexp_extract(content, '^\x{FEFF}?([^\r\n]*)', 1) = array_to_string(names, ',') AS accepted
 FROM headers LEFT JOIN csv_exports USING (table_name)
