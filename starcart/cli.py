@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcart.model.dating import Backfill
 from starcart.plans.chain import run_chain
-from starcart.plans.load import load_star, register_star
+from starcart.plans.load import load_star, open_star
 from starcart.plans.refresh import refresh_star
 from starcart.registry import all_queries
 from starcart.reports.standard import run_reports
@@ -63,12 +63,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Answer the seven standard reports from a warehouse folder."""
-    return run_reports(register_star(spark, options.warehouse))
+    return run_reports(open_star(spark, options.warehouse))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> Results:
     """Run one SQL statement on the star tables of a warehouse folder."""
-    register_star(spark, options.warehouse)
+    open_star(spark, options.warehouse)
     return {"result": spark.sql(options.statement)}
 
 
@@ -77,7 +77,7 @@ def _script(spark: SparkSession, options: argparse.Namespace) -> Results:
     *closed, rest = _STATEMENT_END.split(Path(options.file).read_text(encoding="utf-8-sig"))
     if _COMMENT_LINE.sub("", rest).strip():
         raise ValueError(f"the last statement in {options.file} has no closing semicolon")
-    register_star(spark, options.warehouse)
+    open_star(spark, options.warehouse)
     return {f"result_{number}": spark.sql(text) for number, text in enumerate(closed, start=1)}
 
 

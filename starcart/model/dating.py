@@ -1,7 +1,6 @@
 """Giving carts their order date: the recorded one or, for a source without dates, a made-up one."""
 
 import calendar
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -11,18 +10,14 @@ from pyspark.sql import functions as F
 from starcart.functions import ColumnOrName
 from starcart.functions.dates import date_literal
 from starcart.functions.numbers import keyed_uniform
-from starcart.operators.joins import salted_lookup
+from starcart.operators.joins import left_lookup_of_copies
 
 
 @dataclass(frozen=True)
 class RecordedDates:
-    """Order dates from a ``table`` of ``pedido_id`` and ``data_pedido``.
-
-    ``hot_orders`` names carts that were received so often that their copies would swamp one task.
-    """
+    """Order dates from a ``table`` of ``pedido_id`` and ``data_pedido``."""
 
     table: DataFrame
-    hot_orders: Sequence[int] = ()
 
     def attach(self, carts: DataFrame) -> DataFrame:
         """Add ``data_pedido`` to raw carts, null where none is recorded.
@@ -30,7 +25,7 @@ class RecordedDates:
         Carts are dated before they are expanded, so the join moves one row per cart, not per line.
         """
         dates = self.table.select(F.col("pedido_id").alias("id"), "data_pedido")
-        return salted_lookup(carts, dates, "id", self.hot_orders, "left")
+        return left_lookup_of_copies(carts, dates, "id")
 
 
 @dataclass(frozen=True)

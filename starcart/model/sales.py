@@ -32,13 +32,15 @@ def sales_fact(dated_carts: DataFrame) -> DataFrame:
     return priced_lines(dated_carts).select(*schemas.FACT_SALES.names)
 
 
-def wide_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def wide_sales(dated_carts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """``vendas_completo``: every fact row with its product, customer and calendar attributes.
 
-    Orphans stay, with nulls. Calendar attributes are a function of the date, so they need no join.
+    Orphans stay, with nulls. Customers meet carts before those are expanded, so lines are shuffled
+    only for their product. Calendar attributes are a function of the date, so they need no join.
     """
-    with_customer = lookup(fact, customers, "cliente_id", "left")
-    with_product = lookup(with_customer, products, "produto_id", "left")
+    users = customers.withColumnRenamed("cliente_id", "userId")
+    with_customer = lookup(dated_carts, users, "userId", "left")
+    with_product = lookup(priced_lines(with_customer), products, "produto_id", "left")
     described = with_product.withColumns(calendar_attributes("data_pedido"))
     return described.select(*schemas.WIDE_SALES.names)
 

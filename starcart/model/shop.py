@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcart.model.dating import OrderDates, RecordedDates
+from starcart.model.dating import Backfill, RecordedDates
 from starcart.model.dimensions import customer_dimension, product_dimension
 from starcart.model.sales import order_totals, priced_lines, sales_fact
-from starcart.model.star import Star, build_star
-from starcart.operators.joins import dominant_keys
-from starcart.operators.spread import splits_per_core, spread
+from starcart.model.star import CartStar, build_star
+from starcart.operators.joins import with_ballast
+from starcart.operators.spread import spread
 from starcart.sources.raw import read_raw
 
 
@@ -38,15 +38,16 @@ class Shop:
         return self.raw("raw_carts")
 
     def recorded_dates(self) -> RecordedDates:
-        """The recorded order dates. A large cart table is first checked for floods of copies."""
-        ids = self.carts().select("id")
-        hot_orders = dominant_keys(ids, "id") if splits_per_core(ids) >= 2 else ()
-        return RecordedDates(self.raw("order_dates"), hot_orders)
+        """The recorded order dates."""
+        return RecordedDates(self.raw("order_dates"))
+
+    def carts_with_dates(self) -> DataFrame:
+        """All raw carts, with their recorded ``data_pedido`` or null."""
+        return self.recorded_dates().attach(with_ballast(self.carts()))
 
     def dated_carts(self) -> DataFrame:
         """Raw carts with their recorded ``data_pedido``."""
-        carts = self.recorded_dates().attach(self.carts())
-        return carts.where(F.col("data_pedido").isNotNull())
+        return self.carts_with_dates().where(F.col("data_pedido").isNotNull())
 
     def lines(self) -> DataFrame:
         """Priced lines without the date, which saves the join to the recorded dates."""
@@ -67,13 +68,13 @@ class Shop:
 
     def lines_with_dates(self) -> DataFrame:
         """All priced lines, with their recorded date or null."""
-        return priced_lines(self.recorded_dates().attach(self.carts()))
+        return priced_lines(self.carts_with_dates())
 
     def fact(self) -> DataFrame:
         """The sales fact with recorded dates, undated lines included."""
-        return sales_fact(self.recorded_dates().attach(self.carts()))
+        return sales_fact(self.carts_with_dates())
 
-    def star(self, dates: OrderDates | None = None) -> Star:
-        """The whole star, with the recorded dates unless others are given."""
-        products, users = self.raw("raw_products"), self.raw("raw_users")
-        return build_star(products, users, spread(self.carts()), dates or self.recorded_dates())
+    def star(self, backfill: Backfill | None = None) -> CartStar:
+        """The whole star, with the recorded dates or else made-up ones."""
+        carts = backfill.attach(spread(self.carts())) if backfill else self.carts_with_dates()
+        return build_star(self.raw("raw_products"), self.raw("raw_users"), carts)

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcart import schemas
-from starcart.model.dating import OrderDates
 from starcart.model.dimensions import calendar_dimension, customer_dimension, product_dimension
 from starcart.model.sales import sales_fact, wide_sales
 from starcart.model.staging import cart_headers
+from starcart.operators.spread import spread
 from starcart.quality.rules import validation_report
+from starcart.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -21,30 +22,42 @@ class Star:
     dim_calendario: DataFrame
     fato_vendas: DataFrame
 
+
+@dataclass(frozen=True)
+class CartStar(Star):
+    """A star that still has the dated ``carts`` it came from, which are fewer than their lines."""
+
+    carts: DataFrame
+
+    @classmethod
+    def of(cls, products: DataFrame, customers: DataFrame, carts: DataFrame) -> "CartStar":
+        """The star of two dimensions and of carts that have a ``data_pedido``."""
+        calendar = calendar_dimension(cart_headers(carts))
+        return cls(products, customers, calendar, sales_fact(carts), carts)
+
     @property
     def vendas_completo(self) -> DataFrame:
         """The wide table that dashboards import."""
-        return wide_sales(self.fato_vendas, self.dim_produtos, self.dim_clientes)
+        return wide_sales(self.carts, self.dim_produtos, self.dim_clientes)
 
     @property
     def validation(self) -> DataFrame:
         """One row that counts the breaches of the four business rules."""
-        return validation_report(self.fato_vendas, self.dim_clientes, self.dim_produtos)
+        return validation_report(self.carts, self.dim_clientes, self.dim_produtos)
 
     def tables(self) -> dict[str, DataFrame]:
         """The four star tables and the wide table by name."""
         return {name: getattr(self, name) for name in schemas.EXPORTED_TABLES}
 
+    def with_stored_carts(self, scratch: Scratch) -> "CartStar":
+        """The same star after dating its carts once, now, instead of once for each table."""
+        needed = self.carts.select("id", "userId", "products", "data_pedido")
+        return self.of(self.dim_produtos, self.dim_clientes, spread(scratch.materialize(needed)))
+
 
-def build_star(products: DataFrame, users: DataFrame, carts: DataFrame, dates: OrderDates) -> Star:
+def build_star(products: DataFrame, users: DataFrame, dated_carts: DataFrame) -> CartStar:
     """Model raw products, users and carts. Nothing is read, written or dropped.
 
-    ``dates`` are the recorded order dates or, for a source that has none, a backfill.
+    The carts have had their recorded or made-up order dates attached.
     """
-    dated_carts = dates.attach(carts)
-    return Star(
-        dim_produtos=product_dimension(products),
-        dim_clientes=customer_dimension(users),
-        dim_calendario=calendar_dimension(cart_headers(dated_carts)),
-        fato_vendas=sales_fact(dated_carts),
-    )
+    return CartStar.of(product_dimension(products), customer_dimension(users), dated_carts)

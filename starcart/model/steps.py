@@ -26,7 +26,7 @@ def explode_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart line with its order's recorded date, null if there is none."""
     shop = Shop(spark, data_dir)
-    dated = shop.recorded_dates().attach(shop.carts())
+    dated = shop.carts_with_dates()
     return staging.cart_lines(dated).select(*_ITEM, "data_pedido")
 
 

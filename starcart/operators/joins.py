@@ -1,17 +1,12 @@
 """Joins in which one key may hold a large part of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
-from starcart.session import shuffle_partitions
-
 _ROUTE = "_route"
-_SALT = "_salt"
-# How often a key at the threshold of being dominant is expected in the probe.
-_PROBE_HITS = 100
+_MATCH = "_match"
+_BALLAST = "_ballast"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -31,33 +26,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return routed_rows.join(routed_table, [_ROUTE, *other_keys], how).drop(_ROUTE)
 
 
-def salted_lookup(
-    scan: DataFrame, table: DataFrame, key: str, hot_keys: Sequence[int], how: str = "inner"
-) -> DataFrame:
-    """Like :func:`lookup`, but deal a file scan's rows with ``hot_keys`` out over all tasks.
-
-    Spark detects skew by compressed size, so it overlooks a key whose rows are identical copies.
-    """
-    if not hot_keys:
-        return lookup(scan, table, key, how)
-    salts = F.when(F.col(key).isin(*hot_keys), shuffle_partitions(scan.sparkSession)).otherwise(1)
-    # A row's position in a file scan is the same on every attempt, so retries are safe.
-    salted = scan.withColumn(_SALT, F.monotonically_increasing_id() % salts)
-    for_every_salt = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, for_every_salt, [key, _SALT], how).drop(_SALT)
-
-
-def dominant_keys(rows: DataFrame, key: str, min_share: float = 0.001) -> list[int]:
-    """The non-null keys that hold about ``min_share`` of the rows or more, so only a few.
+def with_ballast(scan: DataFrame) -> DataFrame:
+    """Give each row of a Parquet scan eight bytes that differ between copies.
 
-    The shares are estimated from a probe of fixed size. That only decides how a join is laid out;
-    the join itself sees every row.
+    Spark detects skew by compressed size, so it would overlook a key whose rows are identical.
     """
-    count = max(rows.count(), 1)
-    probe_size = min(count, _PROBE_HITS / min_share)
-    probed = rows.select(key).sample(probe_size / count, seed=0).dropna().groupBy(key).count()
-    dominant = probed.where(F.col("count") >= max(2, min_share * probe_size))
-    return [row[key] for row in dominant.collect()]
+    return scan.withColumn(_BALLAST, F.xxhash64("_metadata.row_index"))
+
+
+def left_lookup_of_copies(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` on an integer key that splits floods of rows :func:`with_ballast`."""
+    if _BALLAST not in rows.columns:
+        return lookup(rows, table, key, "left")
+    route, match = _stand_in(F.col(key), rows.schema[key].dataType), F.col(_MATCH)
+    # Always true. Naming both sides keeps Spark from shedding the ballast before the shuffle.
+    carries_ballast = F.greatest(_BALLAST, match) >= match
+    routed = table.withColumn(_MATCH, route).drop(key)
+    return rows.join(routed, (route == match) & carries_ballast, "left").drop(_MATCH, _BALLAST)
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:

@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starcart import schemas
 from starcart.concurrency import run_for_each
 from starcart.functions.numbers import total
 from starcart.model.star import Star
+from starcart.schemas import STAR_TABLES
 from starcart.sources.csv_files import CsvScan, read_csv_table
 from starcart.sources.folders import Location
 
@@ -43,9 +44,9 @@ def scan_star(spark: SparkSession, folder: str) -> dict[str, CsvScan]:
     """Scans of the four star tables in a folder of CSV files; an error if the folder is missing."""
 
     def scan(name: str) -> CsvScan:
-        return read_csv_table(spark, folder, name, schemas.STAR_TABLES[name])
+        return read_csv_table(spark, folder, name, STAR_TABLES[name])
 
-    return run_for_each(spark, schemas.STAR_TABLES, scan)
+    return run_for_each(spark, STAR_TABLES, scan)
 
 
 def publish_star(star: Star, warehouse: str) -> Star:
@@ -55,21 +56,44 @@ def publish_star(star: Star, warehouse: str) -> Star:
     def store(name: str) -> None:
         getattr(star, name).write.mode("overwrite").parquet(f"{warehouse}/{name}")
 
-    run_for_each(spark, schemas.STAR_TABLES, store)
+    run_for_each(spark, STAR_TABLES, store)
     return register_star(spark, warehouse)
 
 
 def register_star(spark: SparkSession, warehouse: str) -> Star:
-    """Point the current database's four table names at a stored star, also from a new session."""
-    folder = Location(spark, warehouse)
-    places = {name: (folder / name).require(f"the table {name}") for name in schemas.STAR_TABLES}
+    """Point the current database's four table names at a stored star, in place of old tables."""
+    places = _stored_tables(spark, warehouse)
+    return Star(**{name: register_table(places[name], name, STAR_TABLES[name]) for name in places})
+
+
+def register_table(
+    place: Location, name: str, schema: StructType, partition: str | None = None
+) -> DataFrame:
+    """Make a Parquet folder the catalog's table ``name``, in place of whatever had that name."""
+    spark, layout = place.spark, f"PARTITIONED BY ({partition})" if partition else ""
+    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    definition = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {{path}}"
+    spark.sql(definition, path=place.qualified)
+    if partition:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def open_star(spark: SparkSession, warehouse: str) -> Star:
+    """Let this session's SQL read a stored star by name, without touching the catalog's tables."""
     tables = {}
-    for name, schema in schemas.STAR_TABLES.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        tables[name] = spark.catalog.createTable(name, places[name].qualified, "parquet", schema)
+    for name, place in _stored_tables(spark, warehouse).items():
+        tables[name] = spark.read.schema(STAR_TABLES[name]).parquet(place.qualified)
+        tables[name].createOrReplaceTempView(name)
     return Star(**tables)
 
 
+def _stored_tables(spark: SparkSession, warehouse: str) -> dict[str, Location]:
+    folder = Location(spark, warehouse)
+    return {name: (folder / name).require(f"the table {name}") for name in STAR_TABLES}
+
+
 def load_star(spark: SparkSession, folder: str, warehouse: str) -> LoadedStar:
     """Publish the star in a folder of CSV files. Files with a wrong header are rejected whole.
 

@@ -6,20 +6,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcart.concurrency import run_for_each
 from starcart.functions.money import total_money
 from starcart.model.dating import PINNED_BACKFILL, Backfill
 from starcart.model.sales import sales_fact
 from starcart.model.shop import Shop
-from starcart.plans import export, load
+from starcart.operators.joins import with_ballast
+from starcart.plans import consolidate, export, load
 from starcart.plans.chain import run_chain
-from starcart.plans.refresh import refresh_star
+from starcart.plans.refresh import refresh_as_downloads_finish, refresh_star
 from starcart.quality.integrity import integrity_audit
 from starcart.reports.digest import stack_reports
 from starcart.reports.standard import run_reports
 from starcart.schemas import STAR_TABLES
 from starcart.sources.csv_files import write_csv_table
 from starcart.sources.responses import read_responses
-from starcart.sources.scratch import materialize, new_folder
+from starcart.sources.scratch import Scratch, materialize, new_folder
 
 
 def refresh_star_from_responses(
@@ -30,21 +32,40 @@ def refresh_star_from_responses(
     strict: bool = False,
 ) -> DataFrame:
     """Turn landed responses into five CSV tables; one row reports the run."""
-    output = output or new_folder(spark, "refresh")
-    return refresh_star(read_responses(spark, data_dir), output, backfill, strict)
+    # A fresh folder holds no export that an empty table could replace.
+    is_fresh = output is None
+    landed, output = read_responses(spark, data_dir), output or new_folder(spark, "refresh")
+    return refresh_star(landed, output, backfill, strict, allow_missing_collections=is_fresh)
+
+
+def refresh_when_complete(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Refresh as each download ends, but write nothing while a whole collection is missing."""
+    landed, output = read_responses(spark, data_dir), output or new_folder(spark, "refresh")
+    return refresh_as_downloads_finish(landed, output, PINNED_BACKFILL, strict)
+
+
+def consolidate_storefronts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the main, landed and archived shops as one star, and sum up each one's sales."""
+    star = consolidate.CombinedStar(spark, output or new_folder(spark, "storefronts"))
+    loaders = {"main": star.load_raw, "landed": star.load_landed, "archive": star.load_archive}
+    run_for_each(spark, loaders, lambda shop: loaders[shop](shop, data_dir))
+    return consolidate.sales_by_shop(star.publish())
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the star and the wide table as CSV; control figures come from the written files."""
     output = output or new_folder(spark, "export")
-    export.export_star(Shop(spark, data_dir).star(), output)
+    _export_shop(Shop(spark, data_dir), output)
     return export.control_figures(export.read_export(spark, output))
 
 
 def sink_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the five tables as CSV without reading them back, and count the rows written."""
-    output = output or new_folder(spark, "export")
-    written = export.export_star(Shop(spark, data_dir).star(), output)
+    written = _export_shop(Shop(spark, data_dir), output or new_folder(spark, "export")).rows
     report = pa.table({"table_name": list(written), "row_count": list(written.values())})
     return spark.createDataFrame(report)
 
@@ -95,7 +116,7 @@ def sample_orders_extract(
 ) -> DataFrame:
     """Write all fact lines of a reproducible tenth of the orders as CSV, and list those orders."""
     shop = Shop(spark, data_dir)
-    carts = shop.carts().where(export.in_sample("id"))
+    carts = with_ballast(shop.carts()).where(export.in_sample("id"))
     recorded = shop.recorded_dates()
     dates = replace(recorded, table=recorded.table.where(export.in_sample("pedido_id")))
     lines = materialize(sales_fact(dates.attach(carts)), "sample")
@@ -103,3 +124,8 @@ def sample_orders_extract(
     return lines.groupBy("pedido_id", "cliente_id", "data_pedido").agg(
         F.count("*").alias("line_count"), total_money("valor_liquido").alias("valor_pedido")
     )
+
+
+def _export_shop(shop: Shop, output: str) -> export.Export:
+    with Scratch(shop.spark) as scratch:
+        return export.export_star(shop.star().with_stored_carts(scratch), output)

@@ -2,46 +2,108 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from starcart.functions.money import total_money
 from starcart.model.dating import OrderDates
 from starcart.model.star import build_star
-from starcart.plans.export import export_star
-from starcart.reports.standard import sales_summary
-from starcart.sources.download import parse_download
+from starcart.plans.export import export_star, read_export
+from starcart.schemas import BOOLEAN, COLLECTIONS, DOUBLE, LONG, STRING, TIMESTAMP, record
+from starcart.sources.download import Download, assess_download, parse_download
+from starcart.sources.folders import Location
+from starcart.sources.responses import parse_responses
 from starcart.sources.scratch import Scratch, write_table
 
 log = logging.getLogger(__name__)
 
+_TRY = record(
+    record(tried_at=TIMESTAMP, missing_collections=STRING, missing_pages=LONG, published=BOOLEAN),
+    record(dim_produtos=LONG, dim_clientes=LONG, fato_vendas=LONG, faturamento=DOUBLE),
+)
+
 
 def refresh_star(
-    landed: DataFrame, output: str, dates: OrderDates, strict: bool = False
+    landed: DataFrame,
+    output: str,
+    dates: OrderDates,
+    strict: bool = False,
+    allow_missing_collections: bool = False,
 ) -> DataFrame:
     """Rebuild the five CSV tables in ``output`` and return one row that describes the run.
 
     The row holds the rows written per table, the four validation counts, the net revenue and the
     sales period. It is kept in ``output/audit`` beside the unusable responses and the pages that
-    never arrived. With ``strict``, such a page stops the run before any table is replaced. Equal
-    input gives equal tables, so a stopped run is repaired by running it again.
+    never arrived. Equal input gives equal tables, so a stopped run is repaired by running it again.
+
+    If products, users or carts have not arrived at all, the run stops before it writes anything,
+    unless ``allow_missing_collections``. With ``strict``, a single missing page stops it too.
     """
     with Scratch(landed.sparkSession) as scratch:
         download = parse_download(landed, scratch)
-        write_table(download.unusable, f"{output}/audit/unusable_responses")
-        write_table(download.missing_pages, f"{output}/audit/missing_pages")
-        if strict:
-            download.require_complete()
-        star = build_star(*map(download.records, ("products", "users", "carts")), dates)
-
-        breaches = star.validation.first().asDict()
-        log.info("validation: %s", breaches)
-        written = export_star(star, output)
-        log.info("rows written: %s", written)
-
-        counts = {name: F.lit(count).cast("long") for name, count in (written | breaches).items()}
-        summary = sales_summary(star.fato_vendas)
-        run = summary.withColumns(counts).select(*counts, *summary.columns)
-        return write_table(run, run_report_path(output))
+        if strict or not allow_missing_collections:
+            download.require_collections()
+        for name in download.missing_collections:
+            log.warning("%s has no usable response, and counts as empty", name)
+        return _publish(download, output, dates, strict)
+
+
+def refresh_as_downloads_finish(
+    landed: DataFrame, output: str, dates: OrderDates, strict: bool = False
+) -> DataFrame:
+    """Try a refresh at each collection's last response, on all that had been fetched by then.
+
+    A try publishes only if all three collections have a usable response, and otherwise writes
+    nothing. Each gives a row: what was missing, and what ``output`` held afterwards, if anything.
+    """
+    spark, tries = landed.sparkSession, []
+    ours = landed.where(F.col("endpoint").isin(*COLLECTIONS))
+    with Scratch(spark) as scratch:
+        parsed = scratch.materialize(parse_responses(ours))
+        ends = parsed.groupBy("endpoint").agg(F.max("fetchedAt").alias("end")).dropna().collect()
+        for moment in sorted({row.end for row in ends}):
+            by_then = parsed.where(F.col("fetchedAt") <= F.lit(str(moment)).cast(TIMESTAMP))
+            download = assess_download(by_then, scratch)
+            if not download.missing_collections:
+                _publish(download, output, dates, strict)
+            outcome = {
+                "tried_at": moment,
+                "missing_collections": ",".join(download.missing_collections),
+                "missing_pages": download.missing_pages.count(),
+                "published": not download.missing_collections,
+            }
+            tries.append(outcome | _measure_export(Location(spark, output)))
+    return spark.createDataFrame(pa.Table.from_pylist(tries, to_arrow_schema(_TRY)), _TRY)
+
+
+def _publish(download: Download, output: str, dates: OrderDates, strict: bool) -> DataFrame:
+    write_table(download.unusable, f"{output}/audit/unusable_responses")
+    write_table(download.missing_pages, f"{output}/audit/missing_pages")
+    if strict:
+        download.require_pages()
+    products, users, carts = map(download.records, COLLECTIONS)
+    star = build_star(products, users, dates.attach(carts))
+
+    breaches = star.validation.first().asDict()
+    log.info("validation: %s", breaches)
+    export = export_star(star, output)
+    log.info("rows written: %s", export.rows)
+
+    counts = {name: F.lit(count).cast("long") for name, count in (export.rows | breaches).items()}
+    run = export.summary.withColumns(counts).select(*counts, *export.summary.columns)
+    return write_table(run, run_report_path(output))
+
+
+def _measure_export(folder: Location) -> dict[str, float]:
+    """Figures read from the exported files themselves; none if nothing has been published."""
+    if not (folder / "fato_vendas").exists():
+        return {}
+    tables = read_export(folder.spark, folder.path)
+    lines, revenue = tables["fato_vendas"].agg(F.count("*"), total_money("valor_liquido")).first()
+    sizes = {name: tables[name].count() for name in ("dim_produtos", "dim_clientes")}
+    return sizes | {"fato_vendas": lines, "faturamento": revenue}
 
 
 def run_report_path(output: str) -> str:

@@ -13,7 +13,7 @@ from starcart.sources.scratch import new_folder, write_table
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts the breaches of the four business rules."""
     shop = Shop(spark, data_dir)
-    return rules.validation_report(shop.lines(), shop.customers(), shop.products())
+    return rules.validation_report(shop.carts(), shop.customers(), shop.products())
 
 
 def invalid_item_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcart.concurrency import run_for_each
 from starcart.functions.numbers import total
+from starcart.model.staging import cart_headers, cart_lines
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import materialize
 
@@ -37,9 +38,12 @@ def missing_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return used.join(dimension.select(key).distinct(), key, "left_anti")
 
 
-def validation_report(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: lines with a bad quantity or price, and distinct unknown customers and products."""
-    flags = line_flags()
+def validation_report(carts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row: lines with a bad quantity or price, and distinct unknown customers and products.
+
+    Lines are expanded once. Customers come from the carts themselves, without reading any price.
+    """
+    lines, flags = cart_lines(carts), line_flags()
     per_product = lines.groupBy("produto_id").agg(
         *(F.count_if(flag).alias(name) for name, flag in flags.items())
     )
@@ -48,19 +52,22 @@ def validation_report(lines: DataFrame, customers: DataFrame, products: DataFram
     by_product = per_product.join(catalog, "produto_id", "left").select(
         *flags, is_orphan.cast("long").alias("orphan_products")
     )
-    unknown_customers = missing_keys(lines, customers, "cliente_id")
+    unknown_customers = missing_keys(cart_headers(carts), customers, "cliente_id")
     by_customer = unknown_customers.select(F.lit(1).alias("orphan_customers"))
     breaches = by_product.unionByName(by_customer, allowMissingColumns=True)
     return breaches.agg(*(total(name).alias(name) for name in RULE_COUNTS))
 
 
-def orphaned_sales(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The sales whose non-null ``key`` the dimension lacks.
+def orphaned_sales(
+    sales: DataFrame, dimension: DataFrame, key: str, with_nulls: bool = False
+) -> DataFrame:
+    """The sales whose ``key`` the dimension lacks; those without a key only ``with_nulls``.
 
     The missing keys are found first. They are usually few, and then the sales are not shuffled.
     """
     missing = materialize(missing_keys(sales, dimension, key), "missing-keys")
-    return lookup(sales, missing, key, "left_semi")
+    marked = lookup(sales, missing.withColumn("_missing", F.lit(True)), key, "left")
+    return marked.where(F.col("_missing") | (F.col(key).isNull() & with_nulls)).drop("_missing")
 
 
 def orphan_keys(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

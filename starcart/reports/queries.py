@@ -1,8 +1,11 @@
 """The standard reports straight from a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starcart.model.sales import priced_lines
 from starcart.model.shop import Shop
+from starcart.quality.rules import orphaned_sales
 from starcart.reports import standard
 
 
@@ -47,7 +50,9 @@ def avg_ticket_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose customer does not exist, with their net value."""
     shop = Shop(spark, data_dir)
-    return standard.orphan_orders(standard.order_values(shop.lines()), shop.customers())
+    users = shop.raw("raw_users").select(F.col("id").alias("userId"))
+    orphans = priced_lines(orphaned_sales(shop.carts(), users, "userId", with_nulls=True))
+    return standard.in_report_order("orphan_orders", standard.order_values(orphans))
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

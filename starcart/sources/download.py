@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
+from starcart.schemas import COLLECTIONS
 from starcart.sources import responses
 from starcart.sources.responses import PAGE
 from starcart.sources.scratch import Scratch
@@ -15,16 +16,17 @@ log = logging.getLogger(__name__)
 
 
 class IncompleteDownload(RuntimeError):
-    """Some pages have no usable response."""
+    """Some pages, or whole collections, have no usable response."""
 
 
 @dataclass(frozen=True)
 class Download:
-    """The ``chosen`` response of each page, the ``unusable`` ones, and the ``missing_pages``."""
+    """The ``chosen`` response of each page, the ``unusable`` ones, and what has none."""
 
     chosen: DataFrame
     unusable: DataFrame
     missing_pages: DataFrame
+    missing_collections: tuple[str, ...]
 
     def records(self, collection: str) -> DataFrame:
         """The ``products``, ``users`` or ``carts``, shaped like the raw table."""
@@ -34,7 +36,13 @@ class Download:
         """Like :meth:`records`, with the response, page and position that each came from."""
         return responses.traced_records(self.chosen, collection)
 
-    def require_complete(self) -> None:
+    def require_collections(self) -> None:
+        """Raise :class:`IncompleteDownload` unless products, users and carts have all arrived."""
+        if self.missing_collections:
+            names = ", ".join(self.missing_collections)
+            raise IncompleteDownload(f"there is no usable response at all for: {names}")
+
+    def require_pages(self) -> None:
         """Raise :class:`IncompleteDownload` unless every page has a usable response."""
         count, first = self.missing_pages.agg(F.count("*"), F.min(F.struct(*PAGE))).first()
         if count:
@@ -48,16 +56,23 @@ def parse_download(landed: DataFrame, scratch: Scratch) -> Download:
     parsed, unusable = scratch.measure(
         responses.parse_responses(landed), total=F.count("problem"), kinds=F.collect_set("problem")
     )
-    # Nearly every page is fetched well exactly once. Joining to the few others, rather than to all,
-    # usually lets Spark leave the bulky records where they are.
-    irregular, pages = scratch.measure(
-        responses.audit_pages(parsed).where(F.col("usable") != 1), missing=F.count_if("refetch")
-    )
     if unusable.total:
         log.warning("%d unusable response(s): %s", unusable.total, sorted(unusable.kinds))
-    if pages.missing:
-        log.warning("%d page(s) have no usable response", pages.missing)
+    return assess_download(parsed, scratch)
 
+
+def assess_download(parsed: DataFrame, scratch: Scratch) -> Download:
+    """The download that a stored table of checked or parsed responses amounts to."""
+    pages, found = scratch.measure(
+        responses.audit_pages(parsed),
+        missing=F.count_if("refetch"),
+        arrived=F.collect_set(F.when(~F.col("refetch"), F.col("endpoint"))),
+    )
+    if found.missing:
+        log.warning("%d page(s) have no usable response", found.missing)
+    # Nearly every page is fetched well exactly once. Joining to the few others, rather than to all,
+    # usually lets Spark leave the bulky records where they are.
+    irregular = scratch.materialize(pages.where(F.col("usable") != 1))
     usable = parsed.where(F.col("problem").isNull())
     winner = F.coalesce("chosen_response_id", "response_id")
     judged = lookup(usable, irregular.select(*PAGE, "chosen_response_id"), PAGE, "left")
@@ -66,4 +81,5 @@ def parse_download(landed: DataFrame, scratch: Scratch) -> Download:
         chosen=judged.where(F.col("response_id") == winner),
         unusable=responses.unusable_responses(parsed),
         missing_pages=missing,
+        missing_collections=tuple(name for name in COLLECTIONS if name not in found.arrived),
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starcart import schemas
 from starcart.concurrency import run_for_each
 from starcart.model.staging import CART_COLUMNS, LINE_COLUMNS, cart_lines
-from starcart.sources import responses
+from starcart.sources import discovery, responses
 from starcart.sources.csv_files import read_csv_table
-from starcart.sources.download import parse_download
+from starcart.sources.download import assess_download, parse_download
 from starcart.sources.scratch import Scratch, materialize, new_folder, write_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,22 @@ def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.audit_pages(responses.check_responses(landed))
 
 
+def audit_response_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every field and JSON type in a download; ``output/uncovered`` lists those that get lost."""
+    output = output or new_folder(spark, "schema-audit")
+    checked = responses.check_responses(responses.read_responses(spark, data_dir))
+    with Scratch(spark) as scratch:
+        download = assess_download(scratch.materialize(checked.drop("records")), scratch)
+        fields = write_table(discovery.field_census(download.chosen), f"{output}/fields")
+    uncovered = write_table(discovery.uncovered_fields(fields), f"{output}/uncovered")
+    count, first = uncovered.agg(F.count("*"), F.min(F.concat_ws(" ", *discovery.FIELD))).first()
+    if count:
+        log.warning("%d field type(s) are not in the declared schemas, such as %s", count, first)
+    return fields
+
+
 def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact from its CSV files, amounts as stored."""
     return _scan_csv(spark, data_dir, "fato_vendas")

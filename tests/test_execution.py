@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,20 @@ from starcart.model.shop import Shop
 from starcart.operators.joins import lookup
 from starcart.operators.ordered import running_sum, scan_per_key
 from starcart.operators.top import top_per_group
+from starcart.quality import queries as quality
 from starcart.reports import queries as reports
 from starcart.reports.standard import REPORT_ORDER
-from tests.support import assert_matches_sql, cart, final_plan, line, rows, settings, write_shop
+from starcart.sources.scratch import Scratch
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    cart,
+    final_plan,
+    line,
+    rows,
+    settings,
+    write_shop,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -63,20 +75,41 @@ def test_a_lookup_between_aggregates_still_splits_the_hot_key(spark, skewed):
     assert "skew=true" in plan(lookup(skewed, table, "key"))
 
 
-def test_the_wide_table_splits_a_hot_customer_and_a_hot_product(spark, small_shop, skewed):
+def test_the_wide_table_shuffles_lines_once_and_splits_hot_keys(spark, small_shop, skewed):
     shop = Shop(spark, small_shop)
-    hot_keys = skewed.selectExpr("id AS pedido_id", "key AS cliente_id", "key AS produto_id")
-    fact = shop.fact().limit(0).unionByName(hot_keys, allowMissingColumns=True)
-    wide = wide_sales(fact, shop.products(), shop.customers())
+    entry = "named_struct('id', key, 'quantity', 1L, 'price', 1D, 'discountPercentage', 0D)"
+    carts = skewed.selectExpr(
+        "id", "key AS userId", f"array({entry}) AS products", "current_date() AS data_pedido"
+    )
+    wide = wide_sales(carts, shop.products(), shop.customers())
     plan = final_plan(wide.agg(F.max(F.struct("pedido_id", "titulo", "cidade"))))
     assert plan.count("skew=true") == 2 and "Broadcast" not in plan
+    assert plan.partition("Generate")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_an_export_joins_the_dates_once(spark, small_shop):
+    with Scratch(spark) as scratch:
+        tables = Shop(spark, small_shop).star().with_stored_carts(scratch).tables()
+        sources = [path for table in tables.values() for path in table.inputFiles()]
+    assert sources and not any(re.search("order_dates|raw_carts", path) for path in sources)
+
+
+def test_validation_expands_the_lines_once(spark, small_shop):
+    assert final_plan(quality.validation_report(spark, small_shop)).count("Generate") == 1
+
+
+@pytest.mark.usefixtures("skewed")
 def test_a_flood_of_copies_of_one_cart_is_dealt_out_over_the_tasks(spark, tmp_path):
     carts = [cart(number, 1, line(1)) for number in range(4_000)]
     days = [{"pedido_id": number, "data_pedido": date(2025, 1, 1)} for number in range(3_000)]
-    shop = write_shop(tmp_path, raw_carts=carts + carts[:1] * 4_000, order_dates=days)
-    as_if_large = {"spark.sql.files.maxPartitionBytes": 128, "spark.sql.shuffle.partitions": 32}
+    shop = write_shop(tmp_path, order_dates=days)
+    flooded = arrow_table("raw_carts", carts + carts[:1] * 4_000)
+    pq.write_table(flooded, f"{shop}/raw_carts.parquet", row_group_size=100)
+    as_if_large = {
+        "spark.sql.files.maxPartitionBytes": "2k",
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
     with settings(spark, as_if_large):
         fact = model.fact_sales(spark, shop)
         rows_per_task = Counter(rows(fact, F.spark_partition_id()))

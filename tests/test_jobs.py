@@ -8,14 +8,25 @@ import pytest
 from starcart import cli, schemas
 from starcart.model.dating import PINNED_BACKFILL, Backfill
 from starcart.model.shop import Shop
-from starcart.plans import chain, export, load, queries
+from starcart.plans import chain, consolidate, export, load, queries
 from starcart.plans.refresh import refresh_star
 from starcart.quality.queries import dedupe_carts
 from starcart.sources.csv_files import read_written_table
 from starcart.sources.download import IncompleteDownload
 from starcart.sources.responses import read_responses
 from tests import shops
-from tests.support import Stopped, assert_same_rows, rows, sorted_rows, stop
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    cart,
+    line,
+    response,
+    rows,
+    sorted_rows,
+    stop,
+    write_shop,
+)
 
 
 @pytest.fixture
@@ -53,6 +64,81 @@ def test_a_strict_refresh_stops_before_replacing_a_table(spark, landing, tmp_pat
     assert [path.name for path in (tmp_path / "csv").iterdir()] == ["audit"]
 
 
+def exported_bytes(folder):
+    return {path: path.read_bytes() for path in folder.glob("*/*.csv")}
+
+
+def test_an_incomplete_download_leaves_the_earlier_export(spark, landing, tmp_path):
+    def refresh(**options):
+        return refresh_star(read_responses(spark, landing), str(output), Backfill(), **options)
+
+    output = tmp_path / "csv"
+    refresh()
+    before = exported_bytes(output)
+    Path(landing, "carts-2.json").write_text("")
+    with pytest.raises(IncompleteDownload, match="carts 2"):
+        refresh(strict=True)
+    Path(landing, "users-1.json").unlink()
+    Path(landing, "carts-1.json").write_text("")
+    with pytest.raises(IncompleteDownload, match="users, carts"):
+        refresh()
+    assert before and exported_bytes(output) == before
+
+
+def test_tries_publish_only_once_every_collection_has_arrived(spark, tmp_path):
+    def fetched(minute, *details, **status):
+        return response(minute, *details, **status) | {"fetchedAt": at(minutes=minute)}
+
+    carts = json.dumps({"carts": [cart(1, 1, line(1, 2))]})
+    landed = [
+        fetched(1, "products", 1, '{"products": [{"id": 1}]}'),
+        fetched(2, "carts", 1, carts),
+        fetched(3, "carts", 2, None, status=429),
+        fetched(4, "users", 1, '{"users": []}'),
+        fetched(5, "carts", 2, carts),
+        fetched(6, "reviews", 1, "{}"),
+    ]
+    early = write_shop(tmp_path / "early", api_responses=landed[:3])
+    tries = queries.refresh_when_complete(spark, early, f"{tmp_path}/csv")
+    assert rows(tries, "published") == [(False,)] * 2 and not (tmp_path / "csv").exists()
+
+    shop = write_shop(tmp_path / "late", api_responses=landed)
+    assert rows(queries.refresh_when_complete(spark, shop, f"{tmp_path}/csv")) == [
+        (at(minutes=1), "users,carts", 0, False, None, None, None, None),
+        (at(minutes=4), "", 1, True, 1, 0, 1, 20.0),
+        (at(minutes=5), "", 0, True, 1, 0, 2, 40.0),
+    ]
+
+
+def test_loading_a_shop_again_replaces_only_its_rows(spark, hand_shop, tmp_path):
+    def csv_file(number, table, *records):
+        content = "\n".join([",".join(schemas.STAR_TABLES[table].names), *records])
+        return {"file_id": number, "table_name": table, "content": content}
+
+    files = [
+        csv_file(10, "dim_produtos", "1,,later file"),
+        csv_file(9, "dim_produtos", ",,no id", "1,,first", "1,,second"),
+        csv_file(1, "fato_vendas", "1,2024-12-31,1,1,1,1,0,1,0,2.5"),
+        {"file_id": 2, "table_name": "fato_vendas", "content": "wrong;header"},
+    ]
+    archive = write_shop(tmp_path / "old", csv_exports=files)
+    combined = consolidate.CombinedStar(spark, f"{tmp_path}/all")
+    combined.load_raw("main", hand_shop)
+    combined.load_raw("old", hand_shop)
+    combined.load_archive("old", archive)
+    star = combined.publish()
+
+    sales = consolidate.sales_by_shop(star)
+    assert rows(sales.where("shop = 'old'")) == [("old", "first", None, 1, 1, 2.5)]
+    assert rows(spark.sql("SELECT count(*) FROM all_fato_vendas WHERE shop = 'main'")) == [(7,)]
+    assert len(set(rows(star.dim_produtos, "produto_key"))) == star.dim_produtos.count() == 5
+    assert star.dim_calendario.count() == 126
+    left_out = spark.read.parquet(f"{tmp_path}/all/audit/left_out_dim_produtos")
+    assert sorted_rows(left_out) == [(None, 1, "old"), (1, 2, "old")]
+    rejected = spark.read.parquet(f"{tmp_path}/all/audit/rejected_files_fato_vendas")
+    assert rows(rejected) == [("2", "old")]
+
+
 def test_loading_twice_adds_no_rows(spark, hand_shop, tmp_path):
     export.export_star(Shop(spark, hand_shop).star(), f"{tmp_path}/csv")
     by_month = """
@@ -129,6 +215,18 @@ def test_commands_take_a_download_to_reports(spark, command, landing, tmp_path):
     assert rows(spark.read.parquet(f"{saved}/result_2")) == [(7,)]
 
 
+def test_reading_commands_leave_a_managed_table_alone(spark, command, hand_shop, tmp_path):
+    load.publish_star(Shop(spark, hand_shop).star(), f"{tmp_path}/tables")
+    spark.sql("DROP TABLE fato_vendas")
+    spark.range(3).write.saveAsTable("fato_vendas")
+    (tmp_path / "count.sql").write_text("SELECT count(*) FROM fato_vendas;")
+
+    for name, *more in (["reports"], ["sql", "SELECT 1"], ["script", tmp_path / "count.sql"]):
+        status, printed = command(name, tmp_path / "tables", *more)
+        assert status == 0 and spark.table("default.fato_vendas").count() == 3
+    assert "|7 " in printed
+
+
 def test_commands_list_and_run_queries(command, hand_shop, tmp_path):
     assert "top_products" in command("list")[1]
     assert "kitchen" in command("query", "wide_sales", hand_shop, "--output", tmp_path)[1]

@@ -6,7 +6,7 @@ import pytest
 
 from starcart import schemas
 from starcart.sources import queries, responses
-from tests.support import raw_frame, response, rows, sorted_rows
+from tests.support import raw_frame, response, rows, sorted_rows, write_shop
 
 GOOD = '{"carts": [{"id": 1}], "skip": 0}'
 INCOMPLETE = "not a complete JSON object"
@@ -31,6 +31,8 @@ def test_each_unusable_response_tells_its_problem(spark, read):
         ("carts", "<html>busy</html>", 200): INCOMPLETE,
         ("carts", GOOD[:-1], 200): INCOMPLETE,
         ("carts", GOOD + "}", 200): INCOMPLETE,
+        ("carts", GOOD + '], "whole": true} junk', 200): INCOMPLETE,
+        ("carts", GOOD + '], "whole": 0} junk', 200): INCOMPLETE,
         ("carts", f"{GOOD}, {GOOD}", 200): INCOMPLETE,
         ("carts", f"[{GOOD}]", 200): INCOMPLETE,
         ("carts", "{'carts': []}", 200): INCOMPLETE,
@@ -67,6 +69,67 @@ def test_an_unreadable_field_leaves_the_rest_of_its_record(spark, tmp_path):
     ]
 
 
+def test_a_bad_entry_leaves_the_other_lines_of_its_cart(spark, tmp_path):
+    entries = [{"id": 1, "quantity": 2.0}, 5, [], {"id": 2**62 + 1, "quantity": 2.5}]
+    (tmp_path / "carts.json").write_text(json.dumps({"carts": [{"id": 7.0, "products": entries}]}))
+    lines = queries.explode_landed_carts(spark, str(tmp_path))
+    assert sorted_rows(lines, "line_no", "pedido_id", "produto_id", "quantidade") == [
+        (1, 7, 1, 2),
+        (2, 7, None, None),
+        (3, 7, None, None),
+        (4, 7, 2**62 + 1, None),
+    ]
+
+
+def test_empty_files_are_attempts_and_plain_names_get_distinct_ids(spark, tmp_path):
+    landing = tmp_path / "a landing 100%"
+    landing.mkdir()
+    for name in ("products", "users", "carts", "carts-1"):
+        (landing / f"{name}.json").write_text(json.dumps({name.partition("-")[0]: [{"id": 1}]}))
+    (landing / "carts-2-4.json").touch()
+
+    audit = queries.fetch_audit(spark, str(landing))
+
+    assert rows(audit.where("refetch")) == [("carts", 2, 1, 0, 1, 0, None, None, True)]
+    assert len(set(rows(audit.where("NOT refetch"), "chosen_response_id"))) == 4
+
+
+def test_the_schema_audit_finds_new_and_retyped_fields(spark, tmp_path, caplog):
+    first = """{"carts": [7, null, {}, {"id": "x", "\\u0069d": 1, "products": [
+        {"id": 5, "price": "3"}, {"id": 6, "tags": [["a"], []]}, null
+    ]}]}"""
+    landed = [
+        response(1, "carts", 1, '{"carts": [{"lost": 1}'),
+        response(2, "carts", 1, first),
+        response(3, "carts", 1, '{"carts": [{"superseded": 1}]}'),
+        response(4, "carts", 2, '{"carts": [{"id": 2.5, "ID": true, "total": null}]}'),
+        response(5, "users", 1, '{"users": [{"age": 30}, {"age": "30"}]}'),
+    ]
+    shop = write_shop(tmp_path / "in", api_responses=landed)
+
+    fields = queries.audit_response_schema(spark, shop, f"{tmp_path}/out")
+
+    assert sorted_rows(fields) == [
+        ("carts", "ID", "boolean", 1, 1, 4, 3),
+        ("carts", "id", "number", 2, 2, 2, 3),
+        ("carts", "products", "array", 1, 1, 2, 3),
+        ("carts", "products[]", "null", 1, 1, 2, 3),
+        ("carts", "products[]", "object", 2, 1, 2, 3),
+        ("carts", "products[].id", "number", 2, 1, 2, 3),
+        ("carts", "products[].price", "string", 1, 1, 2, 3),
+        ("carts", "products[].tags", "array", 1, 1, 2, 3),
+        ("carts", "products[].tags[]", "array", 2, 1, 2, 3),
+        ("carts", "products[].tags[][]", "string", 1, 1, 2, 3),
+        ("carts", "total", "null", 1, 1, 4, 3),
+        ("users", "age", "number", 1, 1, 5, 2),
+        ("users", "age", "string", 1, 1, 5, 2),
+    ]
+    uncovered = dict(rows(spark.read.parquet(f"{tmp_path}/out/uncovered"), "path", "problem"))
+    assert uncovered.pop("products[].price") == "other type"
+    assert sorted(uncovered) == ["ID", *(f"products[].tags{'[]' * depth}" for depth in range(3))]
+    assert "5 field type(s)" in caplog.text
+
+
 def test_a_folder_of_json_files_gives_each_page_once(spark, tmp_path, caplog):
     files = {
         "products-1-10.json": '{"products": [{"id": 1, "title": "cut',
@@ -84,7 +147,7 @@ def test_a_folder_of_json_files_gives_each_page_once(spark, tmp_path, caplog):
     index = queries.scan_json_envelope(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
     assert sorted_rows(index) == [
-        (0, 1, "users", 0, 4, "A, B", None),
+        (-3, 1, "users", 0, 4, "A, B", None),
         (11, 1, "products", 1, 1, "pão", 2.5),
         (13, 1, "products", 2, 1, None, 7.0),
         (13, 2, "products", 2, None, None, None),
