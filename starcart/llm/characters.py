@@ -37,6 +37,19 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths, dtype=np.int64))
 
 
+def positions_in(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All the positions of some ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def examples_of(numbers: np.ndarray) -> np.ndarray:
+    """For each number from 0 up, one of the positions at which it occurs."""
+    examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples
+
+
 def runs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of one non-zero class. The last class must be zero."""
     edges = np.append(0, np.flatnonzero(classes[1:] != classes[:-1]) + 1)

@@ -16,9 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcart.llm.characters import Characters, letter_table, lower_case_table, offsets_of, runs
+from starcart.llm.characters import (
+    Characters,
+    examples_of,
+    letter_table,
+    lower_case_table,
+    offsets_of,
+    positions_in,
+    runs,
+)
 from starcart.llm.scripts import SCRIPTS, script_table
-from starcart.llm.tasks import add_columns, ship_library, slices, valid_text
+from starcart.llm.tasks import add_columns, prepare_workers, slices, valid_text
 from starcart.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
@@ -52,7 +60,7 @@ def train_language_model(
     the shuffle nor the model grows with the vocabulary. A language is a candidate for the scripts
     of at least ``min_script_share`` of its words.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna()
     buckets = 1 << bucket_bits
     if docs.select("lang").dropna().distinct().count() * buckets > MAX_MODEL_WEIGHTS:
@@ -102,8 +110,7 @@ class _Words:
         scripts = script_table().take(self.text.codes)
         self.starts, self.ends = runs(scripts)
         self.spelling = self.text.number(self.starts, self.ends)
-        self._example = np.zeros(self.spelling.max(initial=-1) + 1, np.int64)
-        self._example[self.spelling] = np.arange(len(self.spelling))
+        self._example = examples_of(self.spelling)
         self.script = scripts[self.starts[self._example]]
 
     def grams(self, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,7 +119,7 @@ class _Words:
         widths = (self.ends - self.starts)[self._example] + 2
         edges = offsets_of(widths)
         owner = np.repeat(np.arange(len(widths)), widths)
-        source = np.arange(edges[-1]) + (self.starts[self._example] - 1 - edges[:-1])[owner]
+        source = positions_in(self.starts[self._example] - 1, widths)
         codes = lower_case_table()[self.text.codes[source]].astype(np.uint64)
         codes[edges[:-1]] = codes[edges[1:] - 1] = 0
         hashes = np.ones(len(codes), np.uint64)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.llm import vectors as tiling
-from starcart.llm.tasks import deal, parts_for, ship_library
+from starcart.llm.tasks import deal, parts_for, prepare_workers
 from starcart.sources.scratch import materialize
 
 _QUERIES_AT_ONCE = 512
@@ -34,7 +34,7 @@ def build_index(
     saved and searched later. Null ids and vectors that are null, empty, zero, or hold a null or
     non-finite component take no part. Rows that repeat an id count once.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     shards = parts_for(vectors.count(), shard_rows)
     sharded = _searchable(vectors).withColumn("shard", tiling.random_part(shards))
     kind = sharded.schema["embedding"].dataType.simpleString()

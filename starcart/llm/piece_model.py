@@ -47,6 +47,11 @@ class PieceModel:
     dummy_prefix: bool
     collapse_spaces: bool
 
+    @property
+    def unknown_id(self) -> int:
+        """The id of the piece that stands for whatever the model cannot spell."""
+        return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
+
 
 def read_piece_model(content: bytes) -> PieceModel:
     """Parse a model file. One with a feature that would be encoded wrongly is refused."""

@@ -51,29 +51,13 @@ def _share_model(rows: DataFrame, model_file: str) -> Broadcast:
     return shared
 
 
-class _Encoder:
-    def __init__(self, content: bytes) -> None:
-        model = read_piece_model(content)
-        self._transducer = Transducer(model)
-        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
-        self._has_unknowns = not model.byte_fallback
-
-    def __call__(self, text: str) -> np.ndarray:
-        ids = np.frombuffer(self._transducer.encode(text), "<i4")
-        if not self._has_unknowns:
-            return ids
-        # A run of unknown characters is a single unknown piece.
-        is_unknown = ids == self._unknown
-        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1]))
-
-
 class _Decoder:
     """The inverse of the cascade. It is deterministic: each id writes its own bytes."""
 
     def __init__(self, content: bytes) -> None:
         self._model = model = read_piece_model(content)
         self._surfaces = pa.array(map(self._surface, model.pieces), pa.large_binary())
-        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._unknown = model.unknown_id
 
     def __call__(self, rows: pa.Array) -> list[str | None]:
         ids = rows.flatten().fill_null(-1).to_numpy()
@@ -105,13 +89,17 @@ class _Decoder:
         return added if model.dummy_prefix or model.collapse_spaces else 0
 
 
-_encoder_for = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _transducer_for(content: bytes) -> Transducer:
+    return Transducer(read_piece_model(content))
+
+
 _decoder_for = lru_cache(maxsize=1)(_Decoder)
 
 
-def _encode(model_file: Broadcast, texts: pa.Array) -> list[list]:
-    encode = _encoder_for(model_file.value)
-    return [[None if text is None else encode(text) for text in texts.to_pylist()]]
+def _encode(model_file: Broadcast, texts: pa.Array) -> list[pa.Array]:
+    ids, offsets = _transducer_for(model_file.value).encode(texts.fill_null("").to_pylist())
+    return [pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())]
 
 
 def _decode(model_file: Broadcast, ids: pa.Array) -> list[list]:

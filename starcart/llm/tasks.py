@@ -38,7 +38,7 @@ def add_columns(
     ``compute`` gets an Arrow array per input and returns the values of each new column. It is
     called on slices in which the first input, a text or an array, totals about ``SLICE_SIZE``.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(layout)
     fields = to_arrow_schema(schema)
 
@@ -61,7 +61,7 @@ def stream_groups(
     ``ordered`` must be partitioned and sorted by that column, which ``rows`` leave out. Rows are
     streamed both ways, so a small group costs next to nothing and a large one is never held whole.
     """
-    ship_library(ordered.sparkSession)
+    prepare_workers(ordered.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(layout))
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,26 +96,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(values)]))
 
 
-class Memo(dict):
-    """The results of a function of short strings, as a dictionary that is emptied when full."""
-
-    LONGEST_KEY = 64
-
-    def __init__(self, compute: Callable, capacity: int) -> None:
-        super().__init__()
-        self._compute = compute
-        self._capacity = capacity
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
-
-
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Have Spark hand this library to the executors, unless it was submitted as an archive."""
     package = Path(__file__).parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")

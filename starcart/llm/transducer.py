@@ -3,7 +3,8 @@
     text  ∘  normaliser  ∘  lexicon with byte fallback  ∘  merge order
 
 The encoding of a text is the shortest path through that composition in the tropical semiring:
-weights add up along a path, and the least total wins. The composition is explored on the fly.
+weights add up along a path, and the least total wins. The machines are compiled to arrays, and the
+compositions with all the distinct words of many texts are searched side by side.
 
 A unigram model needs no more than its pieces' costs. BPE is defined by greedy merging instead, but
 a sequence of pieces is its result exactly if every two neighbours would come out of merging their
@@ -11,30 +12,28 @@ own joint text (Berglund et al., 2024). That is an acceptor whose state is the p
 whose arcs weigh 0 or infinity, so the one finite path is the BPE encoding.
 """
 
-import itertools
-import math
 import re
 import struct
-from collections.abc import Iterator
-from heapq import heappop, heappush
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from starcart.llm.characters import CODE_POINTS, Characters, examples_of, offsets_of, positions_in
 from starcart.llm.piece_model import Kind, PieceModel
-from starcart.llm.tasks import Memo
 
 SPACE = "▁"
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PATHS = 600_000
-_REMEMBERED_ARCS = 200_000
-
-
-class Arc(NamedTuple):
-    """A way through the lexicon: it reads ``text`` and writes ``ids``, as 32-bit integers."""
-
-    text: str
-    ids: bytes
-    weight: float
+# The labels that come before those of the pieces: the start of a text, and a foreign character.
+_START, _FOREIGN = 0, 1
+_SLOT_BITS = 21
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Few stretches are longer than this, so beyond it arcs are followed one at a time.
+_STEPS_TOGETHER = 64
 
 
 class Normaliser:
@@ -82,110 +81,217 @@ class Normaliser:
 
 
 class Lexicon:
-    """Reads a piece's characters and writes its id. Its states are the prefixes of the pieces.
+    """Reads a piece's characters and writes its label. Its states are the prefixes of the pieces.
 
     A unigram piece weighs its negated log-probability. A BPE score is a merge rank, so those
-    pieces weigh nothing here. A character that is no piece has an arc of its own, which writes its
-    UTF-8 bytes or, in a model without byte fallback, the unknown id.
+    pieces weigh nothing here. A character that is no piece has a fallback arc of its own.
     """
 
     def __init__(self, model: PieceModel) -> None:
-        ids = {piece.text: struct.pack("<i", number) for number, piece in enumerate(model.pieces)}
-        self.costs = {p.text: -p.score for p in model.pieces if p.kind == Kind.NORMAL}
-        self.neighbours = {text[i : i + 2] for text in self.costs for i in range(len(text) - 1)}
-        prefixes = (text[:size] for text in self.costs for size in range(1, len(text)))
-        self._states: dict[str, Arc | None] = dict.fromkeys(prefixes)
-        for text, cost in self.costs.items():
-            self._states[text] = Arc(text, ids[text], 0.0 if model.is_bpe else cost)
-        self._bytes = [ids[f"<0x{byte:02X}>"] for byte in range(256) if model.byte_fallback]
-        self._unknown = next(ids[p.text] for p in model.pieces if p.kind == Kind.UNKNOWN)
-        self._fallback_weight = 0.0 if model.is_bpe else max(self.costs.values()) + _UNKNOWN_PENALTY
-
-    def arcs(self, text: str, start: int) -> Iterator[Arc]:
-        """All the ways to read on from ``start``; there is always at least one."""
-        if text[start] not in self.costs:
-            spelt = (self._bytes[byte] for byte in text[start].encode())
-            ids = b"".join(spelt) if self._bytes else self._unknown
-            yield Arc(text[start], ids, self._fallback_weight)
-        states = self._states
-        for end in range(start + 1, len(text) + 1):
-            if arc := states.get(text[start:end], False):
-                yield arc
-            elif arc is False:
-                return
+        costs = {piece.text: -piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
+        alphabet = sorted(set("".join(costs)))
+        texts = [*costs, *(character for character in alphabet if character not in costs)]
+        self.labels = {text: label for label, text in enumerate(texts, _FOREIGN + 1)}
+        self.lengths = np.array([0, 1, *map(len, texts)])
+        self.costs = np.array([np.inf, np.inf, *(costs.get(text, np.inf) for text in texts)])
+        fallback = max(costs.values()) + _UNKNOWN_PENALTY
+        self.weights = np.minimum(self.costs, fallback) * (not model.is_bpe)
+        self.character_labels = np.full(CODE_POINTS, _FOREIGN, np.int32)
+        self.character_labels[list(map(ord, alphabet))] = [self.labels[c] for c in alphabet]
+
+        # A state that ends a piece has the piece's label as its number.
+        states = dict(self.labels)
+        for prefix in (text[:size] for text in costs for size in range(2, len(text))):
+            states.setdefault(prefix, len(states) + _FOREIGN + 1)
+        steps = ((states[t[:-1]], states[t[-1]], state) for t, state in states.items() if t[1:])
+        self._steps = _PairTable(steps)
+
+    def arcs(self, characters: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and label of every arc over these characters that fits the ``room`` there."""
+        start, state, length = np.arange(len(characters)), characters, 1
+        starts, labels = [start], [state]
+        while len(start):
+            fits = room[start] > length
+            start = start[fits]
+            state = self._steps.get(state[fits], characters[start + length])
+            start, state, length = start[state > 0], state[state > 0], length + 1
+            ends_piece = state < len(self.lengths)
+            starts.append(start[ends_piece])
+            labels.append(state[ends_piece])
+        return np.concatenate(starts), np.concatenate(labels)
 
 
 class MergeOrder:
-    """The acceptor of BPE results. It has an arc per pair of pieces, each weighed on first use."""
+    """The acceptor of BPE results.
 
-    def __init__(self, costs: dict[str, float]) -> None:
-        self._costs = costs
-        self.weights = Memo(self._weigh, _REMEMBERED_ARCS)
+    It has an arc for every two pieces, far too many to list. So arcs are weighed when they are
+    first used, and a table of fixed size holds the recent ones.
+    """
 
-    def _weigh(self, pair: tuple[str, str]) -> float:
-        """0 if the second piece may follow the first, which is empty at the start of a text."""
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
-            costs = [self._costs.get(a + b, math.inf) for a, b in itertools.pairwise(symbols)]
-            at = costs.index(min(costs))
-            if costs[at] == math.inf:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return 0.0 if symbols == [text for text in pair if text] else math.inf
+    def __init__(self, lexicon: Lexicon) -> None:
+        self._lexicon, labels = lexicon, lexicon.labels
+        halves = ((text[:at], text[at:]) for text in labels for at in range(1, len(text)))
+        self._merges = _PairTable(
+            (labels[a], labels[b], labels[a + b]) for a, b in halves if a in labels and b in labels
+        )
+        self._spellings = np.array([_FOREIGN, *(labels[c] for text in labels for c in text)])
+        self._spelt_at = offsets_of(lexicon.lengths)
+        self._pairs = np.full(1 << _SLOT_BITS, -1)
+        self._allowed = np.zeros(1 << _SLOT_BITS, bool)
+
+    def weights(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """0 where the label ``after`` may follow the label ``before``, and otherwise infinity."""
+        pairs = _paired(before, after)
+        slots = _slots(pairs)
+        allowed = self._allowed[slots]
+        if len(new := np.flatnonzero(self._pairs[slots] != pairs)):
+            _, first, inverse = np.unique(pairs[new], return_index=True, return_inverse=True)
+            allowed[new] = self._survive(before[new[first]], after[new[first]])[inverse]
+            self._pairs[slots[new]], self._allowed[slots[new]] = pairs[new], allowed[new]
+        return np.where(allowed, 0, np.inf)
+
+    def _survive(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether greedily merging the characters of each two pieces gives those two again."""
+        both = np.column_stack([before, after]).ravel()
+        lengths = self._lexicon.lengths[both]
+        parts = self._spellings[positions_in(self._spelt_at[both], lengths)]
+        sizes = lengths.reshape(-1, 2).sum(axis=1)
+        while True:
+            edges, pair = offsets_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
+            merged = self._merges.get(parts, np.roll(parts, -1))
+            merged[edges[1:] - 1] = 0
+            costs = self._lexicon.costs[merged]
+            lowest = np.minimum.reduceat(costs, edges[:-1])
+            best = np.flatnonzero((costs == lowest[pair]) & (merged > 0))
+            if not len(best):
+                return (parts[edges[1:] - 1] == after) & (sizes == 1 + (before != _START))
+            merging, leftmost = np.unique(pair[best], return_index=True)
+            parts[best[leftmost]] = merged[best[leftmost]]
+            parts = np.delete(parts, best[leftmost] + 1)
+            sizes[merging] -= 1
 
 
 class Transducer:
     """The whole cascade.
 
-    Between two characters that no piece has side by side, all paths meet. The shortest path is
-    therefore the concatenation of those of the stretches in between, which are mostly words and
-    are remembered.
+    Between two characters that no piece has side by side, all paths meet. A text's shortest path is
+    therefore that of each stretch in between, which is mostly a word, one after the other.
     """
 
     def __init__(self, model: PieceModel) -> None:
-        self._normaliser = Normaliser(model)
-        self._lexicon = Lexicon(model)
-        self._merge_order = MergeOrder(self._lexicon.costs) if model.is_bpe else None
-        spans_words = any(a != SPACE == b for a, b in self._lexicon.neighbours)
-        word = "(?s).+" if spans_words else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
-        self._words = re.compile(word).findall
-        self._path = Memo(self._split_and_search, _REMEMBERED_PATHS).__getitem__
-
-    def encode(self, text: str) -> bytes:
-        """The ids on the shortest path, packed as little-endian 32-bit integers."""
-        return b"".join(map(self._path, self._words(self._normaliser.apply(text))))
-
-    def shortest_path(self, text: str) -> bytes:
-        """Dijkstra's search over the composition with a normalised text.
-
-        A state is a position with the acceptor's state. Of equally short paths the one that has
-        read most goes first, so the search seldom builds more than a few states off the result.
+        self._normaliser, self._lexicon = Normaliser(model), Lexicon(model)
+        self._merge_order = MergeOrder(self._lexicon) if model.is_bpe else None
+        neighbours = {pair for text in self._lexicon.labels for pair in pairwise(text)}
+        codes = np.array([list(map(ord, pair)) for pair in neighbours], np.int64).reshape(-1, 2)
+        self._may_join = np.zeros(1 << _SLOT_BITS, bool)
+        self._may_join[_slots(_paired(*codes.T))] = True
+
+        ids = {piece.text: number for number, piece in enumerate(model.pieces)}
+        by_label = [-1, -1, *(ids.get(text, -1) for text in self._lexicon.labels)]
+        self._ids = np.where(self._lexicon.costs < np.inf, by_label, -1)
+        self._bytes = [ids[f"<0x{byte:02X}>"] for byte in range(256) if model.byte_fallback]
+        self._unknown = model.unknown_id
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the shortest paths of the texts, and the offsets that mark each one off."""
+        text = Characters(pa.array(map(self._normaliser.apply, texts), pa.large_string()))
+        starts, ends = self._stretches(text)
+        numbers = text.number(starts, ends)
+        example = examples_of(numbers)
+        lengths = (ends - starts)[example]
+        distinct = text.codes[positions_in(starts[example], lengths)]
+        ids, edges = self._shortest_paths(distinct, lengths)
+        counts = np.diff(edges)[numbers]
+        ids = ids[positions_in(edges[numbers], counts)]
+        offsets = offsets_of(counts)[np.searchsorted(starts, text.offsets)]
+        # A run of unknown characters within a text is a single unknown piece.
+        unknown = np.flatnonzero(ids == self._unknown)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
+
+    def _stretches(self, text: Characters) -> tuple[np.ndarray, np.ndarray]:
+        is_cut = np.append(True, ~self._may_join[_slots(_paired(text.codes[:-1], text.codes[1:]))])
+        separators = text.offsets[1:] - 1
+        is_cut[separators] = is_cut[text.offsets[:-1]] = True
+        cuts = np.flatnonzero(is_cut)
+        within = np.delete(np.arange(len(cuts)), np.searchsorted(cuts, separators))
+        return cuts[within], cuts[within + 1]
+
+    def _shortest_paths(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of stretches that lie end to end, and the offsets that mark each one's off."""
+        edges = offsets_of(lengths)
+        last = self._search(self._lexicon.character_labels[codes], edges)
+        on_path = np.zeros(len(last), bool)
+        first, at = edges[:-1], edges[1:]
+        while len(at):
+            on_path[at] = True
+            at = at - self._lexicon.lengths[last[at]]
+            first, at = first[at > first], at[at > first]
+        ends = np.flatnonzero(on_path)
+        ids, counts = self._write(last[ends], codes[ends - 1])
+        return ids, offsets_of(counts)[np.searchsorted(ends, edges, side="right")]
+
+    def _search(self, characters: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """For each position, the label of the last arc on the shortest path to it.
+
+        The composition is acyclic, so arcs are relaxed in the order of their start. At most one
+        finite path of the acceptor reaches a position, so that label is also its state there.
         """
-        accepts = self._merge_order.weights if self._merge_order else None
-        settled: dict[tuple[int, str], tuple] = {}
-        # Distance, characters left, the state before, the acceptor's state, and the ids written.
-        queue = [(0.0, len(text), None, "", b"")]
-        while True:
-            distance, left, before, last, ids = heappop(queue)
-            state = position, _ = len(text) - left, last
-            if state in settled or (last and accepts[before[1], last] == math.inf):
-                continue
-            settled[state] = before, ids
-            if not left:
-                break
-            for piece, ids, weight in self._lexicon.arcs(text, position):
-                last = "" if accepts is None else piece
-                heappush(queue, (distance + weight, left - len(piece), state, last, ids))
-        written = []
-        while state:
-            state, ids = settled[state]
-            written.append(ids)
-        return b"".join(reversed(written))
-
-    def _split_and_search(self, text: str) -> bytes:
-        joined = self._lexicon.neighbours
-        cuts = [at for at in range(1, len(text)) if text[at - 1 : at + 1] not in joined]
-        if not cuts:
-            return self.shortest_path(text)
-        stretches = itertools.pairwise([0, *cuts, len(text)])
-        return b"".join(self._path(text[start:end]) for start, end in stretches)
+        depth = np.arange(len(characters)) - np.repeat(edges[:-1], np.diff(edges))
+        room = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(characters))
+        starts, labels = self._lexicon.arcs(characters, room)
+        steps = np.minimum(depth[starts], _STEPS_TOGETHER).astype(np.uint8)
+        by_step = np.split(np.argsort(steps, kind="stable"), np.cumsum(np.bincount(steps))[:-1])
+        distance, last = np.full(len(characters) + 1, np.inf), np.zeros(len(characters) + 1, int)
+        for step, arcs in enumerate(by_step[:_STEPS_TOGETHER]):
+            start, label = starts[arcs], labels[arcs]
+            so_far = distance[start] if step else 0
+            state = last[start] if step else np.full(len(arcs), _START)
+            total, end = so_far + self._weights(state, label), start + self._lexicon.lengths[label]
+            better = np.flatnonzero(total < distance[end])
+            distance[end[better]], last[end[better]] = total[better], label[better]
+
+        weight = cache(lambda state, label: self._weights(np.array([state]), np.array([label]))[0])
+        for arcs in by_step[_STEPS_TOGETHER:]:
+            arcs = arcs[np.argsort(starts[arcs], kind="stable")]
+            ends = starts[arcs] + self._lexicon.lengths[labels[arcs]]
+            for start, label, end in zip(starts[arcs], labels[arcs], ends):
+                if (total := distance[start] + weight(last[start], label)) < distance[end]:
+                    distance[end], last[end] = total, label
+        return last
+
+    def _weights(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        accepted = self._merge_order.weights(states, labels) if self._merge_order else 0
+        return self._lexicon.weights[labels] + accepted
+
+    def _write(self, labels: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that arcs write, and how many each: a fallback arc may write several bytes."""
+        ids, counts = self._ids[labels], np.ones(len(labels), int)
+        spelt = [self._spell(code) for code in codes[ids < 0].tolist()]
+        counts[ids < 0] = list(map(len, spelt))
+        written = np.repeat(ids, counts).astype(np.int32)
+        written[written < 0] = [number for numbers in spelt for number in numbers]
+        return written, counts
+
+    def _spell(self, code: int) -> list[int]:
+        return [self._bytes[b] for b in chr(code).encode()] if self._bytes else [self._unknown]
+
+
+class _PairTable:
+    """Looks up many pairs of small numbers at once; 0 stands for a pair that is not there."""
+
+    def __init__(self, entries: Iterable[tuple[int, int, int]]) -> None:
+        first, second, values = np.array(list(entries), np.int32).reshape(-1, 3).T
+        self._keys, self._values = pd.Index(_paired(first, second)), np.append(values, np.int32(0))
+
+    def get(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self._values[self._keys.get_indexer(_paired(first, second))]
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A distinct, well-mixed number for each pair."""
+    return ((first.astype(np.uint64) << 32 | second.astype(np.uint64)) * _MIXER).view(np.int64)
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcart.llm.tasks import deal, ship_library
+from starcart.llm.tasks import deal, prepare_workers
 from starcart.operators.top import top_per_group
 
 MATCH = "query_id long, vec_id long, score {}"
@@ -48,7 +48,7 @@ def for_each_tile(
     ``compute(block, shard)`` yields the columns of ``layout`` in as many portions as it likes.
     Neither side is broadcast, and a task holds one tile at a time.
     """
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(layout))
 
     def compute_tile(block: pa.Table, shard: pa.Table) -> pa.Table:

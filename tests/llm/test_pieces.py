@@ -4,7 +4,6 @@ import random
 import struct
 from pathlib import Path
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,7 +59,7 @@ def hand_written_model(pieces, byte_fallback):
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(text=st.text() | st.text("aeinrst ▁.=-\n1é", max_size=60))
 def test_the_shortest_path_is_the_bpe_encoding(transducer, library, text):
-    assert np.frombuffer(transducer.encode(text), "<i4").tolist() == library.encode(text)
+    assert transducer.encode([text])[0].tolist() == library.encode(text)
 
 
 def test_odd_texts_survive_a_round_trip(spark, model_file, library):
