@@ -30,8 +30,8 @@ from starcart.llm.tasks import add_columns, prepare_workers, slices, valid_text
 from starcart.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
-# Languages times buckets. Every task gets the model, which this keeps within 256 MB.
-MAX_MODEL_WEIGHTS = 1 << 26
+# Languages times buckets. Every task gets the model, which this keeps within 128 MB.
+MAX_MODEL_WEIGHTS = 1 << 25
 
 _RESULT = "lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"
 _LONGEST_GRAM = 4

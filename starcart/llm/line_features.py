@@ -24,7 +24,7 @@ MEASURES = (
     "repeats_a_line",
 )
 
-_KINDS = _SPACE, _LOWER, _CAPITAL, _DIGIT, _STOP, _PUNCTUATION, _SYMBOL = range(7)
+_SPACE, _LOWER, _CAPITAL, _DIGIT, _STOP, _PUNCTUATION, _SYMBOL = range(7)
 _STOPS = ".!?…。！？؟।"
 _PUNCTUATION_MARKS = ",;:'\"()-–—‘’“”„«»¡¿，、；：،"
 _SHORT_WORD = 3

@@ -54,13 +54,14 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 4.0,
+    relaxation: float = 3.0,
     block_rows: int = tiling.BLOCK_ROWS,
 ) -> DataFrame:
     """The ``k`` largest inner products found per query: ``query_id, rank, vec_id, score``.
 
     A subtree is skipped if ``relaxation`` times its least possible distance exceeds that of the
-    k-th best so far. At 1 the search is exact; more skips more and may miss neighbours.
+    k-th best so far. At 1 the search is exact; more skips more and may miss neighbours. The
+    fewer dimensions the vectors really span, the more a factor skips.
 
     Queries are cleaned like the indexed vectors, and never match their own id. Scores are summed
     in double precision in the order of the components, so equal vectors tie, and ties go to the

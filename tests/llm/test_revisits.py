@@ -60,7 +60,8 @@ def test_urls_get_one_spelling(spark):
 
 def test_records_are_parsed_to_the_byte(spark):
     payload = b"\xff\x00\r\n\r\nWARC/1.1\r\n\n\n\xc3" * 100_000
-    folded = response("a", "<http://é.example/>", 61, "X: caf\xe9,\r\n\tmore", "Y:", payload=payload)
+    headers = "X: caf\xe9,\r\n\tmore", "Y:"
+    folded = response("a", "<http://é.example/>", 61, *headers, payload=payload)
     bare_feeds = record("response", "b", None, None, [], b"HTTP/1.0 404\nA: b:c\n\n\r\nbody")
     others = [record("warcinfo", "c", None, None, [], b"k: v"), folded[:-1], b"", b"\xff", None]
 
