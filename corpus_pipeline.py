@@ -5,6 +5,8 @@ All but the last return the columns of ``documents``, and no others. The two cla
 the labelled tables in the data folder ``sf_dir``. An empty table passes through as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from starcart.llm.quality import score_quality
 from starcart.llm.tables import DOCUMENT_COLUMNS, read_table
 from starcart.llm.tokenizing import tokenizer_path
 from starcart.operators.spread import spread
-from starcart.sources.scratch import Scratch, materialize
+from starcart.session import build_session
+from starcart.sources.scratch import Scratch, materialize, run_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -73,8 +76,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each on the Parquet table that the one before it wrote."""
     docs = spread(read_table(spark, sf_dir, "documents"))
-    *cleaning, (last_name, last_stage) = STAGES
+    *early, (last_table, last_cleaning), (_, packing) = STAGES
+    # Only the table that the result reads outlives this call.
     with Scratch(spark) as scratch:
-        for _, stage in cleaning:
+        for _, stage in early:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        docs = materialize(last_cleaning(spark, docs, sf_dir), last_table)
+    return packing(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session()
+    with run_folder(spark):
+        run(spark, options.data_folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
