@@ -22,6 +22,7 @@ from starcart.session import shuffle_partitions
 # Bytes of text, or elements of arrays, that are worked on at once.
 SLICE_SIZE = 1 << 20
 _ROWS_AT_ONCE = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = Lock()
 
 
@@ -97,6 +98,17 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 
 def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and feed them small batches.
+
+    Spark's default lets one batch of texts and its copies take hundreds of megabytes. A limit that
+    the session already has is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_SIZE)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Have Spark hand this library to the executors, unless it was submitted as an archive."""
     package = Path(__file__).parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
