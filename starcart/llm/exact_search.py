@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.functions import ColumnOrName
+from starcart.functions.numbers import is_finite
 from starcart.llm import vectors as tiling
 from starcart.llm.tasks import parts_for
 from starcart.sources.scratch import Scratch, materialize
@@ -27,11 +28,7 @@ _LONG = np.iinfo(np.int64)
 
 def quantize(vector: ColumnOrName, scale: float) -> Column:
     """``floor(scale * x)`` of each component, or null where it is null or not finite."""
-
-    def component(x: Column) -> Column:
-        return F.when(~F.isnan(x) & (F.abs(x) < math.inf), F.floor(x.cast("double") * scale))
-
-    return F.transform(vector, component)
+    return F.transform(vector, lambda x: F.when(is_finite(x), F.floor(x.cast("double") * scale)))
 
 
 def exact_top_k(

@@ -1,6 +1,5 @@
 """What the vector searches share: clean input, tiles of queries and candidates, and ranking."""
 
-import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcart.functions.numbers import is_finite
 from starcart.llm.tasks import deal, prepare_workers
 from starcart.operators.top import top_per_group
 
@@ -24,8 +24,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     Of rows that share an id, the one whose vector sorts first counts.
     """
-    broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
-    usable = vectors.where(F.col("vec_id").isNotNull() & ~broken)
+    is_sound = F.forall("embedding", lambda x: is_finite(x.cast("double")))
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_sound)
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return by_id.agg(F.min("embedding").alias("embedding"))
 

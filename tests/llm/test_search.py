@@ -12,6 +12,7 @@ from starcart.llm.neighbours import build_index, search_index
 from tests.llm.support import assert_matches_sql, stored, write_corpus
 from tests.support import frame, rows, sorted_rows
 
+SEARCHES = [queries.nearest_neighbours, queries.exact_top_matches]
 BROKEN = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf]]
 
 
@@ -84,7 +85,13 @@ def test_exact_matches_agree_with_sql(spark, medium_shop, tmp_path):
     assert_matches_sql(queries.exact_top_matches(spark, folder), "exact_top_matches", folder)
 
 
-@pytest.mark.parametrize("search", [queries.nearest_neighbours, queries.exact_top_matches])
+@pytest.mark.parametrize("search", SEARCHES)
+def test_the_largest_floats_fail_no_search(spark, tmp_path, search):
+    folder = write_corpus(tmp_path, embeddings=enumerate([[1.0], [-3e38], [3e38], [0.5]]))
+    assert sorted_rows(search(spark, folder), "rank", "vec_id") == [(1, 2), (2, 3), (3, 1)]
+
+
+@pytest.mark.parametrize("search", SEARCHES)
 @pytest.mark.parametrize("vectors", [[], [(0, [1.0]), (1, None)]])
 def test_without_candidates_there_are_no_matches(spark, tmp_path, search, vectors):
     found = search(spark, write_corpus(tmp_path, embeddings=vectors))
