@@ -88,17 +88,20 @@ def category_overlap(lines: DataFrame, products: DataFrame) -> DataFrame:
         lookup(lines.where(F.col("cliente_id").isNotNull()), named, "produto_id")
         .groupBy("categoria")
         .agg(F.theta_sketch_agg("cliente_id", SKETCH_BITS).alias("buyers"))
-        .withColumn("number", F.row_number().over(Window.orderBy("categoria")))
     )
     stored = materialize(sketches, "category-buyers")
-    later = stored.where(F.col("number") > 1).select(
+    # The window holds only the names. They are paired in many tasks, and then get their sketches.
+    number = F.row_number().over(Window.orderBy("categoria")).alias("number")
+    names = stored.select("categoria", number).repartition("number")
+    later = names.where(F.col("number") > 1).select(
         F.col("categoria").alias("category_b"),
-        F.col("buyers").alias("buyers_b"),
         F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
     )
+    with_first = lookup(later.join(names, "number"), stored, "categoria")
+    pairs = lookup(with_first, stored.toDF("category_b", "buyers_b"), "category_b")
     either = F.theta_sketch_estimate(F.theta_union("buyers", "buyers_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("buyers", "buyers_b"))
-    return later.join(stored, "number").select(
+    return pairs.select(
         F.col("categoria").alias("category_a"),
         "category_b",
         either.alias("buyers_either"),

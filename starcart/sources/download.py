@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
@@ -63,16 +63,18 @@ def parse_download(landed: DataFrame, scratch: Scratch) -> Download:
 
 def assess_download(parsed: DataFrame, scratch: Scratch) -> Download:
     """The download that a stored table of checked or parsed responses amounts to."""
-    pages, found = scratch.measure(
-        responses.audit_pages(parsed),
-        missing=F.count_if("refetch"),
-        arrived=F.collect_set(F.when(~F.col("refetch"), F.col("endpoint"))),
+    observation = Observation()
+    pages = responses.audit_pages(parsed).observe(
+        observation,
+        F.count_if("refetch").alias("missing"),
+        F.collect_set(F.when(~F.col("refetch"), F.col("endpoint"))).alias("arrived"),
     )
-    if found.missing:
-        log.warning("%d page(s) have no usable response", found.missing)
     # Nearly every page is fetched well exactly once. Joining to the few others, rather than to all,
     # usually lets Spark leave the bulky records where they are.
     irregular = scratch.materialize(pages.where(F.col("usable") != 1))
+    found = Row(**observation.get)
+    if found.missing:
+        log.warning("%d page(s) have no usable response", found.missing)
     usable = parsed.where(F.col("problem").isNull())
     winner = F.coalesce("chosen_response_id", "response_id")
     judged = lookup(usable, irregular.select(*PAGE, "chosen_response_id"), PAGE, "left")
