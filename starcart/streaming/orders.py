@@ -145,13 +145,13 @@ class QuickCancellations(EventJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slot, own, other = F.col("slot"), F.col("own"), F.col("other")
         nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        new = batch.select("id", nearby, F.struct("*").alias("own"))
+        opposite = F.when(is_action(CREATE), CANCEL).otherwise(CREATE).alias("action")
+        new = batch.select("id", nearby, opposite, F.struct("*").alias("own"))
         stored = self.events.read(new.agg(F.collect_set(self.events.partition)).first()[0])
         # A pair within the batch is found from its create alone.
         partners = batch.where(is_action(CANCEL)).unionByName(stored)
-        met = lookup(new, partners.select("id", slot, F.struct("*").alias("other")), ["id", "slot"])
-        is_create = own["action"] == CREATE
-        pairs = met.where(own["action"] != other["action"]).select(
+        key, is_create = ["id", "slot", "action"], own["action"] == CREATE
+        pairs = lookup(new, partners.select(*key, F.struct("*").alias("other")), key).select(
             F.when(is_create, own).otherwise(other).alias("create"),
             F.when(is_create, other).otherwise(own).alias("cancel"),
         )

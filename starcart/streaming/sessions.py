@@ -65,6 +65,7 @@ class ShoppingSessions(EventJob):
             kept = stored.join(absorbed, ["cliente_id", "started_at"], "left_anti")
             merged = self._combine(affected, "session_no")
             self.sessions.commit(merged, replace=found.days, kept=kept, progress=batch_id)
+        self.sessions.merge_appends()
 
     def result(self) -> DataFrame:
         return self.sessions.read()
