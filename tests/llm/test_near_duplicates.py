@@ -93,6 +93,7 @@ def test_a_flood_of_near_copies_is_split_and_loses_no_link(spark, like_a_cluster
         return by_tile(members, *columns)
 
     monkeypatch.setattr(near_duplicates, "_by_tile", measured)
+    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_IDS", 10)
     docs = frame(spark, DOCS, enumerate(texts))
     found = find_near_duplicates(docs, Resemblance(words=2), block_weight=7_000)
 
