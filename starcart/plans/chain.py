@@ -28,13 +28,17 @@ class ChainResult:
 
 
 def run_chain(
-    landed: DataFrame, workspace: str, backfill: Backfill, strict: bool = False
+    landed: DataFrame,
+    workspace: str,
+    backfill: Backfill,
+    strict: bool = False,
+    allow_missing_collections: bool = False,
 ) -> ChainResult:
     """Take landed responses to ``csv``, ``tables`` and ``reports`` under ``workspace``.
 
     A workspace belongs to one run. A stage leaves a marker there once all its output is written,
     and the next starts only after that. Calling again with the same workspace skips the marked
-    stages and redoes the interrupted one from its start.
+    stages and redoes the interrupted one from its start. The two flags are those of the refresh.
     """
     spark = landed.sparkSession
     csv, tables, reports = (f"{workspace}/{name}" for name in ("csv", "tables", "reports"))
@@ -50,7 +54,8 @@ def run_chain(
         else:
             log.info("stage %s is already done", name)
 
-    stage("refresh", lambda: refresh_star(landed, csv, backfill, strict))
+    flags = strict, allow_missing_collections
+    stage("refresh", lambda: refresh_star(landed, csv, backfill, *flags))
     stage("load", lambda: load_star(spark, csv, tables))
     star = register_star(spark, tables)
     stage("reports", lambda: _store_reports(star, reports))

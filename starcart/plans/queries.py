@@ -106,8 +106,8 @@ def responses_to_reports(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run the whole chain from landed responses to the reports and return the product ranking."""
-    workspace = output or new_folder(spark, "chain")
-    result = run_chain(read_responses(spark, data_dir), workspace, PINNED_BACKFILL)
+    landed, workspace = read_responses(spark, data_dir), output or new_folder(spark, "chain")
+    result = run_chain(landed, workspace, PINNED_BACKFILL, allow_missing_collections=output is None)
     return result.reports["product_rank_in_category"]
 
 

@@ -61,7 +61,12 @@ def test_sums_are_exact_to_the_cent(spark):
 
 def test_a_sum_that_does_not_fit_fails_instead_of_wrapping(spark):
     with pytest.raises(ArithmeticException):
-        frame(spark, "x double", [(9e16,), (9e16,)]).agg(money.sum_money("x")).collect()
+        frame(spark, "x double", [(9e13,)] * 2_000).agg(money.sum_money("x")).collect()
+
+
+def test_amounts_too_large_for_cents_are_added_as_doubles(spark):
+    absurd = frame(spark, "x double", [(9e16,), (9e16,), (None,)])
+    assert rows(absurd.agg(money.sum_money("x"))) == [(1.8e17,)]
 
 
 def test_ratios_round_exact_halves_away_from_zero(spark):
