@@ -3,6 +3,9 @@
 Documents are dealt into random groups, and each group is tokenized and packed on its own. That
 takes one shuffle of the texts and none of the larger token ids. A group is a fair sample of the
 corpus, so it packs almost as tightly as the whole would, and its sequences mix all sources.
+
+Identical rows draw the same group. A flood of them is therefore counted first, and each group gets
+its share as one text and a number of copies.
 """
 
 import itertools
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starcart.llm.tasks import deal, parts_for, stream_groups, valid_text
 from starcart.llm.tokenizing import TOKEN_ID, encoder_for, share_vocabulary
+from starcart.sources.scratch import materialize
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES_PER_GROUP = 1 << 32
@@ -54,9 +58,11 @@ def pack_documents(
         raise ValueError("capacity must be at least 1")
     groups = parts_for(docs.count(), group_documents)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    grouped = deal(drawn.withColumn("group", F.pmod("draw", F.lit(groups))), "group", groups)
-    ordered = grouped.sortWithinPartitions("group", "draw").select("group", "doc_id", "text")
+    shares = _share_out_floods(texts, groups, group_documents)
+    drawn = shares.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    placed = drawn.withColumn("group", (F.pmod("draw", F.lit(groups)) + F.col("share")) % groups)
+    grouped = deal(placed, "group", groups).sortWithinPartitions("group", "draw")
+    ordered = grouped.select("group", "doc_id", "text", "copies")
     cut = partial(_cut, share_vocabulary(docs.sparkSession, tokenizer_file), capacity, end_id)
 
     def pack_group(group: int, documents: Iterator[tuple]) -> Iterator[tuple]:
@@ -96,22 +102,42 @@ def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]
     return list(bins.values())
 
 
+def _share_out_floods(texts: DataFrame, groups: int, max_rows: int) -> DataFrame:
+    """Add ``share``, how many groups past its draw a row goes, and the ``copies`` it stands for.
+
+    The rows of an id that has more than ``max_rows`` become one per text and group at most.
+    """
+    crowded = texts.groupBy(F.col("doc_id").alias("flood")).count().where(F.col("count") > max_rows)
+    floods, is_flood = materialize(crowded, "floods"), F.col("doc_id").eqNullSafe(F.col("flood"))
+    count, share = F.col("count"), F.col("share")
+    shares = (
+        texts.join(floods, is_flood, "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(groups)) - 1)))
+        .select("doc_id", "text", share, F.ceil((count - share) / groups).alias("copies"))
+    )
+    others = texts.join(floods, is_flood, "left_anti")
+    return shares.unionByName(others.withColumns({"share": F.lit(0), "copies": F.lit(1)}))
+
+
 def _cut(
     vocabulary: Broadcast, capacity: int, end_id: int, documents: Iterable[tuple]
 ) -> Iterator[_Piece]:
     encoder = encoder_for(vocabulary.value)
-    for doc_id, text in documents:
+    for doc_id, text, copies in documents:
         ids = np.append(encoder.encode(text or ""), end_id).astype(TOKEN_ID)
         for start in range(0, len(ids), capacity):
             part = ids[start : start + capacity]
-            yield _Piece(doc_id, start, len(part), len(ids), part.tobytes())
+            piece = _Piece(doc_id, start, len(part), len(ids), part.tobytes())
+            yield from itertools.repeat(piece, copies)
 
 
 def _sequences(pieces: Iterable[_Piece], capacity: int, max_waiting: int) -> Iterator[list[_Piece]]:
     """Full pieces pass straight through; the others wait to be packed together.
 
-    Only a flood of identical rows can make a group exceed ``max_waiting``. It is then packed in
-    several goes, which keeps memory bounded.
+    A group exceeds ``max_waiting`` only if several much repeated rows happen to draw it. It is then
+    packed in several goes, which keeps memory bounded.
     """
     waiting: list[_Piece] = []
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -153,6 +153,18 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, vocabulary, ids_of, like_
     assert pack(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("flooded_id", [7, None])
+def test_a_flood_of_one_row_is_shared_among_all_groups(spark, vocabulary, flooded_id):
+    records = [*enumerate(random_words(2_000, seed=18)), *[(flooded_id, "the same row")] * 1_007]
+    packed = pack_documents(frame(spark, DOCS, records), vocabulary, group_documents=100)
+
+    pieces = rows(packed, "doc_id", F.shiftright("sequence_id", 32))
+
+    doc_ids, groups = map(Counter, zip(*pieces))
+    assert doc_ids == Counter(doc_id for doc_id, _ in records)
+    assert len(groups) == 31 and max(groups.values()) < 130
+
+
 def test_the_corpus_is_packed_tightly_with_one_shuffle(spark, small_shop, ids_of):
     ids = {row["doc_id"]: [*ids_of(row["text"]), 0] for row in stored(small_shop, "documents")}
     packed = queries.packed_sequences(spark, small_shop)
