@@ -73,11 +73,24 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, one per id, with all their columns."""
-    kept = find_near_duplicates(docs, resemblance).where("kept").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    unnamed = docs.where(F.col("doc_id").isNull())
-    return unnamed.unionByName(named.join(kept, "doc_id", "left_semi"))
+    """The rows that :func:`find_near_duplicates` keeps, one per id, with all their columns.
+
+    An id goes if any of its rows is a copy of a smaller id's. Of the rows that repeat a kept id,
+    the longest text stays, and their content settles a tie. Rows without an id all stay.
+
+    Texts meet only the ids that lose a row, so they are not shuffled while those are few.
+    """
+    doc_id, kept = F.col("doc_id"), F.col("kept")
+    named = find_near_duplicates(docs, resemblance).where(doc_id.isNotNull())
+    per_id = named.groupBy(doc_id).agg(F.every(kept).alias("kept"), F.count("*").alias("rows"))
+    losing = materialize(per_id.where(~kept | (F.col("rows") > 1)), "losing-ids")
+    repeated = materialize(losing.where(kept), "repeated-ids")
+
+    # The row travels as one struct, so that none of its columns can clash with those used here.
+    keyed = docs.select(doc_id.cast("long"), F.struct("*").alias("row"))
+    fullest = F.max_by("row", F.struct(F.length("row.text"), F.to_json("row"))).alias("row")
+    merged = lookup(keyed, repeated, "doc_id", "left_semi").groupBy(doc_id).agg(fullest)
+    return lookup(keyed, losing, "doc_id", "left_anti").union(merged).select("row.*")
 
 
 def _sketch(resemblance: Resemblance, banding: TensoredBanding, texts: pa.Array) -> Iterator[tuple]:

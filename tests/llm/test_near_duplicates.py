@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcart.llm import near_duplicates, queries
-from starcart.llm.near_duplicates import find_near_duplicates
+from starcart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from starcart.llm.shingles import Resemblance, TensoredBanding, bitmap
 from tests.llm.support import (
     AWKWARD_TEXTS,
@@ -102,6 +102,21 @@ def test_a_flood_of_near_copies_is_split_and_loses_no_link(spark, like_a_cluster
     assert len(set(expected.values())) == 26 and max(filter(None, largest_tiles)) < 80
 
 
+def test_dropping_keeps_the_fullest_row_of_an_id_wherever_it_stands(spark):
+    text = " ".join(random_words(30, seed=17))
+    staying = [(1, text, "a"), (3, "long text", "a"), (4, "tie", "b"), (5, "even", "b")]
+    staying += [(None, text, "a")] * 2
+    before = [(2, None, "a"), (3, "short", "b"), (4, "tie", "a")]
+    after = [(2, text, "a"), (3, None, "c"), (5, "even", "a"), (1, text, "a")]
+    docs = frame(spark, f"{DOCS}, row string", [*before, *staying, *after])
+    docs = docs.withColumns({"kept": F.create_map(F.lit(1), F.lit(2)), "_route": F.lit(0)})
+
+    left = drop_near_duplicates(docs)
+
+    assert left.dtypes == docs.dtypes
+    assert_same_rows(rows(left, "doc_id", "text", "row"), staying)
+
+
 def test_the_corpus_agrees_with_sql(spark, medium_shop):
     found = queries.near_duplicate_components(spark, medium_shop)
     assert_matches_sql(found, "near_duplicate_components", medium_shop)
