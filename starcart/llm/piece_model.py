@@ -52,6 +52,12 @@ class PieceModel:
         """The id of the piece that stands for whatever the model cannot spell."""
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
+    @property
+    def symbols(self) -> dict[str, int]:
+        """The ids of the user-defined pieces, such as the markers of chat turns."""
+        numbered = enumerate(self.pieces)
+        return {piece.text: number for number, piece in numbered if piece.kind == Kind.USER_DEFINED}
+
 
 def read_piece_model(content: bytes) -> PieceModel:
     """Parse a model file. One with a feature that would be encoded wrongly is refused."""
@@ -62,7 +68,7 @@ def read_piece_model(content: bytes) -> PieceModel:
     algorithm, kinds = trainer.get(_ALGORITHM, _UNIGRAM), {piece.kind for piece in pieces}
     unsupported = {
         "word or character pieces": algorithm not in (_UNIGRAM, _BPE),
-        "user-defined or unused pieces": kinds & {Kind.USER_DEFINED, Kind.UNUSED},
+        "unused pieces": Kind.UNUSED in kinds,
         "spaces as suffixes": trainer.get(_SPACE_IS_SUFFIX),
         "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
         "denormalisation rules": denormaliser.get(_RULES),

@@ -26,8 +26,9 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids``, the pieces of each ``text`` under a unigram or BPE model.
 
-    No control pieces are added. A null text gives null and an empty one no ids. Texts of any
-    length are encoded whole, and repeated rows get the same ids.
+    No control pieces are added, and user-defined ones are recognised in the text. A null text gives
+    null and an empty one no ids. Texts of any length are encoded whole, and repeated rows get the
+    same ids.
     """
     encode = partial(_encode, _share_model(docs, model_file))
     return add_columns(docs, [valid_text("text")], "ids array<int>", encode)
@@ -76,7 +77,7 @@ class _Decoder:
             return bytes([int(piece.text.strip("<>"), 16)])
         if piece.kind == Kind.UNKNOWN:
             return self._model.unknown_surface
-        return piece.text.replace(SPACE, " ").encode() if piece.kind == Kind.NORMAL else b""
+        return b"" if piece.kind == Kind.CONTROL else piece.text.replace(SPACE, " ").encode()
 
     def _added_spaces(self, ids: np.ndarray) -> int:
         """How many of the leading spaces are the normaliser's rather than the text's."""

@@ -10,6 +10,9 @@ A unigram model needs no more than its pieces' costs. BPE is defined by greedy m
 a sequence of pieces is its result exactly if every two neighbours would come out of merging their
 own joint text (Berglund et al., 2024). That is an acceptor whose state is the previous piece and
 whose arcs weigh 0 or infinity, so the one finite path is the BPE encoding.
+
+User-defined symbols pass the normaliser unchanged. Their arcs earn a bonus in a unigram model, and
+in BPE they are the only way across their text.
 """
 
 import re
@@ -28,6 +31,7 @@ from starcart.llm.piece_model import Kind, PieceModel
 SPACE = "▁"
 
 _UNKNOWN_PENALTY = 10.0
+_SYMBOL_BONUS = 0.1
 # The labels that come before those of the pieces: the start of a text, and a foreign character.
 _START, _FOREIGN = 0, 1
 _SLOT_BITS = 21
@@ -48,6 +52,7 @@ class Normaliser:
         size = int.from_bytes(model.rules[:4], "little")
         self._states = struct.unpack(f"<{size // 4}I", model.rules[4 : 4 + size])
         self._outputs = model.rules[4 + size :]
+        self._symbols = re.compile(_longest_of(model.symbols).encode()) if model.symbols else None
 
     def apply(self, text: str) -> str:
         """The text as the lexicon reads it."""
@@ -63,6 +68,10 @@ class Normaliser:
     def _rewrite(self, data: bytes) -> Iterator[bytes]:
         start, root = 0, self._arcs_of(0)
         while start < len(data):
+            if self._symbols and (symbol := self._symbols.match(data, start)):
+                yield symbol[0]
+                start = symbol.end()
+                continue
             output, end, arcs = data[start : start + 1], start + 1, root
             for position in range(start, len(data)):
                 state = arcs ^ data[position]
@@ -89,6 +98,8 @@ class Lexicon:
 
     def __init__(self, model: PieceModel) -> None:
         costs = {piece.text: -piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
+        if not model.is_bpe:
+            costs |= {text: -_SYMBOL_BONUS * (len(text.encode()) - 1) for text in model.symbols}
         alphabet = sorted(set("".join(costs)))
         texts = [*costs, *(character for character in alphabet if character not in costs)]
         self.labels = {text: label for label, text in enumerate(texts, _FOREIGN + 1)}
@@ -191,10 +202,23 @@ class Transducer:
         self._ids = np.where(self._lexicon.costs < np.inf, by_label, -1)
         self._bytes = [ids[f"<0x{byte:02X}>"] for byte in range(256) if model.byte_fallback]
         self._unknown = model.unknown_id
+        self._forced = model.symbols if model.is_bpe else {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids on the shortest paths of the texts, and the offsets that mark each one off."""
-        text = Characters(pa.array(map(self._normaliser.apply, texts), pa.large_string()))
+        normalised = map(self._normaliser.apply, texts)
+        if not self._forced:
+            return self._encode_normalised(normalised)
+        splits = list(map(re.compile(_longest_of(self._forced)).split, normalised))
+        ids, offsets = self._encode_normalised(part for split in splits for part in split[::2])
+        symbols = [self._forced[symbol] for split in splits for symbol in split[1::2]]
+        symbols_before = offsets_of(np.array([len(split) // 2 for split in splits], np.int64))
+        first_parts = symbols_before + np.arange(len(symbols_before))
+        gaps = np.delete(offsets, first_parts)
+        return np.insert(ids, gaps, symbols), offsets[first_parts] + symbols_before
+
+    def _encode_normalised(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = Characters(pa.array(texts, pa.large_string()))
         starts, ends = self._stretches(text)
         numbers = text.number(starts, ends)
         example = examples_of(numbers)
@@ -288,6 +312,11 @@ class _PairTable:
         return self._values[self._keys.get_indexer(_paired(first, second))]
 
 
+def _longest_of(symbols: Iterable[str]) -> str:
+    """A pattern that captures the longest of the symbols that start at a position."""
+    return f"({'|'.join(map(re.escape, sorted(symbols, key=len, reverse=True)))})"
+
+
 def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A distinct, well-mixed number for each pair."""
     return ((first.astype(np.uint64) << 32 | second.astype(np.uint64)) * _MIXER).view(np.int64)

@@ -34,18 +34,30 @@ def transducer(model_file):
     return Transducer(read_piece_model(Path(model_file).read_bytes()))
 
 
-def hand_written_model(pieces, byte_fallback):
-    """A unigram model file with the standard NFKC normaliser."""
+def field(number, content):
+    return bytes([number << 3 | 2, len(content)]) + content
 
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL), *pieces]
-    entries += [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256) if byte_fallback]
-    messages = (
+def vocabulary_of(entries):
+    """The part of a model file that lists each text, score and kind."""
+    return b"".join(
         field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in entries
     )
+
+
+def random_pieces(pick):
+    spellings = {"▁", *"abcfié"} | {
+        "▁" * pick.randrange(2) + "".join(pick.choices("abcd", k=pick.randint(2, 4)))
+        for _ in range(120)
+    }
+    return [(text, -pick.randint(8, 80) / 8, Kind.NORMAL) for text in sorted(spellings)]
+
+
+def hand_written_model(pieces, byte_fallback):
+    """A unigram model file with the standard NFKC normaliser."""
+    entries = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL), *pieces]
+    entries += [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256) if byte_fallback]
     normaliser = SentencePieceNormalizer(
         rule_name="nmt_nfkc",
         add_dummy_prefix=True,
@@ -53,7 +65,7 @@ def hand_written_model(pieces, byte_fallback):
         remove_extra_whitespaces=True,
     )
     trainer = field(2, bytes([0x98, 0x02, byte_fallback]))
-    return b"".join(messages) + trainer + normaliser.serialized_model_proto()
+    return vocabulary_of(entries) + trainer + normaliser.serialized_model_proto()
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
@@ -85,13 +97,8 @@ def test_any_ids_are_decoded_like_the_library_does(spark, model_file, library):
 @pytest.mark.parametrize("byte_fallback", [False, True])
 def test_a_unigram_model_with_rewrite_rules(spark, tmp_path, byte_fallback):
     pick = random.Random(10)
-    spellings = {"▁", *"abcfié"} | {
-        "▁" * pick.randrange(2) + "".join(pick.choices("abcd", k=pick.randint(2, 4)))
-        for _ in range(120)
-    }
-    pieces = [(text, -pick.randint(8, 80) / 8, Kind.NORMAL) for text in sorted(spellings)]
     path = tmp_path / "unigram.model"
-    path.write_bytes(hand_written_model(pieces, byte_fallback))
+    path.write_bytes(hand_written_model(random_pieces(pick), byte_fallback))
     library = SentencePieceProcessor(model_file=str(path))
     texts = AWKWARD_TEXTS + ["".join(pick.choices("aabbccd  xﬁＡｂ\n", k=30)) for _ in range(300)]
 
@@ -101,9 +108,26 @@ def test_a_unigram_model_with_rewrite_rules(spark, tmp_path, byte_fallback):
     assert rows(decode_pieces(encoded, str(path)), "ids", "decoded") == expected
 
 
+@pytest.mark.parametrize("is_bpe", [False, True])
+def test_overlapping_user_defined_symbols_get_the_librarys_ids(spark, tmp_path, model_file, is_bpe):
+    pick, symbols = random.Random(11), ["<sep>", "<sep>a", "p>ab<", "ﬁＡ", "\t\t", "▁<x", "ac.d"]
+    unigram = hand_written_model(random_pieces(pick), byte_fallback=False)
+    base = Path(model_file).read_bytes() if is_bpe else unigram
+    path = tmp_path / "symbols.model"
+    path.write_bytes(base + vocabulary_of((text, 0, Kind.USER_DEFINED) for text in symbols))
+    library = SentencePieceProcessor(model_file=str(path))
+    fragments = [*symbols, *"aabcd  <xﬁ\t", "<se", "c.d"]
+    texts = ["".join(pick.choices(fragments, k=pick.randrange(12))) for _ in range(1_000)]
+
+    encoded = encode_pieces(frame(spark, "text string", [(text,) for text in texts]), str(path))
+
+    expected = [(ids, library.decode(ids)) for ids in map(library.encode, texts)]
+    assert rows(decode_pieces(encoded, str(path)), "ids", "decoded") == expected
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        read_piece_model(hand_written_model([("<sep>", 0, Kind.USER_DEFINED)], False))
+    with pytest.raises(ValueError, match="unused"):
+        read_piece_model(hand_written_model([("ab", 0, Kind.UNUSED)], False))
 
 
 def test_the_corpus_gets_the_librarys_ids(spark, small_shop, library):
