@@ -34,8 +34,19 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def missing_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of ``key`` that sales use and the dimension lacks."""
-    used = sales.select(key).where(F.col(key).isNotNull()).distinct()
-    return used.join(dimension.select(key).distinct(), key, "left_anti")
+    return _per_key(sales, dimension, key).where("is_missing").select(key)
+
+
+def _per_key(sales: DataFrame, dimension: DataFrame, key: str, **flags: Column) -> DataFrame:
+    """For each ``key`` of either table: whether it ``is_missing``, and its sales with each flag.
+
+    Both tables go into one aggregate, which reduces hot keys before its shuffle and needs no join.
+    """
+    used = sales.select(key, *(flag.alias(name) for name, flag in flags.items()))
+    listed = dimension.select(key, F.lit(True).alias("listed"))
+    is_missing = (F.col(key).isNotNull() & (F.count("listed") == 0)).alias("is_missing")
+    both = used.unionByName(listed, allowMissingColumns=True)
+    return both.groupBy(key).agg(is_missing, *(F.count_if(name).alias(name) for name in flags))
 
 
 def validation_report(carts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,15 +54,8 @@ def validation_report(carts: DataFrame, customers: DataFrame, products: DataFram
 
     Lines are expanded once. Customers come from the carts themselves, without reading any price.
     """
-    lines, flags = cart_lines(carts), line_flags()
-    per_product = lines.groupBy("produto_id").agg(
-        *(F.count_if(flag).alias(name) for name, flag in flags.items())
-    )
-    catalog = products.select("produto_id").distinct().withColumn("listed", F.lit(True))
-    is_orphan = F.col("produto_id").isNotNull() & F.col("listed").isNull()
-    by_product = per_product.join(catalog, "produto_id", "left").select(
-        *flags, is_orphan.cast("long").alias("orphan_products")
-    )
+    per_product = _per_key(cart_lines(carts), products, "produto_id", **line_flags())
+    by_product = per_product.withColumn("orphan_products", F.col("is_missing").cast("long"))
     unknown_customers = missing_keys(cart_headers(carts), customers, "cliente_id")
     by_customer = unknown_customers.select(F.lit(1).alias("orphan_customers"))
     breaches = by_product.unionByName(by_customer, allowMissingColumns=True)
