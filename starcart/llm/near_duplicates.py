@@ -183,7 +183,9 @@ class _Linker:
         hopeful, found = self._scratch.measure(hopeful, rows=F.count("*"))
         if found.rows <= _MAX_BROADCAST_IDS:
             hopeful = F.broadcast(hopeful)
-        texts = _by_tile(lookup(self._texts, hopeful, "doc_id"), "doc_id", "label", "text")
+        # Repeats of a row would all enter the same tile, so they are reduced on the way.
+        fetched = lookup(self._texts, hopeful, "doc_id").distinct()
+        texts = _by_tile(fetched, "doc_id", "label", "text")
         return stream_groups(texts, "a long, b long", partial(_confirm, self._resemblance))
 
 
@@ -220,7 +222,7 @@ def _screen(resemblance: Resemblance, tile: int, members: Iterator[tuple]) -> It
 def _confirm(resemblance: Resemblance, _: int, members: Iterator[tuple]) -> list[tuple]:
     """Connect a tile's texts; return a link from each label to the smallest one it has joined."""
     sketched = []
-    for _, label, text in dict.fromkeys(members):
+    for _, label, text in members:
         hashes = resemblance.hashes(text or "")
         sketched.append((len(hashes), bitmap(hashes), label, text or ""))
     sizes, bitmaps, before, texts = zip(*sorted(sketched))

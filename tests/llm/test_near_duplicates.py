@@ -80,19 +80,33 @@ def test_the_threshold_chains_and_odd_rows(spark):
     assert_same_rows(found, [(*row, row[0] == row[2]) for row in expected])
 
 
-def test_a_flood_of_near_copies_is_split_and_loses_no_link(spark, like_a_cluster, monkeypatch):
-    words = random_words(100, seed=15)
-    strays = [variant(words, 12, seed) for seed in range(1_000, 1_025)]
-    texts = [variant(words, seed % 5, seed) for seed in range(300)]
-    texts += [*strays, *(f"{text} and more" for text in strays)]
-    random.Random(16).shuffle(texts)
-    largest_tiles, by_tile = [], near_duplicates._by_tile
+@pytest.fixture
+def largest_tiles(monkeypatch):
+    """The most rows that entered one tile, for each time that tiles were formed."""
+    sizes, by_tile = [], near_duplicates._by_tile
 
     def measured(members, *columns):
-        largest_tiles.append(members.groupBy("tile").count().agg(F.max("count")).first()[0])
+        sizes.append(members.groupBy("tile").count().agg(F.max("count")).first()[0])
         return by_tile(members, *columns)
 
     monkeypatch.setattr(near_duplicates, "_by_tile", measured)
+    return sizes
+
+
+def test_a_flood_of_one_row_enters_its_tile_once(spark, largest_tiles):
+    text = " ".join(random_words(100, seed=19))
+    docs = frame(spark, DOCS, [(1, f"{text} end"), *[(2, text)] * 500])
+    assert rows(find_near_duplicates(docs), "component_id") == [(1,)] * 501
+    assert max(largest_tiles) == 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_flood_of_near_copies_is_split_and_loses_no_link(spark, largest_tiles, monkeypatch):
+    words = random_words(100, seed=15)
+    strays = [variant(words, 12, seed) for seed in range(1_000, 1_025)]
+    texts = [variant(words, seed % 5, seed) for seed in range(300)]
+    texts += [*strays, *(f"{text} and more" for text in strays)]
+    random.Random(16).shuffle(texts)
     monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_IDS", 10)
     docs = frame(spark, DOCS, enumerate(texts))
     found = find_near_duplicates(docs, Resemblance(words=2), block_weight=7_000)
