@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.joins import lookup
+from starcart.operators.spread import KeyLoad
 from starcart.sources.scratch import Scratch, materialize
 
 # The most items that are combined with one another in one place. A basket up to this size costs a
@@ -82,7 +83,8 @@ def _listed_pairs(entries: DataFrame, min_count: int) -> DataFrame:
 def partner_counts(baskets: DataFrame) -> DataFrame:
     """Per ``item``, the exact number of other items that share a basket with it, as ``partners``.
 
-    Each basket becomes a sparse bitmap of 64-bit words, and an item ORs those of its baskets.
+    Each basket becomes a sparse bitmap of 64-bit words, and an item ORs those of its baskets. A
+    small basket travels to each of its items as one list, so its pairs are never shuffled.
     """
 
     def word(item: str) -> Column:
@@ -91,22 +93,22 @@ def partner_counts(baskets: DataFrame) -> DataFrame:
     def bit(item: str) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(item, 64).cast("int"))
 
+    def count_partners(company: DataFrame) -> DataFrame:
+        return (
+            company.withColumn("other", F.explode_outer("items"))
+            .groupBy("item", F.coalesce("word", word("other")))
+            .agg(F.bit_count(F.bit_or(F.coalesce("bits", bit("other")))).alias("seen"))
+            .groupBy("item")
+            .agg((F.sum("seen") - 1).alias("partners"))
+        )
+
     small, large = _split_by_size(baskets)
-    in_small = (
-        small.withColumn("item", F.explode("items"))
-        .withColumn("other", F.explode("items"))
-        .select("item", word("other"), bit("other").alias("bits"))
-    )
+    in_small = small.select(F.explode("items").alias("item"), "items")
     entries = basket_entries(large)
     words = entries.groupBy("basket", "size", word("item")).agg(F.bit_or(bit("item")).alias("bits"))
-    in_large = _meet_in_tiles(entries, words, "word").select(*in_small.columns)
-    return (
-        in_small.unionByName(in_large)
-        .groupBy("item", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("seen"))
-        .groupBy("item")
-        .agg((F.sum("seen") - 1).alias("partners"))
-    )
+    in_large = _meet_in_tiles(entries, words, "word").select("item", "word", "bits")
+    company = in_small.unionByName(in_large, allowMissingColumns=True)
+    return KeyLoad.of(company, "item").aggregate(company, count_partners)
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:

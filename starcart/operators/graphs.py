@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcart.operators.baskets import basket_entries
+from starcart.operators.blocks import BasketBlocks
 from starcart.operators.joins import lookup
 from starcart.sources.scratch import Scratch, materialize
 
@@ -62,41 +63,38 @@ def basket_pagerank(
 
     Returns each linked ``item``, its total link ``weight`` and its ``score``. Links are never
     built: every item pays its score per link into its baskets, and receives what the others paid
-    in. A step is therefore linear in the basket entries, however large a basket is.
+    in. A step is therefore linear in the basket entries, however large a basket is, and it
+    shuffles only scores.
 
     Score per link contracts by ``damping`` in every step, which bounds the remaining error by the
     last change. The loop ends once that proves all scores to be within the relative ``tolerance``.
     """
     shared = baskets.where(F.size("items") > 1)
-    # Kept in basket order, so that only the scores move while they are small enough to broadcast.
-    entries = basket_entries(shared.repartition("basket").sortWithinPartitions("basket")).persist()
     score, weight = F.col("score"), F.col("weight")
     change = F.max(F.abs(score - F.col("before")) / weight) / F.min(score / weight)
-    try:
-        with Scratch(baskets.sparkSession) as scratch:
-            weights = entries.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
-            state, graph = scratch.measure(weights, items=F.count("*"), weight=F.sum(weight))
-            restart = (1 - damping) / max(graph.items, 1)
-            state = state.withColumn("score", restart + damping * weight / F.lit(graph.weight))
-            error = math.inf if graph.items else 0.0
-            while error > tolerance:
-                stepped = _pagerank_step(entries, state, restart, damping)
-                state, step = scratch.measure(stepped, change=change)
-                error = step.change * damping / (1 - damping)
-                log.debug("PageRank is within %.2g of its solution", error)
-            return materialize(state.select("item", "weight", "score"), "pagerank")
-    finally:
-        entries.unpersist()
+    with BasketBlocks(shared) as blocks, Scratch(baskets.sparkSession) as scratch:
+        links = F.sum(F.col("size") - 1).alias("weight")
+        weights = basket_entries(shared).groupBy("item").agg(links)
+        state, graph = scratch.measure(weights, items=F.count("*"), weight=F.sum(weight))
+        restart = (1 - damping) / max(graph.items, 1)
+        state = state.withColumn("score", restart + damping * weight / F.lit(graph.weight))
+        error = math.inf if graph.items else 0.0
+        while error > tolerance:
+            stepped = _pagerank_step(blocks, state, restart, damping)
+            state, step = scratch.measure(stepped, change=change)
+            error = step.change * damping / (1 - damping)
+            log.debug("PageRank is within %.2g of its solution", error)
+        return materialize(state.select("item", "weight", "score"), "pagerank")
 
 
 def _pagerank_step(
-    entries: DataFrame, state: DataFrame, restart: float, damping: float
+    blocks: BasketBlocks, state: DataFrame, restart: float, damping: float
 ) -> DataFrame:
     """Each item's next ``score``, beside the one it had ``before``."""
-    paid = F.col("score") / F.col("weight")
-    return (
-        lookup(entries, state.select("item", "weight", "score"), "item")
-        .withColumn("received", F.sum(paid).over(Window.partitionBy("basket")) - paid)
-        .groupBy("item", "weight", F.col("score").alias("before"))
-        .agg((restart + damping * F.sum("received")).alias("score"))
+    paid = state.select("item", (F.col("score") / F.col("weight")).alias("value"))
+    return state.join(blocks.partner_sums(paid).hint("shuffle_hash"), "item").select(
+        "item",
+        "weight",
+        F.col("score").alias("before"),
+        (restart + damping * F.col("received")).alias("score"),
     )

@@ -1,6 +1,15 @@
-"""Sizing up a file scan, and keeping all cores busy on one that is too small to be split."""
+"""Sizing tasks: enough to keep all cores busy on a small table, and to keep a large one's small."""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The rows that one task aggregates when nearly each of them is a group of its own.
+ROWS_PER_TASK = 500_000
+_SAMPLED_PER_TASK = 100
 
 
 def splits_per_core(scan: DataFrame) -> float:
@@ -18,3 +27,41 @@ def spread(scan: DataFrame, bulky_rows: bool = False) -> DataFrame:
     if splits_per_core(scan) >= (2 if bulky_rows else 1):
         return scan
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+
+
+@dataclass(frozen=True)
+class KeyLoad:
+    """The ``tasks`` that a table fills, and the ``heavy`` values of its ``key``, which fill half.
+
+    Both are estimates. They decide where rows are aggregated, never what the result is.
+    """
+
+    key: str
+    tasks: int
+    heavy: tuple
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "KeyLoad":
+        """Size up a table from a sample of its keys. At most two keys per task are collected."""
+        fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
+        per_task = fraction * ROWS_PER_TASK
+        counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+        heavy = F.collect_list(F.when(F.col("count") >= per_task / 2, F.struct(key)))
+        sampled, found = counts.agg(F.sum("count"), heavy).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil((sampled or 0) / per_task))
+        return cls(key, tasks, tuple(value for (value,) in found))
+
+    def aggregate(self, rows: DataFrame, sum_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The results of ``sum_up`` on parts of the rows, where no key is in two parts.
+
+        Spark aggregates before a shuffle, in a hash table that grows with the task if groups are
+        small. So rows are dealt out by key first, a bounded number per task. Only those of heavy
+        keys stay where they are, to be combined before they meet.
+        """
+        if not self.heavy:
+            return sum_up(rows.repartition(self.tasks, self.key))
+        key, named = F.col(self.key), [value for value in self.heavy if value is not None]
+        is_heavy = F.when(key.isNull(), None in self.heavy).otherwise(key.isin(named))
+        light = rows.where(~is_heavy).repartition(self.tasks, self.key)
+        return sum_up(light).unionByName(sum_up(rows.where(is_heavy)))

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import namedtuple
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -19,6 +20,8 @@ from starcart.sources.raw import RAW_TABLES
 
 NOON = datetime(2026, 6, 20, 12)
 
+Shuffle = namedtuple("Shuffle", "columns rows partitions")
+
 # Keep every shuffle partition and broadcast nothing unasked, as happens with large tables.
 CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -126,6 +129,27 @@ def final_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(table):
+    """Each shuffle of a query as it really ran: its ``columns``, ``rows`` and ``partitions``."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(place) for place in range(node.children().size())]
+
+    table.collect()
+    found, pending = [], [table._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += below(node)
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(set(node.schema().fieldNames()), written, node.numPartitions()))
+    return found
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key) for key in values}

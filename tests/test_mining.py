@@ -9,9 +9,10 @@ import pytest
 
 from starcart.mining import queries
 from starcart.operators import baskets, communities
-from starcart.operators.graphs import connected_components
+from starcart.operators.graphs import basket_pagerank, connected_components
+from starcart.sources.scratch import Scratch
 from tests import shops
-from tests.support import cart, frame, line, rows, sorted_rows, write_shop
+from tests.support import cart, frame, line, rows, shuffles, sorted_rows, write_shop
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -76,6 +77,42 @@ def test_centrality_solves_the_pagerank_equations(spark, odd_shop):
     assert [row[3] for row in result] == pytest.approx(solution, rel=1e-3)
 
 
+def watch_steps(monkeypatch, look):
+    """What ``look`` sees in each table that an iteration goes on to measure."""
+    seen, measure = [], Scratch.measure
+
+    def watched(scratch, table, /, **aggregates):
+        seen.append(look(table))
+        return measure(scratch, table, **aggregates)
+
+    monkeypatch.setattr(Scratch, "measure", watched)
+    return seen
+
+
+def test_a_pagerank_step_shuffles_scores_but_no_baskets(spark, monkeypatch):
+    steps = watch_steps(monkeypatch, shuffles)
+    basket_pagerank(basket_table(spark, random_baskets([2, 3, 5] * 700, range(12))))
+    moved = [shuffle for step in steps[1:] for shuffle in step]
+    assert moved and max(shuffle.rows for shuffle in moved) <= 12
+    assert not any(shuffle.columns & {"basket", "baskets", "items"} for shuffle in moved)
+
+
+def test_centrality_is_the_same_in_many_blocks_and_tasks(spark, monkeypatch):
+    catalog = [-(2**63), 2**63 - 1, *range(-40, 40)]
+    contents = random_baskets([1, 2, 9, 30] * 40 + [70], catalog)
+    table = basket_table(spark, contents)
+    in_one_block = sorted_rows(basket_pagerank(table))
+    monkeypatch.setattr("starcart.operators.blocks.MAX_BLOCK_ENTRIES", 400)
+    monkeypatch.setattr("starcart.operators.spread.ROWS_PER_TASK", 100)
+
+    in_five = sorted_rows(basket_pagerank(table))
+
+    assert [row[:2] for row in in_five] == [row[:2] for row in in_one_block]
+    assert [row[2] for row in in_five] == pytest.approx([row[2] for row in in_one_block], rel=1e-12)
+    pairs = {pair for items in contents for pair in permutations(items, 2)}
+    assert dict(rows(baskets.partner_counts(table))) == Counter(item for item, _ in pairs)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(6).sample(range(-50, 150), 200)
     hub = [(900, spoke) for spoke in range(500, 800)]
