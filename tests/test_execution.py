@@ -27,6 +27,7 @@ from tests.support import (
     line,
     rows,
     settings,
+    shuffles,
     write_shop,
 )
 
@@ -94,6 +95,13 @@ def test_an_export_joins_the_dates_once(spark, small_shop):
     assert sources and not any(re.search("order_dates|raw_carts", path) for path in sources)
 
 
+def test_an_export_shuffles_no_amounts(spark, hand_shop):
+    with Scratch(spark) as scratch:
+        moved = shuffles(Shop(spark, hand_shop).star().with_stored_carts(scratch).vendas_completo)
+    (of_lines,) = (shuffle for shuffle in moved if "quantidade" in shuffle.columns)
+    assert not of_lines.columns & {"valor_bruto", "valor_desconto", "valor_liquido"}
+
+
 def test_validation_expands_the_lines_once(spark, small_shop):
     assert final_plan(quality.validation_report(spark, small_shop)).count("Generate") == 1
 
