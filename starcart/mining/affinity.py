@@ -15,7 +15,7 @@ from starcart.operators.baskets import (
 )
 from starcart.operators.communities import adopt_outsiders, find_communities
 from starcart.operators.graphs import basket_pagerank
-from starcart.operators.joins import lookup
+from starcart.operators.joins import hash_lookup, lookup
 from starcart.sources.scratch import materialize
 
 
@@ -77,7 +77,7 @@ def product_communities(
     ties = pair_affinity(baskets, min_orders).where(F.col("lift") >= min_lift)
     edges = ties.select("product_a", "product_b", "pedidos").toDF("a", "b", "weight")
     labels = adopt_outsiders(baskets, find_communities(edges)).toDF("produto_id", "community")
-    members = catalog.join(labels, "produto_id", "left").withColumn(
+    members = hash_lookup(catalog, labels, "produto_id", "left").withColumn(
         "community", F.coalesce("community", "produto_id")
     )
     commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "categoria"))

@@ -1,7 +1,8 @@
 """Communities of a graph, by modularity: nodes belong together if tied more than size explains.
 
 This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. Each step is a few
-joins and aggregates whose result is written to shared scratch space.
+joins and aggregates whose result is written to shared scratch space. The tables of all nodes change
+in every step, so they are shuffled: a broadcast would take each version through the driver.
 
 ``members`` tables hold each ``node`` with its weighted ``degree`` and its ``community``.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcart.operators.baskets import basket_entries, item_counts
-from starcart.operators.joins import lookup
+from starcart.operators.joins import hash_lookup, lookup
 from starcart.sources.scratch import Scratch, materialize
 
 
@@ -56,34 +57,47 @@ def adopt_outsiders(baskets: DataFrame, assigned: DataFrame) -> DataFrame:
     sizes = {"weight": F.sum("degree"), "outsiders": F.count_if(community.isNull())}
     with Scratch(baskets.sparkSession) as scratch:
         degrees = item_counts(shared).toDF("node", "degree")
-        members, graph = scratch.measure(degrees.join(assigned, "node", "left"), **sizes)
+        members, graph = scratch.measure(hash_lookup(degrees, assigned, "node", "left"), **sizes)
         outsiders_before = None
         while graph.outsiders not in (0, outsiders_before):
             ties = scratch.materialize(_outsiders_ties(shared, members))
             alone = members.withColumn("community", F.coalesce(community, "node"))
-            choices = _best_communities(ties, alone, graph.weight).join(ties, "node", "left_semi")
-            offered = members.join(choices.select("node", "best"), "node", "left")
+            choices = _best_communities(ties, alone, graph.weight).select("node", "best")
+            tied = hash_lookup(choices, ties.select("node").distinct(), "node", "left_semi")
+            offered = hash_lookup(members, tied, "node", "left")
             settled = offered.withColumn("community", F.coalesce(community, "best")).drop("best")
             outsiders_before = graph.outsiders
             members, graph = scratch.measure(settled, **sizes)
+            if graph.outsiders not in (0, outsiders_before):
+                shared = _baskets_with_outsiders(shared, members, scratch)
         reached = members.select("node", community).dropna()
         if graph.outsiders:
             reached = reached.unionByName(find_communities(_unreached_edges(shared, members)))
         return materialize(reached, "communities")
 
 
+def _outsiders_entries(baskets: DataFrame, members: DataFrame) -> DataFrame:
+    outsiders = members.where(F.col("community").isNull()).select(F.col("node").alias("item"))
+    return lookup(basket_entries(baskets), outsiders, "item", "left_semi").select("basket", "item")
+
+
+def _baskets_with_outsiders(baskets: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The baskets that still hold an outsider. No other can draw one in."""
+    wanted = scratch.materialize(_outsiders_entries(baskets, members).select("basket").distinct())
+    return scratch.materialize(baskets.join(wanted, "basket", "left_semi"))
+
+
 def _outsiders_ties(baskets: DataFrame, members: DataFrame) -> DataFrame:
     """Each outsider's weight towards each community. Baskets are summed up, not paired."""
-    labels = members.select("node", "community").toDF("item", "neighbour")
-    entries = lookup(basket_entries(baskets), labels, "item")
+    labels = members.select("node", "community").toDF("item", "neighbour").dropna()
     present = (
-        entries.where(F.col("neighbour").isNotNull())
+        hash_lookup(basket_entries(baskets), labels, "item")
         .groupBy("basket", "neighbour")
         # A decimal sum does not depend on the order in which partitions arrive.
         .agg(F.sum((1 / (F.col("size") - 1)).cast("decimal(8,7)")).alias("weight"))
     )
-    outsiders = entries.where(F.col("neighbour").isNull()).select("basket", "item")
-    return _merge_parallel(lookup(outsiders, present, "basket").withColumnRenamed("item", "node"))
+    met = lookup(_outsiders_entries(baskets, members), present.hint("merge"), "basket")
+    return _merge_parallel(met.withColumnRenamed("item", "node"))
 
 
 def _unreached_edges(baskets: DataFrame, members: DataFrame) -> DataFrame:
@@ -102,7 +116,7 @@ def _each_on_its_own(arcs: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their communities."""
     labels = members.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    return lookup(rows, labels, column).withColumn(column, F.col("_label")).drop("_label")
+    return hash_lookup(rows, labels, column).withColumn(column, F.col("_label")).drop("_label")
 
 
 def _merge_parallel(arcs: DataFrame) -> DataFrame:
@@ -147,7 +161,7 @@ def _best_communities(ties: DataFrame, members: DataFrame, all_weight: float) ->
     stays = F.col("neighbour") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / F.lit(all_weight))
-    judged = lookup(lookup(options, members, "node"), volumes, "neighbour")
+    judged = hash_lookup(hash_lookup(options, volumes, "neighbour"), members, "node")
     preference = F.struct((-gain).alias("loss"), (~stays).alias("moves"), "neighbour")
     return judged.groupBy(*members.columns).agg(
         F.min(preference)["neighbour"].alias("best"),

@@ -26,6 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return routed_rows.join(routed_table, [_ROUTE, *other_keys], how).drop(_ROUTE)
 
 
+def hash_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that always shuffles, and in which a task holds only its part of ``table``.
+
+    The rows stream past that part unsorted, so their number and width cost no memory and no spill.
+    Nothing passes through the driver, as a broadcast would in each step of an iteration.
+    """
+    return lookup(rows, table.hint("shuffle_hash"), on, how)
+
+
 def with_ballast(scan: DataFrame) -> DataFrame:
     """Give each row of a Parquet scan eight bytes that differ between copies.
 

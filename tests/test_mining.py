@@ -12,7 +12,17 @@ from starcart.operators import baskets, communities
 from starcart.operators.graphs import basket_pagerank, connected_components
 from starcart.sources.scratch import Scratch
 from tests import shops
-from tests.support import cart, frame, line, rows, shuffles, sorted_rows, write_shop
+from tests.support import (
+    cart,
+    final_plan,
+    frame,
+    line,
+    rows,
+    settings,
+    shuffles,
+    sorted_rows,
+    write_shop,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -178,3 +188,13 @@ def test_outsiders_join_through_one_another_or_form_their_own_communities(spark)
     for item, label in rows(communities.adopt_outsiders(basket_table(spark, contents), assigned)):
         found[label].add(item)
     assert sorted(found.values(), key=min) == [{1, 2, 3, 4, 5}, {8, 9}, {20, 21, 22}]
+
+
+def test_community_steps_broadcast_no_table_of_nodes(spark, monkeypatch):
+    plans = watch_steps(monkeypatch, final_plan)
+    edges = frame(spark, "a long, b long, weight long", [(1, 2, 5), (8, 9, 5)])
+    contents = basket_table(spark, [[1, 2], [8, 9]] * 5 + [[2, 3]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        found = communities.adopt_outsiders(contents, communities.find_communities(edges))
+    assert dict(rows(found)) == {1: 1, 2: 1, 3: 1, 8: 8, 9: 8}
+    assert plans and not any("Broadcast" in plan for plan in plans)
