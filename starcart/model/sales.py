@@ -15,7 +15,7 @@ from starcart.functions.money import (
 )
 from starcart.functions.numbers import sum_finite
 from starcart.model.staging import cart_headers, cart_lines
-from starcart.operators.joins import lookup
+from starcart.operators.joins import hash_lookup
 
 
 def priced_lines(carts: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -40,11 +40,11 @@ def wide_sales(dated_carts: DataFrame, products: DataFrame, customers: DataFrame
 
     Orphans stay, with nulls. Customers meet carts before those are expanded, so lines are shuffled
     only for their product. Amounts and calendar attributes follow from a line's own fields, so
-    they are added after that shuffle.
+    they are added after that shuffle. A task holds its part of a dimension, but never its lines.
     """
     users = customers.withColumnRenamed("cliente_id", "userId")
-    with_customer = lookup(dated_carts, users, "userId", "left")
-    with_product = lookup(cart_lines(with_customer), products, "produto_id", "left")
+    with_customer = hash_lookup(dated_carts, users, "userId", "left")
+    with_product = hash_lookup(cart_lines(with_customer), products, "produto_id", "left")
     described = _with_amounts(with_product).withColumns(calendar_attributes("data_pedido"))
     return described.select(*schemas.WIDE_SALES.names)
 

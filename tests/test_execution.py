@@ -88,6 +88,11 @@ def test_the_wide_table_shuffles_lines_once_and_splits_hot_keys(spark, small_sho
     assert plan.partition("Generate")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_the_wide_table_never_sorts_its_lines(spark, hand_shop):
+    plan = final_plan(model.build_star(spark, hand_shop))
+    assert "Sort" not in plan and plan.count("LeftOuter, BuildRight") == 2
+
+
 def test_an_export_joins_the_dates_once(spark, small_shop):
     with Scratch(spark) as scratch:
         tables = Shop(spark, small_shop).star().with_stored_carts(scratch).tables()
