@@ -107,6 +107,21 @@ def test_an_export_shuffles_no_amounts(spark, hand_shop):
     assert not of_lines.columns & {"valor_bruto", "valor_desconto", "valor_liquido"}
 
 
+def test_customer_texts_travel_as_one_column_and_arrive_unchanged(spark, tmp_path):
+    # Made up for the test: texts full of the control characters that a bundle itself uses.
+    texts = [None, "", "\x1f", "\x1e", "\x1e0", "\x1e1", "\x1e\x1f\x1f1", ' São,"\n\x00']
+    pairs = dict(enumerate((city, state) for city in texts for state in texts))
+    users = [{"id": n, "address": {"city": a, "state": b}} for n, (a, b) in pairs.items()]
+    carts = [cart(n, n, line(1)) for n in (-1, *pairs)]
+    shop = write_shop(tmp_path, raw_users=users, raw_carts=carts)
+    wide = Shop(spark, shop).star().vendas_completo
+    (of_lines,) = (shuffle for shuffle in shuffles(wide) if "quantidade" in shuffle.columns)
+    assert not of_lines.columns & {"nome_completo", "cidade", "estado"}
+    found = {order: (a, b) for order, a, b in rows(wide, "pedido_id", "cidade", "estado")}
+    assert found == pairs | {-1: (None, None)}
+    assert_matches_sql(wide, "wide_sales", shop)
+
+
 def test_validation_expands_the_lines_once(spark, small_shop):
     assert final_plan(quality.validation_report(spark, small_shop)).count("Generate") == 1
 
