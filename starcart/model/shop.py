@@ -41,9 +41,9 @@ class Shop:
         """The recorded order dates."""
         return RecordedDates(self.raw("order_dates"))
 
-    def carts_with_dates(self) -> DataFrame:
-        """All raw carts, with their recorded ``data_pedido`` or null."""
-        return self.recorded_dates().attach(with_ballast(self.carts()))
+    def carts_with_dates(self, dates: RecordedDates | None = None) -> DataFrame:
+        """All raw carts, with their ``data_pedido`` or null from ``dates`` or the shop's own."""
+        return (dates or self.recorded_dates()).attach(with_ballast(self.carts()))
 
     def dated_carts(self) -> DataFrame:
         """Raw carts with their recorded ``data_pedido``."""
@@ -75,6 +75,13 @@ class Shop:
         return sales_fact(self.carts_with_dates())
 
     def star(self, backfill: Backfill | None = None) -> CartStar:
-        """The whole star, with the recorded dates or else made-up ones."""
-        carts = backfill.attach(spread(self.carts())) if backfill else self.carts_with_dates()
+        """The whole star, with the recorded dates or else made-up ones.
+
+        Carts stream past the recorded dates as they do past the dimensions, without being sorted.
+        """
+        if backfill:
+            carts = backfill.attach(spread(self.carts()))
+        else:
+            dates = RecordedDates(self.recorded_dates().table.hint("shuffle_hash"))
+            carts = self.carts_with_dates(dates)
         return build_star(self.raw("raw_products"), self.raw("raw_users"), carts)

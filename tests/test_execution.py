@@ -93,6 +93,13 @@ def test_the_wide_table_never_sorts_its_lines(spark, hand_shop):
     assert "Sort" not in plan and plan.count("LeftOuter, BuildRight") == 2
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_dated_wide_table_has_one_plan_at_every_size(spark, hand_shop, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = final_plan(Shop(spark, hand_shop).star().vendas_completo)
+    assert "Sort" not in plan and plan.count("ShuffledHashJoin") == 3
+
+
 def test_an_export_joins_the_dates_once(spark, small_shop):
     with Scratch(spark) as scratch:
         tables = Shop(spark, small_shop).star().with_stored_carts(scratch).tables()
