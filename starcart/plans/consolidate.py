@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcart.functions.money import total_money
+from starcart.functions.numbers import total
 from starcart.model.dating import PINNED_BACKFILL, Backfill
 from starcart.model.dimensions import calendar_dimension, customer_dimension, product_dimension
 from starcart.model.sales import sales_fact
 from starcart.model.shop import Shop
 from starcart.model.star import Star
-from starcart.operators.joins import lookup
+from starcart.operators.joins import hash_lookup
+from starcart.operators.spread import KeyLoad
 from starcart.plans.load import register_table
 from starcart.schemas import DIM_CALENDAR, STAR_TABLES, STRING, record
 from starcart.sources.csv_files import read_csv_table
@@ -120,18 +122,29 @@ class CombinedStar:
 
 
 def sales_by_shop(star: Star) -> DataFrame:
-    """Lines, orders and net revenue of a published star per shop, category and age band."""
-    categories = star.dim_produtos.select("produto_key", "categoria")
-    bands = star.dim_clientes.select("cliente_key", "faixa_etaria")
-    with_category = lookup(star.fato_vendas, categories, "produto_key", "left")
-    return (
-        lookup(with_category, bands, "cliente_key", "left")
-        .groupBy("shop", "categoria", "faixa_etaria")
-        .agg(
+    """Lines, orders and net revenue of a published star per shop, category and age band.
+
+    Lines are dealt out by order before orders are counted, so no task remembers more ids as the
+    shops grow. The counts of different orders add up.
+    """
+    cell = ["shop", "categoria", "faixa_etaria"]
+
+    def sum_up(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*cell).agg(
             F.count("*").alias("line_count"),
             F.count_distinct("pedido_id").alias("pedidos"),
             total_money("valor_liquido").alias("faturamento"),
         )
+
+    categories = star.dim_produtos.select("produto_key", "categoria")
+    bands = star.dim_clientes.select("cliente_key", "faixa_etaria")
+    with_band = hash_lookup(star.fato_vendas, bands, "cliente_key", "left")
+    described = hash_lookup(with_band, categories, "produto_key", "left")
+    parts = KeyLoad.of(star.fato_vendas, "pedido_id").aggregate(described, sum_up)
+    return parts.groupBy(*cell).agg(
+        total("line_count").alias("line_count"),
+        total("pedidos").alias("pedidos"),
+        total_money("faturamento").alias("faturamento"),
     )
 
 

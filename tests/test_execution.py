@@ -15,6 +15,7 @@ from starcart.model.shop import Shop
 from starcart.operators.joins import lookup
 from starcart.operators.ordered import running_sum, scan_per_key
 from starcart.operators.top import top_per_group
+from starcart.plans import queries as plans
 from starcart.quality import queries as quality
 from starcart.reports import queries as reports
 from starcart.reports.standard import REPORT_ORDER
@@ -152,6 +153,31 @@ def test_a_flood_of_copies_of_one_cart_is_dealt_out_over_the_tasks(spark, tmp_pa
     assert max(rows_per_task.values()) < 1_000
 
 
+@pytest.fixture
+def busy_shop(tmp_path, monkeypatch):
+    """2,000 ordinary lines, a flood of one cart and many guests, for tasks of 100 lines."""
+    monkeypatch.setattr("starcart.operators.spread.ROWS_PER_TASK", 100, raising=False)
+    ordinary = [cart(n, n % 400, line(n % 7), line(n % 3, 2, 0.35)) for n in range(1_000)]
+    flood = [cart(5_000, 500, line(1), line(2))] * 300
+    guests = [cart(n, None, line(n % 7)) for n in range(1_000, 1_200)]
+    days = [{"pedido_id": n, "data_pedido": date(2025, 1 + n % 3, 1)} for n in range(1_100)]
+    return write_shop(
+        tmp_path,
+        raw_carts=ordinary + flood + guests,
+        order_dates=days,
+        raw_products=[{"id": n, "category": f"c{n % 4}"} for n in range(6)],
+        raw_users=[{"id": n, "age": str(18 + n % 50)} for n in range(350)],
+    )
+
+
+def test_shops_count_their_orders_in_tasks_of_bounded_size(spark, busy_shop):
+    result = plans.consolidate_storefronts(spark, busy_shop)
+    by_order = [found for found in shuffles(result) if {"pedido_id", "categoria"} <= found.columns]
+    assert max(found.rows for found in by_order) == 2_200
+    assert all(found.rows <= 100 * found.partitions for found in by_order)
+    assert_matches_sql(result, "consolidate_storefronts", busy_shop)
+
+
 def test_leaders_are_picked_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed, ["key"], ["id"], 10, "place"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
