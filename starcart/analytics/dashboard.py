@@ -8,7 +8,8 @@ from starcart.functions.dates import month_label, month_start
 from starcart.functions.money import total_money
 from starcart.functions.numbers import percent, total
 from starcart.model.sales import customer_totals
-from starcart.operators.joins import lookup
+from starcart.operators.joins import hash_lookup, lookup
+from starcart.operators.spread import KeyLoad
 
 PLACE = ("pais", "estado", "cidade")
 PRICE_COLUMNS = ("under_10", "from_10", "from_50", "from_200", "from_1000", "unknown_price")
@@ -17,7 +18,9 @@ PRICE_COLUMNS = ("under_10", "from_10", "from_50", "from_200", "from_1000", "unk
 _CUSTOMER_COUNTS = ("buyers_in_cell", "buyers_in_month", "buyers_in_category", "buyers_in_all")
 
 
-def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_cube(
+    lines: DataFrame, products: DataFrame, customers: DataFrame, load: KeyLoad | None = None
+) -> DataFrame:
     """Sales by every subset of month, category and age band, with exact distinct counts.
 
     ``level`` adds 4 for a total over months, 2 over categories and 1 over bands, which tells totals
@@ -26,15 +29,25 @@ def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> D
     A plain cube with two distinct counts would copy each line 24 times. Here one row stands for
     each order and each customer in every subtotal instead. That makes the counts additive, so the
     cube runs on a few thousand cells.
+
+    Lines are dealt out by customer once, a bounded number per task. Pass their ``load`` by
+    ``cliente_id`` if it is cheaper to find than from ``lines``.
     """
     cell = ["month", "categoria", "faixa_etaria"]
     counts = ["orders", "orders_begun", *_CUSTOMER_COUNTS]
-    cells = (
-        _with_customer_counts(_customer_cells(lines, products))
-        .join(customers.select("cliente_id", "faixa_etaria"), "cliente_id", "left")
-        .groupBy(*cell)
-        .agg(*_sales_sums(), *(F.sum(name).alias(name) for name in counts))
-    )
+
+    def sum_up(part: DataFrame) -> DataFrame:
+        bands = customers.select("cliente_id", "faixa_etaria").hint("shuffle_hash")
+        return (
+            _with_customer_counts(_customer_cells(part))
+            .join(bands, "cliente_id", "left")
+            .groupBy(*cell)
+            .agg(*_sales_sums(), *(F.sum(name).alias(name) for name in counts))
+        )
+
+    categories = products.select("produto_id", "categoria")
+    described = hash_lookup(lines, categories, "produto_id", "left")
+    cells = (load or KeyLoad.of(lines, "cliente_id")).aggregate(described, sum_up)
     # Across categories, an order counts only in the category of its first line.
     orders = F.when(F.grouping("categoria") == 1, F.sum("orders_begun")).otherwise(F.sum("orders"))
     level = F.grouping_id().cast("int")
@@ -64,11 +77,10 @@ def _sales_sums() -> list[Column]:
     ]
 
 
-def _customer_cells(lines: DataFrame, products: DataFrame) -> DataFrame:
+def _customer_cells(lines: DataFrame) -> DataFrame:
     """Sales and orders per customer, month and category."""
     return (
-        lookup(lines, products.select("produto_id", "categoria"), "produto_id", "left")
-        .withColumnsRenamed({"valor_liquido": "faturamento", "quantidade": "unidades"})
+        lines.withColumnsRenamed({"valor_liquido": "faturamento", "quantidade": "unidades"})
         .groupBy("pedido_id", "cliente_id", month_start("data_pedido").alias("month"), "categoria")
         .agg(*_sales_sums(), F.some(F.col("line_no") == 1).alias("has_first_line"))
         .groupBy("cliente_id", "month", "categoria")

@@ -6,13 +6,15 @@ from starcart.analytics import customers, dashboard, discounts, estimates, produ
 from starcart.model.sales import distinct_orders
 from starcart.model.shop import Shop
 from starcart.model.staging import cart_headers, cart_products
+from starcart.operators.spread import KeyLoad
 from starcart.sources.scratch import new_folder, write_table
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the dashboard's measures by month, category and age band, with subtotals."""
     shop = Shop(spark, data_dir)
-    cube = dashboard.sales_cube(shop.lines_with_dates(), shop.products(), shop.customers())
+    load = KeyLoad.of(shop.lines(), "cliente_id")
+    cube = dashboard.sales_cube(shop.lines_with_dates(), shop.products(), shop.customers(), load)
     return write_table(cube, f"{output or new_folder(spark, 'dashboard')}/sales_cube")
 
 

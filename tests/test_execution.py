@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starcart.analytics.dashboard import sales_cube
 from starcart.model import queries as model
 from starcart.model.dating import PINNED_BACKFILL
 from starcart.model.sales import wide_sales
@@ -178,6 +179,15 @@ def test_shops_count_their_orders_in_tasks_of_bounded_size(spark, busy_shop):
     assert_matches_sql(result, "consolidate_storefronts", busy_shop)
 
 
+def test_the_cube_sums_up_customers_in_tasks_of_bounded_size(spark, busy_shop):
+    shop = Shop(spark, busy_shop)
+    cube = sales_cube(shop.lines_with_dates(), shop.products(), shop.customers())
+    by_buyer = [found for found in shuffles(cube) if {"cliente_id", "categoria"} <= found.columns]
+    assert max(found.rows for found in by_buyer) == 2_000
+    assert all(found.rows <= 100 * found.partitions for found in by_buyer)
+    assert_matches_sql(cube, "dashboard_cube", busy_shop)
+
+
 def test_leaders_are_picked_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed, ["key"], ["id"], 10, "place"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
