@@ -122,7 +122,7 @@ def test_customer_texts_travel_as_one_column_and_arrive_unchanged(spark, tmp_pat
     pairs = dict(enumerate((city, state) for city in texts for state in texts))
     users = [{"id": n, "address": {"city": a, "state": b}} for n, (a, b) in pairs.items()]
     carts = [cart(n, n, line(1)) for n in (-1, *pairs)]
-    shop = write_shop(tmp_path, raw_users=users, raw_carts=carts)
+    shop = write_shop(tmp_path, raw_users=users, raw_carts=carts, raw_products=[{"id": 1}])
     wide = Shop(spark, shop).star().vendas_completo
     (of_lines,) = (shuffle for shuffle in shuffles(wide) if "quantidade" in shuffle.columns)
     assert not of_lines.columns & {"nome_completo", "cidade", "estado"}
